@@ -5,7 +5,6 @@ free for arithmetic, but it would repeat a model fit per filter, or an array sca
 """
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -19,9 +18,12 @@ def evaluate_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
     The columns pass through a one-row generator, which Catalyst does not substitute through.
     Filters on the other columns still reach the scan.
     """
-    kept = [f"`{name}`" for name in rows.columns if name not in columns]
-    fields = [
-        (F.expr(value) if isinstance(value, str) else value).alias(name)
-        for name, value in columns.items()
-    ]
-    return rows.select(*kept, F.inline(F.array(F.struct(*fields))))
+    built = {name: value for name, value in columns.items() if isinstance(value, Column)}
+    replaced = [name for name in rows.columns if name.lower() in columns]
+    if built:
+        rows = rows.withColumns({f"_new_{name}": value for name, value in built.items()})
+        columns |= {name: f"_new_{name}" for name in built}
+        replaced += [columns[name] for name in built]
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
+    kept = f"* EXCEPT ({', '.join(replaced)})" if replaced else "*"
+    return rows.selectExpr(kept, f"inline(array(named_struct({fields})))")

@@ -12,6 +12,14 @@ from forecastframe.operators import align, reshape
 from forecastframe.operators.fill import fill_gaps
 from forecastframe.time_index import Moment, TimeIndex
 
+# Columns that the operators add, and that a key therefore cannot be named after.
+_OWN_COLUMNS = {
+    *("ts", "pos", "value", "earlier", "later", "filled", "source_pos", "points", "first_pos"),
+    *("vals", "z", "residuals", "css", "path", "step", "forecast"),
+    *HoltWinters.model_columns,
+    *Arima.model_columns,
+}
+
 
 @dataclass(frozen=True)
 class Predictor:
@@ -34,6 +42,8 @@ class Predictor:
 
     def __post_init__(self) -> None:
         require_at_least("the number of key columns", len(self.keys), 1)
+        if clashes := [key for key in self.keys if key.lower() in _OWN_COLUMNS]:
+            raise ValueError(f"rename the key columns {clashes}; the results use those names")
         require_choice("agg", self.agg, align.AGGREGATES)
         require_choice("fill method", self.fill, FILL_METHODS)
         require_choice("edges", self.edges, ("trim", "hold"))

@@ -8,8 +8,11 @@ coefficients (Monahan 1984), so every model it visits is stationary and invertib
 the constant of the centred series, then AR and MA partials in turns.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
@@ -22,7 +25,10 @@ PARTIAL_BOUND = 0.9999
 FIRST_ORDERS = ((2, 2), (0, 0), (1, 0), (0, 1))
 # Besides white noise, a fixed order starts from both ends of the ridge where AR and MA cancel.
 RIDGE_STARTS = (0.0, 0.8, -0.8)
-BLOCK = 24
+# The gain in AIC below which a first-order fit stops, and its most steps: loose while orders are
+# compared, close for the model that is reported. Higher orders have flatter valleys and stop sooner.
+COMPARING = (0.03, 12)
+REPORTING = (1e-4, 25)
 
 _NUMBER, _NUMBERS = DoubleType(), ArrayType(DoubleType())
 _SCORE = StructType().add("css", _NUMBER).add("residuals", _NUMBERS)
@@ -44,24 +50,28 @@ def _regressors(z: np.ndarray, n_residuals: np.ndarray, size: int) -> np.ndarray
     return rows * (np.arange(z.shape[1]) >= z.shape[1] - n_residuals[:, None, None])
 
 
-def _block_response(ma: np.ndarray) -> np.ndarray:
+def _block_response(ma: np.ndarray, width: int) -> np.ndarray:
     """The matrix from the last residuals and a block of input to that block's residuals."""
-    q = ma.shape[1]
-    response = np.repeat(np.eye(q + BLOCK)[:, :, None], len(ma), axis=2)
-    weights = ma.T.copy()
-    for t in range(q, q + BLOCK):
-        for lag in range(1, q + 1):
-            response[t, :t] -= weights[lag - 1] * response[t - lag, :t]
-    return response[q:].T.copy()
+    q, block = ma.shape[1], 16 if width < 1000 else 96
+    response = np.zeros((q + block, q + 1, len(ma)))
+    response[: q + 1] = np.eye(q + 1)[:, :, None]
+    oldest_first = ma.T[::-1, None].copy()
+    for t in range(block):
+        response[q + t] -= (oldest_first * response[t : q + t]).sum(axis=0)
+    impulse = np.concatenate([np.zeros((len(ma), block - 1)), response[q:, q].T], axis=1)
+    matrix = np.empty((len(ma), q + block, block))
+    matrix[:, :q] = response[q:, :q].T
+    matrix[:, q:] = sliding_window_view(impulse, block, axis=1)[:, ::-1]
+    return matrix
 
 
 def _undo_ma(rows: np.ndarray, response: np.ndarray) -> np.ndarray:
-    """Run ``e[t] = x[t] - sum(ma[j] * e[t - j])`` along each row, a block at a time."""
-    q = response.shape[1] - BLOCK
-    work = np.concatenate([np.zeros((*rows.shape[:2], q)), rows], axis=2)
-    for t in range(q, work.shape[2], BLOCK):
-        work[:, :, t : t + BLOCK] = work[:, :, t - q : t + BLOCK] @ response
-    return work[:, :, q:]
+    """Run ``e[t] = x[t] - sum(ma[j] * e[t - j])`` along each row in place, a block at a time."""
+    span, block = response.shape[1:]
+    for stop in range(block, rows.shape[2] + 1, block):
+        window = rows[:, :, max(stop - span, 0) : stop]
+        rows[:, :, stop - block : stop] = window @ response[:, -stop:]
+    return rows
 
 
 def _coefficients(points: np.ndarray) -> np.ndarray:
@@ -73,13 +83,13 @@ def _coefficients(points: np.ndarray) -> np.ndarray:
     return np.concatenate([points[..., :1], weights[0], -weights[1]], axis=-1)
 
 
-def _moments(regressors: np.ndarray, points: np.ndarray) -> np.ndarray:
+def _moments(regressors: np.ndarray, live: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Inner products among the residuals and their derivatives by each coordinate."""
     size, coefficients = points.shape[1] // 2, _coefficients(points)
-    response = _block_response(coefficients[:, size + 1 :])
-    rows = _undo_ma(regressors, response)
+    response = _block_response(coefficients[:, size + 1 :], regressors.shape[2])
+    rows = _undo_ma(regressors[live], response)
     rows[:, :1] -= coefficients[:, None, : size + 1] @ rows[:, 1:]
-    rows = np.concatenate([rows, _lags(_undo_ma(rows[:, :1], response)[:, 0], size)], axis=1)
+    rows = np.concatenate([rows, _lags(_undo_ma(rows[:, :1].copy(), response)[:, 0], size)], axis=1)
     # Coefficients are linear in each single coordinate, so a unit step gives exact derivatives.
     chain = np.zeros((len(points), 2 * size + 2, 2 * size + 2))
     chain[:, 0, 0] = 1
@@ -87,7 +97,7 @@ def _moments(regressors: np.ndarray, points: np.ndarray) -> np.ndarray:
     return chain @ (rows @ rows.mT) @ chain.mT
 
 
-def _estimate(series, owners, p, q, constant, start, aic_tolerance) -> tuple[np.ndarray, ...]:
+def _estimate(series, owners, p, q, constant, start, aic_gain, max_steps) -> tuple:
     """Fit one order to each ``series[owners]``; return the points, centres and sums of squares."""
     lag = np.arange(start.shape[1] - 1) // 2
     in_use = lag < np.tile(np.column_stack([p, q]), start.shape[1] // 2)
@@ -99,13 +109,9 @@ def _estimate(series, owners, p, q, constant, start, aic_tolerance) -> tuple[np.
         centres[rows] = constant[rows] * z.sum(axis=1) / lengths[rows]
         regressors = _regressors(z - centres[rows, None], lengths[rows] - p[rows], size)
         used = np.s_[rows, : 2 * size + 1]
-        points[used], css[rows] = minimise(
-            lambda live, trial, regressors=regressors: _moments(regressors[live], trial),
-            points[used],
-            -bound[used],
-            bound[used],
-            aic_tolerance / lengths[rows],
-        )
+        problem = partial(_moments, regressors), points[used], -bound[used], bound[used]
+        tolerance = aic_gain * max(size, 1) ** 2 / lengths[rows]
+        points[used], css[rows] = minimise(*problem, tolerance, max_steps)
     return points, centres, np.where(np.isnan(css), np.inf, css)
 
 
@@ -117,7 +123,7 @@ def _score(series: Lists, intercept: np.ndarray, ar: Lists, ma: Lists) -> dict:
         regressors = _regressors(series.take(rows, width, pad_left=True), errors.lengths[rows], p)
         weights = np.column_stack([np.nan_to_num(intercept[rows]), ar.take(rows, p)])
         shocks = regressors[:, :1] - weights[:, None] @ regressors[:, 1:]
-        shocks = _undo_ma(shocks, _block_response(ma.take(rows, q)))[:, 0]
+        shocks = _undo_ma(shocks, _block_response(ma.take(rows, q), width))[:, 0]
         errors.put(rows, shocks, pad_left=True)
         css[rows] = (shocks * shocks).sum(axis=1)
     return {"css": css, "residuals": errors}
@@ -128,7 +134,8 @@ def _finish(series, p, q, constant, starts) -> pa.Array:
     count, tries, width = starts.shape
     owners = np.repeat(np.arange(count), tries)
     orders = p[owners], q[owners], constant[owners]
-    points, centres, css = _estimate(series, owners, *orders, starts.reshape(-1, width), 1e-5)
+    start = starts.reshape(-1, width)
+    points, centres, css = _estimate(series, owners, *orders, start, *REPORTING)
     best = np.arange(count) * tries + css.reshape(count, tries).argmin(axis=1)
     offset, *polynomials = np.split(_coefficients(points[best]), [1, width // 2 + 1], axis=1)
     intercept = offset[:, 0] + centres[best] * (1 - polynomials[0].sum(axis=1))
@@ -163,8 +170,8 @@ def search(
 ) -> pa.Array:
     """The model of each series that a stepwise AIC search ends on.
 
-    The search fits the orders next to the best so far until none is better. Residual
-    variances up to ``noise`` count as equally perfect, so the smallest such order wins.
+    The search moves p, q or both by one from the best order so far, until no move is better.
+    Residual variances up to ``noise`` count as equally perfect, so the smallest such order wins.
     """
     series, constant, noise = Lists.from_arrow(z), to_numpy(constant, False), to_numpy(noise, 0)
     max_p, max_q = max_p[0].as_py(), max_q[0].as_py()
@@ -180,10 +187,11 @@ def search(
             owners, order = np.nonzero(due)
             orders, size = (p[order], q[order], constant[owners]), series.lengths[owners]
             start = points[owners, best[owners]]
-            points[due], _, css = _estimate(series, owners, *orders, start, 0.02)
+            points[due], _, css = _estimate(series, owners, *orders, start, *COMPARING)
             variance = np.maximum(css / (size - p[order]), noise[owners])
             aic[due] = size * np.log(variance) + 2 * (p + q)[order]
             untried &= ~due
             best = aic.argmin(axis=1)
-            wanted = (abs(p - p[best, None]) <= 1) & (abs(q - q[best, None]) <= 1)
+            more_p, more_q = p - p[best, None], q - q[best, None]
+            wanted = (np.maximum(abs(more_p), abs(more_q)) <= 1) & (more_p * more_q >= 0)
         return _finish(series, p[best], q[best], constant, points[np.arange(len(z)), best, None])

@@ -4,8 +4,6 @@ from collections.abc import Callable
 
 import numpy as np
 
-MAX_STEPS = 100
-
 
 def minimise(
     moments: Callable[[np.ndarray, np.ndarray], np.ndarray],
@@ -13,6 +11,7 @@ def minimise(
     lower: np.ndarray,
     upper: np.ndarray,
     tolerance: float | np.ndarray,
+    max_steps: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Descend from each row of ``start`` by projected Levenberg-Marquardt steps.
 
@@ -24,9 +23,9 @@ def minimise(
     points = start.copy()
     live = np.arange(len(points))
     products = moments(live, points)
-    damping = np.full(len(points), 1e-3)
+    damping = np.full(len(points), 0.1)
     tolerance = np.broadcast_to(tolerance, len(points))
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         here, slope, curvature = points[live], products[live, 0, 1:], products[live, 1:, 1:]
         spread = np.sqrt(np.diagonal(curvature, axis1=1, axis2=2))
         can_move = np.where(slope > 0, here > lower[live], here < upper[live]) & (spread > 0)
@@ -42,6 +41,6 @@ def minimise(
         tried = moments(live, trial)
         better = (tried[:, 0, 0] < products[live, 0, 0]) & np.isfinite(tried).all(axis=(1, 2))
         points[live[better]], products[live[better]] = trial[better], tried[better]
-        eased, raised = np.maximum(damping[live] / 4, 1e-9), np.maximum(damping[live] * 8, 1e-2)
+        eased, raised = np.maximum(damping[live] / 4, 1e-9), np.maximum(damping[live] * 8, 0.03)
         damping[live] = np.where(better, eased, raised)
     return points, products[:, 0, 0]

@@ -25,6 +25,7 @@ GRID = [
 TIE_SHARE = 1e-9
 # Scoring the grid for this many series at a time keeps the state in the processor's cache.
 SERIES_PER_SWEEP = 8
+# The step in each weight from which derivatives are taken.
 NUDGE = 1e-7
 
 _NUMBER, _NUMBERS = DoubleType(), ArrayType(DoubleType())
@@ -124,7 +125,7 @@ class Smoother:
         if not refine:
             return weights
         bounds = np.zeros_like(weights), np.ones_like(weights)
-        return minimise(self._moments, weights, *bounds, tolerance=1e-8)[0]
+        return minimise(self._moments, weights, *bounds, tolerance=1e-7, max_steps=25)[0]
 
     def _moments(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
         errors = np.zeros((len(rows), self.y.shape[1], 4))

@@ -21,7 +21,6 @@ AGGREGATES = {
     "max": "max(value)",
     "count": "count(value)",
 }
-_OWN_COLUMNS = {"ts", "pos", "value"}
 
 
 def with_constant_key(table: DataFrame, name: str, key: str = "series_key") -> DataFrame:
@@ -72,8 +71,6 @@ def observations(
     A row is usable if its keys are not null, its time falls on ``index`` and its measure is a
     finite number. Rows that agree in ``row_id`` are taken to be copies and count once.
     """
-    if clash := _OWN_COLUMNS.intersection(keys):
-        raise ValueError(f"rename the key column {clash.pop()!r}; the result uses that name")
     rows = training_window(table, time_col, index)
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
@@ -113,17 +110,17 @@ def with_neighbours(slots: DataFrame, keys: Sequence[str], index: TimeIndex | No
     slot = F.struct(*(name for name in slots.columns if name not in keys))
     linked = spread(slots, keys).select(
         *keys,
-        slot.alias("here"),
-        F.lead(slot).over(in_order).alias("next"),
-        F.lag("pos").over(in_order).isNull().alias("opens"),
+        slot.alias("_here"),
+        F.lead(slot).over(in_order).alias("_next"),
+        F.lag("pos").over(in_order).isNull().alias("_opens"),
     )
-    first, last = ("if(opens, 0, here.pos)", index.last) if index else ("here.pos", "here.pos")
-    covered = F.expr(f"explode(sequence({first}, coalesce(next.pos - 1, {last})))")
+    first, last = ("if(_opens, 0, _here.pos)", index.last) if index else ("_here.pos", "_here.pos")
+    covered = F.expr(f"explode(sequence({first}, coalesce(_next.pos - 1, {last})))")
     return linked.withColumn("pos", covered).select(
         *keys,
         "pos",
-        F.expr("if(here.pos <= pos, here, NULL) AS earlier"),
-        F.expr("if(pos <= here.pos, here, next) AS later"),
+        F.expr("if(_here.pos <= pos, _here, NULL) AS earlier"),
+        F.expr("if(pos <= _here.pos, _here, _next) AS later"),
     )
 
 

@@ -64,4 +64,4 @@ def rank_within(
     # At most one group continues across each cut, so there are fewer offsets than ranges.
     numbered = ranged.withColumn(name, place).join(F.broadcast(offsets), piece, "left")
     rank = (F.col(name) + F.zeroifnull("_ahead")).cast("int")
-    return numbered.withColumn(name, rank).drop("_range", "_ahead")
+    return numbered.select(*rows.columns, rank.alias(name))

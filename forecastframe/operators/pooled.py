@@ -23,8 +23,6 @@ from forecastframe.workspace import materialize
 HALF_LIVES = (4, 14, 60)
 # A series' own seasonal factor counts as much as its group's after this many values.
 PRIOR_VALUES = 6
-# Training clips inputs and targets to this many times a series' scale, so spikes cannot rule it.
-TRAINING_CLIP = 4
 
 
 def pooled_autoregression(series: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
@@ -76,12 +74,11 @@ def global_forecast(
     inputs = [f"levels[{i}] * factors[phase]" for i in range(len(HALF_LIVES))]
     inputs.append("levels[1] * group_factors[phase]")
 
-    def relative(value: str) -> str:
-        return f"least(greatest({value} / scale, -{TRAINING_CLIP}), {TRAINING_CLIP})"
-
     examples = featured.where(f"origin < {origin} AND scale > 0").selectExpr("*", "inline(phases)")
     gram, moments = _normal_equations(
-        examples.where("actual IS NOT NULL"), [*map(relative, inputs)], relative("actual")
+        examples.where("actual IS NOT NULL"),
+        [f"{value} / scale" for value in inputs],
+        "actual / scale",
     )
     # A light pull towards the plain mean of the levels keeps tiny training sets sensible.
     prior = np.append(np.full(len(HALF_LIVES), 1 / len(HALF_LIVES)), 0)
@@ -95,8 +92,19 @@ def global_forecast(
 
 
 def _phase_summaries(held_out: DataFrame, by: Sequence[str], period: int) -> DataFrame:
-    """Per series and origin: its ``scale``, and sums of history and actuals for each phase."""
-    slots = held_out.select(*by, "origin", F.expr("inline(concat(points, actuals))"))
+    """Per series and origin: its ``scale``, and sums of history and actuals for each phase.
+
+    Spikes are first cut back to one interdecile range beyond the history's deciles.
+    """
+    ranked = evaluate_once(held_out.where("size(points) > 0"), ranked="sort_array(points.value)")
+    deciles = evaluate_once(
+        ranked,
+        low="ranked[int(size(ranked) / 10)]",
+        high="ranked[size(ranked) - 1 - int(size(ranked) / 10)]",
+    )
+    slots = deciles.selectExpr("*", "inline(concat(points, actuals))").withColumn(
+        "value", F.expr("least(greatest(value, 2 * low - high), 2 * high - low)")
+    )
     past = "FILTER (WHERE pos <= origin)"
     decays = [f"pow(0.5D, (origin - pos) / {half_life})" for half_life in HALF_LIVES]
     summary = f"""struct(

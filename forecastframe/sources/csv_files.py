@@ -20,6 +20,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# Spark reports the name percent-encoded, but with plus signs as they are.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 # yyyy-MM-dd, with or without HH:mm:ss.
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
@@ -95,7 +97,7 @@ def _parse(text: DataFrame, layout: CsvLayout) -> DataFrame:
     quoted value as a smaller value.
     """
     width = len(layout.header)
-    file_name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
+    file_name = "file_name" if "file_name" in text.columns else _FILE_NAME
     lines = text.selectExpr(f"CAST({file_name} AS STRING) AS file_name", "value AS line")
     well_formed = F.col("line").rlike(rf"\A{','.join([_FIELD] * width)}\z")
     schema = ", ".join(f"c{place} STRING" for place in range(width))
