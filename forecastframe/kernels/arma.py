@@ -29,6 +29,7 @@ RIDGE_STARTS = (0.0, 0.8, -0.8)
 # compared, close for the model that is reported. Higher orders have flatter valleys and stop sooner.
 COMPARING = (0.03, 12)
 REPORTING = (1e-4, 25)
+MAX_CELLS = 100_000
 
 _NUMBER, _NUMBERS = DoubleType(), ArrayType(DoubleType())
 _SCORE = StructType().add("css", _NUMBER).add("residuals", _NUMBERS)
@@ -104,7 +105,7 @@ def _estimate(series, owners, p, q, constant, start, aic_gain, max_steps) -> tup
     bound = np.column_stack([np.where(constant, np.inf, 0), in_use * PARTIAL_BOUND])
     points, lengths = np.clip(start, -bound, bound), series.lengths[owners]
     centres, css = np.zeros((2, len(owners)))
-    for rows, width, size in cohorts(lengths, np.maximum(p, q)):
+    for rows, width, size in cohorts(MAX_CELLS, lengths, np.maximum(p, q)):
         z = series.take(owners[rows], width, pad_left=True)
         centres[rows] = constant[rows] * z.sum(axis=1) / lengths[rows]
         regressors = _regressors(z - centres[rows, None], lengths[rows] - p[rows], size)
@@ -112,20 +113,20 @@ def _estimate(series, owners, p, q, constant, start, aic_gain, max_steps) -> tup
         problem = partial(_moments, regressors), points[used], -bound[used], bound[used]
         tolerance = aic_gain * max(size, 1) ** 2 / lengths[rows]
         points[used], css[rows] = minimise(*problem, tolerance, max_steps)
-    return points, centres, np.where(np.isnan(css), np.inf, css)
+    return points, centres, np.fmin(css, np.inf)
 
 
 def _score(series: Lists, intercept: np.ndarray, ar: Lists, ma: Lists) -> dict:
-    """The residuals of given models, and their sums of squares."""
+    """The residuals of given models and their sums of squares, infinite on overflow."""
     errors = Lists(np.maximum(series.lengths - ar.lengths, 0))
     css = np.full(len(intercept), np.nan)
-    for rows, width, p, q in cohorts(series.lengths, ar.lengths, ma.lengths):
+    for rows, width, p, q in cohorts(MAX_CELLS, series.lengths, ar.lengths, ma.lengths):
         regressors = _regressors(series.take(rows, width, pad_left=True), errors.lengths[rows], p)
         weights = np.column_stack([np.nan_to_num(intercept[rows]), ar.take(rows, p)])
         shocks = regressors[:, :1] - weights[:, None] @ regressors[:, 1:]
         shocks = _undo_ma(shocks, _block_response(ma.take(rows, q), width))[:, 0]
         errors.put(rows, shocks, pad_left=True)
-        css[rows] = (shocks * shocks).sum(axis=1)
+        css[rows] = np.fmin((shocks * shocks).sum(axis=1), np.inf)
     return {"css": css, "residuals": errors}
 
 

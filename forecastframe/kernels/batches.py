@@ -5,8 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# Matrices are this wide, or twice, four times, ... as wide.
 NARROWEST = 48
-CELLS_PER_COHORT = 100_000
 
 
 class Lists:
@@ -60,7 +60,7 @@ def to_struct(**fields: Lists | np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays(columns, names=list(fields))
 
 
-def cohorts(lengths: np.ndarray, *settings: np.ndarray) -> Iterator[tuple]:
+def cohorts(max_cells: int, lengths: np.ndarray, *settings: np.ndarray) -> Iterator[tuple]:
     """Group the non-empty rows that can share a matrix; yield ``(rows, width, *settings)``.
 
     Rows come longest first. A row's padded width follows from its own length alone, so its
@@ -71,6 +71,6 @@ def cohorts(lengths: np.ndarray, *settings: np.ndarray) -> Iterator[tuple]:
     kinds = np.column_stack([NARROWEST << doublings, *(setting[rows] for setting in settings)])
     for kind in np.unique(kinds, axis=0):
         members = rows[(kinds == kind).all(axis=1)]
-        size = max(CELLS_PER_COHORT // kind[0], 1)
+        size = max(max_cells // kind[0], 1)
         for first in range(0, len(members), size):
             yield members[first : first + size], *kind.tolist()

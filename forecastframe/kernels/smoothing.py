@@ -25,6 +25,7 @@ GRID = [
 TIE_SHARE = 1e-9
 # Scoring the grid for this many series at a time keeps the state in the processor's cache.
 SERIES_PER_SWEEP = 8
+MAX_CELLS = 1_000_000
 # The step in each weight from which derivatives are taken.
 NUDGE = 1e-7
 
@@ -115,7 +116,7 @@ class Smoother:
         grid = np.array([GRID])
         starts = range(0, len(self.y), SERIES_PER_SWEEP)
         sse = np.vstack([self.sse(grid, slice(at, at + SERIES_PER_SWEEP)) for at in starts])
-        return np.where(np.isnan(sse), np.inf, sse)
+        return np.fmin(sse, np.inf)
 
     def best_weights(self, refine: bool) -> np.ndarray:
         """The first grid candidate that ties with the best, then moved downhill if ``refine``."""
@@ -137,7 +138,7 @@ class Smoother:
 
 def _smoothers(series: Lists, multiplicative: pa.Array, period: pa.Array) -> Iterator[tuple]:
     settings = to_numpy(multiplicative, False), to_numpy(period, 0)
-    for rows, width, *setting in cohorts(series.lengths, *settings):
+    for rows, width, *setting in cohorts(MAX_CELLS, series.lengths, *settings):
         yield rows, Smoother.from_history(series.take(rows, width), series.lengths[rows], *setting)
 
 
@@ -183,7 +184,7 @@ def advance(
     settings = to_numpy(multiplicative, False), to_numpy(period, 0)
 
     def runs() -> Iterator[tuple]:
-        for rows, width, is_ratio, size in cohorts(series.lengths, *settings):
+        for rows, width, is_ratio, size in cohorts(MAX_CELLS, series.lengths, *settings):
             y, start = series.take(rows, width), states.take(rows, 2 + size)
             level, trend, season = start[:, 0], start[:, 1], start[:, 2:]
             smoother = Smoother(y, series.lengths[rows], is_ratio, level, trend, season, first=0)

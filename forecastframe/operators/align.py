@@ -77,8 +77,8 @@ def observations(
     rows = evaluate_once(rows, value=_as_double(table, value_col)).where(is_finite(F.col("value")))
     rows = rows.select(*dict.fromkeys([*keys, *row_id, *carry, "ts", "value"]))
     if row_id:
-        # Naming the keys lets a batch use hash aggregation; leaving them out keeps state small.
-        rows = rows.dropDuplicates([*row_id] if rows.isStreaming else [*row_id, *keys])
+        # Grouping by the keys too spares Spark the sort it needs to carry text along.
+        rows = rows.dropDuplicates([*row_id, *keys])
     return rows.withColumn("pos", index.position("ts"))
 
 

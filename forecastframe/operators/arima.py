@@ -185,16 +185,13 @@ def _run_forward(inputs: str, newest_first: str, count: PerSeries) -> str:
 
 def _estimates_to_models(runs: DataFrame) -> DataFrame:
     estimates = {name: F.col(f"_run.{name}") for name in ("intercept", "ar", "ma")}
-    return _to_models(runs.withColumns(estimates), has_likelihood=f"sigma2 > {_ROUNDING_VARIANCE}")
+    status = F.expr("if(_run.css = double('Infinity'), 'no_fit', status)")
+    estimated = runs.withColumns({**estimates, "status": status})
+    return _to_models(estimated, has_likelihood=f"sigma2 > {_ROUNDING_VARIANCE}")
 
 
 def _to_models(runs: DataFrame, has_likelihood: str) -> DataFrame:
-    measured = runs.withColumns(
-        {
-            "status": F.expr("if(status = 'ok' AND _run.css IS NULL, 'no_fit', status)"),
-            "sigma2": F.expr("try_divide(_run.css, size(_run.residuals))"),
-        }
-    )
+    measured = runs.withColumn("sigma2", F.expr("try_divide(_run.css, size(_run.residuals))"))
     coefficients = f"concat(if(intercept IS NULL, {_NO_LAGS}, array(intercept)), ar, ma)"
     likelihood = f"if({has_likelihood}, -size(z) / 2 * (ln(2 * pi() * sigma2) + 1), NULL)"
     results = {name: name for name in ("d", "intercept", "ar", "ma", "sigma2")} | {

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecastframe.workspace import materialize
@@ -45,23 +45,34 @@ def lookup(many: DataFrame, one: DataFrame, on: Sequence[str], row_id: Sequence[
 
 
 def rank_within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    rows_per_task: int = 100_000,
 ) -> DataFrame:
-    """Number the rows of each group from 1, without sorting a whole group in one task.
+    """Number the rows of each group from 1, without sorting a large group in one task.
 
-    Rows are cut into ranges of even size and numbered within them; a range then adds the sizes
-    of its group's earlier ranges. ``order`` must leave no ties. The ranges come from a sample,
-    so they are stored to be the same for both of their readers.
+    If any group exceeds ``rows_per_task``, the rows are cut into ranges of even size and
+    numbered within them; a range then adds the sizes of its group's earlier ranges. The cuts
+    come from a sample, so the ranges are stored to be the same for both of their readers.
+    ``order`` must leave no ties, and the ``group`` columns must not be null.
     """
-    shuffled = spread(rows, [*group, *order])
-    ranged = shuffled.repartitionByRange(task_count(rows.sparkSession), *group, *order)
+    rows = materialize(rows, "unranked")
+    if rows.groupBy(*group).count().where(F.col("count") > rows_per_task).isEmpty():
+        return rows.withColumn(name, _place(group, order))
+
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *group, *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
     piece = [*group, "_range"]
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranged.groupBy(*piece).agg(F.count("*").alias("_size"))
-    offsets = sizes.select(*piece, F.sum("_size").over(earlier).alias("_ahead")).where("_ahead > 0")
-    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    # At most one group continues across each cut, so there are fewer offsets than ranges.
-    numbered = ranged.withColumn(name, place).join(F.broadcast(offsets), piece, "left")
-    rank = (F.col(name) + F.zeroifnull("_ahead")).cast("int")
-    return numbered.select(*rows.columns, rank.alias(name))
+    up_to_here = Window.partitionBy(*group).orderBy("_range")
+    ahead = F.sum("count").over(up_to_here) - F.col("count")
+    offsets = ranged.groupBy(*piece).count().select(*piece, ahead.alias("_ahead"))
+    # At most one group continues across each cut, so fewer offsets than ranges are above 0.
+    joined = ranged.join(F.broadcast(offsets.where("_ahead > 0")), piece, "left")
+    rank = _place(piece, order) + F.zeroifnull("_ahead").cast("int")
+    return joined.select(*rows.columns, rank.alias(name))
+
+
+def _place(within: Sequence[str], order: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*within).orderBy(*order))

@@ -35,17 +35,33 @@ def weighted_moving_average(
 def centered_moving_average(slots: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
     """Add ``trend``: the mean of one period around each slot, null where that does not fit.
 
-    An even period spans one slot more and counts both ends half.
+    An even period spans one slot more and counts both ends half. Spark would add up a sliding
+    frame anew for every row. Instead each window is taken as the end of one block of ``period``
+    slots plus the start of the next, which running sums give at a cost that no period changes.
     """
     require_at_least("period", period, 1)
     half = period // 2
-    in_order = Window.partitionBy(*keys).orderBy("pos")
-    around = in_order.rowsBetween(-half, half)
-    total = F.sum("value").over(around)
+    block = Window.partitionBy(*keys, "_block").orderBy("pos")
+    in_order = Window.partitionBy(*keys).orderBy("_block", "pos")
+    start, end, value = Window.unboundedPreceding, Window.unboundedFollowing, F.zeroifnull("value")
+    head = F.sum(value).over(block.rowsBetween(start, 0))
+    running = slots.withColumn("_block", F.expr(f"floor(pos / {period})")).withColumns(
+        {
+            "_head": head,
+            "_tail": F.sum(value).over(block.rowsBetween(start, end)) - head + value,
+            "_known": F.count("value").over(in_order.rowsBetween(start, 0)),
+        }
+    )
+
+    def at(name: str, offset: int, default: int | None = None) -> Column:
+        return F.lead(name, offset, default).over(in_order)
+
+    two_blocks = F.expr(f"pmod(pos - {half}, {period}) + {2 * half} >= {period}")
+    total = at("_head", half) + F.when(two_blocks, at("_tail", -half)).otherwise(0)
     if period % 2 == 0:
-        total -= (F.lag("value", half).over(in_order) + F.lead("value", half).over(in_order)) / 2
-    fits = F.count("value").over(around) == 2 * half + 1
-    return slots.withColumn("trend", F.when(fits, total / period))
+        total -= (at("value", -half) + at("value", half)) / 2
+    fits = at("_known", half) - at("_known", -half - 1, 0) == 2 * half + 1
+    return running.select(*slots.columns, F.when(fits, total / period).alias("trend"))
 
 
 def flatten_with_trend(series: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from forecastframe.workspace import run_folder
 LANE = ("series_key",)
 TERMINAL = ("terminal_id",)
 VECTOR = ("series_id",)
+DECLARATION = ("decl_id",)
+_TIME_AND_PRICE = ("acpt_date", "dclr_usd_prc")
 
 WEEK = 7
 SLOTS_PER_DAY = 288
@@ -50,21 +52,17 @@ def amount() -> Column:
 
 
 def prices(
-    declarations: DataFrame,
-    index: TimeIndex = TRAINING,
-    keys: Sequence[str] = LANE,
-    carry: Sequence[str] = (),
+    declarations: DataFrame, index: TimeIndex = TRAINING, keys: Sequence[str] = LANE
 ) -> DataFrame:
-    """Each declaration with a readable price once, from a table or a stream."""
-    return align.observations(
-        declarations, keys, "acpt_date", "dclr_usd_prc", index, row_id=["decl_id"], carry=carry
-    )
+    """Each declaration with a readable price, once."""
+    return align.observations(declarations, keys, *_TIME_AND_PRICE, index, row_id=DECLARATION)
 
 
-def prices_with_arrival(declarations: DataFrame, index: TimeIndex = TRAINING) -> DataFrame:
-    """``prices`` with the day on which the register booked them, as ``arrival_pos``."""
-    booked = prices(declarations, index, carry=["received_at"])
-    return booked.withColumn("arrival_pos", index.position("received_at"))
+def bookings(declarations: DataFrame, index: TimeIndex) -> DataFrame:
+    """The priced rows of a table or stream, copies included, with their booking day."""
+    carry = [*DECLARATION, "received_at"]
+    priced = align.observations(declarations, LANE, *_TIME_AND_PRICE, index, carry=carry)
+    return priced.withColumn("arrival_pos", index.position("received_at"))
 
 
 def lane_totals(spark: SparkSession, data_dir: str, index: TimeIndex = TRAINING) -> DataFrame:

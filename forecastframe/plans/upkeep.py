@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from forecastframe.jobs import incremental, maintenance
 from forecastframe.operators import align, holt_winters, reshape
 from forecastframe.plans import customs
-from forecastframe.plans.customs import END_OF_JUNE, HORIZON, LANE, WEEKLY_MULTIPLICATIVE, day
+from forecastframe.plans.customs import (
+    DECLARATION,
+    END_OF_JUNE,
+    HORIZON,
+    LANE,
+    WEEKLY_MULTIPLICATIVE,
+    day,
+)
 from forecastframe.sources.stored import ResultTable, SummaryTable
 from forecastframe.sources.tables import read_table
 from forecastframe.time_index import ALL_DAYS
@@ -17,12 +24,9 @@ _JULY_FIRST = "TIMESTAMP_NTZ'2018-07-01'"
 
 def daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per lane, merged together from one delivery for each month of booking."""
-    declarations = read_table(spark, data_dir, "declarations")
-    rows = align.observations(
-        declarations, LANE, "acpt_date", "dclr_usd_prc", ALL_DAYS, carry=["decl_id", "received_at"]
-    ).selectExpr(
-        "decl_id",
-        "CAST(received_at AS DATE) AS booked_on",
+    rows = customs.bookings(read_table(spark, data_dir, "declarations"), ALL_DAYS).selectExpr(
+        *DECLARATION,
+        "arrival_pos",
         *LANE,
         "CAST(ts AS DATE) AS obs_date",
         "1L AS n_obs",
@@ -36,8 +40,9 @@ def daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     folder = run_folder(spark, "daily-totals")
     totals = SummaryTable(f"{folder}/totals", rows, [*LANE, "obs_date"], merge)
-    deliveries = incremental.Deliveries(f"{folder}/ledger", rows, ["decl_id"], "booked_on", totals)
-    deliveries.apply_by_month(rows, f"{folder}/landing")
+    ledger = incremental.Ledger(f"{folder}/ledger", rows, DECLARATION)
+    ledger.record_each(rows, F.expr("100 * year(last_received_at) + month(last_received_at)"))
+    incremental.apply_deliveries(ledger, totals)
     return totals.read()
 
 
@@ -90,7 +95,7 @@ def refresh_late_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history of standard forecasts from four month ends, each from the rows booked by then."""
     history = maintenance.backfill_forecasts(
-        customs.prices_with_arrival(read_table(spark, data_dir, "declarations")),
+        customs.bookings(read_table(spark, data_dir, "declarations"), customs.TRAINING).distinct(),
         LANE,
         run_folder(spark, "forecast-history"),
         WEEKLY_MULTIPLICATIVE,

@@ -11,7 +11,7 @@ from forecastframe.arguments import require_choice
 from forecastframe.functions.binding import evaluate_once
 from forecastframe.functions.numbers import finite_or_null, parse_decimal
 from forecastframe.operators.balance import task_count
-from forecastframe.sources.tables import FILES_PER_BATCH
+from forecastframe.sources.tables import FILES_PER_BATCH, file_stream
 
 # RFC 4180: commas separate fields, and quotes inside a quoted field are doubled.
 CSV_DIALECT = {
@@ -23,7 +23,7 @@ _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # Spark reports the name percent-encoded, but with plus signs as they are.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 # yyyy-MM-dd, with or without HH:mm:ss.
-_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 @dataclass(frozen=True)
@@ -63,8 +63,8 @@ def stream_csv(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """``read_csv`` as a stream of the files that appear under ``path``."""
-    reader = spark.readStream.schema("value STRING").option("recursiveFileLookup", True)
-    return _parse(reader.option("maxFilesPerTrigger", files_per_batch).text(path), layout)
+    reader = file_stream(spark, "value STRING", files_per_batch)
+    return _parse(reader.text(path, recursiveFileLookup=True), layout)
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def _parse(text: DataFrame, layout: CsvLayout) -> DataFrame:
     """
     width = len(layout.header)
     file_name = "file_name" if "file_name" in text.columns else _FILE_NAME
-    lines = text.selectExpr(f"CAST({file_name} AS STRING) AS file_name", "value AS line")
+    lines = text.selectExpr(f"coalesce(string({file_name}), '') AS file_name", "value AS line")
     well_formed = F.col("line").rlike(rf"\A{','.join([_FIELD] * width)}\z")
     schema = ", ".join(f"c{place} STRING" for place in range(width))
     split = evaluate_once(lines, fields=F.when(well_formed, F.from_csv("line", schema, CSV_DIALECT)))

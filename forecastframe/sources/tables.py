@@ -1,6 +1,8 @@
 """Parquet tables that lie side by side in one folder, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 # Bounds a micro-batch while a stream catches up on a backlog.
 FILES_PER_BATCH = 1000
@@ -15,8 +17,14 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The table ``name`` as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = file_stream(spark, read_table(spark, data_dir, name).schema, files_per_batch)
     # A file stream accepts a single file only through a glob, hence the braces.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{data_dir}/{{{name}}}.parquet"
-    )
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
+def file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int
+) -> DataStreamReader:
+    """A reader that takes every new file; by default Spark skips those dated a week back."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)

@@ -46,6 +46,7 @@ def refit_on_drift(
     folder: str,
     seasonal: HoltWinters,
     policy: DriftPolicy,
+    row_id: Sequence[str] = (),
 ) -> StreamJob:
     """Keep a registry of model versions for summed observations with an ``arrival_pos`` column.
 
@@ -79,7 +80,7 @@ def refit_on_drift(
                 due = _due_for_refit(history(check), registry.read(), keys, check, policy)
                 registry.publish(name, _refit(due, keys, check, seasonal, policy))
 
-    return StreamJob(rows, sink, folder, registry)
+    return StreamJob(rows, sink, folder, registry, row_id)
 
 
 def _due_for_refit(

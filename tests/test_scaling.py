@@ -28,7 +28,7 @@ def test_lookup_spreads_a_hot_key_and_keeps_every_row(spark):
 def test_ranks_run_on_across_the_ranges_of_a_large_group(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 4 = 0, id % 50, 25) AS team", "id % 3 AS score")
     plain = F.row_number().over(Window.partitionBy("team").orderBy("score", "id"))
-    ranked = balance.rank_within(rows, ["team"], ["score", "id"], "place")
+    ranked = balance.rank_within(rows, ["team"], ["score", "id"], "place", rows_per_task=100)
     assert_same_rows(ranked, rows.withColumn("place", plain))
 
 

@@ -1,8 +1,7 @@
 """Stored tables and the batch jobs on them: repeated steps, and stops at the worst moment."""
 
-from datetime import date
-
 import pytest
+from pyspark.sql import functions as F
 
 from forecastframe.jobs import incremental, maintenance
 from forecastframe.plans import customs
@@ -61,22 +60,26 @@ def test_a_view_derives_only_the_series_that_were_touched(spark, tmp_path):
 
 
 def test_deliveries_may_overlap_repeat_and_be_interrupted(spark, tmp_path):
-    booked = [(number, date(2024, 1 + number // 4, 9), "a", 1.0) for number in range(12)]
-    rows = frame(spark, booked * 2, "id INT, booked DATE, key STRING, value DOUBLE")
+    booked = [(number, number // 2, "a", 1.0) for number in range(12)]
+    rows = frame(spark, booked * 2, "id INT, arrival_pos INT, key STRING, value DOUBLE")
     totals = SummaryTable(f"{tmp_path}/totals", rows, KEY, SUM)
-    deliveries = incremental.Deliveries(f"{tmp_path}/ledger", rows, ["id"], "booked", totals)
-    deliveries.apply("by hand", rows.where("id IN (2, 5)"))
+    ledger = incremental.Ledger(f"{tmp_path}/ledger", rows, ["id"])
+    ledger.record("by hand", rows.where("id IN (2, 5)"))
+    ledger.record("nothing", rows.limit(0))
+    with stop_at_commit(2), pytest.raises(Stopped):
+        ledger.record_each(rows, F.expr("id DIV 4"))
+    ledger.record_each(rows, F.expr("id DIV 4"))
+    ledger.record("all again", rows)
     with stop_at_commit(4), pytest.raises(Stopped):
-        deliveries.apply_by_month(rows, f"{tmp_path}/landing")
+        incremental.apply_deliveries(ledger, totals)
     assert tuples(totals.read()) == [("a", 5)]
-    deliveries.apply_by_month(rows, f"{tmp_path}/second landing")
-    deliveries.apply("all again", rows)
+    incremental.apply_deliveries(ledger, totals)
     assert tuples(totals.read()) == [("a", 12)]
-    assert totals.commits() == ["by hand", "2024-01", "2024-02", "2024-03", "all again"]
+    assert totals.commits() == ["by hand", "nothing", "0", "1", "2", "all again"]
 
 
 def test_backfill_redoes_only_what_is_unfinished_or_asked_for(spark, odd_dir, tmp_path):
-    observed = customs.prices_with_arrival(read_table(spark, odd_dir, "declarations"))
+    observed = customs.bookings(read_table(spark, odd_dir, "declarations"), customs.TRAINING)
 
     def backfill(origins, redo=()):
         model = customs.WEEKLY_MULTIPLICATIVE

@@ -71,8 +71,8 @@ def test_a_forecast_is_withdrawn_when_its_series_stops_qualifying(spark, tmp_pat
 
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_path):
     inbox = Inbox(tmp_path, slots_of(spark))
-    unique = inbox.stream.dropDuplicates()
-    job = totals.running_totals(unique, KEY, f"{tmp_path}/job", late=unique.value > 5)
+    booked = inbox.stream.selectExpr("*", "pos AS arrival_pos")
+    job = totals.running_totals(booked, KEY, f"{tmp_path}/job", booked.value > 5, row_id=["value"])
     inbox.deliver(slots_of(spark, a=[1, 7]))
 
     def store_then_die(commit, batch):
@@ -83,7 +83,7 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_pat
         replace(job, sink=store_then_die).catch_up()
     inbox.deliver(slots_of(spark, a=[1, 2]))
     assert sorted(tuples(job.catch_up())) == [("a", 0, 1, 1, 0), ("a", 1, 1, 2, 1)]
-    assert tuples(job.side_outputs["late"].read()) == [("a", 1, 7)]
+    assert tuples(job.side_outputs["late"].read()) == [("a", 1, 7, 1)]
 
 
 def test_a_late_row_moves_the_running_error_of_later_days(spark, tmp_path):
