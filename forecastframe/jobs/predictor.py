@@ -60,7 +60,7 @@ class Predictor:
         tz: str = "UTC",
         **options,
     ) -> "Predictor":
-        """All rows as one daily series with ``series_key`` ``name``; bounds are cut to their day."""
+        """All rows as one daily series called ``name``; both bounds are cut to their day."""
         index = TimeIndex.between(start, end, tz=tz)
         keyed = align.with_constant_key(table, name)
         return cls(keyed, ["series_key"], time_col, value_col, index, **options)

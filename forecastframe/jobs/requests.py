@@ -18,7 +18,7 @@ from forecastframe.operators.horizon import unroll
 from forecastframe.time_index import ALL_DAYS
 from forecastframe.workspace import store
 
-_REPORT_COLUMNS = (*holt_winters.WEIGHT_COLUMNS, "sse", *arima.REPORT_COLUMNS)
+_REPORT_COLUMNS = (*holt_winters.REPORT_COLUMNS, *arima.REPORT_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ FIRST_ORDERS = ((2, 2), (0, 0), (1, 0), (0, 1))
 # Besides white noise, a fixed order starts from both ends of the ridge where AR and MA cancel.
 RIDGE_STARTS = (0.0, 0.8, -0.8)
 # The gain in AIC below which a first-order fit stops, and its most steps: loose while orders are
-# compared, close for the model that is reported. Higher orders have flatter valleys and stop sooner.
+# compared, close for the reported model. Higher orders have flatter valleys and stop sooner.
 COMPARING = (0.03, 12)
 REPORTING = (1e-4, 25)
 MAX_CELLS = 100_000

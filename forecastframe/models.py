@@ -15,7 +15,7 @@ MODEL_NAMES = ("holtwinters", "arima")
 
 @dataclass(frozen=True)
 class HoltWinters:
-    """Holt-Winters with the given ``weights``, or with weights fitted per series if there are none."""
+    """Holt-Winters with the given ``weights``; without any, they are fitted per series."""
 
     model_type: str = "additive"
     period: int = 7
@@ -23,7 +23,7 @@ class HoltWinters:
     refine: bool = True
 
     model_columns = holt_winters.MODEL_COLUMNS
-    report_columns = (*holt_winters.WEIGHT_COLUMNS, "sse")
+    report_columns = holt_winters.REPORT_COLUMNS
     with_path = staticmethod(holt_winters.with_path)
     forecast = staticmethod(holt_winters.forecast)
 
@@ -49,7 +49,7 @@ class HoltWinters:
 
 @dataclass(frozen=True)
 class Arima:
-    """ARIMA of the given ``order``, or with orders chosen per series if there is none."""
+    """ARIMA of the given ``order``; without one, it is chosen per series."""
 
     order: tuple[int, int, int] | None = None
     max_p: int = 5

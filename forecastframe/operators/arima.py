@@ -100,7 +100,8 @@ def score(series: DataFrame) -> DataFrame:
     Returns its model row with the ``residuals``. A null list counts as empty. The status is
     ``bad_model`` unless ``d`` is 0, 1 or 2 and all coefficients are finite.
     """
-    listed = series.withColumns({name: F.expr(f"coalesce({name}, {_NO_LAGS})") for name in ("ar", "ma")})
+    lags = {name: F.expr(f"coalesce({name}, {_NO_LAGS})") for name in ("ar", "ma")}
+    listed = series.withColumns(lags)
     finite = arrays.all_finite("concat(array(coalesce(intercept, 0D)), ar, ma)")
     status = f"if(d IN (0, 1, 2) AND {finite}, status, 'bad_model')"
     screened = evaluate_once(screen(listed, "1L + size(ar) + d"), status=status)
@@ -109,7 +110,7 @@ def score(series: DataFrame) -> DataFrame:
 
 
 def fitted_values(models: DataFrame) -> DataFrame:
-    """One row per ``pos`` of freshly scored or fitted series: ``value``, ``fitted``, ``residual``."""
+    """``value``, ``fitted`` and ``residual`` per ``pos`` of freshly scored or fitted series."""
     aligned = "concat(array_repeat(CAST(NULL AS DOUBLE), p + d), residuals) AS residual"
     steps = F.posexplode(F.arrays_zip(F.col("vals").alias("value"), F.expr(aligned)))
     rows = models.where("status = 'ok'").select("*", steps.alias("_offset", "_step"))

@@ -71,8 +71,10 @@ def ljung_box(
     )
 
 
-def _correlations(rows: DataFrame, keys: Sequence[str], values: str, lags: Sequence[int]) -> DataFrame:
-    """Per row: the length ``n`` and ``variance`` of the array ``values``, and its ``acf`` at ``lags``.
+def _correlations(
+    rows: DataFrame, keys: Sequence[str], values: str, lags: Sequence[int]
+) -> DataFrame:
+    """The length ``n``, ``variance`` and ``acf`` at ``lags`` of each row's array ``values``.
 
     The products are summed by an aggregate over the exploded array, in generated code and
     before any shuffle. That is several times faster than one interpreted fold per lag.

@@ -97,7 +97,7 @@ def seasonal_means(trended: DataFrame, keys: Sequence[str], period: int | str) -
 
 
 def seasonal_indices(trended: DataFrame, keys: Sequence[str], period: int | str) -> DataFrame:
-    """The seasonal means as an ``additive_index`` around 0 and a ``multiplicative_index`` around 1."""
+    """The seasonal means as ``additive_index`` around 0 and ``multiplicative_index`` around 1."""
     series = Window.partitionBy(*keys)
     difference, ratio = F.col("mean_difference"), F.col("mean_ratio")
     return seasonal_means(trended, keys, period).select(

@@ -22,7 +22,8 @@ from forecastframe.operators.horizon import PerSeries, require_horizon, unroll
 MODEL_TYPES = ("additive", "multiplicative")
 WEIGHT_COLUMNS = ("alpha", "beta", "gamma")
 STATE_COLUMNS = ("last_pos", "last_value", "level", "trend", "season")
-MODEL_COLUMNS = ("status", "model_type", "period", *WEIGHT_COLUMNS, "sse", "n_errors", *STATE_COLUMNS)
+REPORT_COLUMNS = (*WEIGHT_COLUMNS, "sse")
+MODEL_COLUMNS = ("status", "model_type", "period", *REPORT_COLUMNS, "n_errors", *STATE_COLUMNS)
 # The customary starting weights for level, trend and season.
 STANDARD_WEIGHTS = (0.3, 0.1, 0.1)
 
@@ -85,7 +86,7 @@ def fit_shared(series: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def components(series: DataFrame, **alongside: str) -> DataFrame:
-    """One row per ``pos`` of each usable series: ``value``, ``fitted``, ``level``, ``trend``, ``season``.
+    """``value``, ``fitted``, ``level``, ``trend`` and ``season`` per ``pos`` of usable series.
 
     ``fitted`` is the prediction made one step earlier and starts after the first period; level
     and trend start one step before it. Each keyword adds a column from an array, given as SQL,
@@ -93,8 +94,9 @@ def components(series: DataFrame, **alongside: str) -> DataFrame:
     """
     usable = screen(series, given_weights=True).where("status = 'ok'")
     run = smoothing.trace(*_kernel_inputs(), F.array(*WEIGHT_COLUMNS))
-    parts = {name: f"_run.{name}" for name in ("fitted", "level", "trend", "season")}
-    parts = [F.expr(sql).alias(name) for name, sql in {"value": "vals", **parts, **alongside}.items()]
+    traced = {name: f"_run.{name}" for name in ("fitted", "level", "trend", "season")}
+    parallel = {"value": "vals", **traced, **alongside}
+    parts = [F.expr(sql).alias(name) for name, sql in parallel.items()]
     steps = (
         evaluate_once(usable, _run=run)
         .where("_run.finite")

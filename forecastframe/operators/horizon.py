@@ -29,7 +29,8 @@ def forecast_calendar(rows: DataFrame, horizon: PerSeries, **labels: tuple[str,
     passes through the session's zone and would skip its daylight-saving gap.
     """
     require_horizon(horizon)
-    steps = rows.where(f"{horizon} >= 1").selectExpr("*", f"explode(sequence(1, {horizon})) AS step")
+    step = F.expr(f"explode(sequence(1, {horizon}))")
+    steps = rows.where(f"{horizon} >= 1").withColumn("step", step)
     times = {
         name: F.expr(f"CAST({start} AS TIMESTAMP_NTZ) + INTERVAL {spacing} * step")
         for name, (start, spacing) in labels.items()

@@ -46,7 +46,7 @@ def clean_outliers(
 
 def _clipping_bands(deviations: float, margin: float) -> str:
     """SQL for the centre and reach of every pass that removes something."""
-    variance = "aggregate(clip.kept, 0D, (total, v) -> total + pow(v - centre, 2)) / size(clip.kept)"
+    variance = "aggregate(clip.kept, 0D, (sum, v) -> sum + pow(v - centre, 2)) / size(clip.kept)"
     after_pass = """if(size(inside) = size(clip.kept),
         struct(array_repeat(0D, 0) AS kept, clip.bands AS bands),
         struct(inside AS kept,

@@ -34,7 +34,7 @@ def pooled_autoregression(series: DataFrame, keys: Sequence[str], order: int) ->
     require_at_least("order", order, 1)
     scaled = series.select(*keys, "first_pos", "vals", F.expr(f"{arrays.mean('vals')} AS scale"))
     scaled = materialize(scaled, "series")
-    examples = scaled.selectExpr("vals", "scale", f"explode(sequence({order}, size(vals) - 1)) AS t")
+    examples = scaled.selectExpr("*", f"explode(sequence({order}, size(vals) - 1)) AS t")
     lags = [f"vals[t - {lag}] / scale" for lag in range(1, order + 1)]
     gram, moments = _normal_equations(examples, ["1D", *lags], "vals[t] / scale")
     constant, *ar = (np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ moments).tolist()
@@ -153,10 +153,8 @@ def _with_features(
                                 {over_phases(f"own.decayed_n[{i}] * factors[own.phase]")}), 0D)"""
         for i in range(len(HALF_LIVES))
     ]
-    rows = evaluate_once(
-        lookup(summaries, profiles, peers, keys),
-        group_factors=f"transform(sequence(0, {period - 1}), phase -> coalesce(profile[phase], 1D))",
-    )
+    shared = f"transform(sequence(0, {period - 1}), phase -> coalesce(profile[phase], 1D))"
+    rows = evaluate_once(lookup(summaries, profiles, peers, keys), group_factors=shared)
     return evaluate_once(evaluate_once(rows, factors=factors), levels=f"array({', '.join(levels)})")
 
 
@@ -166,8 +164,8 @@ def _normal_equations(
     """The inner products among the SQL ``inputs``, and between them and ``target``."""
     columns = [f"{sql} AS x{i}" for i, sql in enumerate([*inputs, target])]
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    sums = examples.selectExpr(*columns).selectExpr(*(f"sum(x{i} * x{j})" for i, j in pairs)).first()
+    sums = examples.selectExpr(*columns).selectExpr(*(f"sum(x{i} * x{j})" for i, j in pairs))
     products = np.zeros((len(columns), len(columns)))
-    for (i, j), total in zip(pairs, sums):
+    for (i, j), total in zip(pairs, sums.first()):
         products[i, j] = products[j, i] = total or 0
     return products[:-1, :-1], products[:-1, -1]

@@ -1,18 +1,21 @@
 """Grouping series by the shape of their season."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_at_least
-from forecastframe.functions import arrays
-from forecastframe.functions.binding import evaluate_once
 from forecastframe.workspace import materialize
 
+# Starting centres are searched for on a weighted summary of at most about this many profiles.
+SUMMARY_SIZE = 600
+N_STARTS = 300
+# Clustering ends when no more than this share of the series would still change cluster.
+UNSETTLED_SHARE = 0.002
+MAX_PASSES = 100
+
 
 def seasonal_profiles(
     slots: DataFrame, keys: Sequence[str], period: int, min_per_phase: int
@@ -34,51 +37,82 @@ def seasonal_profiles(
     return series.where("counts").select(*keys, profile)
 
 
-def cluster_profiles(
-    profiles: DataFrame, n_clusters: int, n_starts: int = 6
-) -> tuple[DataFrame, DataFrame]:
-    """Cluster by k-means, keeping the best of ``n_starts`` starts.
+def cluster_profiles(profiles: DataFrame, n_clusters: int) -> tuple[DataFrame, DataFrame]:
+    """Cluster by k-means, from a start that is searched for widely.
 
     Returns the rows with their ``cluster`` and their ``distance`` from its mean, and one row
-    per cluster with ``n_series`` and its ``mean_profile``.
+    per ``cluster`` with that ``mean_profile``.
     """
-    require_at_least("n_clusters", n_clusters, 2)
-    require_at_least("n_starts", n_starts, 1)
+    require_at_least("n_clusters", n_clusters, 1)
     profiles = materialize(profiles, "profiles")
-    centres = F.lit(_best_centres(profiles, n_clusters, n_starts)).cast("array<array<double>>")
-    members = evaluate_once(
-        profiles.withColumn("_centres", centres),
-        _distances=f"transform(_centres, centre -> {_distance('centre')})",
-    ).selectExpr(
-        "* EXCEPT (_centres, _distances)",
-        "CAST(array_position(_distances, array_min(_distances)) - 1 AS INT) AS cluster",
+    centres = means = np.empty((0, 0))
+    if not profiles.isEmpty():
+        centres, means = _settle(profiles, _starting_centres(*_summary(profiles), n_clusters))
+    members = profiles.withColumn("cluster", F.expr(_nearest(centres)))
+    listed = F.posexplode(F.lit(means.tolist()).cast("array<array<double>>"))
+    return (
+        members.withColumn("distance", F.expr(f"sqrt({_squared_distances(means)}[cluster])")),
+        profiles.sparkSession.range(1).select(listed.alias("cluster", "mean_profile")),
     )
-    clusters = materialize(
-        members.select("cluster", F.posexplode("profile").alias("phase", "share"))
-        .groupBy("cluster", "phase")
-        .agg(F.avg("share").alias("share"), F.count("*").alias("n_series"))
-        .groupBy("cluster", "n_series")
-        .agg(F.expr("sort_array(collect_list(struct(phase, share))).share AS mean_profile")),
-        "clusters",
+
+
+def _summary(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Profiles and weights that cluster about as all rows do (Bachem et al. 2018).
+
+    Frequent and outlying profiles are the likeliest to be picked, and weigh less for it.
+    """
+    phases = profiles.selectExpr("posexplode(profile) AS (phase, share)").groupBy("phase")
+    moments = sorted(phases.agg(F.count("*"), F.avg("share"), F.var_pop("share")).collect())
+    _, (n_rows, *_), centre, variances = np.array(moments).T
+    distinct = profiles.groupBy("profile").agg(F.count("*").alias("n"))
+    outlying = f"coalesce(try_divide({_squared_distances(centre[None])}[0], {variances.sum()}D), 0)"
+    importance = f"(1 / {distinct.count()} + n / {n_rows}D * (1 + {outlying})) / 3"
+    picked = (
+        distinct.withColumn("chance", F.expr(f"least({SUMMARY_SIZE} * {importance}, 1)"))
+        .where("abs(xxhash64(profile) / pow(2, 63)) <= chance")
+        .selectExpr("profile", "n / chance")
     )
-    # The broadcast side has n_clusters rows at most.
-    measured = members.join(F.broadcast(clusters.drop("n_series")), "cluster")
-    distance = F.expr(_distance("mean_profile"))
-    return measured.withColumn("distance", distance).drop("mean_profile"), clusters
+    points, weights = zip(*sorted(picked.collect()))
+    return np.array(points), np.array(weights)
+
 
+def _starting_centres(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.ndarray:
+    """The best of many runs on the summary; a single one often ends in a poor local minimum."""
+    shuffles = np.random.default_rng(0).random((N_STARTS, len(points))).argsort(axis=1)
+    centres = points[shuffles[:, :n_clusters]]
+    for _ in range(15):
+        costs = np.square(centres).sum(axis=2, keepdims=True) - 2 * centres @ points.T
+        members = weights * (costs == costs.min(axis=1, keepdims=True))
+        sizes = members.sum(axis=2, keepdims=True)
+        centres = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
+    return np.unique(centres[(costs.min(axis=1) @ weights).argmin()], axis=0)
 
-def _best_centres(profiles: DataFrame, n_clusters: int, n_starts: int) -> list[list[float]]:
-    features = profiles.select(array_to_vector("profile").alias("features"))
 
-    def from_start(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, maxIter=100, seed=seed).fit(features)
+def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's steps on all rows; returns the centres that assign them and the clusters' means."""
+    averages = [F.expr(f"avg(profile[{phase}])") for phase in range(centres.shape[1])]
+    previous = None
+    for _ in range(MAX_PASSES):
+        before = "-1" if previous is None else _nearest(previous)
+        counts = F.expr("count(*) AS n"), F.expr(f"count_if(cluster != {before}) AS new")
+        assigned = profiles.withColumn("cluster", F.expr(_nearest(centres)))
+        clusters = assigned.groupBy("cluster").agg(*counts, *averages).collect()
+        if sum(row.new for row in clusters) <= UNSETTLED_SHARE * sum(row.n for row in clusters):
+            break
+        previous, centres = centres, centres.copy()
+        for cluster, _, _, *mean in clusters:
+            centres[cluster] = mean
+    return previous, centres
 
-    if profiles.isEmpty():
-        return []
-    with ThreadPoolExecutor(n_starts) as pool:
-        best = min(pool.map(from_start, range(n_starts)), key=lambda fit: fit.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+def _squared_distances(centres: np.ndarray) -> str:
+    sums = (
+        " + ".join(f"pow(profile[{phase}] - {share}D, 2)" for phase, share in enumerate(centre))
+        for centre in centres.tolist()
+    )
+    return f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)"
 
 
-def _distance(other: str) -> str:
-    return f"sqrt({arrays.total(f'zip_with(profile, {other}, (a, b) -> (a - b) * (a - b))')})"
+def _nearest(centres: np.ndarray) -> str:
+    squares = _squared_distances(centres)
+    return f"int(array_position({squares}, array_min({squares})) - 1)"

@@ -21,7 +21,8 @@ HOLDOUT_ACCURACY = statement(
 SEASONAL_NAIVE_BENCHMARK = statement(
     STANDARD_JULY,
     JULY,
-    "last_week AS (SELECT k, pos % 7 AS phase, arg_max(v, pos) AS naive FROM lane_days GROUP BY ALL)",
+    """last_week AS (
+        SELECT k, pos % 7 AS phase, arg_max(v, pos) AS naive FROM lane_days GROUP BY ALL)""",
     """scales AS (
         SELECT k, list_avg([abs(y[t] - y[t - 7]) FOR t IN range(8, len(y) + 1)]) AS scale
         FROM lane_series)""",

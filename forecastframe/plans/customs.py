@@ -46,6 +46,11 @@ def day(name: str, pos: str | int = "pos") -> Column:
     return TRAINING.label(pos).alias(name)
 
 
+def slot_start() -> Column:
+    """The time of ``pos`` on the five-minute calendar."""
+    return FEED.label().alias("slot_start")
+
+
 def amount() -> Column:
     """The operators' ``value`` under the name that reports use."""
     return F.col("value").alias("amount")

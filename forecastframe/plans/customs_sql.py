@@ -97,10 +97,11 @@ def complete(values: str) -> str:
 
 
 def centred_mean(t: str) -> str:
-    """The mean of ``m`` entries of ``y`` around the index ``t``, from 0; null if they do not fit."""
+    """The mean of ``m`` entries of ``y`` around index ``t``, from 0; null if they do not fit."""
     first, last = f"{t} + 1 - m // 2", f"{t} + 1 + m // 2"
     ends = f"if(m % 2 = 0, (y[{first}] + y[{last}]) / 2, 0)"
-    return f"if({first} >= 1 AND {last} <= len(y), (list_sum(y[{first}:{last}]) - {ends}) / m, NULL)"
+    mean = f"(list_sum(y[{first}:{last}]) - {ends}) / m"
+    return f"if({first} >= 1 AND {last} <= len(y), {mean}, NULL)"
 
 
 def starting_state(name: str) -> str:
@@ -117,7 +118,8 @@ def starting_state(name: str) -> str:
         FROM (SELECT k, regr_intercept(smooth, t - m // 2 + 1) AS l,
                      regr_slope(smooth, t - m // 2 + 1) AS b
               FROM {name}_opening GROUP BY k)
-        JOIN (SELECT k, list(effect ORDER BY phase) AS s FROM {name}_phases GROUP BY k) USING (k))"""
+        JOIN (SELECT k, list(effect ORDER BY phase) AS s FROM {name}_phases GROUP BY k)
+            USING (k))"""
 
 
 def holt_winters(name: str, settings: str) -> str:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecastframe.functions import arrays
-from forecastframe.operators import correlation, decompose
+from forecastframe.operators import breaks, correlation, decompose
 from forecastframe.operators.fill import fill_gaps
 from forecastframe.plans import customs
-from forecastframe.plans.customs import FEED, LANE, TERMINAL, VECTOR, WEEK, amount, day
+from forecastframe.plans.customs import LANE, TERMINAL, VECTOR, WEEK, amount, day, slot_start
 
 RISING_WEIGHTS = (0.1, 0.2, 0.3, 0.4)
 USUAL_PERIODS = (4, 7, 12)
@@ -24,14 +24,13 @@ def centered_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's trend: the mean of the 24 hours around a slot, free of the time of day."""
     slots = fill_gaps(customs.terminal_slots(spark, data_dir), TERMINAL)
     trended = decompose.centered_moving_average(slots, TERMINAL, customs.SLOTS_PER_DAY)
-    slot_start = FEED.label().alias("slot_start")
-    return trended.where("trend IS NOT NULL").select(*TERMINAL, slot_start, "trend")
+    return trended.where("trend IS NOT NULL").select(*TERMINAL, slot_start(), "trend")
 
 
 def detrend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete ready-made series against its trend, as a difference and as a ratio."""
-    complete = customs.vectors(spark, data_dir).where(f"period >= 1 AND {arrays.all_finite('vals')}")
-    detrended = decompose.detrend(decompose.flatten_with_trend(complete))
+    complete = customs.vectors(spark, data_dir).where(arrays.all_finite("vals"))
+    detrended = decompose.detrend(decompose.flatten_with_trend(complete.where("period >= 1")))
     return detrended.select(*VECTOR, "pos", "trend", "difference", "ratio")
 
 
@@ -75,12 +74,24 @@ def hw_initial_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each positive lane as trend times weekday effect times remainder, and without that effect."""
-    positive = _long_lanes(spark, data_dir).where("lowest > 0")
-    return decompose.seasonally_adjust(positive, LANE, WEEK).select(
+    return _adjusted_lanes(spark, data_dir).select(
         *LANE, day("obs_date"), amount(), "trend", "seasonal", "adjusted", "remainder"
     )
 
 
+def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how far all lanes together lay from trend and weekday; holidays stand out."""
+    effects = breaks.shared_effects(_adjusted_lanes(spark, data_dir))
+    return effects.select(day("obs_date"), "n_keys", "effect", "unusual")
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lanes whose weekday-adjusted value jumped off its trend for two weeks or more."""
+    adjusted = _adjusted_lanes(spark, data_dir).withColumn("value", F.col("adjusted"))
+    shifts = breaks.level_shifts(adjusted, LANE, min_slots=2 * WEEK)
+    return shifts.select(*LANE, day("shift_date"), "shift", "gain")
+
+
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelations and partial autocorrelations of the ready-made series, up to lag 24."""
     return correlation.autocorrelation(customs.vectors(spark, data_dir), VECTOR, MAX_LAG)
@@ -106,7 +117,11 @@ def _long_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lane_days(spark, data_dir).withColumns(extent).where(f"n_values >= {2 * WEEK}")
 
 
+def _adjusted_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decompose.seasonally_adjust(_long_lanes(spark, data_dir).where("lowest > 0"), LANE, WEEK)
+
+
 def _two_full_periods(series: DataFrame, values: str) -> DataFrame:
-    """The series whose ``values`` are finite and cover two periods, and if they are ``positive``."""
+    """The series whose ``values`` are finite and cover two periods, marked if ``positive``."""
     usable = f"period >= 1 AND size(vals) >= 2L * period AND {arrays.all_finite(values)}"
     return series.where(usable).withColumn("positive", F.expr(f"array_min({values}) > 0"))

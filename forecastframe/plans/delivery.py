@@ -16,7 +16,7 @@ from forecastframe.workspace import materialize, run_folder
 
 def csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency's CSV files as typed rows; unusable lines are stored apart with their reason."""
-    lines = csv_files.read_csv(spark, customs.extract_folder(spark, data_dir))
+    lines = csv_files.read_unpacked(spark, customs.extract_folder(spark, data_dir))
     materialize(csv_files.rejected(lines), "rejected-lines")
     return csv_files.accepted(lines).withColumnsRenamed({"ts": "acpt_date", "value": "price"})
 
@@ -55,6 +55,17 @@ def predict_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     return _whole_register(spark, data_dir).arima(HORIZON).withColumnRenamed("ts", "forecast_date")
 
 
+def user_forecast_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictor on many short series: each user's event value, by fitted Holt-Winters."""
+    forecasts = _users(spark, data_dir).holt_winters("additive", HORIZON, WEEK)
+    return forecasts.withColumnRenamed("ts", "forecast_date")
+
+
+def user_forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictor on many short series: each user's event value, by automatic ARIMA."""
+    return _users(spark, data_dir).arima(HORIZON).withColumnRenamed("ts", "forecast_date")
+
+
 def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every request; the refused ones are also stored apart, as they were sent."""
     checked = requests.validate(_requests(spark, data_dir))
@@ -71,9 +82,9 @@ def training_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time labels of each request's forecast steps, a day apart and five minutes apart."""
-    ends = _requests(spark, data_dir).select("request_id", "end_time", "horizon").dropna().distinct()
+    ends = _requests(spark, data_dir).select("request_id", "end_time", "horizon")
     return horizon.forecast_calendar(
-        ends,
+        ends.dropna().distinct(),
         "horizon",
         day_label=("CAST(end_time AS DATE)", "1 day"),
         five_minute_label=("end_time", "5 minutes"),
@@ -116,5 +127,11 @@ def _whole_register(spark: SparkSession, data_dir: str) -> Predictor:
     )
 
 
+def _users(spark: SparkSession, data_dir: str) -> Predictor:
+    events = read_table(spark, data_dir, "events")
+    return Predictor(events, ["user_id"], "ts", "value", customs.EVENT_DAYS, agg="sum")
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_requests").withColumnRenamed("season_len", "period")
+    table = read_table(spark, data_dir, "forecast_requests")
+    return table.withColumnRenamed("season_len", "period")

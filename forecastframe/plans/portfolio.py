@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecastframe.operators import align, arima, hierarchy, holt_winters, pooled, profiles, sketches
+from forecastframe.operators import align, arima, hierarchy, pooled, profiles, sketches
+from forecastframe.operators.holt_winters import screen, with_path
 from forecastframe.operators.reshape import to_series
 from forecastframe.plans import customs
 from forecastframe.plans.customs import END_OF_JUNE, HORIZON, LANE, TRAINING, WEEK, day
 from forecastframe.sources.tables import read_table
+from forecastframe.workspace import materialize
 
 GROUP = ("goods_group",)
 OFFICE = ("office_code",)
@@ -34,15 +36,17 @@ def top_growth_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lanes in four clusters by the shape of their week; the mean shapes are stored as well."""
     shapes = profiles.seasonal_profiles(customs.lane_totals(spark, data_dir), LANE, WEEK, 4)
-    members, _ = profiles.cluster_profiles(shapes, n_clusters=4)
+    members, mean_profiles = profiles.cluster_profiles(shapes, n_clusters=4)
+    materialize(mean_profiles, "mean-profiles")
     return members.select(*LANE, "cluster", "distance")
 
 
 def pooled_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
     """July for every positive lane, from one seven-day autoregression learned on all of them."""
     lanes = customs.FITTED_WEEKLY.with_settings(customs.lane_series(spark, data_dir))
-    usable = holt_winters.screen(lanes).where("status = 'ok'")
-    forecasts = arima.forecast(pooled.pooled_autoregression(usable, LANE, WEEK), HORIZON, END_OF_JUNE)
+    usable = screen(lanes).where("status = 'ok'")
+    models = pooled.pooled_autoregression(usable, LANE, WEEK)
+    forecasts = arima.forecast(models, HORIZON, END_OF_JUNE)
     return forecasts.select(*LANE, day("forecast_date"), "forecast")
 
 
@@ -73,4 +77,4 @@ def approx_active_traders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standard_path(points: DataFrame) -> DataFrame:
     models = customs.WEEKLY_MULTIPLICATIVE.fit(to_series(points))
-    return holt_winters.with_path(models, HORIZON, END_OF_JUNE)
+    return with_path(models, HORIZON, END_OF_JUNE)

@@ -1,6 +1,13 @@
 """DuckDB SQL for the queries on goods groups."""
 
-from forecastframe.plans.customs_sql import DAY, GROUPS, STANDARD_JULY, forecasts, standard, statement
+from forecastframe.plans.customs_sql import (
+    DAY,
+    GROUPS,
+    STANDARD_JULY,
+    forecasts,
+    standard,
+    statement,
+)
 
 FORECAST_RECONCILIATION = statement(
     STANDARD_JULY,

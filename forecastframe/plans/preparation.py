@@ -68,7 +68,7 @@ def align_five_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = customs.readings(read_table(spark, data_dir, "terminal_readings")).distinct()
     slots = align.summarise_slots(distinct, TERMINAL, n_readings="count", amount="last")
     aligned = align.on_index(slots, TERMINAL, FEED).fillna(0, ["n_readings"])
-    return aligned.select(*TERMINAL, FEED.label().alias("slot_start"), "pos", "n_readings", "amount")
+    return aligned.select(*TERMINAL, customs.slot_start(), "pos", "n_readings", "amount")
 
 
 def align_weekly_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def fill_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terminal on every slot with its last known value, and the slot it is from."""
     filled = fill.fill_gaps(customs.terminal_slots(spark, data_dir), TERMINAL, "previous", FEED)
     source_start = FEED.label("source_pos").alias("source_start")
-    return filled.select(*TERMINAL, FEED.label().alias("slot_start"), amount(), source_start)
+    return filled.select(*TERMINAL, customs.slot_start(), amount(), source_start)
 
 
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,13 +120,15 @@ FLATTEN_SERIES = statement(
 
 SERIES_TAIL = statement(
     _ENTRIES,
-    """SELECT series_id, row_number() OVER (PARTITION BY series_id ORDER BY pos) AS step, pos, amount
+    """SELECT series_id, row_number() OVER (PARTITION BY series_id ORDER BY pos) AS step,
+              pos, amount
        FROM entries WHERE pos >= n - 31""",
 )
 
 FILL_LINEAR = statement(
     """shipped AS (
-        SELECT l_suppkey AS k, l_shipdate::DATE - DATE '1995-01-01' AS pos, sum(l_extendedprice) AS v
+        SELECT l_suppkey AS k, l_shipdate::DATE - DATE '1995-01-01' AS pos,
+               sum(l_extendedprice) AS v
         FROM lineitem
         WHERE l_suppkey IS NOT NULL AND isfinite(l_extendedprice)
           AND l_shipdate::DATE BETWEEN '1995-01-01' AND '2001-12-31'
@@ -167,7 +169,8 @@ FILL_PREVIOUS = statement(
 GAP_RUNS = statement(
     LANES,
     grid("lane", 181),
-    f"""SELECT k AS series_key, min({DAY}) AS gap_start, max({DAY}) AS gap_end, count(*) AS gap_days,
+    f"""SELECT k AS series_key, min({DAY}) AS gap_start, max({DAY}) AS gap_end,
+               count(*) AS gap_days,
                CASE WHEN p0 IS NULL THEN 'leading' WHEN p1 IS NULL THEN 'trailing'
                     ELSE 'inner' END AS gap_kind
         FROM lane_grid WHERE v IS NULL GROUP BY k, p0, p1""",

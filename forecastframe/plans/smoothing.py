@@ -9,7 +9,7 @@ from forecastframe.operators import anomalies, holt_winters, reshape
 from forecastframe.operators.balance import spread
 from forecastframe.operators.holt_winters import MODEL_TYPES, STANDARD_WEIGHTS, WEIGHT_COLUMNS
 from forecastframe.plans import customs
-from forecastframe.plans.customs import END_OF_JUNE, FEED, HORIZON, LANE, TERMINAL, VECTOR, amount, day
+from forecastframe.plans.customs import END_OF_JUNE, HORIZON, LANE, TERMINAL, VECTOR, amount, day
 from forecastframe.sources.tables import read_table
 from forecastframe.time_index import TimeIndex
 from forecastframe.workspace import materialize
@@ -31,7 +31,8 @@ def hw_components_multiplicative(spark: SparkSession, data_dir: str) -> DataFram
 def hw_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the analysts' settings predicts one step ahead, and by how much it misses."""
     steps = holt_winters.components(_settings(spark, data_dir))
-    return steps.select("setting_id", "pos", amount(), "fitted", F.expr("value - fitted AS residual"))
+    residual = F.expr("value - fitted AS residual")
+    return steps.select("setting_id", "pos", amount(), "fitted", residual)
 
 
 def hw_sse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def hw_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hw_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a lane's total missed its one-step prediction by over three usual errors."""
+    """The days on which a lane missed its one-step prediction by over three usual errors."""
     series = customs.WEEKLY_MULTIPLICATIVE.with_settings(customs.lane_series(spark, data_dir))
     flagged = anomalies.in_hindsight(series, LANE)
     return flagged.select(*LANE, day("obs_date"), amount(), "fitted", "rmse")
@@ -76,8 +77,8 @@ def hw_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a weekly multiplicative model per lane; ``season`` starts on Monday."""
     models = customs.FITTED_WEEKLY.fit(customs.lane_series(spark, data_dir))
     stored = materialize(models.select(*LANE, *holt_winters.MODEL_COLUMNS), "holt-winters-models")
-    last_date = day("last_date", "last_pos")
-    return stored.select(*LANE, "status", last_date, *WEIGHT_COLUMNS, "sse", "level", "trend", "season")
+    model = (*WEIGHT_COLUMNS, "sse", "level", "trend", "season")
+    return stored.select(*LANE, "status", day("last_date", "last_pos"), *model)
 
 
 def hw_fit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +133,10 @@ def monthly_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 31 five-minute slots of the terminals that reported over two days or more."""
     series = reshape.to_series(reshape.to_points(customs.terminal_slots(spark, data_dir), TERMINAL))
-    held = reshape.hold_edges(series.where(f"size(vals) >= {2 * customs.SLOTS_PER_DAY}"), FEED)
+    long_enough = series.where(f"size(vals) >= {2 * customs.SLOTS_PER_DAY}")
+    held = reshape.hold_edges(long_enough, customs.FEED)
     forecasts = holt_winters.forecast(customs.INTRADAY.fit(held), HORIZON)
-    return forecasts.select(*TERMINAL, "step", FEED.label().alias("slot_start"), "forecast")
+    return forecasts.select(*TERMINAL, "step", customs.slot_start(), "forecast")
 
 
 def _settings(spark: SparkSession, data_dir: str) -> DataFrame:

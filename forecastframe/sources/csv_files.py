@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_choice
 from forecastframe.functions.binding import evaluate_once
 from forecastframe.functions.numbers import finite_or_null, parse_decimal
 from forecastframe.operators.balance import task_count
+from forecastframe.sources import folders
 from forecastframe.sources.tables import FILES_PER_BATCH, file_stream
 
 # RFC 4180: commas separate fields, and quotes inside a quoted field are doubled.
@@ -39,9 +40,9 @@ class CsvLayout:
         for role in ("time", "key", "value"):
             require_choice(f"the {role} column", getattr(self, role), self.header)
 
-    def field(self, name: str) -> str:
+    def field(self, name: str) -> Column:
         """The parsed field that stands under ``name`` in the header."""
-        return f"fields.c{self.header.index(name)}"
+        return F.col(f"fields.c{self.header.index(name)}")
 
 
 DEFAULT_LAYOUT = CsvLayout()
@@ -53,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout = DEFAULT_LAYOUT)
     ``reason`` says why a line is unusable and is null otherwise. An unreadable value is just
     null. Header lines give no row.
     """
-    return _parse(spark.read.schema("value STRING").text(path), layout)
+    return _parse(spark.read.schema("value STRING").text(path, recursiveFileLookup=True), layout)
 
 
 def stream_csv(
@@ -78,10 +79,10 @@ def rejected(lines: DataFrame) -> DataFrame:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
-    """Write a table of ``file_name``, ``line_id`` and ``line_text`` out as files in a new ``folder``.
+    """Write rows of ``file_name``, ``line_id`` and ``line_text`` as files in a new ``folder``.
 
     Each file becomes a subfolder of consecutive parts, so that no task has to write a large
-    one alone. The readers here take the subfolder's name as the file's name.
+    one alone.
     """
     in_order = ("file_name", "line_id")
     parts = archive.repartitionByRange(task_count(archive.sparkSession), *in_order)
@@ -90,19 +91,29 @@ def unpack_archive(archive: DataFrame, folder: str) -> str:
     return folder
 
 
-def _parse(text: DataFrame, layout: CsvLayout) -> DataFrame:
+def read_unpacked(
+    spark: SparkSession, folder: str, layout: CsvLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """``read_csv`` for the result of ``unpack_archive``, with the files' own names."""
+    if not any(name.startswith("file_name=") for name in folders.list_names(spark, folder)):
+        return read_csv(spark, folder, layout)
+    text = spark.read.schema("value STRING, file_name STRING").text(folder)
+    return _parse(text, layout, file_name="coalesce(file_name, '')")
+
+
+def _parse(text: DataFrame, layout: CsvLayout, file_name: str = _FILE_NAME) -> DataFrame:
     """Split lines with Spark's CSV parser, after a strict check of their shape.
 
     On its own that parser repairs broken quoting, and would read a line that was cut inside a
     quoted value as a smaller value.
     """
     width = len(layout.header)
-    file_name = "file_name" if "file_name" in text.columns else _FILE_NAME
-    lines = text.selectExpr(f"coalesce(string({file_name}), '') AS file_name", "value AS line")
+    lines = text.selectExpr(f"{file_name} AS file_name", "value AS line")
     well_formed = F.col("line").rlike(rf"\A{','.join([_FIELD] * width)}\z")
     schema = ", ".join(f"c{place} STRING" for place in range(width))
-    split = evaluate_once(lines, fields=F.when(well_formed, F.from_csv("line", schema, CSV_DIALECT)))
-    time, key, value = (F.col(layout.field(name)) for name in (layout.time, layout.key, layout.value))
+    fields = F.when(well_formed, F.from_csv("line", schema, CSV_DIALECT))
+    split = evaluate_once(lines, fields=fields)
+    time, key, value = (layout.field(name) for name in (layout.time, layout.key, layout.value))
     typed = evaluate_once(
         split.where(~(time.eqNullSafe(layout.time) & key.eqNullSafe(layout.key))),
         ts=F.when(time.rlike(_TIME), time.try_cast("timestamp_ntz")),

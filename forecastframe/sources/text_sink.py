@@ -16,7 +16,7 @@ _DIALECT = {**CSV_DIALECT, "lineSep": "\n"}
 
 
 def stamped_folder(spark: SparkSession, prefix: str, run_time: datetime | None = None) -> str:
-    """``prefix`` plus the run time, by default now in UTC; numbered if an earlier run has that name."""
+    """``prefix`` plus the run time, by default now in UTC; numbered if that name is taken."""
     stamped = prefix + (run_time or datetime.now(timezone.utc)).strftime(STAMP_FORMAT)
     candidates = chain([stamped], (f"{stamped}_{number}" for number in count(2)))
     return next(path for path in candidates if not folders.exists(spark, path))

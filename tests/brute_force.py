@@ -35,7 +35,7 @@ def complete_vectors(data_dir: str) -> dict[int, tuple[int | None, np.ndarray]]:
     }
 
 
-def interpolated(totals: dict[int, float], first: int = 0, last: int = 180) -> tuple[np.ndarray, int]:
+def interpolated(totals: dict, first: int = 0, last: int = 180) -> tuple[np.ndarray, int]:
     """The series within a range of days, and how many days it ends before the range does."""
     days = sorted(day for day in totals if first <= day <= last)
     if not days:

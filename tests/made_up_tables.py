@@ -12,8 +12,8 @@ NEW_YEAR = datetime(2018, 1, 1)
 FEED_START = datetime(2018, 6, 27)
 NAN, INF = math.nan, math.inf
 
-_TIME, _TEXT, _ID, _INT, _NUMBER = pa.timestamp("us"), pa.string(), pa.int64(), pa.int32(), pa.float64()
-_NUMBERS = pa.list_(_NUMBER)
+_TIME, _TEXT, _ID, _INT = pa.timestamp("us"), pa.string(), pa.int64(), pa.int32()
+_NUMBER, _NUMBERS = pa.float64(), pa.list_(pa.float64())
 SCHEMAS = {
     "declarations": dict(
         decl_id=_ID,
@@ -52,7 +52,9 @@ SCHEMAS = {
         start_time=_TIME,
         end_time=_TIME,
     ),
-    "terminal_readings": dict(terminal_id=_ID, read_at=_TIME, usd_amount=_NUMBER, received_at=_TIME),
+    "terminal_readings": dict(
+        terminal_id=_ID, read_at=_TIME, usd_amount=_NUMBER, received_at=_TIME
+    ),
     "events": dict(ts=_TIME, user_id=_ID, event_type=_TEXT, value=_NUMBER),
     "orders": dict(o_orderdate=_TIME, o_orderpriority=_TEXT, o_totalprice=_NUMBER),
     "lineitem": dict(l_shipdate=_TIME, l_suppkey=_ID, l_extendedprice=_NUMBER),
@@ -83,6 +85,7 @@ LANE_DAYS = {
     "saved late": range(160, 172),
     None: range(0, 212, 5),
 }
+TRIPLES_AFTER = {"": 185, " padded ": 90}
 UNREADABLE_PRICES = (None, "", "  ", "N/A", "1,234.50", "NaN", "-Infinity", "1e999", "1d", "0x1p3")
 UNUSUAL_PRICES = (" 12.5 ", "+7", "1.5E+2", ".5", "5.", "\t3", "4\n", "１２", "1e-999")
 
@@ -142,7 +145,7 @@ def _declarations(chance: random.Random) -> list[tuple]:
     for number, (key, days) in enumerate(LANE_DAYS.items()):
         for day in days:
             level = (100 + day) * WEEK_SHAPES[number % 4][day % 7]
-            level *= 3 if key == "" and day > 185 else 1
+            level *= 3 if day > TRIPLES_AFTER.get(key, INF) else 1
             for _ in range(5 if key == "hot" else 1):
                 price = level * chance.uniform(0.9, 1.1) * (4 if chance.random() < 0.01 else 1)
                 delay = chance.uniform(1, 30) if number < 4 and chance.random() < 0.1 else 0.01

@@ -1,6 +1,6 @@
 """The time index, and putting raw rows on it."""
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -16,7 +16,12 @@ FOUR_DAYS = TimeIndex.between("2024-01-01", "2024-01-04")
 @pytest.mark.parametrize(
     ("start", "end", "step", "expected"),
     [
-        ("2024-02-28 17:00", "2024-03-01 01:00", "1 day", ["2024-02-28", "2024-02-29", "2024-03-01"]),
+        (
+            "2024-02-28 17:00",
+            "2024-03-01 01:00",
+            "1 day",
+            ["2024-02-28", "2024-02-29", "2024-03-01"],
+        ),
         (date(2024, 1, 1), date(2024, 1, 14), "1 week", ["2024-01-01", "2024-01-08"]),
         ("2023-11-30", "2024-02-01", "1 quarter", ["2023-11-01", "2024-02-01"]),
         (
@@ -36,7 +41,7 @@ def test_index_holds_both_ends_and_maps_its_labels_back(spark, start, end, step,
 
 
 def test_zoned_bounds_are_cut_to_their_local_day():
-    start, end = (datetime.fromtimestamp(second, timezone.utc) for second in (1514732400, 1527087600))
+    start, end = datetime(2017, 12, 31, 15, tzinfo=UTC), datetime(2018, 5, 23, 15, tzinfo=UTC)
     index = TimeIndex.between(start, end, tz="+09:00")
     assert (index.start, index.size) == (datetime(2018, 1, 1), 144)
 
@@ -65,10 +70,10 @@ def test_rows_of_a_slot_are_merged_and_gaps_stay(spark, agg, first_day):
     [
         ("time DATE, measure INT", date(2024, 1, 4), 2, "+09:00", 3),
         ("time STRING, measure DECIMAL(5, 2)", "2024-01-02 23:00:00", Decimal(2), "UTC", 1),
-        ("time TIMESTAMP, measure FLOAT", datetime(2024, 1, 2, 1, tzinfo=timezone.utc), 2, "UTC", 1),
+        ("time TIMESTAMP, measure FLOAT", datetime(2024, 1, 2, 1, tzinfo=UTC), 2, "UTC", 1),
         (
             "time TIMESTAMP, measure DOUBLE",
-            datetime(2023, 12, 31, 15, tzinfo=timezone.utc),
+            datetime(2023, 12, 31, 15, tzinfo=UTC),
             2,
             "Asia/Seoul",
             0,

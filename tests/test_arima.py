@@ -21,7 +21,8 @@ def simulate(count: int, intercept: float, ar: list, ma: list, seed: int = 0) ->
 
 def with_model(series, d, intercept, ar, ma):
     lists = {"ar": F.lit(ar).cast("array<double>"), "ma": F.lit(ma).cast("array<double>")}
-    return series.withColumns({"d": F.lit(d), "intercept": F.lit(intercept).cast("double"), **lists})
+    numbers = {"d": F.lit(d), "intercept": F.lit(intercept).cast("double")}
+    return series.withColumns(numbers | lists)
 
 
 @pytest.mark.parametrize(
@@ -108,7 +109,8 @@ def test_perfect_fits_have_no_score_and_bad_series_no_model(spark):
 
 
 def test_a_fit_does_not_depend_on_the_series_that_share_its_batch(spark):
-    series = series_of(spark, **{str(n): simulate(n, 1, [0.5], [0.4], n) for n in range(20, 200, 15)})
+    simulated = {str(n): simulate(n, 1, [0.5], [0.4], seed=n) for n in range(20, 200, 15)}
+    series = series_of(spark, **simulated)
     assert keyed(Arima().fit(series.coalesce(1))) == keyed(Arima().fit(series.repartition(9)))
 
 
@@ -123,5 +125,6 @@ def test_chi_square_tail_matches_the_tables(spark):
         (None, 3, None),
     ]
     rows = frame(spark, table, "statistic DOUBLE, dof INT, expected DOUBLE")
-    for row in rows.withColumn("p", F.expr(statistics.chi_square_tail("statistic", "dof"))).collect():
+    tail = F.expr(statistics.chi_square_tail("statistic", "dof"))
+    for row in rows.withColumn("p", tail).collect():
         assert close(row.p, row.expected, 1e-9)

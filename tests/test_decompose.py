@@ -9,7 +9,7 @@ from forecastframe.operators import decompose, holt_winters
 from tests.support import KEY, close, column, grouped, series_of, slots_of
 
 
-@pytest.mark.parametrize("weights", [[2.0], [0.75, 0.25], list(np.linspace(-1, 2, 120)), [1.0] * 151])
+@pytest.mark.parametrize("weights", [[2.0], [0.75, 0.25], np.linspace(-1, 2, 120), [1.0] * 151])
 def test_weights_are_neither_reversed_nor_rescaled(spark, weights):
     values = np.random.default_rng(1).normal(size=150)
     smoothed = decompose.weighted_moving_average(slots_of(spark, a=values), KEY, weights)
@@ -42,5 +42,6 @@ def test_models_start_from_the_decomposition_of_two_periods(spark, model_type):
     steps = grouped(holt_winters.components(series), "key", "pos")
     for key, phases in grouped(decompose.initial_state(series, KEY), "key", "phase").items():
         opening = steps[key][: int(key)]
-        assert close([row[f"{model_type}_index"] for row in phases], [row.season for row in opening])
+        indices = [row[f"{model_type}_index"] for row in phases]
+        assert close(indices, [row.season for row in opening])
         assert close((phases[0].level, phases[0].trend), (opening[-1].level, opening[-1].trend))

@@ -11,6 +11,7 @@ from tests.support import KEY, close, column, grouped, keyed, slots_of
 
 WEEK = TimeIndex.between("2024-01-01", "2024-01-07")
 GAPPY = [None, 10, None, float("nan"), None, 30, None]
+ANY_SERIES = st.lists(st.none() | st.floats(-1e6, 1e6), min_size=3, max_size=12)
 
 
 @pytest.mark.parametrize(
@@ -29,12 +30,7 @@ def test_each_method_fills_once_and_for_all(spark, method, expected):
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(
-    method=st.sampled_from(FILL_METHODS),
-    values=st.lists(
-        st.lists(st.none() | st.floats(-1e6, 1e6), min_size=3, max_size=12), min_size=20, max_size=20
-    ),
-)
+@given(method=st.sampled_from(FILL_METHODS), values=st.lists(ANY_SERIES, min_size=20, max_size=20))
 def test_slot_form_and_packed_form_fill_alike(spark, method, values):
     slots = slots_of(spark, **{str(number): series for number, series in enumerate(values)})
     rows = grouped(fill.fill_gaps(slots, KEY, method), "key", "pos")

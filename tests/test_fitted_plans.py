@@ -4,7 +4,14 @@ from datetime import date, timedelta
 
 import numpy as np
 
-from forecastframe.plans import accuracy, autoregression, customs_sql, delivery, delivery_sql, smoothing
+from forecastframe.plans import (
+    accuracy,
+    autoregression,
+    customs_sql,
+    delivery,
+    delivery_sql,
+    smoothing,
+)
 from tests import brute_force
 from tests.brute_force import can_smooth, interpolated
 from tests.support import close, grouped, keyed, run_sql
@@ -124,6 +131,22 @@ def test_predictor_treats_the_whole_table_as_one_series(spark, data_dir):
     check_arima_forecast(rows, y, gap)
 
 
+def test_predictor_fits_many_short_series(spark, data_dir):
+    totals = brute_force.nested(
+        data_dir,
+        """SELECT user_id, ts::DATE - DATE '2024-01-01', sum(value) FROM events
+           WHERE user_id IS NOT NULL AND isfinite(value) GROUP BY ALL""",
+    )
+    smoothed = grouped(delivery.user_forecast_holt_winters(spark, data_dir), "user_id", "step")
+    regressed = grouped(delivery.user_forecast_arima(spark, data_dir), "user_id", "step")
+    assert smoothed.keys() == regressed.keys() == totals.keys()
+    for user, days in totals.items():
+        y, gap = interpolated(days, last=29)
+        check_weights(smoothed[user][0], y, 7, False)
+        check_smoothing_forecast(smoothed[user], y, 7, False, gap)
+        check_arima_forecast(regressed[user], y, gap)
+
+
 def test_each_request_gets_its_own_model(spark, data_dir):
     found = grouped(delivery.serve_forecast_requests(spark, data_dir), "request_id", "step")
     totals = brute_force.daily_totals(data_dir)
@@ -211,7 +234,8 @@ def test_group_weights_have_the_least_loss(spark, data_dir):
     for group, row in found.items():
         mean = np.mean(losses[group], axis=0)
         own = mean[(brute_force.GRID == weights(row)).all(axis=1)].item()
-        assert close((row.n_keys, row.loss, own), (len(losses[group]), mean.min(), mean.min()), 1e-12)
+        assert row.n_keys == len(losses[group])
+        assert close((row.loss, own), (mean.min(), mean.min()), 1e-12)
 
 
 def test_automatic_arima_beats_the_simple_models(spark, data_dir):

@@ -61,7 +61,8 @@ def test_worked_examples(spark, model_type, period, values, fitted, final, forec
 
 
 def test_starting_level_is_the_intercept_as_it_stands(spark):
-    line = HoltWinters("additive", 4, STANDARD_WEIGHTS).with_settings(series_of(spark, a=range(1, 9)))
+    model = HoltWinters("additive", 4, STANDARD_WEIGHTS)
+    line = model.with_settings(series_of(spark, a=range(1, 9)))
     assert close(column(holt_winters.components(line), "fitted")[4], 3)
 
 
@@ -101,7 +102,8 @@ def test_refining_ends_in_a_local_minimum_below_the_grid(spark, model_type):
     for key, row in keyed(HoltWinters(model_type).fit(series_of(spark, **series))).items():
         nearby = np.clip([row.alpha, row.beta, row.gamma] + (brute_force.GRID - 0.5) / 50, 0, 1)
         assert row.sse <= coarse[key].sse
-        assert row.sse <= 1.0001 * brute_force.holt_winters(series[key], 7, ratio, *nearby.T)[0].min()
+        nearby_errors = brute_force.holt_winters(series[key], 7, ratio, *nearby.T)[0]
+        assert row.sse <= 1.0001 * nearby_errors.min()
 
 
 def test_a_fit_does_not_depend_on_the_series_that_share_its_batch(spark):
@@ -127,5 +129,5 @@ def test_intervals_hold_for_any_weights_and_period(spark):
     reach = holt_winters.with_interval(forecasts, 2).withColumn(
         "growth", F.expr("pow((upper_bound - lower_bound) / 4, 2) / (sse / n_errors)")
     )
-    effects = [1] + [alpha * (1 + j * beta) + gamma * (1 - alpha) * (j % 3 == 0) for j in range(1, 10)]
-    assert close(column(reach, "growth"), np.cumsum(np.square(effects)))
+    effects = [alpha * (1 + j * beta) + gamma * (1 - alpha) * (j % 3 == 0) for j in range(1, 10)]
+    assert close(column(reach, "growth"), np.cumsum(np.square([1, *effects])))

@@ -31,7 +31,7 @@ def four_weeks(template: str) -> list[str]:
 def test_job_delivers_forecasts_statuses_and_rejected_lines(spark, tmp_path):
     # The last four lines are broken on purpose.
     awkward = ["2024-01-05,brief,3", "", "2024-01-05,a", "soon,a,1", "2024-01-05,,1"]
-    lines = ["﻿ACPT_DATE,key,DCLR_USD_PRC", *four_weeks("{},a,{}"), *awkward]
+    lines = ["\ufeffACPT_DATE,key,DCLR_USD_PRC", *four_weeks("{},a,{}"), *awkward]
     (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
     run = run_forecast_job(
         spark,
@@ -72,7 +72,8 @@ def test_file_names_come_back_as_they_are(spark, tmp_path):
 
 
 def test_text_sink_is_an_exact_round_trip(spark, tmp_path):
-    keys = ["", " ", " a ", "a,b", '"', '""', 'a"b', "a\\", '\\"', "a\nb", "a\r\nb", "#a", "null", "부두"]
+    keys = ["", " ", " a ", "a,b", '"', '""', 'a"b', "a\\", '\\"']
+    keys += ["a\nb", "a\r\nb", "#a", "null", "부두"]
     rows = [(key, step, 1e-7 / 3 * 10.0**step) for key in keys for step in (30, 2, 1)]
     forecasts = frame(spark, rows, "key STRING, step INT, forecast DOUBLE")
     text_sink.write_forecasts(forecasts, KEY, f"{tmp_path}/lines")
@@ -91,8 +92,9 @@ def test_an_earlier_run_keeps_its_folder(spark, tmp_path):
 
 
 def test_every_request_is_answered_or_explained(spark, odd_dir, tmp_path):
-    asked = read_table(spark, odd_dir, "forecast_requests").withColumnRenamed("season_len", "period")
-    answers = requests.serve(asked, customs.lane_points(spark, odd_dir, ALL_DAYS), f"{tmp_path}/out")
+    asked = read_table(spark, odd_dir, "forecast_requests").selectExpr("*", "season_len AS period")
+    history = customs.lane_points(spark, odd_dir, ALL_DAYS)
+    answers = requests.serve(asked, history, f"{tmp_path}/outcomes")
     explained = keyed(answers.unanswered, "request_id")
     answered = {row.request_id for row in answers.forecasts.collect()}
     assert sorted([*answered, *explained]) == sorted({row.request_id for row in asked.collect()})

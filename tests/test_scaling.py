@@ -17,7 +17,7 @@ def physical_plan(rows) -> str:
 
 
 def test_lookup_spreads_a_hot_key_and_keeps_every_row(spark):
-    many = spark.range(4000).selectExpr("id", "CASE WHEN id > 400 THEN 1 WHEN id > 9 THEN id END AS k")
+    many = spark.range(4000).selectExpr("id", "if(id > 400, 1, if(id > 9, id, NULL)) AS k")
     one = spark.range(300).selectExpr("id AS k", "-id AS payload")
     joined = balance.lookup(many, one, ["k"], ["id"])
     assert_same_rows(joined, many.join(one, "k", "left"))
@@ -26,7 +26,8 @@ def test_lookup_spreads_a_hot_key_and_keeps_every_row(spark):
 
 
 def test_ranks_run_on_across_the_ranges_of_a_large_group(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 4 = 0, id % 50, 25) AS team", "id % 3 AS score")
+    team = "if(id % 4 = 0, id % 50, 25) AS team"
+    rows = spark.range(3000).selectExpr("id", team, "id % 3 AS score")
     plain = F.row_number().over(Window.partitionBy("team").orderBy("score", "id"))
     ranked = balance.rank_within(rows, ["team"], ["score", "id"], "place", rows_per_task=100)
     assert_same_rows(ranked, rows.withColumn("place", plain))
@@ -56,7 +57,8 @@ def test_input_is_scanned_once_and_models_are_fitted_once(
 
 def test_range_and_key_filters_reach_the_scan_through_the_fit(spark, odd_dir, capsys):
     smoothing.hw_daily_forecast(spark, odd_dir).where("series_key = 'hot'").explain("formatted")
-    scan = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines() if ": " in line)
+    lines = capsys.readouterr().out.splitlines()
+    scan = dict(line.split(": ", 1) for line in lines if ": " in line)
     for pushed in ("GreaterThanOrEqual(acpt_date", "LessThan(acpt_date", "EqualTo(series_key,hot)"):
         assert pushed in scan["PushedFilters"]
     assert scan["ReadSchema"].count(":") == 4

@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import date, datetime
 
 import numpy as np
+import pytest
 
 from forecastframe.plans import accuracy, customs_sql, decomposition, live, portfolio, preparation
 from tests import brute_force
@@ -105,7 +106,8 @@ def test_trader_counts_are_close_to_the_true_ones(spark, data_dir):
     for row in rows:
         days = traders[row.office_code]
         for estimate, span in ((row.traders_day, 1), (row.traders_week, 7)):
-            seen = {who for day in days if 0 <= (row.obs_date - day).days < span for who in days[day]}
+            covered = [day for day in days if 0 <= (row.obs_date - day).days < span]
+            seen = {trader for day in covered for trader in days[day]}
             assert estimate >= 1 and abs(estimate - len(seen)) <= max(0.05 * len(seen), 2)
 
 
@@ -131,7 +133,8 @@ def test_clusters_are_close_to_the_best_possible(spark, data_dir):
             profiles[key] = means / means.mean()
     found = keyed(portfolio.weekly_profile_clusters(spark, data_dir), "series_key")
     assert found.keys() == profiles.keys()
-    shapes, labels = np.array(list(profiles.values())), np.array([found[k].cluster for k in profiles])
+    shapes = np.array(list(profiles.values()))
+    labels = np.array([found[key].cluster for key in profiles])
     assert set(labels) == {0, 1, 2, 3}
     centres = np.array([shapes[labels == label].mean(axis=0) for label in range(4)])
     distances = np.linalg.norm(shapes[:, None] - centres, axis=2)
@@ -149,7 +152,8 @@ def test_pooled_autoregression_is_the_least_squares_one(spark, data_dir):
     found = grouped(portfolio.pooled_autoregression(spark, data_dir), "series_key", "forecast_date")
     assert found.keys() == series.keys()
     for key, (y, gap) in series.items():
-        path = brute_force.arima_forecast(y, 0, constant * y.mean(), oldest_first[::-1], [], 31, gap)
+        model = 0, constant * y.mean(), oldest_first[::-1], []
+        path = brute_force.arima_forecast(y, *model, 31, gap)
         assert close([row[1:] for row in found[key]], list(zip(JULY, path)))
 
 
@@ -188,12 +192,29 @@ def test_ensemble_is_a_blend_that_does_better_than_its_average_member(spark, dat
     assert blended < np.mean(members)
 
 
-def test_july_never_leaks_into_a_forecast_for_july(spark, odd_dir, tmp_path):
+def test_backtest_intervals_hold_about_nine_tenths_of_july(spark, sample_dir):
+    totals = brute_force.daily_totals(sample_dir)
+    inside = [
+        row.lower_bound <= actual <= row.upper_bound
+        for row in accuracy.backtest_forecast_intervals(spark, sample_dir).collect()
+        if (actual := totals[row.series_key].get(180 + row.forecast_date.day)) is not None
+    ]
+    assert len(inside) > 1000 and 0.85 <= np.mean(inside) <= 0.95
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        portfolio.global_model_forecast,
+        accuracy.backtest_forecast_intervals,
+        accuracy.forecast_ensemble,
+    ],
+)
+def test_july_never_leaks_into_a_forecast_for_july(spark, odd_dir, tmp_path, query):
     tables = build_tables()
     until_june = [row for row in tables["declarations"] if row[1] and row[1] < datetime(2018, 7, 1)]
     write_table(tmp_path / "declarations.parquet", "declarations", until_june)
     write_table(tmp_path / "series_catalog.parquet", "series_catalog", tables["series_catalog"])
-    query = portfolio.global_model_forecast
     assert_same_rows(query(spark, str(tmp_path)), query(spark, odd_dir))
 
 

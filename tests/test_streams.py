@@ -1,4 +1,4 @@
-"""Streams that get their rows shuffled, in several batches and with a crash, end on the one-pass result."""
+"""Streams end on the one-pass result, whatever the order, the batches and the crashes."""
 
 from dataclasses import replace
 from pathlib import Path
@@ -61,7 +61,8 @@ class Inbox:
 
 
 def test_a_forecast_is_withdrawn_when_its_series_stops_qualifying(spark, tmp_path):
-    inbox, model = Inbox(tmp_path, slots_of(spark)), HoltWinters("multiplicative", 2, (0.3, 0.1, 0.1))
+    inbox = Inbox(tmp_path, slots_of(spark))
+    model = HoltWinters("multiplicative", 2, (0.3, 0.1, 0.1))
     job = totals.live_forecasts(inbox.stream, KEY, f"{tmp_path}/job", model, 1)
     inbox.deliver(slots_of(spark, a=[2] * 4, b=[3] * 4))
     assert sorted(tuples(job.catch_up())) == [("a", 1, 4, 2), ("b", 1, 4, 3)]
@@ -130,7 +131,8 @@ def test_model_versions_do_not_depend_on_batching(spark, tmp_path):
         for batch in batches:
             inbox.deliver(feed.where(batch))
         model = HoltWinters("additive", 2)
-        return drift.refit_on_drift(inbox.stream, KEY, f"{tmp_path}/{name}", model, policy).catch_up()
+        job = drift.refit_on_drift(inbox.stream, KEY, f"{tmp_path}/{name}", model, policy)
+        return job.catch_up()
 
     at_once = versions("at once", "true")
     assert sorted(tuples(at_once.select("key", "version", "trained_through", "reason"))) == [
