@@ -27,7 +27,6 @@ def build_parser() -> argparse.ArgumentParser:
     add("--period", type=int, default=7, help="steps in a season")
     add("--horizon", type=int, default=31, help="steps to forecast")
     add("--step", default="1 day", help="length of a step")
-    add("--header", nargs="+", default=DEFAULT_LAYOUT.header, help="all columns of the files")
     add("--time-col", default=DEFAULT_LAYOUT.time, help="column of the time")
     add("--key-col", default=DEFAULT_LAYOUT.key, help="column of the series key")
     add("--value-col", default=DEFAULT_LAYOUT.value, help="column of the measure")
@@ -40,10 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job, then print its folder and how many keys got each status."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
-    header, *roles = (options.pop(name) for name in ("header", "time_col", "key_col", "value_col"))
+    layout = CsvLayout(*(options.pop(name) for name in ("time_col", "key_col", "value_col")))
     spark = SparkSession.builder.appName("forecastframe").getOrCreate()
     try:
-        run = run_forecast_job(spark, layout=CsvLayout(tuple(header), *roles), **options)
+        run = run_forecast_job(spark, layout=layout, **options)
     except ValueError as error:
         parser.error(str(error))
     print(run.folder)

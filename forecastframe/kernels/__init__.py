@@ -7,7 +7,7 @@ and PyArrow, not this package.
 
 from pyspark import cloudpickle
 
-from forecastframe.kernels import arma, batches, least_squares, smoothing
+from forecastframe.kernels import arma, arma_fit, batches, least_squares, smoothing
 
-for _module in (arma, batches, least_squares, smoothing):
+for _module in (arma, arma_fit, batches, least_squares, smoothing):
     cloudpickle.register_pickle_by_value(_module)

@@ -1,58 +1,38 @@
-"""ARMA residuals and conditional-sum-of-squares estimates for a batch of differenced series.
+"""ARMA residuals for a batch of differenced series.
 
-The UDFs expect screened series and skip rows whose ``z`` is null. Matrices are padded on the
-left, where zeros are exactly the "earlier residuals are 0" of the conditional sum.
-
-Estimation moves the partial autocorrelations of both polynomials inside [-1, 1] rather than the
-coefficients (Monahan 1984), so every model it visits is stationary and invertible. A point is
-the constant of the centred series, then AR and MA partials in turns.
+Matrices are padded on the left, where zeros are exactly the "earlier residuals are 0" of the
+conditional sum of squares.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
-
-from forecastframe.kernels.batches import Lists, cohorts, to_numpy, to_struct
-from forecastframe.kernels.least_squares import minimise
-
-# Roots keep a modulus of 1.001 (Hyndman and Khandakar 2008), with room for rounding.
-ROOT_MODULUS = 1.0011
-PARTIAL_BOUND = 0.9999
-FIRST_ORDERS = ((2, 2), (0, 0), (1, 0), (0, 1))
-# Besides white noise, a fixed order starts from both ends of the ridge where AR and MA cancel.
-RIDGE_STARTS = (0.0, 0.8, -0.8)
-# The gain in AIC below which a first-order fit stops, and its most steps: loose while orders are
-# compared, close for the reported model. Higher orders have flatter valleys and stop sooner.
-COMPARING = (0.03, 12)
-REPORTING = (1e-4, 25)
-MAX_CELLS = 100_000
 
-_NUMBER, _NUMBERS = DoubleType(), ArrayType(DoubleType())
-_SCORE = StructType().add("css", _NUMBER).add("residuals", _NUMBERS)
-_MODEL = StructType(_SCORE.fields[:]).add("intercept", _NUMBER)
-_MODEL = _MODEL.add("ar", _NUMBERS).add("ma", _NUMBERS)
+from forecastframe.kernels.batches import Lists, cohorts, struct_of, to_numpy, to_struct
+
+MAX_CELLS = 100_000
 
 
-def _lags(values: np.ndarray, count: int) -> np.ndarray:
-    """Each row delayed by 1..count steps."""
+def lags(values: np.ndarray, count: int) -> np.ndarray:
+    """Each row delayed by 1 to ``count`` steps."""
     lagged = np.zeros((len(values), count, values.shape[1]))
     for lag in range(1, count + 1):
         lagged[:, lag - 1, lag:] = values[:, :-lag]
     return lagged
 
 
-def _regressors(z: np.ndarray, n_residuals: np.ndarray, size: int) -> np.ndarray:
-    """The series, a constant and ``size`` lags, blanked before the first residual."""
-    rows = np.concatenate([z[:, None], np.ones_like(z)[:, None], _lags(z, size)], axis=1)
+def regressors(z: np.ndarray, n_residuals: np.ndarray, n_lags: int) -> np.ndarray:
+    """Per series: itself, a constant and its lags, all blanked before the first residual."""
+    rows = np.concatenate([z[:, None], np.ones_like(z)[:, None], lags(z, n_lags)], axis=1)
     return rows * (np.arange(z.shape[1]) >= z.shape[1] - n_residuals[:, None, None])
 
 
-def _block_response(ma: np.ndarray, width: int) -> np.ndarray:
-    """The matrix from the last residuals and a block of input to that block's residuals."""
+def block_response(ma: np.ndarray, width: int) -> np.ndarray:
+    """Per series, the matrix from q earlier residuals and a block of input to its residuals.
+
+    With it the recurrence advances a whole block per matrix product instead of a step.
+    """
     q, block = ma.shape[1], 16 if width < 1000 else 96
     response = np.zeros((q + block, q + 1, len(ma)))
     response[: q + 1] = np.eye(q + 1)[:, :, None]
@@ -66,8 +46,8 @@ def _block_response(ma: np.ndarray, width: int) -> np.ndarray:
     return matrix
 
 
-def _undo_ma(rows: np.ndarray, response: np.ndarray) -> np.ndarray:
-    """Run ``e[t] = x[t] - sum(ma[j] * e[t - j])`` along each row in place, a block at a time."""
+def undo_ma(rows: np.ndarray, response: np.ndarray) -> np.ndarray:
+    """Run ``e[t] = x[t] - sum(ma[j] * e[t - j])`` along each series' rows, in place."""
     span, block = response.shape[1:]
     for stop in range(block, rows.shape[2] + 1, block):
         window = rows[:, :, max(stop - span, 0) : stop]
@@ -75,124 +55,23 @@ def _undo_ma(rows: np.ndarray, response: np.ndarray) -> np.ndarray:
     return rows
 
 
-def _coefficients(points: np.ndarray) -> np.ndarray:
-    """The constant, AR and MA coefficients that ``points`` stand for."""
-    weights = np.stack([points[..., 1::2], points[..., 2::2]])
-    for lag in range(1, weights.shape[-1]):
-        weights[..., :lag] -= weights[..., lag, None] * weights[..., lag - 1 :: -1]
-    weights /= ROOT_MODULUS ** np.arange(1, weights.shape[-1] + 1)
-    return np.concatenate([points[..., :1], weights[0], -weights[1]], axis=-1)
-
-
-def _moments(regressors: np.ndarray, live: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Inner products among the residuals and their derivatives by each coordinate."""
-    size, coefficients = points.shape[1] // 2, _coefficients(points)
-    response = _block_response(coefficients[:, size + 1 :], regressors.shape[2])
-    rows = _undo_ma(regressors[live], response)
-    rows[:, :1] -= coefficients[:, None, : size + 1] @ rows[:, 1:]
-    rows = np.concatenate([rows, _lags(_undo_ma(rows[:, :1].copy(), response)[:, 0], size)], axis=1)
-    # Coefficients are linear in each single coordinate, so a unit step gives exact derivatives.
-    chain = np.zeros((len(points), 2 * size + 2, 2 * size + 2))
-    chain[:, 0, 0] = 1
-    chain[:, 1:, 1:] = coefficients[:, None] - _coefficients(points[:, None] + np.eye(2 * size + 1))
-    return chain @ (rows @ rows.mT) @ chain.mT
-
-
-def _estimate(series, owners, p, q, constant, start, aic_gain, max_steps) -> tuple:
-    """Fit one order to each ``series[owners]``; return the points, centres and sums of squares."""
-    lag = np.arange(start.shape[1] - 1) // 2
-    in_use = lag < np.tile(np.column_stack([p, q]), start.shape[1] // 2)
-    bound = np.column_stack([np.where(constant, np.inf, 0), in_use * PARTIAL_BOUND])
-    points, lengths = np.clip(start, -bound, bound), series.lengths[owners]
-    centres, css = np.zeros((2, len(owners)))
-    for rows, width, size in cohorts(MAX_CELLS, lengths, np.maximum(p, q)):
-        z = series.take(owners[rows], width, pad_left=True)
-        centres[rows] = constant[rows] * z.sum(axis=1) / lengths[rows]
-        regressors = _regressors(z - centres[rows, None], lengths[rows] - p[rows], size)
-        used = np.s_[rows, : 2 * size + 1]
-        problem = partial(_moments, regressors), points[used], -bound[used], bound[used]
-        tolerance = aic_gain * max(size, 1) ** 2 / lengths[rows]
-        points[used], css[rows] = minimise(*problem, tolerance, max_steps)
-    return points, centres, np.fmin(css, np.inf)
-
-
-def _score(series: Lists, intercept: np.ndarray, ar: Lists, ma: Lists) -> dict:
-    """The residuals of given models and their sums of squares, infinite on overflow."""
+def residuals(series: Lists, intercept: np.ndarray, ar: Lists, ma: Lists) -> dict:
+    """The ``residuals`` of given models and their sums of squares ``css``, infinite on overflow."""
     errors = Lists(np.maximum(series.lengths - ar.lengths, 0))
     css = np.full(len(intercept), np.nan)
     for rows, width, p, q in cohorts(MAX_CELLS, series.lengths, ar.lengths, ma.lengths):
-        regressors = _regressors(series.take(rows, width, pad_left=True), errors.lengths[rows], p)
+        terms = regressors(series.take(rows, width, pad_left=True), errors.lengths[rows], p)
         weights = np.column_stack([np.nan_to_num(intercept[rows]), ar.take(rows, p)])
-        shocks = regressors[:, :1] - weights[:, None] @ regressors[:, 1:]
-        shocks = _undo_ma(shocks, _block_response(ma.take(rows, q), width))[:, 0]
+        unexplained = terms[:, :1] - weights[:, None] @ terms[:, 1:]
+        shocks = undo_ma(unexplained, block_response(ma.take(rows, q), width))[:, 0]
         errors.put(rows, shocks, pad_left=True)
         css[rows] = np.fmin((shocks * shocks).sum(axis=1), np.inf)
     return {"css": css, "residuals": errors}
 
 
-def _finish(series, p, q, constant, starts) -> pa.Array:
-    """Fit the given orders closely from each of ``starts`` and report the best per series."""
-    count, tries, width = starts.shape
-    owners = np.repeat(np.arange(count), tries)
-    orders = p[owners], q[owners], constant[owners]
-    start = starts.reshape(-1, width)
-    points, centres, css = _estimate(series, owners, *orders, start, *REPORTING)
-    best = np.arange(count) * tries + css.reshape(count, tries).argmin(axis=1)
-    offset, *polynomials = np.split(_coefficients(points[best]), [1, width // 2 + 1], axis=1)
-    intercept = offset[:, 0] + centres[best] * (1 - polynomials[0].sum(axis=1))
-    intercept = np.where(constant, intercept, np.nan)
-    ar, ma = Lists(p), Lists(q)
-    for column, matrix in zip((ar, ma), polynomials):
-        column.put(np.arange(count), matrix)
-    return to_struct(**_score(series, intercept, ar, ma), intercept=intercept, ar=ar, ma=ma)
-
-
-@F.arrow_udf(_SCORE)
+@F.arrow_udf(struct_of(["css"], lists=["residuals"]))
 def score(z: pa.Array, intercept: pa.Array, ar: pa.Array, ma: pa.Array) -> pa.Array:
-    """The residuals of each series under its given model."""
+    """The residuals of each screened series under its given model; a null ``z`` is skipped."""
     series, ar, ma = map(Lists.from_arrow, (z, ar, ma))
     with np.errstate(all="ignore"):
-        return to_struct(**_score(series, to_numpy(intercept, np.nan), ar, ma))
-
-
-@F.arrow_udf(_MODEL)
-def fit(z: pa.Array, constant: pa.Array, p: pa.Array, q: pa.Array) -> pa.Array:
-    """The least-squares model of the given order for each series."""
-    p, q = to_numpy(p, 0), to_numpy(q, 0)
-    starts = np.zeros((len(z), len(RIDGE_STARTS), 2 * max(p.max(), q.max()) + 1))
-    starts[:, :, 1:3] = np.array(RIDGE_STARTS)[:, None]
-    with np.errstate(all="ignore"):
-        return _finish(Lists.from_arrow(z), p, q, to_numpy(constant, False), starts)
-
-
-@F.arrow_udf(_MODEL)
-def search(
-    z: pa.Array, constant: pa.Array, max_p: pa.Array, max_q: pa.Array, noise: pa.Array
-) -> pa.Array:
-    """The model of each series that a stepwise AIC search ends on.
-
-    The search moves p, q or both by one from the best order so far, until no move is better.
-    Residual variances up to ``noise`` count as equally perfect, so the smallest such order wins.
-    """
-    series, constant, noise = Lists.from_arrow(z), to_numpy(constant, False), to_numpy(noise, 0)
-    max_p, max_q = max_p[0].as_py(), max_q[0].as_py()
-    p, q = np.array(sorted(np.ndindex(max_p + 1, max_q + 1), key=sum)).T
-    n = series.lengths[:, None]
-    untried = (n > 0) & (n - p >= 3 * (p + q + constant[:, None]))
-    wanted = np.any([(p == min(i, max_p)) & (q == min(j, max_q)) for i, j in FIRST_ORDERS], axis=0)
-    aic = np.full(untried.shape, np.inf)
-    points = np.zeros((*untried.shape, 2 * max(max_p, max_q) + 1))
-    best = np.zeros(len(z), dtype=int)
-    with np.errstate(all="ignore"):
-        while (due := untried & wanted).any():
-            owners, order = np.nonzero(due)
-            orders, size = (p[order], q[order], constant[owners]), series.lengths[owners]
-            start = points[owners, best[owners]]
-            points[due], _, css = _estimate(series, owners, *orders, start, *COMPARING)
-            variance = np.maximum(css / (size - p[order]), noise[owners])
-            aic[due] = size * np.log(variance) + 2 * (p + q)[order]
-            untried &= ~due
-            best = aic.argmin(axis=1)
-            more_p, more_q = p - p[best, None], q - q[best, None]
-            wanted = (np.maximum(abs(more_p), abs(more_q)) <= 1) & (more_p * more_q >= 0)
-        return _finish(series, p[best], q[best], constant, points[np.arange(len(z)), best, None])
+        return to_struct(**residuals(series, to_numpy(intercept, np.nan), ar, ma))

@@ -1,12 +1,14 @@
 """Moving between Arrow list columns and the padded matrices that the recurrences work on."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 # Matrices are this wide, or twice, four times, ... as wide.
 NARROWEST = 48
+NUMBERS = ArrayType(DoubleType())
 
 
 class Lists:
@@ -51,6 +53,12 @@ def to_numpy(column: pa.Array, for_null: object) -> np.ndarray:
     return column.fill_null(for_null).to_numpy(zero_copy_only=False)
 
 
+def struct_of(numbers: Sequence[str], lists: Sequence[str]) -> StructType:
+    """The Spark type of a result with these doubles, followed by these lists of doubles."""
+    kinds = dict.fromkeys(numbers, DoubleType()) | dict.fromkeys(lists, NUMBERS)
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])
+
+
 def to_struct(**fields: Lists | np.ndarray) -> pa.Array:
     """A struct column of the given fields, with null for NaN."""
     columns = [

@@ -4,152 +4,183 @@ The UDFs expect screened series and skip rows whose ``vals`` is null. Seasonal v
 or out are ordered by position in ``vals`` modulo the period.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
 
-from forecastframe.kernels.batches import Lists, cohorts, to_numpy, to_struct
+from forecastframe.kernels.batches import NUMBERS, Lists, cohorts, struct_of, to_numpy, to_struct
 from forecastframe.kernels.least_squares import minimise
 
 # Every (alpha, beta, gamma) in {0, 0.1, ..., 1}, smallest first. Beta has no effect on the errors
 # when alpha is 0, nor gamma when alpha is 1, so only the smallest of those equals is kept.
-GRID = [
-    (alpha / 10, beta / 10, gamma / 10)
-    for alpha, beta, gamma in product(range(11), repeat=3)
-    if not (alpha == 0 and beta > 0 or alpha == 10 and gamma > 0)
-]
+GRID = np.array(
+    [
+        (alpha / 10, beta / 10, gamma / 10)
+        for alpha, beta, gamma in product(range(11), repeat=3)
+        if not (alpha == 0 and beta > 0 or alpha == 10 and gamma > 0)
+    ]
+)
+# Errors within this share of the least one tie with it.
 TIE_SHARE = 1e-9
+# The step in each weight from which derivatives are taken.
+NUDGE = 1e-7
 # Scoring the grid for this many series at a time keeps the state in the processor's cache.
 SERIES_PER_SWEEP = 8
 MAX_CELLS = 1_000_000
-# The step in each weight from which derivatives are taken.
-NUDGE = 1e-7
 
-_NUMBER, _NUMBERS = DoubleType(), ArrayType(DoubleType())
-_MODEL = StructType(
-    [StructField(name, _NUMBER) for name in ("alpha", "beta", "gamma", "sse", "level", "trend")]
-).add("season", _NUMBERS)
-_TRACE = StructType(
-    [StructField(name, _NUMBERS) for name in ("fitted", "level", "trend", "season")]
-).add("finite", BooleanType())
-
-
-class Smoother:
-    """Series of one model type and period, longest first, with their states before ``first``."""
-
-    def __init__(self, y, lengths, multiplicative, level, trend, season, first):
-        self.y, self.lengths, self.multiplicative, self.first = y, lengths, multiplicative, first
-        self.start = (level, trend, season)
-
-    @classmethod
-    def from_history(cls, y, lengths, multiplicative, period) -> "Smoother":
-        """Start from a classical decomposition of the first two periods."""
-        remove = np.divide if multiplicative else np.subtract
-        half = period // 2
-        centres = np.arange(half, 2 * period - half)
-        windows = np.lib.stride_tricks.sliding_window_view(y[:, : 2 * period], period, axis=1)
-        smooth = windows.sum(axis=2) / period
-        if period % 2 == 0:
-            smooth = (smooth[:, :-1] + smooth[:, 1:]) / 2
-        detrended = np.full((len(y), 2 * period), np.nan)
-        detrended[:, centres] = remove(y[:, centres], smooth)
-        season = np.nanmean(detrended.reshape(-1, 2, period), axis=1)
-        season = remove(season, season.mean(axis=1, keepdims=True))
-        x, middle = centres - centres.mean(), smooth.mean(axis=1)
-        trend = ((smooth - middle[:, None]) * x).sum(axis=1) / (x @ x)
-        level = middle - trend * (len(x) + 1) / 2
-        return cls(y, lengths, multiplicative, level, trend, season, period)
-
-    def steps(self, weights: np.ndarray, rows=slice(None)) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield each position with the one-step errors of the series that reach it.
-
-        ``weights`` has the shape (series or 1, candidates, 3). ``level``, ``trend`` and
-        ``season`` follow along, and end as each series' final state.
-        """
-        y, lengths = self.y[rows].T[:, :, None], self.lengths[rows]
-        shape = (len(lengths), weights.shape[1])
-        self.level, self.trend, self.season = (
-            np.repeat(part[rows].T[..., None], shape[1], axis=-1) for part in self.start
-        )
-        alpha, beta, gamma = (np.broadcast_to(weights[..., i], shape).copy() for i in range(3))
-        gamma *= 1 - alpha
-        done = self.first
-        for stop in np.unique(lengths):
-            live = slice(np.count_nonzero(lengths >= stop))
-            level, trend, seasons = self.level[live], self.trend[live], list(self.season[:, live])
-            to_level, to_trend, to_season = alpha[live], beta[live], gamma[live]
-            for t, value in enumerate(y[done:stop, live], done):
-                season = seasons[t % len(seasons)]
-                level += trend
-                error = value - (level * season if self.multiplicative else level + season)
-                change = to_level * error
-                if self.multiplicative:
-                    change /= season
-                level += change
-                change *= to_trend
-                trend += change
-                np.multiply(to_season, error, out=change)
-                if self.multiplicative:
-                    change /= level
-                season += change
-                yield t, error
-            done = stop
-
-    def sse(self, weights: np.ndarray, rows=slice(None)) -> np.ndarray:
-        """Sums of squared one-step errors, by series and candidate."""
-        total = np.zeros((len(self.lengths[rows]), weights.shape[1]))
-        for _, error in self.steps(weights, rows):
-            error *= error
-            total[: len(error)] += error
-        return np.where(self.stayed_finite(), total, np.nan)
-
-    def stayed_finite(self) -> np.ndarray:
-        """Whether the last run neither divided by zero nor overflowed; either leaves its mark."""
+_MODEL = struct_of(["alpha", "beta", "gamma", "sse", "level", "trend"], lists=["season"])
+_TRACE = struct_of([], lists=["fitted", "level", "trend", "season"]).add("finite", "boolean")
+
+
+class State(NamedTuple):
+    """Level and trend by series and candidate; the season by phase, series and candidate."""
+
+    level: np.ndarray
+    trend: np.ndarray
+    season: np.ndarray
+
+    def copies(self, candidates: int) -> "State":
+        """A state with one candidate, repeated for several."""
+        return State(*(np.repeat(part, candidates, axis=-1) for part in self))
+
+    def is_finite(self) -> np.ndarray:
+        """Whether a run neither divided by zero nor overflowed; either leaves a lasting mark."""
         return np.isfinite(self.level + self.trend + self.season.sum(axis=0))
 
-    def grid_sse(self) -> np.ndarray:
-        """The error of every ``GRID`` candidate, infinite where it breaks down."""
-        grid = np.array([GRID])
-        starts = range(0, len(self.y), SERIES_PER_SWEEP)
-        sse = np.vstack([self.sse(grid, slice(at, at + SERIES_PER_SWEEP)) for at in starts])
-        return np.fmin(sse, np.inf)
-
-    def best_weights(self, refine: bool) -> np.ndarray:
-        """The first grid candidate that ties with the best, then moved downhill if ``refine``."""
-        sse = self.grid_sse()
-        least = sse.min(axis=1, keepdims=True)
-        weights = np.array(GRID)[np.argmax(sse <= least + TIE_SHARE * (least + 1), axis=1)]
-        if not refine:
-            return weights
-        bounds = np.zeros_like(weights), np.ones_like(weights)
-        return minimise(self._moments, weights, *bounds, tolerance=1e-7, max_steps=25)[0]
-
-    def _moments(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        errors = np.zeros((len(rows), self.y.shape[1], 4))
-        for t, error in self.steps(weights[:, None] + NUDGE * np.eye(4, 3, -1), rows):
+
+class Cohort(NamedTuple):
+    """Series of one model type and period, longest first, with their state before ``first``."""
+
+    y: np.ndarray
+    lengths: np.ndarray
+    multiplicative: bool
+    start: State
+    first: int
+
+    def part(self, rows: np.ndarray | slice) -> "Cohort":
+        """Some of the series, in their order."""
+        start = State(*(part[..., rows, :] for part in self.start))
+        return self._replace(y=self.y[rows], lengths=self.lengths[rows], start=start)
+
+
+def _starting_state(y: np.ndarray, multiplicative: bool, period: int) -> State:
+    """A classical decomposition of the first two periods, with a line through its trend."""
+    remove = np.divide if multiplicative else np.subtract
+    centres = np.arange(period // 2, 2 * period - period // 2)
+    smooth = sliding_window_view(y[:, : 2 * period], period, axis=1).sum(axis=2) / period
+    if period % 2 == 0:
+        smooth = (smooth[:, :-1] + smooth[:, 1:]) / 2
+    detrended = np.full((len(y), 2 * period), np.nan)
+    detrended[:, centres] = remove(y[:, centres], smooth)
+    season = np.nanmean(detrended.reshape(-1, 2, period), axis=1)
+    season = remove(season, season.mean(axis=1, keepdims=True))
+    x, middle = centres - centres.mean(), smooth.mean(axis=1, keepdims=True)
+    slope = ((smooth - middle) * x).sum(axis=1, keepdims=True) / (x @ x)
+    return State(middle - slope * (len(x) + 1) / 2, slope, season.T[:, :, None])
+
+
+def _steps(cohort: Cohort, weights: np.ndarray, state: State) -> Iterator[tuple[int, np.ndarray]]:
+    """Move ``state`` through time in place; yield each position and its one-step errors.
+
+    ``weights`` has the shape (series or 1, candidates, 3). Series that have ended drop off the
+    end of the errors and keep their final state.
+    """
+    alpha, beta, gamma = np.moveaxis(np.broadcast_to(weights, (*state.level.shape, 3)), 2, 0).copy()
+    gamma *= 1 - alpha
+    done = cohort.first
+    for stop in np.unique(cohort.lengths):
+        live = slice(np.count_nonzero(cohort.lengths >= stop))
+        level, trend, seasons = state.level[live], state.trend[live], list(state.season[:, live])
+        to_level, to_trend, to_season = alpha[live], beta[live], gamma[live]
+        for t, value in enumerate(cohort.y.T[done:stop, live, None], done):
+            season = seasons[t % len(seasons)]
+            level += trend
+            error = value - (level * season if cohort.multiplicative else level + season)
+            change = to_level * error
+            if cohort.multiplicative:
+                change /= season
+            level += change
+            change *= to_trend
+            trend += change
+            np.multiply(to_season, error, out=change)
+            if cohort.multiplicative:
+                change /= level
+            season += change
+            yield t, error
+        done = stop
+
+
+def _run(cohort: Cohort, weights: np.ndarray) -> tuple[np.ndarray, State]:
+    """Sums of squared errors by series and candidate, NaN on a breakdown, and the final state."""
+    state = cohort.start.copies(weights.shape[1])
+    sse = np.zeros_like(state.level)
+    for _, error in _steps(cohort, weights, state):
+        error *= error
+        sse[: len(error)] += error
+    return np.where(state.is_finite(), sse, np.nan), state
+
+
+def _grid_sse(cohort: Cohort) -> np.ndarray:
+    """The error of every ``GRID`` candidate, infinite where it breaks down."""
+    starts = range(0, len(cohort.y), SERIES_PER_SWEEP)
+    sweeps = (cohort.part(slice(start, start + SERIES_PER_SWEEP)) for start in starts)
+    return np.fmin(np.vstack([_run(sweep, GRID[None])[0] for sweep in sweeps]), np.inf)
+
+
+def _best_weights(cohort: Cohort, refine: bool) -> np.ndarray:
+    """The first grid candidate that ties with the best, then moved downhill if ``refine``."""
+
+    def moments(rows: np.ndarray, trial: np.ndarray) -> np.ndarray:
+        part, errors = cohort.part(rows), np.zeros((len(rows), cohort.y.shape[1], 4))
+        plain_and_nudged = trial[:, None] + NUDGE * np.eye(4, 3, -1)
+        for t, error in _steps(part, plain_and_nudged, part.start.copies(4)):
             errors[: len(error), t] = error
         errors[:, :, 1:] = (errors[:, :, 1:] - errors[:, :, :1]) / NUDGE
         return errors.mT @ errors
 
-
-def _smoothers(series: Lists, multiplicative: pa.Array, period: pa.Array) -> Iterator[tuple]:
-    settings = to_numpy(multiplicative, False), to_numpy(period, 0)
-    for rows, width, *setting in cohorts(MAX_CELLS, series.lengths, *settings):
-        yield rows, Smoother.from_history(series.take(rows, width), series.lengths[rows], *setting)
+    sse = _grid_sse(cohort)
+    least = sse.min(axis=1, keepdims=True)
+    weights = GRID[np.argmax(sse <= least + TIE_SHARE * (least + 1), axis=1)]
+    if not refine:
+        return weights
+    bounds = np.zeros_like(weights), np.ones_like(weights)
+    return minimise(moments, weights, *bounds, tolerance=1e-7, max_steps=25)[0]
 
 
-def _models(series: Lists, period: pa.Array, runs: Iterator[tuple]) -> pa.Array:
+def _cohorts(
+    series: Lists, multiplicative: pa.Array, period: pa.Array, stored: Lists | None = None
+) -> Iterator[tuple[np.ndarray, Cohort]]:
+    """Split a batch into cohorts, which start from their own opening or from a stored state."""
+    settings = to_numpy(multiplicative, False), to_numpy(period, 0)
+    for rows, width, as_ratio, size in cohorts(MAX_CELLS, series.lengths, *settings):
+        y = series.take(rows, width)
+        if stored is None:
+            start, first = _starting_state(y, as_ratio, size), size
+        else:
+            parts = stored.take(rows, 2 + size).T[:, :, None]
+            start, first = State(parts[0], parts[1], parts[2:]), 0
+        yield rows, Cohort(y, series.lengths[rows], as_ratio, start, first)
+
+
+def _models(
+    series: Lists,
+    period: pa.Array,
+    groups: Iterable[tuple[np.ndarray, Cohort]],
+    weights_for: Callable[[np.ndarray, Cohort], np.ndarray],
+) -> pa.Array:
     numbers = np.full((6, len(series.lengths)), np.nan)
     season = Lists(np.where(series.lengths > 0, to_numpy(period, 0), 0))
     with np.errstate(all="ignore"):
-        for rows, smoother, weights in runs:
-            sse = smoother.sse(weights[:, None])
-            numbers[:, rows] = np.hstack([weights, sse, smoother.level, smoother.trend]).T
-            season.put(rows, smoother.season[:, :, 0].T)
+        for rows, cohort in groups:
+            weights = weights_for(rows, cohort)
+            sse, final = _run(cohort, weights[:, None])
+            numbers[:, rows] = np.hstack([weights, sse, final.level, final.trend]).T
+            season.put(rows, final.season[:, :, 0].T)
     return to_struct(**dict(zip(_MODEL.names, numbers)), season=season)
 
 
@@ -157,22 +188,16 @@ def _models(series: Lists, period: pa.Array, runs: Iterator[tuple]) -> pa.Array:
 def fit(vals: pa.Array, multiplicative: pa.Array, period: pa.Array, refine: pa.Array) -> pa.Array:
     """The best weights of each series, with their error and final state."""
     series = Lists.from_arrow(vals)
-    runs = (
-        (rows, smoother, smoother.best_weights(refine[0].as_py()))
-        for rows, smoother in _smoothers(series, multiplicative, period)
-    )
-    return _models(series, period, runs)
+    groups, refined = _cohorts(series, multiplicative, period), refine[0].as_py()
+    return _models(series, period, groups, lambda _, cohort: _best_weights(cohort, refined))
 
 
 @F.arrow_udf(_MODEL)
 def smooth(vals: pa.Array, multiplicative: pa.Array, period: pa.Array, given: pa.Array) -> pa.Array:
     """The error and final state of each series under the ``given`` weights."""
     series, weights = Lists.from_arrow(vals), Lists.from_arrow(given)
-    runs = (
-        (rows, smoother, weights.take(rows, 3))
-        for rows, smoother in _smoothers(series, multiplicative, period)
-    )
-    return _models(series, period, runs)
+    groups = _cohorts(series, multiplicative, period)
+    return _models(series, period, groups, lambda rows, _: weights.take(rows, 3))
 
 
 @F.arrow_udf(_MODEL)
@@ -180,17 +205,9 @@ def advance(
     vals: pa.Array, multiplicative: pa.Array, period: pa.Array, given: pa.Array, state: pa.Array
 ) -> pa.Array:
     """Like ``smooth``, but from a stored ``state``: level, trend, then the seasonal values."""
-    series, weights, states = map(Lists.from_arrow, (vals, given, state))
-    settings = to_numpy(multiplicative, False), to_numpy(period, 0)
-
-    def runs() -> Iterator[tuple]:
-        for rows, width, is_ratio, size in cohorts(MAX_CELLS, series.lengths, *settings):
-            y, start = series.take(rows, width), states.take(rows, 2 + size)
-            level, trend, season = start[:, 0], start[:, 1], start[:, 2:]
-            smoother = Smoother(y, series.lengths[rows], is_ratio, level, trend, season, first=0)
-            yield rows, smoother, weights.take(rows, 3)
-
-    return _models(series, period, runs())
+    series, weights = Lists.from_arrow(vals), Lists.from_arrow(given)
+    groups = _cohorts(series, multiplicative, period, Lists.from_arrow(state))
+    return _models(series, period, groups, lambda rows, _: weights.take(rows, 3))
 
 
 @F.arrow_udf(_TRACE)
@@ -200,25 +217,26 @@ def trace(vals: pa.Array, multiplicative: pa.Array, period: pa.Array, given: pa.
     columns = [Lists(series.lengths) for _ in range(4)]
     finite = np.zeros(len(vals), dtype=bool)
     with np.errstate(all="ignore"):
-        for rows, smoother in _smoothers(series, multiplicative, period):
-            size = smoother.first
-            fitted, level, trend, season = parts = np.full((4, *smoother.y.shape), np.nan)
-            level[:, size - 1], trend[:, size - 1], season[:, :size] = smoother.start
-            for t, error in smoother.steps(weights.take(rows, 3)[:, None]):
-                fitted[: len(error), t] = smoother.y[: len(error), t] - error[:, 0]
-                parts[1:, :, t, None] = smoother.level, smoother.trend, smoother.season[t % size]
-            finite[rows] = smoother.stayed_finite()[:, 0]
-            for column, part in zip(columns, parts):
-                column.put(rows, part)
+        for rows, cohort in _cohorts(series, multiplicative, period):
+            state, size = cohort.start.copies(1), cohort.first
+            errors, level, trend, season = np.full((4, *cohort.y.T.shape, 1), np.nan)
+            level[size - 1], trend[size - 1], season[:size] = state
+            for t, error in _steps(cohort, weights.take(rows, 3)[:, None], state):
+                errors[t, : len(error)] = error
+                level[t], trend[t], season[t] = state.level, state.trend, state.season[t % size]
+            finite[rows] = state.is_finite()[:, 0]
+            fitted = cohort.y.T[:, :, None] - errors
+            for column, by_time in zip(columns, (fitted, level, trend, season)):
+                column.put(rows, by_time[:, :, 0].T)
     return to_struct(**dict(zip(_TRACE.names, columns)), finite=finite)
 
 
-@F.arrow_udf(_NUMBERS)
+@F.arrow_udf(NUMBERS)
 def grid_errors(vals: pa.Array, multiplicative: pa.Array, period: pa.Array) -> pa.Array:
     """Each series' error under every ``GRID`` candidate."""
     series = Lists.from_arrow(vals)
     errors = Lists(np.where(series.lengths > 0, len(GRID), 0))
     with np.errstate(all="ignore"):
-        for rows, smoother in _smoothers(series, multiplicative, period):
-            errors.put(rows, smoother.grid_sse())
+        for rows, cohort in _cohorts(series, multiplicative, period):
+            errors.put(rows, _grid_sse(cohort))
     return errors.to_arrow()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forecastframe.arguments import require_at_least
 from forecastframe.functions import arrays, statistics
 from forecastframe.functions.binding import evaluate_once, let
-from forecastframe.kernels import arma
+from forecastframe.kernels import arma, arma_fit
 from forecastframe.operators.horizon import PerSeries, require_horizon, unroll
 
 MIN_VALUES = 10
@@ -67,15 +67,15 @@ def auto_fit(series: DataFrame, max_p: int = 5, max_d: int = 2, max_q: int = 5)
         require_at_least(name, limit, 0)
     d = _first_passing([_is_stationary(_kpss(d)) for d in range(max_d)])
     differenced = _differenced(evaluate_once(screen(series), d=f"if(status = 'ok', {d}, NULL)"))
-    run = arma.search(
+    run = arma_fit.search(
         F.expr(f"if({_FLAT}, NULL, z)"),
         F.expr("d < 2"),
         F.lit(max_p),
         F.lit(max_q),
         F.expr(_ROUNDING_VARIANCE),
     )
-    continued = f"""struct(0D AS css, array_repeat(0D, size(z)) AS residuals,
-                           z[0] AS intercept, {_NO_LAGS} AS ar, {_NO_LAGS} AS ma)"""
+    continued = f"""struct(z[0] AS intercept, 0D AS css, array_repeat(0D, size(z)) AS residuals,
+                           {_NO_LAGS} AS ar, {_NO_LAGS} AS ma)"""
     searched = evaluate_once(differenced, _run=run)
     return _estimates_to_models(evaluate_once(searched, _run=f"if({_FLAT}, {continued}, _run)"))
 
@@ -90,7 +90,7 @@ def fit_order(series: DataFrame, order: tuple[int, int, int], intercept: bool =
         require_at_least(name, value, 0)
     screened = screen(series, d + p + max(3 * (p + q + intercept), 1))
     differenced = _differenced(screened.withColumn("d", F.lit(d)))
-    run = arma.fit("z", F.lit(intercept), F.lit(p), F.lit(q))
+    run = arma_fit.fit("z", F.lit(intercept), F.lit(p), F.lit(q))
     return _estimates_to_models(evaluate_once(differenced, _run=run))
 
 

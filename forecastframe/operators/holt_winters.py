@@ -9,6 +9,7 @@ position ``pos``. It forecasts without the history. A bad row never fails the jo
 status other than ``ok`` and a null state.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -78,10 +79,9 @@ def fit_shared(series: DataFrame, group: Sequence[str]) -> DataFrame:
         .agg(F.expr("avg(sse / scale) AS loss"), F.expr("count(*) AS n_keys"))
     )
     best = losses.groupBy(*group).agg(F.expr("min(struct(loss, candidate, n_keys)) AS best"))
-    weights = [
-        F.expr(f"array({', '.join(f'{value}D' for value in values)})[best.candidate] AS {name}")
-        for name, values in zip(WEIGHT_COLUMNS, zip(*smoothing.GRID))
-    ]
+    grid = F.from_json(F.lit(json.dumps(smoothing.GRID.tolist())), "array<array<double>>")
+    chosen = grid[F.col("best.candidate")]
+    weights = [chosen[place].alias(name) for place, name in enumerate(WEIGHT_COLUMNS)]
     return best.select(*group, "best.n_keys", *weights, "best.loss")
 
 

@@ -1,5 +1,8 @@
 """Ready-made queries on the customs tables. Each takes a session and the folder of the tables.
 
+Queries that store something do so in their ``folder`` argument, by default in a new folder under
+``spark.checkpoint.dir``.
+
 A ``*_sql`` module beside a module of queries states the same results in DuckDB SQL, as an
 independent check for the tests.
 """

@@ -9,7 +9,7 @@ from forecastframe.models import HoltWinters
 from forecastframe.operators import align, evaluation, reshape
 from forecastframe.operators.balance import lookup, spread
 from forecastframe.operators.holt_winters import STANDARD_WEIGHTS
-from forecastframe.sources.csv_files import unpack_archive
+from forecastframe.sources.csv_files import CsvLayout, unpack_archive
 from forecastframe.sources.tables import read_table
 from forecastframe.time_index import TimeIndex
 from forecastframe.workspace import run_folder
@@ -35,6 +35,8 @@ MONTH_ENDS = tuple(
 FEED = TimeIndex.between("2018-06-27 00:00", "2018-06-30 23:55", "5 minutes")
 EVENT_DAYS = TimeIndex.between("2024-01-01", "2024-01-30")
 
+EXTRACT_LAYOUT = CsvLayout(header=("ACPT_DATE", "key", "DCLR_USD_PRC"))
+
 WEEKLY_MULTIPLICATIVE = HoltWinters("multiplicative", WEEK, STANDARD_WEIGHTS)
 WEEKLY_ADDITIVE = HoltWinters("additive", WEEK, STANDARD_WEIGHTS)
 FITTED_WEEKLY = HoltWinters("multiplicative", WEEK)
@@ -110,10 +112,15 @@ def terminal_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.to_slots(readings(read_table(spark, data_dir, "terminal_readings")), TERMINAL)
 
 
-def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ready-made series with their declared ``period``, spread over the cluster."""
+def vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ready-made series with their declared ``period``."""
     table = read_table(spark, data_dir, "series_vectors")
-    return spread(table.selectExpr("*", "season_len AS period", "0 AS first_pos"), VECTOR)
+    return table.selectExpr("*", "season_len AS period", "0 AS first_pos")
+
+
+def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ready-made series, spread over the cluster for work on each of them."""
+    return spread(vector_table(spark, data_dir), VECTOR)
 
 
 def settings_with_vectors(spark: SparkSession, data_dir: str, table: str, row_id: str) -> DataFrame:

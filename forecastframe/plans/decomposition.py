@@ -1,5 +1,7 @@
 """Queries that describe the trend, season and autocorrelation of series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ USUAL_PERIODS = (4, 7, 12)
 MAX_LAG = 24
 
 
-def weighted_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lane smoothed over four days, the later days weighing more."""
-    smoothed = decompose.weighted_moving_average(_lane_days(spark, data_dir), LANE, RISING_WEIGHTS)
+def weighted_moving_average(
+    spark: SparkSession, data_dir: str, weights: Sequence[float] = RISING_WEIGHTS
+) -> DataFrame:
+    """Each lane smoothed by sliding weights; by default four days, the later ones weighing more."""
+    smoothed = decompose.weighted_moving_average(_lane_days(spark, data_dir), LANE, weights)
     return smoothed.select(*LANE, day("window_start"), "smoothed")
 
 

@@ -11,13 +11,14 @@ from forecastframe.plans.customs import HORIZON, LANE, WEEK
 from forecastframe.sources import csv_files, text_sink
 from forecastframe.sources.tables import read_table
 from forecastframe.time_index import ALL_DAYS
-from forecastframe.workspace import materialize, run_folder
+from forecastframe.workspace import materialize, run_folder, store
 
 
-def csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_source(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The agency's CSV files as typed rows; unusable lines are stored apart with their reason."""
-    lines = csv_files.read_unpacked(spark, customs.extract_folder(spark, data_dir))
-    materialize(csv_files.rejected(lines), "rejected-lines")
+    files = customs.extract_folder(spark, data_dir)
+    lines = csv_files.read_unpacked(spark, files, customs.EXTRACT_LAYOUT)
+    store(csv_files.rejected(lines), folder or run_folder(spark, "rejected-lines"))
     return csv_files.accepted(lines).withColumnsRenamed({"ts": "acpt_date", "value": "price"})
 
 
@@ -66,10 +67,12 @@ def user_forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     return _users(spark, data_dir).arima(HORIZON).withColumnRenamed("ts", "forecast_date")
 
 
-def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_forecast_requests(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The status of every request; the refused ones are also stored apart, as they were sent."""
     checked = requests.validate(_requests(spark, data_dir))
-    materialize(checked.where("status != 'ok'"), "refused-requests")
+    store(checked.where("status != 'ok'"), folder or run_folder(spark, "refused-requests"))
     return checked.select("request_id", "status", "n_days")
 
 
@@ -91,10 +94,13 @@ def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("end_time", "horizon")
 
 
-def serve_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_forecast_requests(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every valid request answered with its own model; the stored outcomes explain the rest."""
     history = customs.lane_points(spark, data_dir, ALL_DAYS)
-    answers = requests.serve(_requests(spark, data_dir), history, run_folder(spark, "outcomes"))
+    outcomes = folder or run_folder(spark, "outcomes")
+    answers = requests.serve(_requests(spark, data_dir), history, outcomes)
     dated = answers.forecasts.withColumnRenamed("ts", "forecast_date")
     return dated.drop("sse", "log_likelihood", "aic")
 
@@ -110,6 +116,7 @@ def _batch_job(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame
         model_type="multiplicative",
         period=WEEK,
         horizon=HORIZON,
+        layout=customs.EXTRACT_LAYOUT,
     )
     return run.forecasts.withColumnRenamed("ts", "forecast_date")
 

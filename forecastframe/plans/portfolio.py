@@ -8,7 +8,7 @@ from forecastframe.operators.reshape import to_series
 from forecastframe.plans import customs
 from forecastframe.plans.customs import END_OF_JUNE, HORIZON, LANE, TRAINING, WEEK, day
 from forecastframe.sources.tables import read_table
-from forecastframe.workspace import materialize
+from forecastframe.workspace import run_folder, store
 
 GROUP = ("goods_group",)
 OFFICE = ("office_code",)
@@ -33,11 +33,13 @@ def top_growth_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.select(*GROUP, "growth_rank", *LANE, "recent_mean", "forecast_mean", "growth")
 
 
-def weekly_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_profile_clusters(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Lanes in four clusters by the shape of their week; the mean shapes are stored as well."""
     shapes = profiles.seasonal_profiles(customs.lane_totals(spark, data_dir), LANE, WEEK, 4)
     members, mean_profiles = profiles.cluster_profiles(shapes, n_clusters=4)
-    materialize(mean_profiles, "mean-profiles")
+    store(mean_profiles, folder or run_folder(spark, "mean-profiles"))
     return members.select(*LANE, "cluster", "distance")
 
 

@@ -1,8 +1,11 @@
 """Queries that run, fit and forecast Holt-Winters models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecastframe.arguments import require_choice
 from forecastframe.jobs.predictor import Predictor
 from forecastframe.models import HoltWinters
 from forecastframe.operators import anomalies, holt_winters, reshape
@@ -12,7 +15,7 @@ from forecastframe.plans import customs
 from forecastframe.plans.customs import END_OF_JUNE, HORIZON, LANE, TERMINAL, VECTOR, amount, day
 from forecastframe.sources.tables import read_table
 from forecastframe.time_index import TimeIndex
-from forecastframe.workspace import materialize
+from forecastframe.workspace import run_folder, store
 
 ORDER_MONTHS = TimeIndex.between("1995-01-01", "2001-07-01", "1 month")
 MONTHS_PER_YEAR = 12
@@ -35,14 +38,14 @@ def hw_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.select("setting_id", "pos", amount(), "fitted", residual)
 
 
-def hw_sse(spark: SparkSession, data_dir: str) -> DataFrame:
+def hw_sse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The squared one-step error of each usable setting.
 
     The stored score table also lists the other settings, with the reason as their status.
     """
     columns = ("setting_id", "series_id", "n_errors", "sse")
     models = holt_winters.smooth(_settings(spark, data_dir))
-    scores = materialize(models.select(*columns, "status"), "setting-scores")
+    scores = store(models.select(*columns, "status"), folder or run_folder(spark, "scores"))
     return scores.where("status = 'ok'").select(*columns)
 
 
@@ -73,32 +76,33 @@ def hw_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(*LANE, day("obs_date"), amount(), "fitted", "rmse")
 
 
-def hw_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def hw_fit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fit and store a weekly multiplicative model per lane; ``season`` starts on Monday."""
     models = customs.FITTED_WEEKLY.fit(customs.lane_series(spark, data_dir))
-    stored = materialize(models.select(*LANE, *holt_winters.MODEL_COLUMNS), "holt-winters-models")
+    table = models.select(*LANE, *holt_winters.MODEL_COLUMNS)
+    stored = store(table, folder or run_folder(spark, "holt-winters-models"))
     model = (*WEIGHT_COLUMNS, "sse", "level", "trend", "season")
     return stored.select(*LANE, "status", day("last_date", "last_pos"), *model)
 
 
-def hw_fit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit an additive model to every ready-made series and forecast 31 steps from it."""
-    forecasts = holt_winters.forecast(holt_winters.fit(_additive_vectors(spark, data_dir)), HORIZON)
+def hw_fit_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, model_type: str = "additive"
+) -> DataFrame:
+    """Fit a model to every ready-made series at its own period, and forecast from it."""
+    models = holt_winters.fit(_typed_vectors(spark, data_dir, [model_type]))
+    forecasts = holt_winters.forecast(models, horizon)
     return forecasts.select(*VECTOR, "step", "forecast", *WEIGHT_COLUMNS, "sse")
 
 
 def hw_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best additive weights in tenths for every ready-made series, with a fixed tie rule."""
-    models = holt_winters.fit(_additive_vectors(spark, data_dir), refine=False)
+    models = holt_winters.fit(_typed_vectors(spark, data_dir, ["additive"]), refine=False)
     return models.where("status = 'ok'").select(*VECTOR, *WEIGHT_COLUMNS, "sse")
 
 
 def hw_model_type_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both model types fitted to every ready-made series; the smaller error is ``chosen``."""
-    series = read_table(spark, data_dir, "series_vectors").selectExpr(
-        "*", "season_len AS period", "0 AS first_pos", f"explode(array{MODEL_TYPES}) AS model_type"
-    )
-    models = holt_winters.fit(spread(series, [*VECTOR, "model_type"])).where("status = 'ok'")
+    models = holt_winters.fit(_typed_vectors(spark, data_dir, MODEL_TYPES)).where("status = 'ok'")
     best_first = Window.partitionBy(*VECTOR).orderBy("sse", "model_type")
     chosen = (F.row_number().over(best_first) == 1).alias("chosen")
     return models.select(*VECTOR, "model_type", *WEIGHT_COLUMNS, "sse", chosen)
@@ -149,5 +153,11 @@ def _components(spark: SparkSession, data_dir: str, model_type: str) -> DataFram
     return holt_winters.components(of_type).select("setting_id", "pos", "level", "trend", "season")
 
 
-def _additive_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customs.vectors(spark, data_dir).withColumn("model_type", F.lit("additive"))
+def _typed_vectors(spark: SparkSession, data_dir: str, model_types: Sequence[str]) -> DataFrame:
+    """Each ready-made series once per model type, spread so that its fits run side by side."""
+    for model_type in model_types:
+        require_choice("model type", model_type.lower(), MODEL_TYPES)
+    typed = customs.vector_table(spark, data_dir).withColumn(
+        "model_type", F.explode(F.lit(list(model_types)))
+    )
+    return spread(typed, [*VECTOR, "model_type"])

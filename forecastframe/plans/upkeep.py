@@ -1,4 +1,7 @@
-"""Queries that build a stored table, update it step by step, and return what it then holds."""
+"""Queries that build a stored table, update it step by step, and return what it then holds.
+
+Given the ``folder`` of a run that stopped, each goes on with the first step that is missing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from forecastframe.workspace import run_folder
 _JULY_FIRST = "TIMESTAMP_NTZ'2018-07-01'"
 
 
-def daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_totals_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily totals per lane, merged together from one delivery for each month of booking."""
     rows = customs.bookings(read_table(spark, data_dir, "declarations"), ALL_DAYS).selectExpr(
         *DECLARATION,
@@ -38,7 +41,7 @@ def daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "amount": "sum(amount)",
         "last_received_at": "max(last_received_at)",
     }
-    folder = run_folder(spark, "daily-totals")
+    folder = folder or run_folder(spark, "daily-totals")
     totals = SummaryTable(f"{folder}/totals", rows, [*LANE, "obs_date"], merge)
     ledger = incremental.Ledger(f"{folder}/ledger", rows, DECLARATION)
     ledger.record_each(rows, F.expr("100 * year(last_received_at) + month(last_received_at)"))
@@ -46,11 +49,13 @@ def daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
-def hw_state_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def hw_state_roll_forward(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The lanes' additive models as stored in June, then advanced through July's rows alone."""
     june = customs.WEEKLY_ADDITIVE.fit(customs.lane_series(spark, data_dir))
     june = june.where("status = 'ok'").select(*LANE, *holt_winters.MODEL_COLUMNS)
-    models = ResultTable(run_folder(spark, "holt-winters-states"), june, LANE)
+    models = ResultTable(folder or run_folder(spark, "holt-winters-states"), june, LANE)
     models.upsert("2018-06", june)
 
     july = read_table(spark, data_dir, "declarations").where(f"acpt_date >= {_JULY_FIRST}")
@@ -68,13 +73,14 @@ def hw_state_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_late_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_late_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """July's forecasts as stored on 30 June, redone for the lanes that got late declarations."""
     declarations = read_table(spark, data_dir, "declarations")
     on_time = customs.prices(declarations.where(f"received_at < {_JULY_FIRST}"))
     late = customs.prices(declarations.where(f"received_at >= {_JULY_FIRST}"))
+    folder = folder or run_folder(spark, "refresh")
     forecasts = maintenance.stored_forecasts(
-        on_time, LANE, run_folder(spark, "refresh"), WEEKLY_MULTIPLICATIVE, HORIZON, END_OF_JUNE
+        on_time, LANE, folder, WEEKLY_MULTIPLICATIVE, HORIZON, END_OF_JUNE
     )
     forecasts.upsert("on time", on_time)
     forecasts.upsert("late", late)
@@ -92,12 +98,14 @@ def refresh_late_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backfill_restart(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """A history of standard forecasts from four month ends, each from the rows booked by then."""
     history = maintenance.backfill_forecasts(
         customs.bookings(read_table(spark, data_dir, "declarations"), customs.TRAINING).distinct(),
         LANE,
-        run_folder(spark, "forecast-history"),
+        folder or run_folder(spark, "forecast-history"),
         WEEKLY_MULTIPLICATIVE,
         HORIZON,
         customs.MONTH_ENDS,

@@ -1,10 +1,10 @@
 """Reading observations from CSV files whose lines cannot be trusted."""
 
-from __future__ import annotations
-
+import csv
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_choice
@@ -21,28 +21,33 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-# Spark reports the name percent-encoded, but with plus signs as they are.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 # yyyy-MM-dd, with or without HH:mm:ss.
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+# Spark reports the name percent-encoded, but with plus signs as they are.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The header of the files, and which of its columns hold time, key and value."""
+    """Which columns of the files hold time, key and value; all files have the same columns.
+
+    ``header`` declares all of them in order. Without it a batch takes them from a header line
+    of the files, and a stream expects just these three.
+    """
 
-    header: tuple[str, ...] = ("ACPT_DATE", "key", "DCLR_USD_PRC")
     time: str = "ACPT_DATE"
     key: str = "key"
     value: str = "DCLR_USD_PRC"
+    header: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
-        for role in ("time", "key", "value"):
-            require_choice(f"the {role} column", getattr(self, role), self.header)
+        for name in self.roles:
+            require_choice("a column", name, self.header or self.roles)
 
-    def field(self, name: str) -> Column:
-        """The parsed field that stands under ``name`` in the header."""
-        return F.col(f"fields.c{self.header.index(name)}")
+    @property
+    def roles(self) -> tuple[str, str, str]:
+        """The names of the time, key and value columns."""
+        return self.time, self.key, self.value
 
 
 DEFAULT_LAYOUT = CsvLayout()
@@ -54,7 +59,7 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout = DEFAULT_LAYOUT)
     ``reason`` says why a line is unusable and is null otherwise. An unreadable value is just
     null. Header lines give no row.
     """
-    return _parse(spark.read.schema("value STRING").text(path, recursiveFileLookup=True), layout)
+    return _parse(spark.read.text(path, recursiveFileLookup=True), layout)
 
 
 def stream_csv(
@@ -101,19 +106,30 @@ def read_unpacked(
     return _parse(text, layout, file_name="coalesce(file_name, '')")
 
 
+def _header(text: DataFrame, layout: CsvLayout) -> Sequence[str]:
+    if layout.header or text.isStreaming:
+        return layout.header or layout.roles
+    names = F.split(F.translate("value", '"', ""), ",")
+    has_all_roles = F.size(F.array_except(F.lit(list(layout.roles)), names)) == 0
+    found = text.where(F.col("value").contains(layout.time) & has_all_roles).first()
+    if found is None:
+        raise ValueError(f"no header line names all of the columns {layout.roles}")
+    return next(csv.reader([found.value]))
+
+
 def _parse(text: DataFrame, layout: CsvLayout, file_name: str = _FILE_NAME) -> DataFrame:
     """Split lines with Spark's CSV parser, after a strict check of their shape.
 
     On its own that parser repairs broken quoting, and would read a line that was cut inside a
     quoted value as a smaller value.
     """
-    width = len(layout.header)
+    header = _header(text, layout)
     lines = text.selectExpr(f"{file_name} AS file_name", "value AS line")
-    well_formed = F.col("line").rlike(rf"\A{','.join([_FIELD] * width)}\z")
-    schema = ", ".join(f"c{place} STRING" for place in range(width))
+    well_formed = F.col("line").rlike(rf"\A{','.join([_FIELD] * len(header))}\z")
+    schema = ", ".join(f"c{place} STRING" for place in range(len(header)))
     fields = F.when(well_formed, F.from_csv("line", schema, CSV_DIALECT))
     split = evaluate_once(lines, fields=fields)
-    time, key, value = (layout.field(name) for name in (layout.time, layout.key, layout.value))
+    time, key, value = (F.col(f"fields.c{header.index(name)}") for name in layout.roles)
     typed = evaluate_once(
         split.where(~(time.eqNullSafe(layout.time) & key.eqNullSafe(layout.key))),
         ts=F.when(time.rlike(_TIME), time.try_cast("timestamp_ntz")),

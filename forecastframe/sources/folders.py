@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop path."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -11,10 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many names ``folder`` has; much cheaper than fetching them from the JVM one by one."""
+    return len(_entries(spark, folder))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -23,6 +27,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def _entries(spark: SparkSession, folder: str) -> Sequence:
+    system, location = _resolve(spark, folder)
+    return system.listStatus(location) if system.exists(location) else []
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

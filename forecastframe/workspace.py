@@ -1,10 +1,13 @@
 """Working space on the cluster's shared storage."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique path under the shared folder that ``spark.checkpoint.dir`` names."""
@@ -14,6 +17,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def store(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table at ``path`` and return that table."""
     rows.write.parquet(path, partitionBy=partition_by)
+    _log.info("stored %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -106,10 +106,9 @@ def close(actual: object, expected: object, tolerance: float = 1e-7) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same columns and the same rows, in any order."""
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
+    assert actual.schema.names == expected.schema.names
     found, wanted = (sorted(tuples(table), key=_exact_first) for table in (actual, expected))
     assert len(found) == len(wanted)
     for row, expected_row in zip(found, wanted):

@@ -58,7 +58,7 @@ def test_job_delivers_forecasts_statuses_and_rejected_lines(spark, tmp_path):
 
 def test_command_line_binds_columns_by_name(spark, tmp_path, capsys):
     (tmp_path / "in.csv").write_text("\n".join(["usd,note,day,lane", *four_weeks("{1},,{0},a")]))
-    layout = "--header usd note day lane --time-col day --key-col lane --value-col usd"
+    layout = "--time-col day --key-col lane --value-col usd"
     options = f"--start 2024-01-01 --end 2024-01-28 --horizon 7 --values-only {layout}"
     main([f"{tmp_path}/in.csv", f"{tmp_path}/out_", *options.split()])
     folder, summary = capsys.readouterr().out.splitlines()
@@ -67,10 +67,16 @@ def test_command_line_binds_columns_by_name(spark, tmp_path, capsys):
 
 
 def test_file_names_come_back_as_they_are(spark, tmp_path):
-    (tmp_path / "März 100%+.csv").write_text("2024-01-01,a,1\n")
+    (tmp_path / "März 100%+.csv").write_text("ACPT_DATE,key,DCLR_USD_PRC\n2024-01-01,a,1\n")
     assert csv_files.read_csv(spark, str(tmp_path)).first().file_name == "März 100%+.csv"
 
 
+def test_a_column_that_the_files_lack_is_an_error(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("ACPT_DATE,key,DCLR_USD_PRC\n2024-01-01,a,1\n")
+    with pytest.raises(ValueError, match="no header line"):
+        csv_files.read_csv(spark, str(tmp_path), CsvLayout(value="price"))
+
+
 def test_text_sink_is_an_exact_round_trip(spark, tmp_path):
     keys = ["", " ", " a ", "a,b", '"', '""', 'a"b', "a\\", '\\"']
     keys += ["a\nb", "a\r\nb", "#a", "null", "부두"]
@@ -140,7 +146,7 @@ def predictor(keys=KEY, **options) -> Predictor:
         lambda: predictor().arima(horizon=-1),
         lambda: HoltWinters(weights=(0.3, 0.1, float("nan"))),
         lambda: Arima(order=(1, -1, 1)),
-        lambda: CsvLayout(value="price"),
+        lambda: CsvLayout(value="price", header=["ACPT_DATE", "key", "DCLR_USD_PRC"]),
     ],
 )
 def test_library_refuses_bad_arguments_without_touching_spark(call):

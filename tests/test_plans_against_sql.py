@@ -1,13 +1,29 @@
 """Every query that has a statement in DuckDB SQL returns the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.catalogue import STATEMENTS
 from tests.support import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time because each leaves most cores idle."""
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(case.callspec.params["query"] for case in cases)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_returns_the_rows_of_its_sql(spark, data_dir, query):
+def test_query_returns_the_rows_of_its_sql(results, data_dir, query):
     expected = run_sql(data_dir, STATEMENTS[query])
     assert len(expected) > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)

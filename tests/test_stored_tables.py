@@ -4,10 +4,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecastframe.jobs import incremental, maintenance
-from forecastframe.plans import customs
+from forecastframe.plans import customs, upkeep
 from forecastframe.sources.stored import PartTable, ResultTable, SummaryTable
 from forecastframe.sources.tables import read_table
-from tests.support import KEY, Stopped, assert_same_rows, frame, slots_of, stop_at_commit, tuples
+from tests.catalogue import STATEMENTS
+from tests.support import (
+    KEY,
+    Stopped,
+    assert_same_rows,
+    frame,
+    run_sql,
+    slots_of,
+    stop_at_commit,
+    tuples,
+)
 
 SLOT = [*KEY, "pos"]
 SUM = {"value": "sum(value)"}
@@ -95,3 +105,14 @@ def test_backfill_redoes_only_what_is_unfinished_or_asked_for(spark, odd_dir, tm
     assert {row.origin for row in finished.collect()} == {89, 180}
     assert set(finished.inputFiles()) & set(redone.inputFiles()) == set(interrupted.inputFiles())
     assert_same_rows(redone, finished)
+
+
+@pytest.mark.parametrize(
+    ("query", "last_commit"), [(upkeep.hw_state_roll_forward, 2), (upkeep.refresh_late_series, 4)]
+)
+def test_an_update_can_be_resumed_and_repeated(spark, odd_dir, tmp_path, query, last_commit):
+    with stop_at_commit(last_commit), pytest.raises(Stopped):
+        query(spark, odd_dir, str(tmp_path))
+    resumed, repeated = query(spark, odd_dir, str(tmp_path)), query(spark, odd_dir, str(tmp_path))
+    assert sorted(repeated.inputFiles()) == sorted(resumed.inputFiles())
+    assert_same_rows(repeated, run_sql(odd_dir, STATEMENTS[query]))
