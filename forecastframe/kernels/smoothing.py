@@ -28,7 +28,7 @@ GRID = np.array(
 # Errors within this share of the least one tie with it.
 TIE_SHARE = 1e-9
 # The step in each weight from which derivatives are taken.
-NUDGE = 1e-7
+NUDGE = 1e-6
 # Scoring the grid for this many series at a time keeps the state in the processor's cache.
 SERIES_PER_SWEEP = 8
 MAX_CELLS = 1_000_000

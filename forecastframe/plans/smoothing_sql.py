@@ -29,7 +29,9 @@ _POSITIONS = """positions AS (
     JOIN given_start USING (k) LEFT JOIN given_steps step USING (k, t))"""
 
 HW_COMPONENTS_ADDITIVE = statement(
-    _GIVEN, _POSITIONS, "SELECT setting_id, pos, level, trend, season FROM positions WHERE NOT ratio"
+    _GIVEN,
+    _POSITIONS,
+    "SELECT setting_id, pos, level, trend, season FROM positions WHERE NOT ratio",
 )
 
 HW_COMPONENTS_MULTIPLICATIVE = statement(

@@ -12,7 +12,7 @@ from forecastframe.functions.binding import evaluate_once
 from forecastframe.functions.numbers import finite_or_null, parse_decimal
 from forecastframe.operators.balance import task_count
 from forecastframe.sources import folders
-from forecastframe.sources.tables import FILES_PER_BATCH, file_stream
+from forecastframe.sources.tables import file_stream
 
 # RFC 4180: commas separate fields, and quotes inside a quoted field are doubled.
 CSV_DIALECT = {
@@ -66,7 +66,7 @@ def stream_csv(
     spark: SparkSession,
     path: str,
     layout: CsvLayout = DEFAULT_LAYOUT,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """``read_csv`` as a stream of the files that appear under ``path``."""
     reader = file_stream(spark, "value STRING", files_per_batch)

@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-# Bounds a micro-batch while a stream catches up on a backlog.
-FILES_PER_BATCH = 1000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a batch."""
@@ -14,7 +11,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table ``name`` as a stream of its files, oldest first."""
     reader = file_stream(spark, read_table(spark, data_dir, name).schema, files_per_batch)
@@ -23,8 +20,12 @@ def stream_table(
 
 
 def file_stream(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataStreamReader:
-    """A reader that takes every new file; by default Spark skips those dated a week back."""
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options)
+    """A reader that takes every new file, also those dated over a week back, which Spark skips.
+
+    Without ``files_per_batch`` a backlog is a single micro-batch. For the stateless streams here
+    that is an ordinary batch job, and it derives each series once instead of once per slice.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

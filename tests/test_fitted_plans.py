@@ -135,7 +135,7 @@ def test_predictor_fits_many_short_series(spark, data_dir):
     totals = brute_force.nested(
         data_dir,
         """SELECT user_id, ts::DATE - DATE '2024-01-01', sum(value) FROM events
-           WHERE user_id IS NOT NULL AND isfinite(value) GROUP BY ALL""",
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL AND isfinite(value) GROUP BY ALL""",
     )
     smoothed = grouped(delivery.user_forecast_holt_winters(spark, data_dir), "user_id", "step")
     regressed = grouped(delivery.user_forecast_arima(spark, data_dir), "user_id", "step")

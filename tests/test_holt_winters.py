@@ -8,7 +8,7 @@ from forecastframe import HoltWinters
 from forecastframe.operators import holt_winters, reshape
 from forecastframe.operators.holt_winters import MODEL_COLUMNS, MODEL_TYPES, STANDARD_WEIGHTS
 from tests import brute_force
-from tests.support import KEY, assert_same_rows, close, column, grouped, keyed, series_of, slots_of
+from tests.support import KEY, assert_same_rows, close, column, keyed, series_of, slots_of
 
 TWO_YEARS = [10, 20, 30, 20, 14, 24, 34, 24]
 
