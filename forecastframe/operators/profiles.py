@@ -62,11 +62,12 @@ def _summary(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     Frequent and outlying profiles are the likeliest to be picked, and weigh less for it.
     """
     phases = profiles.selectExpr("posexplode(profile) AS (phase, share)").groupBy("phase")
-    moments = sorted(phases.agg(F.count("*"), F.avg("share"), F.var_pop("share")).collect())
-    _, (n_rows, *_), centre, variances = np.array(moments).T
+    per_phase = phases.agg(F.avg("share"), F.var_pop("share")).collect()
+    _, centre, variances = np.array(sorted(per_phase)).T
     distinct = profiles.groupBy("profile").agg(F.count("*").alias("n"))
+    n_distinct, n_rows = distinct.agg(F.count("*"), F.sum("n")).first()
     outlying = f"coalesce(try_divide({_squared_distances(centre[None])}[0], {variances.sum()}D), 0)"
-    importance = f"(1 / {distinct.count()} + n / {n_rows}D * (1 + {outlying})) / 3"
+    importance = f"(1 / {n_distinct} + n / {n_rows}D * (1 + {outlying})) / 3"
     picked = (
         distinct.withColumn("chance", F.expr(f"least({SUMMARY_SIZE} * {importance}, 1)"))
         .where("abs(xxhash64(profile) / pow(2, 63)) <= chance")

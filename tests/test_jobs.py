@@ -9,11 +9,12 @@ import pytest
 from forecastframe import Arima, CsvLayout, HoltWinters, Predictor, TimeIndex, run_forecast_job
 from forecastframe.__main__ import main
 from forecastframe.jobs import requests
-from forecastframe.plans import customs
+from forecastframe.plans import customs, delivery, live, portfolio, upkeep
 from forecastframe.sources import csv_files, text_sink
 from forecastframe.sources.tables import read_table
 from forecastframe.time_index import ALL_DAYS
-from tests.support import KEY, close, frame, keyed, tuples
+from tests.made_up_tables import write_tables
+from tests.support import KEY, assert_same_rows, close, frame, keyed, tuples
 
 JANUARY = {"start": "2024-01-01", "end": "2024-01-28"}
 WEEK = [10, 12, 11, 13, 15, 6, 5]
@@ -97,6 +98,34 @@ def test_an_earlier_run_keeps_its_folder(spark, tmp_path):
     assert text_sink.stamped_folder(spark, f"{tmp_path}/run_", AFTERNOON) == f"{first}_2"
 
 
+def test_a_stored_model_table_forecasts_like_a_fresh_fit(spark, odd_dir, tmp_path):
+    declarations = read_table(spark, odd_dir, "declarations")
+    lanes = Predictor(
+        declarations, customs.LANE, "acpt_date", "dclr_usd_prc", customs.TRAINING, edges="hold"
+    )
+    for name, model in (("smoothing", HoltWinters()), ("arima", Arima((1, 1, 1)))):
+        lanes.fit(model).write.parquet(f"{tmp_path}/{name}")
+        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        assert set(tuples(stored.select("status", "last_pos"))) == {("ok", 180)}
+        assert_same_rows(lanes.predict(model, 9, fitted=stored), lanes.predict(model, 9))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        delivery.csv_source,
+        delivery.forecast_job_arima,
+        delivery.predict_holt_winters,
+        portfolio.weekly_profile_clusters,
+        portfolio.pooled_autoregression,
+        upkeep.daily_totals_upsert,
+        live.stream_drift_refit,
+    ],
+)
+def test_empty_tables_give_empty_results(spark, tmp_path, query):
+    assert query(spark, write_tables(tmp_path, empty=True)).isEmpty()
+
+
 def test_every_request_is_answered_or_explained(spark, odd_dir, tmp_path):
     asked = read_table(spark, odd_dir, "forecast_requests").selectExpr("*", "season_len AS period")
     history = customs.lane_points(spark, odd_dir, ALL_DAYS)

@@ -1,12 +1,15 @@
 """What the jobs need at scale: even tasks under hot keys, lean plans and shared working space."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forecastframe import workspace
+from forecastframe import kernels, workspace
 from forecastframe.operators import balance
 from forecastframe.plans import accuracy, autoregression, portfolio, preparation, smoothing
 from tests.support import assert_same_rows
@@ -68,6 +71,12 @@ def test_leaders_are_picked_before_the_shuffle_by_group(spark, odd_dir):
     assert "row_number(), 10, Partial" in physical_plan(portfolio.top_growth_keys(spark, odd_dir))
 
 
+def test_executors_do_not_need_the_package():
+    shipped = cloudpickle.dumps([kernels.smoothing.fit.func, kernels.arma_fit.search.func])
+    load = "import pickle, sys; sys.modules['forecastframe'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
+
+
 def session_like(master: str, folder: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)

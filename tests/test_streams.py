@@ -7,11 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecastframe import HoltWinters
-from forecastframe.operators import align
 from forecastframe.plans import live, live_sql
-from forecastframe.sources import csv_files
 from forecastframe.streaming import drift, readings, totals
-from forecastframe.time_index import ALL_DAYS
 from tests.catalogue import STATEMENTS
 from tests.made_up_tables import build_tables, write_table
 from tests.support import KEY, assert_same_rows, frame, run_sql, slots_of, stop_at_commit, tuples
@@ -103,9 +100,7 @@ def test_a_late_row_moves_the_running_error_of_later_days(spark, tmp_path):
 def test_a_restated_day_wins_whichever_file_comes_first(spark, odd_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    lines = csv_files.accepted(csv_files.stream_csv(spark, str(inbox), files_per_batch=1))
-    figures = align.observations(lines, ["series_key"], "ts", "value", ALL_DAYS)
-    job = readings.latest_values(figures, ["series_key"], f"{tmp_path}/job")
+    job = readings.watch_csv(spark, str(inbox), f"{tmp_path}/job", files_per_batch=1)
     for number in range(3):
         text = "\n".join(line for _, _, line in build_tables()["extract_lines"][number::3])
         (inbox / f"{number}.csv").write_bytes(text.encode())
