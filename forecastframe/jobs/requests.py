@@ -89,4 +89,10 @@ def _with_bounds(requests: DataFrame) -> DataFrame:
 
 
 def _with_history(requests: DataFrame, history: DataFrame) -> DataFrame:
-    return lookup(requests, history, ["series_key"], ["request_id"])
+    """Join the points of each request's key.
+
+    When the requested keys are few enough to broadcast, Spark moves the semi-join ahead of the
+    first shuffle, so the histories of all other keys are never built.
+    """
+    requested = history.join(requests.select("series_key").distinct(), "series_key", "left_semi")
+    return lookup(requests, requested, ["series_key"], ["request_id"])

@@ -127,8 +127,8 @@ def _run(cohort: Cohort, weights: np.ndarray) -> tuple[np.ndarray, State]:
 
 def _grid_sse(cohort: Cohort) -> np.ndarray:
     """The error of every ``GRID`` candidate, infinite where it breaks down."""
-    starts = range(0, len(cohort.y), SERIES_PER_SWEEP)
-    sweeps = (cohort.part(slice(start, start + SERIES_PER_SWEEP)) for start in starts)
+    size = np.clip(MAX_CELLS // (len(GRID) * len(cohort.start.season)), 1, SERIES_PER_SWEEP)
+    sweeps = (cohort.part(slice(start, start + size)) for start in range(0, len(cohort.y), size))
     return np.fmin(np.vstack([_run(sweep, GRID[None])[0] for sweep in sweeps]), np.inf)
 
 

@@ -19,8 +19,8 @@ def to_points(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
     The input has one row per slot at most, so the calendar bounds the size of a row however
     many raw observations its key had.
     """
-    series = spread(slots.where("value IS NOT NULL"), keys).groupBy(*keys)
-    return series.agg(F.expr("sort_array(collect_list(struct(pos, value))) AS points"))
+    known = "collect_list(struct(pos, value)) FILTER (WHERE value IS NOT NULL)"
+    return spread(slots, keys).groupBy(*keys).agg(F.expr(f"sort_array({known}) AS points"))
 
 
 def points_between(first: str | int, last: str | int) -> str:

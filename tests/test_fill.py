@@ -35,9 +35,10 @@ def test_slot_form_and_packed_form_fill_alike(spark, method, values):
     slots = slots_of(spark, **{str(number): series for number, series in enumerate(values)})
     rows = grouped(fill.fill_gaps(slots, KEY, method), "key", "pos")
     packed = keyed(reshape.to_series(reshape.to_points(slots, KEY), method))
-    assert {key: (row.first_pos, row.vals) for key, row in packed.items()} == {
-        key: (series[0].pos, [row.value for row in series]) for key, series in rows.items()
-    }
+    assert len(packed) == len(values)
+    for key, series in packed.items():
+        expected = [(row.pos, row.value) for row in rows.get(key, [])]
+        assert list(enumerate(series.vals, series.first_pos or 0)) == expected
 
 
 def test_clipping_goes_on_for_as_long_as_it_finds_outliers(spark):

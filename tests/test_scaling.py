@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from forecastframe import kernels, workspace
 from forecastframe.operators import balance
-from forecastframe.plans import accuracy, autoregression, portfolio, preparation, smoothing
+from forecastframe.plans import (
+    accuracy,
+    autoregression,
+    delivery,
+    portfolio,
+    preparation,
+    smoothing,
+)
 from tests.support import assert_same_rows
 
 
@@ -67,6 +74,12 @@ def test_range_and_key_filters_reach_the_scan_through_the_fit(spark, odd_dir, ca
     assert scan["ReadSchema"].count(":") == 4
 
 
+def test_unrequested_keys_are_dropped_before_any_shuffle(spark, odd_dir):
+    plan = physical_plan(delivery.training_window(spark, odd_dir))
+    down_to_the_scan = plan[plan.index("LeftSemi") : plan.index("FileScan parquet [decl_id")]
+    assert down_to_the_scan and "Exchange" not in down_to_the_scan
+
+
 def test_leaders_are_picked_before_the_shuffle_by_group(spark, odd_dir):
     assert "row_number(), 10, Partial" in physical_plan(portfolio.top_growth_keys(spark, odd_dir))
 
