@@ -25,7 +25,7 @@ GRID = np.array(
         if not (alpha == 0 and beta > 0 or alpha == 10 and gamma > 0)
     ]
 )
-# Errors within this share of the least one tie with it.
+# Errors within this share of the least one, plus a floor, tie with it.
 TIE_SHARE = 1e-9
 # The step in each weight from which derivatives are taken.
 NUDGE = 1e-6
@@ -145,7 +145,9 @@ def _best_weights(cohort: Cohort, refine: bool) -> np.ndarray:
 
     sse = _grid_sse(cohort)
     least = sse.min(axis=1, keepdims=True)
-    weights = GRID[np.argmax(sse <= least + TIE_SHARE * (least + 1), axis=1)]
+    # A fixed floor would tie all candidates of a series of tiny values, and misplace its descent.
+    floor = np.minimum(TIE_SHARE * np.square(cohort.y).sum(axis=1)[:, None], 1) if refine else 1
+    weights = GRID[np.argmax(sse <= least + TIE_SHARE * (least + floor), axis=1)]
     if not refine:
         return weights
     bounds = np.zeros_like(weights), np.ones_like(weights)

@@ -106,6 +106,14 @@ def test_refining_ends_in_a_local_minimum_below_the_grid(spark, model_type):
         assert row.sse <= 1.0001 * nearby_errors.min()
 
 
+def test_fitted_weights_do_not_depend_on_the_unit(spark):
+    series, model = weekly_series(20), HoltWinters()
+    tiny = {key: values * 2.0**-40 for key, values in series.items()}
+    plain, scaled = (model.fit(series_of(spark, **each)) for each in (series, tiny))
+    columns = [*KEY, *holt_winters.WEIGHT_COLUMNS]
+    assert_same_rows(scaled.select(columns), plain.select(columns))
+
+
 def test_a_fit_does_not_depend_on_the_series_that_share_its_batch(spark):
     series, model = series_of(spark, **weekly_series(12)), HoltWinters("multiplicative")
     assert keyed(model.fit(series.coalesce(1))) == keyed(model.fit(series.repartition(9)))
