@@ -96,7 +96,8 @@ class Predictor:
     def predict(self, model: Model, horizon: int = 1, fitted: DataFrame | None = None) -> DataFrame:
         """``step``, ``ts`` and ``forecast`` after the end of the index, with the model's report.
 
-        Pass a stored result of ``fit`` as ``fitted`` to forecast without fitting again.
+        Pass a stored result of ``fit`` as ``fitted`` to forecast without fitting again. It must
+        come from an index with the same start and step, which may end earlier.
         """
         require_at_least("horizon", horizon, 1)
         models = self.fit(model) if fitted is None else fitted

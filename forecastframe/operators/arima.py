@@ -16,7 +16,7 @@ from forecastframe.arguments import require_at_least
 from forecastframe.functions import arrays, statistics
 from forecastframe.functions.binding import evaluate_once, let
 from forecastframe.kernels import arma, arma_fit
-from forecastframe.operators.horizon import PerSeries, require_horizon, unroll
+from forecastframe.operators.horizon import PerSeries, can_forecast, unroll
 
 MIN_VALUES = 10
 # A given model with less residual variance than this has no meaningful likelihood.
@@ -127,12 +127,11 @@ def with_path(models: DataFrame, horizon: PerSeries, origin: PerSeries = "last_p
 
     The model runs on from the series' end, through any gap, with future residuals of 0.
     """
-    require_horizon(horizon)
     echo = arrays.dot("slice(ma, ahead, size(ma))", "last_residuals")
     inputs = f"""transform(sequence(1, {origin} - last_pos + {horizon}),
         ahead -> coalesce(intercept, 0D) + if(ahead <= size(ma), {echo}, 0D))"""
     path = _run_forward(inputs, "last_values", horizon)
-    return evaluate_once(models, path=f"if(status = 'ok', {path}, NULL)")
+    return evaluate_once(models, path=f"if({can_forecast(horizon, origin)}, {path}, NULL)")
 
 
 def forecast(models: DataFrame, horizon: PerSeries, origin: PerSeries = "last_pos") -> DataFrame:
@@ -144,11 +143,10 @@ def forecast_with_errors(
     models: DataFrame, horizon: PerSeries, origin: PerSeries = "last_pos"
 ) -> DataFrame:
     """``forecast`` with each step's ``std_error``, from the model's response to a unit shock."""
-    require_horizon(horizon)
     steps = f"({origin} - last_pos + {horizon})"
     shock = f"slice(concat(array(1D), ma, array_repeat(0D, {steps})), 1, {steps})"
     response = _run_forward(shock, "array_repeat(0D, size(ar) + d)", steps)
-    shocked = evaluate_once(models.where("status = 'ok'"), _response=response)
+    shocked = evaluate_once(models.where(can_forecast(horizon, origin)), _response=response)
     growth = "aggregate(slice(_response, 1, pos - last_pos), 0D, (total, psi) -> total + psi * psi)"
     return forecast(shocked, horizon, origin).selectExpr(
         "* EXCEPT (_response)", f"sqrt(sigma2 * {growth}) AS std_error"

@@ -7,7 +7,7 @@ like any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_at_least
@@ -15,6 +15,8 @@ from forecastframe.functions.binding import evaluate_once
 
 # A trend nearer to zero than this gives no ratio.
 SMALLEST_TREND = 1e-9
+# Spark adds up a sliding frame anew for every row, which is only quick for this many slots.
+WIDEST_FRAME = 31
 
 
 def weighted_moving_average(
@@ -35,33 +37,15 @@ def weighted_moving_average(
 def centered_moving_average(slots: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
     """Add ``trend``: the mean of one period around each slot, null where that does not fit.
 
-    An even period spans one slot more and counts both ends half. Spark would add up a sliding
-    frame anew for every row. Instead each window is taken as the end of one block of ``period``
-    slots plus the start of the next, which running sums give at a cost that no period changes.
+    An even period spans one slot more and counts both ends half.
     """
     require_at_least("period", period, 1)
     half = period // 2
-    block = Window.partitionBy(*keys, "_block").orderBy("pos")
-    in_order = Window.partitionBy(*keys).orderBy("_block", "pos")
-    start, end, value = Window.unboundedPreceding, Window.unboundedFollowing, F.zeroifnull("value")
-    head = F.sum(value).over(block.rowsBetween(start, 0))
-    running = slots.withColumn("_block", F.expr(f"floor(pos / {period})")).withColumns(
-        {
-            "_head": head,
-            "_tail": F.sum(value).over(block.rowsBetween(start, end)) - head + value,
-            "_known": F.count("value").over(in_order.rowsBetween(start, 0)),
-        }
-    )
-
-    def at(name: str, offset: int, default: int | None = None) -> Column:
-        return F.lead(name, offset, default).over(in_order)
-
-    two_blocks = F.expr(f"pmod(pos - {half}, {period}) + {2 * half} >= {period}")
-    total = at("_head", half) + F.when(two_blocks, at("_tail", -half)).otherwise(0)
+    window_totals = _totals_by_frame if 2 * half + 1 <= WIDEST_FRAME else _totals_by_block
+    total = F.col("_total")
     if period % 2 == 0:
-        total -= (at("value", -half) + at("value", half)) / 2
-    fits = at("_known", half) - at("_known", -half - 1, 0) == 2 * half + 1
-    return running.select(*slots.columns, F.when(fits, total / period).alias("trend"))
+        total -= F.col("_ends") / 2
+    return window_totals(slots, keys, half).select(*slots.columns, (total / period).alias("trend"))
 
 
 def flatten_with_trend(series: DataFrame) -> DataFrame:
@@ -159,6 +143,43 @@ def seasonally_adjust(slots: DataFrame, keys: Sequence[str], period: int) -> Dat
     )
 
 
+def _totals_by_frame(slots: DataFrame, keys: Sequence[str], half: int) -> DataFrame:
+    """Add the ``_total`` of each full window of ``half`` slots either way, and of its ``_ends``."""
+    in_order = Window.partitionBy(*keys).orderBy("pos")
+    around = in_order.rowsBetween(-half, half)
+    total = F.when(F.count("value").over(around) == 2 * half + 1, F.sum("value").over(around))
+    return slots.withColumns({"_total": total, "_ends": _ends(in_order, half)})
+
+
+def _totals_by_block(slots: DataFrame, keys: Sequence[str], half: int) -> DataFrame:
+    """The same at a cost that the width does not change.
+
+    In blocks as wide as the window, every window is the tail of one block plus the head of the
+    next, and running sums give both.
+    """
+    width, so_far = 2 * half + 1, (Window.unboundedPreceding, Window.currentRow)
+    block = Window.partitionBy(*keys, "_block").rowsBetween(*so_far)
+    in_order = Window.partitionBy(*keys).orderBy("_block", "pos")
+    running = (
+        slots.withColumn("_block", F.expr(f"floor(pos / {width})"))
+        .withColumn("_tail", F.sum("value").over(block.orderBy(F.desc("pos"))))
+        .withColumn("_head", F.sum("value").over(block.orderBy("pos")))
+        .withColumn("_known", F.count("value").over(in_order.rowsBetween(*so_far)))
+    )
+
+    def at(name: str, offset: int, default: int | None = None) -> Column:
+        return F.lead(name, offset, default).over(in_order)
+
+    one_block = F.expr(f"pmod(pos - {half}, {width}) = 0")
+    total = at("_tail", -half) + F.when(one_block, 0).otherwise(at("_head", half))
+    full = at("_known", half) - at("_known", -half - 1, 0) == width
+    return running.withColumns({"_total": F.when(full, total), "_ends": _ends(in_order, half)})
+
+
+def _ends(in_order: WindowSpec, half: int) -> Column:
+    return F.lag("value", half).over(in_order) + F.lead("value", half).over(in_order)
+
+
 def _add_up(terms: Sequence[Column]) -> Column:
     """The sum as a balanced tree, which stays shallow for any number of terms."""
     middle = len(terms) // 2

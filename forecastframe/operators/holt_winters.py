@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from forecastframe.functions import arrays, gaps
 from forecastframe.functions.binding import evaluate_once
 from forecastframe.kernels import smoothing
-from forecastframe.operators.horizon import PerSeries, require_horizon, unroll
+from forecastframe.operators.horizon import PerSeries, can_forecast, unroll
 
 MODEL_TYPES = ("additive", "multiplicative")
 WEIGHT_COLUMNS = ("alpha", "beta", "gamma")
@@ -131,10 +131,9 @@ def with_path(models: DataFrame, horizon: PerSeries, origin: PerSeries = "last_p
 
     A series that ends before ``origin`` is forecast through the gap. Nothing is damped or clipped.
     """
-    require_horizon(horizon)
     line, season = "(level + (pos - last_pos) * trend)", "season[pmod(pos, period)]"
     positions = f"sequence({origin} + 1, {origin} + {horizon})"
-    path = f"""CASE WHEN (status = 'ok') IS NOT TRUE THEN NULL
+    path = f"""CASE WHEN ({can_forecast(horizon, origin)}) IS NOT TRUE THEN NULL
                     WHEN {_MULTIPLICATIVE} THEN transform({positions}, pos -> {line} * {season})
                     ELSE transform({positions}, pos -> {line} + {season}) END"""
     return evaluate_once(models, path=path)

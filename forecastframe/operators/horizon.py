@@ -15,6 +15,12 @@ def require_horizon(horizon: PerSeries) -> None:
         require_at_least("horizon", horizon, 1)
 
 
+def can_forecast(horizon: PerSeries, origin: PerSeries) -> str:
+    """SQL for whether a model row is sound and is asked for steps beyond its own history."""
+    require_horizon(horizon)
+    return f"status = 'ok' AND {horizon} >= 1 AND {origin} >= last_pos"
+
+
 def unroll(paths: DataFrame, origin: PerSeries) -> DataFrame:
     """One row per entry of ``path``: ``step`` from 1, ``pos`` after ``origin`` and ``forecast``."""
     steps = paths.select("*", F.posexplode("path").alias("step", "forecast")).drop("path")

@@ -33,6 +33,18 @@ def test_centred_average_on_slots_and_on_arrays(spark, values, period, expected)
     assert close(column(decompose.flatten_with_trend(packed), "trend"), expected)
 
 
+@pytest.mark.parametrize("period", [7, 8, 40, 41])
+def test_a_spike_or_a_gap_reaches_only_the_windows_that_hold_it(spark, period):
+    values = np.random.default_rng(4).normal(size=300)
+    values[[100, 200]] = 1e18, np.nan
+    kernel = np.ones(period) if period % 2 else np.array([0.5, *[1] * (period - 1), 0.5])
+    padded = np.pad(values, period // 2, constant_values=np.nan)
+    means = np.convolve(padded, kernel / period, "valid")
+    given, expected = ([None if np.isnan(x) else x for x in each] for each in (values, means))
+    trended = decompose.centered_moving_average(slots_of(spark, a=given), KEY, period)
+    assert close(column(trended, "trend"), expected)
+
+
 @pytest.mark.parametrize("model_type", holt_winters.MODEL_TYPES)
 def test_models_start_from_the_decomposition_of_two_periods(spark, model_type):
     values = np.random.default_rng(2).uniform(50, 100, 30)

@@ -14,7 +14,7 @@ from forecastframe.sources import csv_files, text_sink
 from forecastframe.sources.tables import read_table
 from forecastframe.time_index import ALL_DAYS
 from tests.made_up_tables import write_tables
-from tests.support import KEY, assert_same_rows, close, frame, keyed, tuples
+from tests.support import KEY, assert_same_rows, close, column, frame, keyed, series_of, tuples
 
 JANUARY = {"start": "2024-01-01", "end": "2024-01-28"}
 WEEK = [10, 12, 11, 13, 15, 6, 5]
@@ -110,6 +110,14 @@ def test_a_stored_model_table_forecasts_like_a_fresh_fit(spark, odd_dir, tmp_pat
         assert_same_rows(lanes.predict(model, 9, fitted=stored), lanes.predict(model, 9))
 
 
+@pytest.mark.parametrize("model", [HoltWinters(), Arima()])
+def test_no_steps_and_steps_into_the_past_give_no_rows(spark, model):
+    asked = model.fit(series_of(spark, a=WEEK * 3)).selectExpr(
+        "*", "stack(3, 2, 20, 0, 20, 2, 15) AS (horizon, origin)"
+    )
+    assert column(model.forecast(asked, "horizon", "origin"), "pos") == [21, 22]
+
+
 @pytest.mark.parametrize(
     "query",
     [
