@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from forecastframe.jobs.forecast_job import run_forecast_job
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("forecastframe").getOrCreate()
     try:
         run = run_forecast_job(spark, layout=layout, **options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.error(str(error))
     print(run.folder)
     for status, keys in sorted(run.models.groupBy("status").count().collect()):
