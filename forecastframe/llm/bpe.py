@@ -48,7 +48,9 @@ class Vocabulary:
         vocab = file["model"]["vocab"]
         by_id = {i: spell(token) for token, i in vocab.items() if token not in specials}
         by_id |= {i: token.encode() for token, i in specials.items()}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in file["model"]["merges"])
+        pairs = (
+            pair.split(" ") if isinstance(pair, str) else pair for pair in file["model"]["merges"]
+        )
         merges = [(spell(left), spell(right)) for left, right in pairs]
         return cls([by_id.get(i, b"") for i in range(max(by_id) + 1)], merges, specials)
 

@@ -65,7 +65,9 @@ def fit_extractor(
     def example(pair: dict) -> list[tuple]:
         page = _parse(pair["html"])
         lines = pair["text"].decode(errors="replace").split("\n")
-        matcher = SequenceMatcher(None, [block.text for block in page.blocks], lines, autojunk=False)
+        matcher = SequenceMatcher(
+            None, [block.text for block in page.blocks], lines, autojunk=False
+        )
         main = {run.a + i for run in matcher.get_matching_blocks() for i in range(run.size)}
         return [(*features, i in main) for i, features in enumerate(describe(page))]
 

@@ -52,7 +52,7 @@ def build_trees(spark: SparkSession, folder: str, path: str | None = None) -> Da
 
 
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    """Where the trees of a ``replica`` depart from those of the ``primary``, and which files do not.
+    """Where the trees of a ``replica`` depart from those of the ``primary``.
 
     Roots are compared first. Each further level is compared only under the nodes that differed, so
     the joins grow with the damage and not with the archives. A file whose roots agree gets one row
@@ -99,7 +99,9 @@ def _leaves(archive: Archive) -> Iterator[dict]:
             digest.update(archive.read(start, min(BUFFER_BYTES, offset + length - start)))
         leaf = {"level": 0, "offset": offset, "digest": digest.digest(), "length": length}
         names = {"record_id": b"warc-record-id", "target_uri": b"warc-target-uri"}
-        known = {name: fields[f].decode(errors="replace") for name, f in names.items() if f in fields}
+        known = {
+            name: fields[f].decode(errors="replace") for name, f in names.items() if f in fields
+        }
         yield leaf | known | {"readable": bool(fields)}
 
 
@@ -111,7 +113,8 @@ def _with_parents(nodes: Iterator[dict], level: int, span: int) -> Iterator[dict
             if node["offset"] - node["offset"] % span != start:
                 if digest:
                     yield {"level": level, "offset": start, "digest": digest.digest()}
-                start, digest = node["offset"] - node["offset"] % span, hashlib.sha256(bytes([level]))
+                start = node["offset"] - node["offset"] % span
+                digest = hashlib.sha256(bytes([level]))
             digest.update(struct.pack(">Q", node["offset"]) + node["digest"])
         yield node
     if digest:
@@ -145,7 +148,9 @@ def _findings(leaves: DataFrame) -> DataFrame:
         keyed = rows.withColumn("digest", F.col(f"{side}.digest"))
         return keyed.join(there, ["file", "digest"], "left").drop("digest")
 
-    matched = with_match(with_match(leaves, "ours", "theirs", "survives"), "theirs", "ours", "known")
+    matched = with_match(
+        with_match(leaves, "ours", "theirs", "survives"), "theirs", "ours", "known"
+    )
     finding = """CASE
         WHEN ours IS NULL THEN if(known, NULL, 'extra')
         WHEN survives THEN 'moved'

@@ -15,7 +15,7 @@ _ALL = np.uint64(2**64 - 1)
 def link_ranges(
     fingerprints: np.ndarray, firsts: np.ndarray, ends: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each fingerprint with those in its range of rows, and join the ones within ``radius``.
+    """Join each fingerprint with those in its range of rows that lie within ``radius``.
 
     Returns every joined fingerprint with the smallest one that it reaches here: fewer links than
     fingerprints, however many pairs are close.
@@ -102,7 +102,7 @@ def _within(
 
 
 def _add(digits: list[np.ndarray], addends: list[np.ndarray]) -> np.ndarray:
-    """Add one-bit planes into the counter with carry-save adders; return the lanes that overflow."""
+    """Add one-bit planes to the counter with carry-save adders; return the overflowing lanes."""
     for place, digit in enumerate(digits):
         carries = []
         for first, second in zip_longest(addends[::2], addends[1::2], fillvalue=np.uint64(0)):

@@ -12,7 +12,9 @@ BLOCK_LEVEL = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre search
     section summary table tbody td tfoot th thead tr ul""".split()
 )
-_WITHOUT_CONTENT = frozenset("area base br col embed head hr img input link meta source wbr".split())
+_WITHOUT_CONTENT = frozenset(
+    "area base br col embed head hr img input link meta source wbr".split()
+)
 _NOT_TEXT = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
@@ -34,7 +36,9 @@ class Element:
 
     def __init__(self, tag: str, attributes: dict, parent: "Element | None", first: int):
         self.tag, self.parent, self.first, self.end = tag, parent, first, first
-        self.names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).strip()
+        self.names = " ".join(
+            attributes.get(name) or "" for name in ("class", "id", "role")
+        ).strip()
         self.depth = parent.depth + 1 if parent else 0
         self.box = self if tag in BLOCK_LEVEL or not parent else parent.box
         self.linked = tag == "a" and "href" in attributes or bool(parent and parent.linked)
@@ -67,7 +71,7 @@ class Page(HTMLParser):
         self.elements = [Element("", {}, None, 0)]
         self._open, self._open_tags = self.elements.copy(), Counter()
         self._start_block()
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\ufeff"))
         self.close()
         self._end_block()
         self._close_from(0)

@@ -199,7 +199,8 @@ def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: StructTyp
 
     def read(block: pa.Table, answers: pa.Table) -> pa.Table:
         ngrams, answers = Ngrams(values_of(block["text"]), order), answers.sort_by("shard")
-        levels, exact = _unpacked(answers["levels"], np.uint8), _unpacked(answers["exact"], np.int64)
+        levels = _unpacked(answers["levels"], np.uint8)
+        exact = _unpacked(answers["exact"], np.int64)
         ids = block["id"].combine_chunks()
         return pa.table(_scores(ids, ngrams, ngrams.index()[1], levels, exact, mass))
 

@@ -91,8 +91,8 @@ def mix(
 
     turn = draw(seed, F.col("whole_epochs"), F.col("identity"))
     last_epoch = with_leaf(sizes, quotas).where("rest > 0").withColumn("turn", turn)
-    taken = running_total(last_epoch, ["leaf"], "turn", [], F.col("n_tokens")).where("before < rest")
-    cuts = taken.groupBy("leaf").agg(F.max("turn").alias("last_turn"))
+    queued = running_total(last_epoch, ["leaf"], "turn", [], F.col("n_tokens"))
+    cuts = queued.where("before < rest").groupBy("leaf").agg(F.max("turn").alias("last_turn"))
     planned = with_leaf(rows, materialize(quotas.join(cuts, "leaf", "left"), "leaf-cuts"))
 
     uses = F.col("whole_epochs") + F.when(turn <= F.col("last_turn"), 1).otherwise(0)

@@ -91,7 +91,9 @@ def build_index(
         return pa.StructArray.from_arrays(fields, ["pivot", "radius", "square"])
 
     key = once(place, "pivot LONG, radius DOUBLE, square DOUBLE")("vector")
-    entries = materialize(rows.withColumn("key", key).select("id", "vector", "key.*"), "pivot-index")
+    entries = materialize(
+        rows.withColumn("key", key).select("id", "vector", "key.*"), "pivot-index"
+    )
     extents = entries.groupBy("pivot").agg(F.min("radius"), F.max("radius"), F.max("square"))
     columns = extents.toArrow().sort_by("pivot").columns
     return PivotIndex(entries, pivots, Extents(*(column.to_numpy() for column in columns)))
@@ -199,4 +201,6 @@ def _search_blocks(index: PivotIndex, queries: DataFrame, k: int, block_rows: in
     layout = cuts(visits, "lane").join(cuts(index.entries, "part"), "pivot")
     visitors = dealt(visits, "query_id", "lane", "part").groupBy(*_BLOCK)
     members = dealt(index.entries.drop("square"), "id", "part", "lane").groupBy(*_BLOCK)
-    return visitors.cogroup(members).applyInArrow(search_block, "query_id LONG, id LONG, score LONG")
+    return visitors.cogroup(members).applyInArrow(
+        search_block, "query_id LONG, id LONG, score LONG"
+    )

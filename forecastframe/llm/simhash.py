@@ -92,7 +92,9 @@ def link_fingerprints(distinct: DataFrame, radius: int, slice_rows: int = 8192)
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
     crowded = materialize(sizes.where("n_slices > 1"), "crowded-buckets")
     copies = crowded.agg(F.zeroifnull(F.sum(F.expr("n_slices * n_slices")))).first()[0] * slice_rows
-    n_cells = max(4 * task_count(distinct.sparkSession), (len(masks) * n_rows + copies) // CELL_ROWS)
+    n_cells = max(
+        4 * task_count(distinct.sparkSession), (len(masks) * n_rows + copies) // CELL_ROWS
+    )
 
     n_slices = F.coalesce("n_slices", F.lit(1))
     paired = members.join(crowded, "bucket", "left").select(

@@ -119,7 +119,7 @@ def open_archive(folder: str, file: str) -> Iterator[Archive]:
 
 
 def write_file(folder: str, file: str, pieces: Iterator[bytes]) -> int:
-    """Write a file whole or not at all, so that a task may be repeated; return its pieces' count."""
+    """Write a file whole or not at all, so that a task may be repeated; count its pieces."""
     system, path = locate(folder, file)
     parent = path.rpartition("/")[0]
     unfinished, count = f"{parent}/.{uuid.uuid4().hex}.unfinished", 0

@@ -31,8 +31,8 @@ ODD_TEXTS = [
     " \t\n\v\f\r",
     "One",
     "ÉCOLE École école İSTANBUL ẞ",
-    "no break em\u0085next\x1cfile \x00nul",
-    "数据 处理 🙂🙂 á",
+    "no\u00a0break\u2003em\u0085next\x1cfile \x00nul",
+    "数据 处理 🙂🙂 a\u0301",
     "same line\nsame line\n\n \nsame line\r\nsame line",
     "a b c d e a b c d e f #*$%&|<>",
     "la " * 40,

@@ -19,7 +19,7 @@ from tests.support import column, frame, keyed
 
 BYTES = [bytes([byte]) for byte in range(256)]
 FRAGMENTS = [
-    *"'srevltmd a1é.\n\t \x1c\x85数🙂",
+    *"'srevltmd a1é.\n\t\u00a0\x1c\x85数🙂",
     *(piece * 40 for piece in ("ab", " ", "'", "7", "\n", "=")),
     "<|endoftext|>",
     "<|endof",
@@ -28,7 +28,9 @@ FRAGMENTS = [
 
 
 def encoder_of(vocabulary):
-    return Encoder(vocabulary.spellings, vocabulary.merges, vocabulary.specials, vocabulary.lookahead)
+    return Encoder(
+        vocabulary.spellings, vocabulary.merges, vocabulary.specials, vocabulary.lookahead
+    )
 
 
 def streamed(encoder, text, size):
@@ -110,7 +112,7 @@ def test_odd_rows_round_trip(spark, vocabulary, library):
 def test_odd_ids_decode(spark, vocabulary):
     lists = enumerate([None, [], [64, None, -1, 10**6, 65], [127]])
     rows = decode_ids(frame(spark, lists, "pos INT, token_ids ARRAY<LONG>"), vocabulary)
-    assert column(rows, "text") == ["", "", "ab", "�"]
+    assert column(rows, "text") == ["", "", "ab", "\ufffd"]
 
 
 def test_other_tokenizers_are_refused(tokenizer_dir):

@@ -18,7 +18,9 @@ from tests.support import column, frame
 
 LABELLED = "html STRING, text STRING"
 TAGS = "p div b a h1 li td tr br script title svg article nav body".split()
-SCRAPS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), *"<>&x ", "<![", "<!--", "&#"]
+SCRAPS = [
+    *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), *"<>&x ", "<![", "<!--", "&#"
+]
 
 
 def made_up_page(seed):
@@ -88,7 +90,9 @@ def test_odd_pages(spark, extractor):
     assert_clashes_intact(extracted)
     assert column(extracted, "text") == ["", "", "", "\n".join(lines), text, text, text]
     assert extract_main_text(pages.limit(0), extractor).isEmpty()
-    assert set(column(extract_main_text(pages, fit_extractor(frame(spark, [], LABELLED))), "text")) == {""}
+    assert set(
+        column(extract_main_text(pages, fit_extractor(frame(spark, [], LABELLED))), "text")
+    ) == {""}
 
 
 def test_plain_articles_teach_the_rest_of_a_crawl(spark, sample_dir):

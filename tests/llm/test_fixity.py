@@ -74,7 +74,9 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
         "lost.warc": [],
         "new.warc": PLAIN[5:6],
     }
-    found = audit(trees_of(spark, tmp_path / "p 1", primary), trees_of(spark, tmp_path / "r", replica))
+    found = audit(
+        trees_of(spark, tmp_path / "p 1", primary), trees_of(spark, tmp_path / "r", replica)
+    )
     plain, packed = offsets(PLAIN), offsets(PACKED)
     assert sorted(found.select("file", "finding", "offset", "record_id").collect()) == [
         ("a b/sound 100%.warc.gz", "intact", None, None),
@@ -109,7 +111,9 @@ def test_odd_pages_are_archived_whole(spark, tmp_path):
     ((file, n_records),) = write_archives(pages, folder.as_uri(), NOON).collect()
     data = gzip.decompress((folder / file).read_bytes())
     extents = list(Archive(pa.BufferReader(data), compressed=False).extents())
-    bodies = [data[start : start + size - 4].partition(b"\r\n\r\n")[2] for start, size, _ in extents]
+    bodies = [
+        data[start : start + size - 4].partition(b"\r\n\r\n")[2] for start, size, _ in extents
+    ]
     assert n_records == len(rows) and bodies == [(row[2] or "").encode() for row in rows]
     assert extents[-1].fields[b"warc-target-uri"] == b"http://a/%C3%A9%0D%0Ab"
     trees = build_trees(spark, folder.as_uri())

@@ -78,6 +78,8 @@ def test_odd_rows(spark):
 
 
 def test_query_meets_the_domain_weights(spark, sample_dir):
-    tokens = dict(plans.source_mixture(spark, sample_dir).groupBy("domain").sum("n_tokens").collect())
+    tokens = dict(
+        plans.source_mixture(spark, sample_dir).groupBy("domain").sum("n_tokens").collect()
+    )
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
     assert shares == pytest.approx(plans.MIXTURE[0].weights, abs=0.02)

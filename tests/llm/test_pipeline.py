@@ -16,7 +16,9 @@ COPIES = {300: CLEAN[1], 301: CLEAN[80] + " appendix"}
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory, tokenizer_dir):
     path, texts = tmp_path_factory.mktemp("pipeline"), CLEAN | JUNK | TOXIC | COPIES
-    rows = [(i, text, ["en", None][i % 2], ["src1", None, None][i % 3]) for i, text in texts.items()]
+    rows = [
+        (i, text, ["en", None][i % 2], ["src1", None, None][i % 3]) for i, text in texts.items()
+    ]
     docs = with_clashes(frame(spark, [*rows, rows[0]], SCHEMA), *ADDED_BY_OPERATORS)
     docs.write.parquet(f"{path}/documents.parquet")
     labels = frame(spark, [(i, int(i in TOXIC)) for i in texts], "doc_id LONG, toxic INT")

@@ -14,9 +14,15 @@ from tests.support import assert_same_rows, run_sql
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
     folder, texts = tmp_path_factory.mktemp("corpus"), [*ODD_TEXTS, *ODD_TEXTS[:10]]
-    vectors = [[0.5, -1], None, [1, None], [float("nan"), 1], [0, 0], [0.5, -1], [-0.001, 3], [2, 2]]
-    embeddings = {"vec_id": range(0, 400, 50), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), folder / "documents.parquet")
+    vectors = [
+        [0.5, -1], None, [1, None], [float("nan"), 1], [0, 0], [0.5, -1], [-0.001, 3], [2, 2]
+    ]
+    embeddings = {
+        "vec_id": range(0, 400, 50), "embedding": pa.array(vectors, pa.list_(pa.float32()))
+    }
+    pq.write_table(
+        pa.table({"doc_id": range(len(texts)), "text": texts}), folder / "documents.parquet"
+    )
     pq.write_table(pa.table(embeddings), folder / "embeddings.parquet")
     return str(folder)
 
@@ -39,5 +45,7 @@ def test_nearest_embeddings(spark, corpus_dir):
 def test_unigram_base_scores(spark, corpus_dir):
     ids = run_sql(corpus_dir, "SELECT doc_id FROM documents")["doc_id"].to_pylist()
     training = [i for i in ids if zlib.crc32(str(i).encode()) % 7 != 2]
-    expected = run_sql(corpus_dir, plans_sql.UNIGRAM_BASE_SCORES.replace("$training", str(training)))
+    expected = run_sql(
+        corpus_dir, plans_sql.UNIGRAM_BASE_SCORES.replace("$training", str(training))
+    )
     assert_same_rows(plans.language_model_scores(spark, corpus_dir).drop("score"), expected)

@@ -36,7 +36,7 @@ def plain_measures(text):
     )
 
 
-@given(st.text("aé|   \n\r", max_size=80))
+@given(st.text("aé|\u00a0  \n\r", max_size=80))
 def test_measures_equal_their_definitions(text):
     measured = Text(text.encode())
     assert tuple(getattr(measured, name) for name in MEASURES) == plain_measures(text)

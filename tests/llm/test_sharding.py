@@ -25,7 +25,9 @@ def test_every_shard_has_the_mixture_and_gapless_slots(docs):
     for rows in shards.values():
         assert [row.slot for row in rows] in (list(range(125)), list(range(126)))
         found = Counter(row.source for row in rows)
-        assert all(abs(found[source] - size / 8) <= 1 + size / 200 for source, size in SIZES.items())
+        assert all(
+            abs(found[source] - size / 8) <= 1 + size / 200 for source, size in SIZES.items()
+        )
         assert abs(sum(row.source == "mid" for row in rows[:50]) - 8) <= 2
         hot = [row.doc_id for row in rows if row.source == "hot"]
         assert hot != sorted(hot)

@@ -16,7 +16,9 @@ LABELS = "doc_id LONG, severity INT"
 
 
 def graded_text(number):
-    return " ".join([prose(number, 80), *random.Random(number).choices(ABUSE[number % 4] or [""], k=3)])
+    return " ".join(
+        [prose(number, 80), *random.Random(number).choices(ABUSE[number % 4] or [""], k=3)]
+    )
 
 
 @pytest.fixture(scope="module")
