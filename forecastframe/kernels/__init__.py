@@ -5,9 +5,8 @@ batch through time together. The modules travel with the tasks, so executors nee
 and PyArrow, not this package.
 """
 
-from pyspark import cloudpickle
+import sys
 
-from forecastframe.kernels import arma, arma_fit, batches, least_squares, smoothing
+from pyspark import cloudpickle
 
-for _module in (arma, arma_fit, batches, least_squares, smoothing):
-    cloudpickle.register_pickle_by_value(_module)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -35,15 +35,8 @@ class Orders(NamedTuple):
     constant: np.ndarray
 
 
-class Effort(NamedTuple):
-    """The gain in AIC below which a first-order fit stops, and the most steps it takes."""
-
-    aic_gain: float
-    max_steps: int
-
-
-COMPARING = Effort(aic_gain=0.03, max_steps=12)
-REPORTING = Effort(aic_gain=1e-4, max_steps=25)
+# A fit has converged when a step promises less than this gain in AIC.
+AIC_TOLERANCE = 1e-5
 # Roots keep a modulus of 1.001 (Hyndman and Khandakar 2008), with room for rounding.
 ROOT_MODULUS = 1.0011
 PARTIAL_BOUND = 0.9999
@@ -53,6 +46,7 @@ FIRST_ORDERS = ((2, 2), (0, 0), (1, 0), (0, 1))
 RIDGE_STARTS = (0.0, 0.8, -0.8)
 
 _MODEL = struct_of(["intercept", "css"], lists=["residuals", "ar", "ma"])
+_MODEL.add("converged", "boolean")
 
 
 def _coefficients(points: np.ndarray) -> np.ndarray:
@@ -80,80 +74,97 @@ def _moments(terms: np.ndarray, live: np.ndarray, points: np.ndarray) -> np.ndar
 
 
 def _estimate(
-    series: Lists, orders: Orders, start: np.ndarray, effort: Effort
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fit each order from its ``start``; return the points, centres and sums of squares."""
+    series: Lists, orders: Orders, start: np.ndarray, max_steps: int
+) -> tuple[np.ndarray, ...]:
+    """Fit each order from its ``start``: points, centres, sums of squares, and which converged."""
     lag = np.arange(start.shape[1] - 1) // 2
     in_use = lag < np.tile(np.column_stack([orders.p, orders.q]), start.shape[1] // 2)
     bound = np.column_stack([np.where(orders.constant, np.inf, 0), in_use * PARTIAL_BOUND])
     points, lengths = np.clip(start, -bound, bound), series.lengths[orders.row]
-    centres, css = np.zeros((2, len(points)))
+    (centres, css), converged = np.zeros((2, len(points))), np.ones(len(points), dtype=bool)
     for fits, width, size in cohorts(MAX_CELLS, lengths, np.maximum(orders.p, orders.q)):
         z = series.take(orders.row[fits], width, pad_left=True)
         centres[fits] = orders.constant[fits] * z.sum(axis=1) / lengths[fits]
         terms = regressors(z - centres[fits, None], lengths[fits] - orders.p[fits], size)
         used = np.s_[fits, : 2 * size + 1]
         problem = partial(_moments, terms), points[used], -bound[used], bound[used]
-        # Higher orders have long flat valleys, which are not worth following as far.
-        tolerance = effort.aic_gain * max(size, 1) ** 2 / lengths[fits]
-        points[used], css[fits] = minimise(*problem, tolerance, effort.max_steps)
-    return points, centres, np.fmin(css, np.inf)
+        tolerance = AIC_TOLERANCE / lengths[fits]
+        points[used], css[fits], converged[fits] = minimise(*problem, tolerance, max_steps)
+    return points, centres, np.fmin(css, np.inf), converged
 
 
-def _report(series: Lists, orders: Orders, starts: np.ndarray) -> pa.Array:
-    """Fit each series' order closely from all of its ``starts``, and return the best model."""
-    count, tries, width = starts.shape
-    repeated = Orders(*(np.repeat(field, tries) for field in orders))
-    points, centres, css = _estimate(series, repeated, starts.reshape(-1, width), REPORTING)
-    best = orders.row * tries + css.reshape(count, tries).argmin(axis=1)
-    offset, ar_rows, ma_rows = np.split(_coefficients(points[best]), [1, width // 2 + 1], axis=1)
-    uncentred = offset[:, 0] + centres[best] * (1 - ar_rows.sum(axis=1))
+def _report(
+    series: Lists, orders: Orders, points: np.ndarray, centres: np.ndarray, converged: np.ndarray
+) -> pa.Array:
+    """The model that each series' point stands for, with its residuals."""
+    offset, ar_rows, ma_rows = np.split(
+        _coefficients(points), [1, points.shape[1] // 2 + 1], axis=1
+    )
+    uncentred = offset[:, 0] + centres * (1 - ar_rows.sum(axis=1))
     intercept = np.where(orders.constant, uncentred, np.nan)
     ar, ma = Lists(orders.p), Lists(orders.q)
     ar.put(orders.row, ar_rows)
     ma.put(orders.row, ma_rows)
-    return to_struct(intercept=intercept, **residuals(series, intercept, ar, ma), ar=ar, ma=ma)
+    errors = residuals(series, intercept, ar, ma)
+    return to_struct(intercept=intercept, **errors, ar=ar, ma=ma, converged=converged)
 
 
 @F.arrow_udf(_MODEL)
-def fit(z: pa.Array, constant: pa.Array, p: pa.Array, q: pa.Array) -> pa.Array:
-    """The least-squares model of the given order for each series."""
+def fit(z: pa.Array, constant: pa.Array, p: pa.Array, q: pa.Array, max_steps: pa.Array) -> pa.Array:
+    """The least-squares model of the given order for each series: the best of a few starts."""
+    series, tries = Lists.from_arrow(z), len(RIDGE_STARTS)
     orders = Orders(np.arange(len(z)), to_numpy(p, 0), to_numpy(q, 0), to_numpy(constant, False))
-    starts = np.zeros((len(z), len(RIDGE_STARTS), 2 * max(orders.p.max(), orders.q.max()) + 1))
-    starts[:, :, 1:3] = np.array(RIDGE_STARTS)[:, None]
+    repeated = Orders(*(np.repeat(field, tries) for field in orders))
+    starts = np.zeros((len(z) * tries, 2 * max(orders.p.max(), orders.q.max()) + 1))
+    starts[:, 1:3] = np.tile(RIDGE_STARTS, len(z))[:, None]
     with np.errstate(all="ignore"):
-        return _report(Lists.from_arrow(z), orders, starts)
+        points, centres, css, converged = _estimate(series, repeated, starts, max_steps[0].as_py())
+        best = orders.row * tries + css.reshape(-1, tries).argmin(axis=1)
+        all_converged = converged.reshape(-1, tries).all(axis=1)
+        return _report(series, orders, points[best], centres[best], all_converged)
 
 
 @F.arrow_udf(_MODEL)
 def search(
-    z: pa.Array, constant: pa.Array, max_p: pa.Array, max_q: pa.Array, noise: pa.Array
+    z: pa.Array,
+    may_have_constant: pa.Array,
+    max_p: pa.Array,
+    max_q: pa.Array,
+    noise: pa.Array,
+    max_steps: pa.Array,
 ) -> pa.Array:
     """The model of each series that a stepwise AIC search ends on.
 
-    The search moves p, q or both by one from the best order so far, until no move is better.
-    An order needs three residuals per coefficient. Residual variances up to ``noise`` count as
-    equally perfect, so the smallest such order wins.
+    From the best model so far the search moves p, q or both by one, or adds or drops the
+    intercept, until no move is better. Every candidate is fitted to convergence. An order needs
+    three residuals per coefficient. Residual variances up to ``noise`` count as equally perfect,
+    so the smallest such model wins.
     """
-    series, constant, noise = Lists.from_arrow(z), to_numpy(constant, False), to_numpy(noise, 0)
-    max_p, max_q = max_p[0].as_py(), max_q[0].as_py()
-    p, q = np.array(sorted(np.ndindex(max_p + 1, max_q + 1), key=sum)).T
-    n = series.lengths
-    untried = (n[:, None] > 0) & (n[:, None] - p >= 3 * (p + q + constant[:, None]))
-    wanted = np.any([(p == min(i, max_p)) & (q == min(j, max_q)) for i, j in FIRST_ORDERS], axis=0)
-    aic = np.full(untried.shape, np.inf)
+    series, noise = Lists.from_arrow(z), to_numpy(noise, 0)
+    max_p, max_q, max_steps = (limit[0].as_py() for limit in (max_p, max_q, max_steps))
+    p, q, constant = np.array(sorted(np.ndindex(max_p + 1, max_q + 1, 2), key=sum)).T
+    n, allowed = series.lengths[:, None], to_numpy(may_have_constant, False)[:, None]
+    untried = (n > 0) & (n - p >= 3 * (p + q + constant)) & (constant <= allowed)
+    first = np.any([(p == min(i, max_p)) & (q == min(j, max_q)) for i, j in FIRST_ORDERS], axis=0)
+    wanted = first & (constant == allowed) | (p + q == 0)
+    aic, centres = np.full(untried.shape, np.inf), np.zeros(untried.shape)
     points = np.zeros((*untried.shape, 2 * max(max_p, max_q) + 1))
-    best = np.zeros(len(z), dtype=int)
+    converged = np.ones(untried.shape, dtype=bool)
+    rows, best = np.arange(len(z)), np.zeros(len(z), dtype=int)
     with np.errstate(all="ignore"):
         while (due := untried & wanted).any():
-            row, order = np.nonzero(due)
-            orders = Orders(row, p[order], q[order], constant[row])
-            points[due], _, css = _estimate(series, orders, points[row, best[row]], COMPARING)
-            variance = np.maximum(css / (n[row] - orders.p), noise[row])
-            aic[due] = n[row] * np.log(variance) + 2 * (orders.p + orders.q)
+            row, model = np.nonzero(due)
+            orders = Orders(row, p[model], q[model], constant[model])
+            fitted = _estimate(series, orders, points[row, best[row]], max_steps)
+            points[due], centres[due], css, converged[due] = fitted
+            variance = np.maximum(css / (n[row, 0] - orders.p), noise[row])
+            aic[due] = n[row, 0] * np.log(variance) + 2 * (p + q + constant)[model]
             untried &= ~due
             best = aic.argmin(axis=1)
             more_p, more_q = p - p[best, None], q - q[best, None]
-            wanted = (np.maximum(abs(more_p), abs(more_q)) <= 1) & (more_p * more_q >= 0)
-        chosen = Orders(np.arange(len(z)), p[best], q[best], constant)
-        return _report(series, chosen, points[chosen.row, best, None])
+            moves = np.maximum(abs(more_p), abs(more_q)) + (constant != constant[best, None])
+            wanted = (moves <= 1) & (more_p * more_q >= 0)
+        chosen = Orders(rows, p[best], q[best], constant[best])
+        return _report(
+            series, chosen, points[rows, best], centres[rows, best], converged.all(axis=1)
+        )

@@ -1,9 +1,15 @@
 """Bounded least squares for many small problems at once."""
 
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 
+# A guard against endless loops, far beyond what fits need. Those that reach it are reported.
+MAX_STEPS = 30_000
+# A step that saves less than this share of the sum of squares counts as slow.
+SLOW_GAIN = 0.02
+
 
 def minimise(
     moments: Callable[[np.ndarray, np.ndarray], np.ndarray],
@@ -11,21 +17,21 @@ def minimise(
     lower: np.ndarray,
     upper: np.ndarray,
     tolerance: float | np.ndarray,
-    max_steps: int,
-) -> tuple[np.ndarray, np.ndarray]:
+    max_steps: int = MAX_STEPS,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Descend from each row of ``start`` by projected Levenberg-Marquardt steps.
 
     ``moments(rows, points)`` gives, per problem, the inner products among its residual vector
-    (first) and that vector's derivatives. A problem stops once a step promises less than
-    ``tolerance`` of its sum of squares. Returns the points and their sums of squares, which
-    never exceed those of ``start``.
+    (first) and that vector's derivatives. A problem has converged once a step promises less than
+    ``tolerance`` of its sum of squares. Returns the points, their sums of squares, which never
+    exceed those of ``start``, and whether each converged within ``max_steps``.
     """
     points = start.copy()
     live = np.arange(len(points))
     products = moments(live, points)
     damping = np.full(len(points), 0.1)
     tolerance = np.broadcast_to(tolerance, len(points))
-    for _ in range(max_steps):
+    for taken in count():
         here, slope, curvature = points[live], products[live, 0, 1:], products[live, 1:, 1:]
         spread = np.sqrt(np.diagonal(curvature, axis1=1, axis2=2))
         can_move = np.where(slope > 0, here > lower[live], here < upper[live]) & (spread > 0)
@@ -35,12 +41,27 @@ def minimise(
         step = -unit * np.linalg.solve(system, (slope * unit)[:, :, None])[:, :, 0]
         promising = -(slope * step).sum(axis=1) > tolerance[live] * products[live, 0, 0]
         live = live[promising]
-        if not len(live):
-            break
+        if not len(live) or taken == max_steps:
+            return points, products[:, 0, 0], ~np.isin(np.arange(len(points)), live)
         trial = np.clip((here + step)[promising], lower[live], upper[live])
-        tried = moments(live, trial)
+        tried = _with_learned_curvature(products[live], moments(live, trial), trial - points[live])
         better = (tried[:, 0, 0] < products[live, 0, 0]) & np.isfinite(tried).all(axis=(1, 2))
         points[live[better]], products[live[better]] = trial[better], tried[better]
         eased, raised = np.maximum(damping[live] / 4, 1e-9), np.maximum(damping[live] * 8, 0.03)
         damping[live] = np.where(better, eased, raised)
-    return points, products[:, 0, 0]
+
+
+def _with_learned_curvature(old: np.ndarray, new: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """After a slow step, correct the old curvature by BFGS instead of taking the new one.
+
+    Products of first derivatives miss the curvature that large residuals cause, and would creep
+    along a flat valley for thousands of steps (Fletcher and Xu 1987).
+    """
+    change, expected = new[:, 0, 1:] - old[:, 0, 1:], (old[:, 1:, 1:] @ step[:, :, None])[:, :, 0]
+    bend, expected_bend = ((step * each).sum(axis=1)[:, None, None] for each in (change, expected))
+    learned = old[:, 1:, 1:] + change[:, :, None] / bend * change[:, None]
+    learned -= expected[:, :, None] / expected_bend * expected[:, None]
+    slow = new[:, :1, :1] > (1 - SLOW_GAIN) * old[:, :1, :1]
+    usable = slow & (expected_bend > 0) & (bend > 0.01 * expected_bend)
+    new[:, 1:, 1:] = np.where(usable, learned, new[:, 1:, 1:])
+    return new

@@ -1,7 +1,8 @@
 """The Holt-Winters recurrence (Winters 1960) for a batch of series and candidate weights.
 
 The UDFs expect screened series and skip rows whose ``vals`` is null. Seasonal values going in
-or out are ordered by position in ``vals`` modulo the period.
+or out are ordered by position in ``vals`` modulo the period. A ``state`` lists level, trend and
+the seasonal values before the first of ``vals``; where it is null, the series' opening gives one.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -27,6 +28,8 @@ GRID = np.array(
 )
 # Errors within this share of the least one, plus a floor, tie with it.
 TIE_SHARE = 1e-9
+# A fit has converged when a step promises less than this share of its error.
+TOLERANCE = 1e-9
 # The step in each weight from which derivatives are taken.
 NUDGE = 1e-6
 # Scoring the grid for this many series at a time keeps the state in the processor's cache.
@@ -34,6 +37,7 @@ SERIES_PER_SWEEP = 8
 MAX_CELLS = 1_000_000
 
 _MODEL = struct_of(["alpha", "beta", "gamma", "sse", "level", "trend"], lists=["season"])
+_MODEL.add("converged", "boolean")
 _TRACE = struct_of([], lists=["fitted", "level", "trend", "season"]).add("finite", "boolean")
 
 
@@ -132,8 +136,11 @@ def _grid_sse(cohort: Cohort) -> np.ndarray:
     return np.fmin(np.vstack([_run(sweep, GRID[None])[0] for sweep in sweeps]), np.inf)
 
 
-def _best_weights(cohort: Cohort, refine: bool) -> np.ndarray:
-    """The first grid candidate that ties with the best, then moved downhill if ``refine``."""
+def _best_weights(cohort: Cohort, refine: bool, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first grid candidate that ties with the best, then moved downhill if ``refine``.
+
+    Also returns which of the descents converged.
+    """
 
     def moments(rows: np.ndarray, trial: np.ndarray) -> np.ndarray:
         part, errors = cohort.part(rows), np.zeros((len(rows), cohort.y.shape[1], 4))
@@ -149,19 +156,21 @@ def _best_weights(cohort: Cohort, refine: bool) -> np.ndarray:
     floor = np.minimum(TIE_SHARE * np.square(cohort.y).sum(axis=1)[:, None], 1) if refine else 1
     weights = GRID[np.argmax(sse <= least + TIE_SHARE * (least + floor), axis=1)]
     if not refine:
-        return weights
+        return weights, np.ones(len(weights), dtype=bool)
     bounds = np.zeros_like(weights), np.ones_like(weights)
-    return minimise(moments, weights, *bounds, tolerance=1e-7, max_steps=25)[0]
+    weights, _, converged = minimise(moments, weights, *bounds, TOLERANCE, max_steps)
+    return weights, converged
 
 
 def _cohorts(
-    series: Lists, multiplicative: pa.Array, period: pa.Array, stored: Lists | None = None
+    series: Lists, multiplicative: pa.Array, period: pa.Array, state: pa.Array | None = None
 ) -> Iterator[tuple[np.ndarray, Cohort]]:
     """Split a batch into cohorts, which start from their own opening or from a stored state."""
-    settings = to_numpy(multiplicative, False), to_numpy(period, 0)
-    for rows, width, as_ratio, size in cohorts(MAX_CELLS, series.lengths, *settings):
+    stored = Lists(0 * series.lengths) if state is None else Lists.from_arrow(state)
+    settings = to_numpy(multiplicative, False), to_numpy(period, 0), stored.lengths > 0
+    for rows, width, as_ratio, size, resumed in cohorts(MAX_CELLS, series.lengths, *settings):
         y = series.take(rows, width)
-        if stored is None:
+        if not resumed:
             start, first = _starting_state(y, as_ratio, size), size
         else:
             parts = stored.take(rows, 2 + size).T[:, :, None]
@@ -173,56 +182,54 @@ def _models(
     series: Lists,
     period: pa.Array,
     groups: Iterable[tuple[np.ndarray, Cohort]],
-    weights_for: Callable[[np.ndarray, Cohort], np.ndarray],
+    weights_for: Callable[[np.ndarray, Cohort], tuple],
 ) -> pa.Array:
     numbers = np.full((6, len(series.lengths)), np.nan)
+    converged = np.ones(len(series.lengths), dtype=bool)
     season = Lists(np.where(series.lengths > 0, to_numpy(period, 0), 0))
     with np.errstate(all="ignore"):
         for rows, cohort in groups:
-            weights = weights_for(rows, cohort)
+            weights, converged[rows] = weights_for(rows, cohort)
             sse, final = _run(cohort, weights[:, None])
             numbers[:, rows] = np.hstack([weights, sse, final.level, final.trend]).T
             season.put(rows, final.season[:, :, 0].T)
-    return to_struct(**dict(zip(_MODEL.names, numbers)), season=season)
+    return to_struct(**dict(zip(_MODEL.names, numbers)), season=season, converged=converged)
 
 
 @F.arrow_udf(_MODEL)
-def fit(vals: pa.Array, multiplicative: pa.Array, period: pa.Array, refine: pa.Array) -> pa.Array:
+def fit(
+    vals: pa.Array, multiplicative: pa.Array, period: pa.Array, refine: pa.Array, steps: pa.Array
+) -> pa.Array:
     """The best weights of each series, with their error and final state."""
-    series = Lists.from_arrow(vals)
-    groups, refined = _cohorts(series, multiplicative, period), refine[0].as_py()
-    return _models(series, period, groups, lambda _, cohort: _best_weights(cohort, refined))
-
-
-@F.arrow_udf(_MODEL)
-def smooth(vals: pa.Array, multiplicative: pa.Array, period: pa.Array, given: pa.Array) -> pa.Array:
-    """The error and final state of each series under the ``given`` weights."""
-    series, weights = Lists.from_arrow(vals), Lists.from_arrow(given)
+    series, options = Lists.from_arrow(vals), (refine[0].as_py(), steps[0].as_py())
     groups = _cohorts(series, multiplicative, period)
-    return _models(series, period, groups, lambda rows, _: weights.take(rows, 3))
+    return _models(series, period, groups, lambda _, cohort: _best_weights(cohort, *options))
 
 
 @F.arrow_udf(_MODEL)
-def advance(
+def smooth(
     vals: pa.Array, multiplicative: pa.Array, period: pa.Array, given: pa.Array, state: pa.Array
 ) -> pa.Array:
-    """Like ``smooth``, but from a stored ``state``: level, trend, then the seasonal values."""
+    """The error and final state of each series under the ``given`` weights."""
     series, weights = Lists.from_arrow(vals), Lists.from_arrow(given)
-    groups = _cohorts(series, multiplicative, period, Lists.from_arrow(state))
-    return _models(series, period, groups, lambda rows, _: weights.take(rows, 3))
+    groups = _cohorts(series, multiplicative, period, state)
+    return _models(series, period, groups, lambda rows, _: (weights.take(rows, 3), True))
 
 
 @F.arrow_udf(_TRACE)
-def trace(vals: pa.Array, multiplicative: pa.Array, period: pa.Array, given: pa.Array) -> pa.Array:
+def trace(
+    vals: pa.Array, multiplicative: pa.Array, period: pa.Array, given: pa.Array, start: pa.Array
+) -> pa.Array:
     """The prediction and state at every position, under the ``given`` weights."""
     series, weights = Lists.from_arrow(vals), Lists.from_arrow(given)
     columns = [Lists(series.lengths) for _ in range(4)]
     finite = np.zeros(len(vals), dtype=bool)
     with np.errstate(all="ignore"):
-        for rows, cohort in _cohorts(series, multiplicative, period):
-            state, size = cohort.start.copies(1), cohort.first
+        for rows, cohort in _cohorts(series, multiplicative, period, start):
+            state, size = cohort.start.copies(1), len(cohort.start.season)
             errors, level, trend, season = np.full((4, *cohort.y.T.shape, 1), np.nan)
-            level[size - 1], trend[size - 1], season[:size] = state
+            if cohort.first:
+                level[size - 1], trend[size - 1], season[:size] = state
             for t, error in _steps(cohort, weights.take(rows, 3)[:, None], state):
                 errors[t, : len(error)] = error
                 level[t], trend[t], season[t] = state.level, state.trend, state.season[t % size]

@@ -6,7 +6,8 @@ intercept means that it has none. Residuals start at ``t = p``, and earlier ones
 
 A model row holds ``status``, the orders, the coefficients and their scores, and what a forecast
 needs in place of the history: ``last_pos``, ``last_values`` and ``last_residuals``, newest
-first. A bad row never fails the job; it gets a status other than ``ok`` and nulls.
+first. A bad row never fails the job; it gets a status other than ``ok`` and nulls. Fits stop on
+their tolerance; should one reach the guard ``max_steps`` instead, its row says not ``converged``.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from forecastframe.arguments import require_at_least
 from forecastframe.functions import arrays, statistics
 from forecastframe.functions.binding import evaluate_once, let
 from forecastframe.kernels import arma, arma_fit
+from forecastframe.kernels.least_squares import MAX_STEPS
 from forecastframe.operators.horizon import PerSeries, can_forecast, unroll
 
 MIN_VALUES = 10
@@ -23,7 +25,8 @@ MIN_VALUES = 10
 MIN_VARIANCE = 1e-12
 REPORT_COLUMNS = ("p", "d", "q", "coefficients", "log_likelihood", "aic")
 STATE_COLUMNS = ("last_pos", "last_values", "last_residuals")
-MODEL_COLUMNS = ("status", *REPORT_COLUMNS, "intercept", "ar", "ma", "sigma2", *STATE_COLUMNS)
+_ESTIMATES = ("intercept", "ar", "ma", "converged")
+MODEL_COLUMNS = ("status", *REPORT_COLUMNS, *_ESTIMATES, "sigma2", *STATE_COLUMNS)
 
 _NO_LAGS = "array_repeat(0D, 0)"
 _FLAT = statistics.is_flat("z", "vals")
@@ -56,12 +59,14 @@ def stationarity(series: DataFrame, max_d: int = 2) -> DataFrame:
     )
 
 
-def auto_fit(series: DataFrame, max_p: int = 5, max_d: int = 2, max_q: int = 5) -> DataFrame:
+def auto_fit(
+    series: DataFrame, max_p: int = 5, max_d: int = 2, max_q: int = 5, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """Choose the orders of each series, estimate its coefficients and return its model row.
 
-    KPSS tests choose ``d`` and a stepwise AIC search chooses ``p`` and ``q``, with an intercept
-    while ``d`` is below 2. A series that differencing makes flat simply continues. It has no
-    likelihood or AIC, and neither has any other perfect fit.
+    KPSS tests choose ``d``. A stepwise AIC search chooses ``p``, ``q`` and, while ``d`` is below 2,
+    whether there is an intercept. A series that differencing makes flat simply continues. It has
+    no likelihood or AIC, and neither has any other perfect fit.
     """
     for name, limit in (("max_p", max_p), ("max_d", max_d), ("max_q", max_q)):
         require_at_least(name, limit, 0)
@@ -73,14 +78,20 @@ def auto_fit(series: DataFrame, max_p: int = 5, max_d: int = 2, max_q: int = 5)
         F.lit(max_p),
         F.lit(max_q),
         F.expr(_ROUNDING_VARIANCE),
+        F.lit(max_steps),
     )
     continued = f"""struct(z[0] AS intercept, 0D AS css, array_repeat(0D, size(z)) AS residuals,
-                           {_NO_LAGS} AS ar, {_NO_LAGS} AS ma)"""
+                           {_NO_LAGS} AS ar, {_NO_LAGS} AS ma, true AS converged)"""
     searched = evaluate_once(differenced, _run=run)
     return _estimates_to_models(evaluate_once(searched, _run=f"if({_FLAT}, {continued}, _run)"))
 
 
-def fit_order(series: DataFrame, order: tuple[int, int, int], intercept: bool = True) -> DataFrame:
+def fit_order(
+    series: DataFrame,
+    order: tuple[int, int, int],
+    intercept: bool = True,
+    max_steps: int = MAX_STEPS,
+) -> DataFrame:
     """Estimate the coefficients of one ``(p, d, q)`` for each series and return its model row.
 
     A series needs three residuals per coefficient.
@@ -90,7 +101,7 @@ def fit_order(series: DataFrame, order: tuple[int, int, int], intercept: bool =
         require_at_least(name, value, 0)
     screened = screen(series, d + p + max(3 * (p + q + intercept), 1))
     differenced = _differenced(screened.withColumn("d", F.lit(d)))
-    run = arma_fit.fit("z", F.lit(intercept), F.lit(p), F.lit(q))
+    run = arma_fit.fit("z", F.lit(intercept), F.lit(p), F.lit(q), F.lit(max_steps))
     return _estimates_to_models(evaluate_once(differenced, _run=run))
 
 
@@ -101,7 +112,7 @@ def score(series: DataFrame) -> DataFrame:
     ``bad_model`` unless ``d`` is 0, 1 or 2 and all coefficients are finite.
     """
     lags = {name: F.expr(f"coalesce({name}, {_NO_LAGS})") for name in ("ar", "ma")}
-    listed = series.withColumns(lags)
+    listed = series.withColumns(lags | {"converged": F.lit(True)})
     finite = arrays.all_finite("concat(array(coalesce(intercept, 0D)), ar, ma)")
     status = f"if(d IN (0, 1, 2) AND {finite}, status, 'bad_model')"
     screened = evaluate_once(screen(listed, "1L + size(ar) + d"), status=status)
@@ -183,7 +194,7 @@ def _run_forward(inputs: str, newest_first: str, count: PerSeries) -> str:
 
 
 def _estimates_to_models(runs: DataFrame) -> DataFrame:
-    estimates = {name: F.col(f"_run.{name}") for name in ("intercept", "ar", "ma")}
+    estimates = {name: F.col(f"_run.{name}") for name in _ESTIMATES}
     status = F.expr("if(_run.css = double('Infinity'), 'no_fit', status)")
     estimated = runs.withColumns({**estimates, "status": status})
     return _to_models(estimated, has_likelihood=f"sigma2 > {_ROUNDING_VARIANCE}")
@@ -193,7 +204,7 @@ def _to_models(runs: DataFrame, has_likelihood: str) -> DataFrame:
     measured = runs.withColumn("sigma2", F.expr("try_divide(_run.css, size(_run.residuals))"))
     coefficients = f"concat(if(intercept IS NULL, {_NO_LAGS}, array(intercept)), ar, ma)"
     likelihood = f"if({has_likelihood}, -size(z) / 2 * (ln(2 * pi() * sigma2) + 1), NULL)"
-    results = {name: name for name in ("d", "intercept", "ar", "ma", "sigma2")} | {
+    results = {name: name for name in ("d", *_ESTIMATES, "sigma2")} | {
         "p": "size(ar)",
         "q": "size(ma)",
         "coefficients": f"array_join(CAST({coefficients} AS ARRAY<STRING>), ',')",

@@ -7,6 +7,8 @@ A model row adds ``status``, ``sse``, ``n_errors`` and the final state: ``last_p
 ``last_value``, ``level``, ``trend`` and ``season``, where ``season[pos % period]`` belongs to
 position ``pos``. It forecasts without the history. A bad row never fails the job; it gets a
 status other than ``ok`` and a null state.
+
+With given weights, a series can go on from the state that ``checkpoints`` kept; see ``resume``.
 """
 
 import json
@@ -15,16 +17,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecastframe.functions import arrays, gaps
+from forecastframe.functions import arrays
 from forecastframe.functions.binding import evaluate_once
 from forecastframe.kernels import smoothing
+from forecastframe.kernels.least_squares import MAX_STEPS
+from forecastframe.operators import reshape
 from forecastframe.operators.horizon import PerSeries, can_forecast, unroll
 
 MODEL_TYPES = ("additive", "multiplicative")
 WEIGHT_COLUMNS = ("alpha", "beta", "gamma")
 STATE_COLUMNS = ("last_pos", "last_value", "level", "trend", "season")
 REPORT_COLUMNS = (*WEIGHT_COLUMNS, "sse")
-MODEL_COLUMNS = ("status", "model_type", "period", *REPORT_COLUMNS, "n_errors", *STATE_COLUMNS)
+MODEL_COLUMNS = (
+    *("status", "model_type", "period"),
+    *(*REPORT_COLUMNS, "n_errors", "converged"),
+    *STATE_COLUMNS,
+)
+CHECKPOINT_TYPE = """STRUCT<
+    level: DOUBLE, trend: DOUBLE, season: ARRAY<DOUBLE>, sse: DOUBLE, n_errors: INT>"""
+_CHECKPOINT = "struct(level, trend, season, sse, n_errors)"
 # The customary starting weights for level, trend and season.
 STANDARD_WEIGHTS = (0.3, 0.1, 0.1)
 
@@ -39,7 +50,8 @@ def screen(series: DataFrame, given_weights: bool = False) -> DataFrame:
         WHEN ({VALID_MODEL_TYPE}) IS NOT TRUE THEN 'bad_model_type'
         WHEN (period >= 1) IS NOT TRUE THEN 'bad_period'
         WHEN ({_VALID_WEIGHTS if given_weights else "true"}) IS NOT TRUE THEN 'bad_weights'
-        WHEN (size(vals) >= 2L * period) IS NOT TRUE THEN 'too_short'
+        WHEN (size(vals) >= if({earlier(series)} IS NULL, 2L * period, 1)) IS NOT TRUE
+            THEN 'too_short'
         WHEN NOT {arrays.all_finite("vals")} THEN 'has_gaps'
         WHEN {_MULTIPLICATIVE} AND array_min(vals) <= 0 THEN 'non_positive'
         ELSE 'ok' END"""
@@ -48,17 +60,19 @@ def screen(series: DataFrame, given_weights: bool = False) -> DataFrame:
 
 def smooth(series: DataFrame) -> DataFrame:
     """Run each series through its given weights and return its model row."""
-    run = smoothing.smooth(*_kernel_inputs(), F.array(*WEIGHT_COLUMNS))
+    run = smoothing.smooth(*_kernel_inputs(), F.array(*WEIGHT_COLUMNS), _start(series))
     return _to_models(screen(series, given_weights=True), run)
 
 
-def fit(series: DataFrame, refine: bool = True) -> DataFrame:
+def fit(series: DataFrame, refine: bool = True, max_steps: int = MAX_STEPS) -> DataFrame:
     """Choose each series' weights in [0, 1] for the least ``sse`` and return its model row.
 
     The search scores the grid {0, 0.1, ..., 1}^3 and takes the smallest weights among those
-    that tie with the best. With ``refine`` it descends from there to the nearest minimum.
+    that tie with the best. With ``refine`` it descends from there to the nearest minimum. Should
+    a descent reach the guard ``max_steps`` first, its row says not ``converged``.
     """
-    return _to_models(screen(series), smoothing.fit(*_kernel_inputs(), F.lit(refine)))
+    run = smoothing.fit(*_kernel_inputs(), F.lit(refine), F.lit(max_steps))
+    return _to_models(screen(series), run)
 
 
 def fit_shared(series: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -93,7 +107,7 @@ def components(series: DataFrame, **alongside: str) -> DataFrame:
     that runs parallel to ``vals``.
     """
     usable = screen(series, given_weights=True).where("status = 'ok'")
-    run = smoothing.trace(*_kernel_inputs(), F.array(*WEIGHT_COLUMNS))
+    run = smoothing.trace(*_kernel_inputs(), F.array(*WEIGHT_COLUMNS), _start(series))
     traced = {name: f"_run.{name}" for name in ("fitted", "level", "trend", "season")}
     parallel = {"value": "vals", **traced, **alongside}
     parts = [F.expr(sql).alias(name) for name, sql in parallel.items()]
@@ -114,16 +128,29 @@ def advance(models: DataFrame) -> DataFrame:
     """
     bridged = """concat(array(struct(last_pos AS pos, last_value AS value)),
                         filter(points, point -> point.pos > last_pos))"""
-    moving = evaluate_once(models.where("status = 'ok'"), points=bridged).where("size(points) > 1")
-    series = evaluate_once(
-        moving,
-        first_pos="last_pos + 1",
-        vals=f"""slice({gaps.dense_values("points", "linear")},
-                       2, element_at(points, -1).pos - last_pos)""",
-    )
-    state = F.expr(f"concat(array(level, trend), {arrays.rotate('season', 'first_pos')})")
-    run = smoothing.advance(*_kernel_inputs(), F.array(*WEIGHT_COLUMNS), state)
-    return _to_models(series, run, sse="sse + _run.sse", n_errors="n_errors + size(vals)")
+    moving = evaluate_once(models.where("status = 'ok'"), points=bridged, earlier=_CHECKPOINT)
+    return smooth(resume(moving.where("size(points) > 1"))).drop("earlier")
+
+
+def checkpoints(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each usable model's keys, its last position as ``since`` and its state as ``earlier``."""
+    usable = models.where("status = 'ok'")
+    return usable.select(*keys, F.expr("last_pos AS since"), F.expr(f"{_CHECKPOINT} AS earlier"))
+
+
+def resume(points: DataFrame) -> DataFrame:
+    """The series of ``points``, for ``smooth`` and ``components`` to go on from ``earlier``.
+
+    Where that state is not null, the first point is the last one that it has seen.
+    """
+    seen = "int(earlier IS NOT NULL)"
+    unseen = {"first_pos": f"first_pos + {seen}", "vals": f"slice(vals, 1 + {seen}, size(vals))"}
+    return evaluate_once(reshape.to_series(points), **unseen)
+
+
+def earlier(series: DataFrame) -> str:
+    """SQL for the state that each series goes on from, null if it starts afresh."""
+    return "earlier" if "earlier" in series.columns else f"CAST(NULL AS {CHECKPOINT_TYPE})"
 
 
 def with_path(models: DataFrame, horizon: PerSeries, origin: PerSeries = "last_pos") -> DataFrame:
@@ -165,14 +192,18 @@ def _kernel_inputs() -> list[Column]:
     return [F.expr("if(status = 'ok', vals, NULL)"), F.expr(_MULTIPLICATIVE), F.col("period")]
 
 
-def _to_models(
-    screened: DataFrame, run: Column, sse: str = "_run.sse", n_errors: str = "size(vals) - period"
-) -> DataFrame:
-    results = {name: f"_run.{name}" for name in (*WEIGHT_COLUMNS, "level", "trend")}
+def _start(series: DataFrame) -> Column:
+    state = earlier(series)
+    season = arrays.rotate(f"{state}.season", "first_pos")
+    return F.expr(f"concat(array({state}.level, {state}.trend), {season})")
+
+
+def _to_models(screened: DataFrame, run: Column) -> DataFrame:
+    results = {name: f"_run.{name}" for name in (*WEIGHT_COLUMNS, "level", "trend", "converged")}
     results |= {
         "season": arrays.rotate("_run.season", "-first_pos"),
-        "sse": sse,
-        "n_errors": n_errors,
+        "sse": f"coalesce({earlier(screened)}.sse, 0) + _run.sse",
+        "n_errors": f"coalesce({earlier(screened)}.n_errors, -period) + size(vals)",
         "last_value": "element_at(vals, -1)",
     }
     return evaluate_once(

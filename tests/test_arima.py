@@ -82,6 +82,22 @@ def test_the_search_stays_within_its_limits(spark, limits):
     assert (row.p, row.d, row.q) == limits
 
 
+def test_a_larger_budget_changes_nothing_and_a_binding_one_is_reported(spark):
+    series = series_of(
+        spark, **{str(n): simulate(n, 1, [0.8], [-0.6], seed=n) for n in range(40, 200, 20)}
+    )
+    usual = keyed(arima.auto_fit(series))
+    assert usual == keyed(arima.auto_fit(series, max_steps=10**9))
+    assert all(row.converged for row in usual.values())
+    assert not any(row.converged for row in arima.auto_fit(series, max_steps=1).collect())
+
+
+def test_models_with_and_without_an_intercept_compete(spark):
+    noise = simulate(400, 0, [], [])
+    found = keyed(arima.auto_fit(series_of(spark, centred=noise - noise.mean(), raised=noise + 9)))
+    assert found["centred"].intercept is None and found["raised"].intercept is not None
+
+
 def test_perfect_fits_have_no_score_and_bad_series_no_model(spark):
     series = series_of(
         spark,

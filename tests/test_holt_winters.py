@@ -106,6 +106,14 @@ def test_refining_ends_in_a_local_minimum_below_the_grid(spark, model_type):
         assert row.sse <= 1.0001 * nearby_errors.min()
 
 
+def test_a_larger_budget_changes_nothing_and_a_binding_one_is_reported(spark):
+    series = HoltWinters().with_settings(series_of(spark, **weekly_series(20)))
+    usual = keyed(holt_winters.fit(series))
+    assert usual == keyed(holt_winters.fit(series, max_steps=10**9))
+    assert all(row.converged for row in usual.values())
+    assert not all(row.converged for row in holt_winters.fit(series, max_steps=1).collect())
+
+
 def test_fitted_weights_do_not_depend_on_the_unit(spark):
     series, model = weekly_series(20), HoltWinters()
     tiny = {key: values * 2.0**-40 for key, values in series.items()}
