@@ -1,20 +1,18 @@
 """Grouping series by the shape of their season."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_at_least
+from forecastframe.kernels import kmeans
 from forecastframe.workspace import materialize
 
-# Starting centres are searched for on a weighted summary of at most about this many profiles.
-SUMMARY_SIZE = 600
-N_STARTS = 300
-# Clustering ends when no more than this share of the series would still change cluster.
-UNSETTLED_SHARE = 0.002
-MAX_PASSES = 100
+# So many runs of k-means go side by side; a single one often ends in a poor local minimum.
+N_STARTS = 48
 
 
 def seasonal_profiles(
@@ -38,17 +36,18 @@ def seasonal_profiles(
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int) -> tuple[DataFrame, DataFrame]:
-    """Cluster by k-means, from a start that is searched for widely.
+    """Cluster by k-means: the best of many runs on all rows, each going on until no row moves.
 
     Returns the rows with their ``cluster`` and their ``distance`` from its mean, and one row
     per ``cluster`` with that ``mean_profile``.
     """
     require_at_least("n_clusters", n_clusters, 1)
     profiles = materialize(profiles, "profiles")
-    centres = means = np.empty((0, 0))
-    if not profiles.isEmpty():
-        centres, means = _settle(profiles, _starting_centres(*_summary(profiles), n_clusters))
-    members = profiles.withColumn("cluster", F.expr(_nearest(centres)))
+    means = np.empty((0, 0))
+    if first := profiles.first():
+        points = profiles.select("profile", F.xxhash64(*profiles.columns).alias("luck"))
+        means = _settle(points, _starting_centres(points, len(first.profile), n_clusters))
+    members = profiles.withColumn("cluster", F.expr(_nearest(means)))
     listed = F.posexplode(F.lit(means.tolist()).cast("array<array<double>>"))
     return (
         members.withColumn("distance", F.expr(f"sqrt({_squared_distances(means)}[cluster])")),
@@ -56,54 +55,36 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int) -> tuple[DataFrame, D
     )
 
 
-def _summary(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Profiles and weights that cluster about as all rows do (Bachem et al. 2018).
+def _starting_centres(points: DataFrame, width: int, n_clusters: int) -> np.ndarray:
+    """For each run, rows drawn by their squared distance from its earlier draws (k-means++)."""
+    centres = np.empty((N_STARTS, 0, width))
+    for _ in range(n_clusters):
+        bids = points.mapInArrow(partial(kmeans.bids, centres), kmeans.BIDS)
+        winners = sorted(bids.groupBy("run").agg(F.expr("max(struct(bid, point)).point")).collect())
+        centres = np.concatenate([centres, [[point] for _, point in winners]], axis=1)
+    return centres
 
-    Frequent and outlying profiles are the likeliest to be picked, and weigh less for it.
+
+def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The cluster means of the run that ends with the least cost.
+
+    One pass serves all unsettled runs and returns a row of sums for each of their clusters.
     """
-    phases = profiles.selectExpr("posexplode(profile) AS (phase, share)").groupBy("phase")
-    per_phase = phases.agg(F.avg("share"), F.var_pop("share")).collect()
-    _, centre, variances = np.array(sorted(per_phase)).T
-    distinct = profiles.groupBy("profile").agg(F.count("*").alias("n"))
-    n_distinct, n_rows = distinct.agg(F.count("*"), F.sum("n")).first()
-    outlying = f"coalesce(try_divide({_squared_distances(centre[None])}[0], {variances.sum()}D), 0)"
-    importance = f"(1 / {n_distinct} + n / {n_rows}D * (1 + {outlying})) / 3"
-    picked = (
-        distinct.withColumn("chance", F.expr(f"least({SUMMARY_SIZE} * {importance}, 1)"))
-        .where("abs(xxhash64(profile) / pow(2, 63)) <= chance")
-        .selectExpr("profile", "n / chance")
-    )
-    points, weights = zip(*sorted(picked.collect()))
-    return np.array(points), np.array(weights)
-
-
-def _starting_centres(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.ndarray:
-    """The best of many runs on the summary; a single one often ends in a poor local minimum."""
-    shuffles = np.random.default_rng(0).random((N_STARTS, len(points))).argsort(axis=1)
-    centres = points[shuffles[:, :n_clusters]]
-    for _ in range(15):
-        costs = np.square(centres).sum(axis=2, keepdims=True) - 2 * centres @ points.T
-        members = weights * (costs == costs.min(axis=1, keepdims=True))
-        sizes = members.sum(axis=2, keepdims=True)
-        centres = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
-    return np.unique(centres[(costs.min(axis=1) @ weights).argmin()], axis=0)
-
-
-def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's steps on all rows; returns the centres that assign them and the clusters' means."""
-    averages = [F.expr(f"avg(profile[{phase}])") for phase in range(centres.shape[1])]
-    previous = None
-    for _ in range(MAX_PASSES):
-        before = "-1" if previous is None else _nearest(previous)
-        counts = F.expr("count(*) AS n"), F.expr(f"count_if(cluster != {before}) AS new")
-        assigned = profiles.withColumn("cluster", F.expr(_nearest(centres)))
-        clusters = assigned.groupBy("cluster").agg(*counts, *averages).collect()
-        if sum(row.new for row in clusters) <= UNSETTLED_SHARE * sum(row.n for row in clusters):
-            break
-        previous, centres = centres, centres.copy()
-        for cluster, _, _, *mean in clusters:
-            centres[cluster] = mean
-    return previous, centres
+    previous, costs = np.full_like(centres, np.nan), np.full(len(centres), np.inf)
+    live = np.arange(len(centres))
+    while len(live):
+        sums = points.mapInArrow(partial(kmeans.sums, centres[live], previous[live]), kmeans.SUMS)
+        cells, values = sums.groupBy("cell").sum("value").toArrow().columns
+        totals = np.zeros((len(live), centres.shape[1], 3 + centres.shape[2]))
+        totals.flat[cells.to_numpy()] = values.to_numpy()
+        sizes, moved, cost, coordinates = np.split(totals, [1, 2, 3], axis=2)
+        previous[live] = centres[live]
+        centres[live] = np.where(sizes > 0, coordinates / np.maximum(sizes, 1), centres[live])
+        # A move lowers the cost, unless rounding tosses a row between two equally near means.
+        unsettled = moved.any(axis=(1, 2)) & (cost.sum(axis=(1, 2)) < costs[live])
+        costs[live] = cost.sum(axis=(1, 2))
+        live = live[unsettled]
+    return np.unique(centres[costs.argmin()], axis=0)
 
 
 def _squared_distances(centres: np.ndarray) -> str:
