@@ -11,11 +11,31 @@ def mean(values: str) -> str:
     return f"try_divide({total(values)}, size({values}))"
 
 
+def middle(ordered: str) -> str:
+    """The median of sorted entries, null if there are none."""
+    lower, upper = (f"get({ordered}, shiftright(size({ordered}) - {less}, 1))" for less in (1, 0))
+    return f"({lower} / 2 + {upper} / 2)"
+
+
 def dot(weights: str, values: str) -> str:
     """The sum of each weight times the entry of ``values`` in the same place."""
     return total(f"transform({weights}, (weight, place) -> weight * {values}[place])")
 
 
+def window_sums(values: str, width: str | int) -> str:
+    """For each entry, the sum of the ``width`` entries from it on; null where they run out.
+
+    Each binary digit of the width doubles the windows, so 2,000 take ten passes. Nothing is
+    subtracted, so a spike leaves no rounding error in the windows that do not hold it.
+    """
+    width = f"least({width}, size({values}) + 1)"
+    digits = f"filter(sequence(29, 0, -1), digit -> shiftright({width}, digit + 1) > 0)"
+    widths = f"transform({digits}, digit -> shiftright({width}, digit))"
+    return f"""aggregate({widths}, {values}, (sums, wide) -> transform(sums, (total, place) ->
+        total + get(sums, place + shiftright(wide, 1))
+              + if(wide % 2 = 1, get({values}, place + wide - 1), 0D)))"""
+
+
 def tail(values: str, count: str | int) -> str:
     """The last ``count`` entries, or all of them if there are fewer."""
     return f"slice({values}, greatest(size({values}) - ({count}), 0) + 1, {count})"

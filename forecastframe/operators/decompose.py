@@ -7,10 +7,11 @@ like any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_at_least
+from forecastframe.functions import arrays
 from forecastframe.functions.binding import evaluate_once
 
 # A trend nearer to zero than this gives no ratio.
@@ -27,11 +28,15 @@ def weighted_moving_average(
     The first weight meets the earliest value. Weights are neither reversed nor rescaled.
     """
     require_at_least("the number of weights", len(weights), 1)
-    in_order = Window.partitionBy(*keys).orderBy("pos")
-    terms = [F.lead("value", ahead).over(in_order) * weight for ahead, weight in enumerate(weights)]
-    full = F.lead("pos", len(weights) - 1).over(in_order).isNotNull()
-    windows = slots.select(*keys, "pos", _add_up(terms).alias("smoothed"), full.alias("_full"))
-    return windows.where("_full").drop("_full")
+    packed = evaluate_once(
+        _packed(slots, keys),
+        vals="_slots.value",
+        _weights=f"CAST(split('{','.join(map(str, map(float, weights)))}', ',') AS ARRAY<DOUBLE>)",
+    )
+    products = f"zip_with(slice(vals, place + 1, {len(weights)}), _weights, (y, w) -> y * w)"
+    windows = f"""transform(slice(_slots, 1, greatest(size(vals) - {len(weights) - 1}, 0)),
+        (slot, place) -> named_struct('pos', slot.pos, 'smoothed', {arrays.total(products)}))"""
+    return packed.select(*keys, F.inline(F.expr(windows)))
 
 
 def centered_moving_average(slots: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
@@ -41,25 +46,25 @@ def centered_moving_average(slots: DataFrame, keys: Sequence[str], period: int)
     """
     require_at_least("period", period, 1)
     half = period // 2
-    window_totals = _totals_by_frame if 2 * half + 1 <= WIDEST_FRAME else _totals_by_block
-    total = F.col("_total")
+    if 2 * half + 1 > WIDEST_FRAME:
+        packed = _with_trends(evaluate_once(_packed(slots, keys), vals="_slots.value"), period)
+        pairs = packed.select(*keys, F.inline(F.arrays_zip("_slots", "_trends")))
+        return pairs.select(*keys, "_slots.*", F.col("_trends").alias("trend"))
+
+    in_order = Window.partitionBy(*keys).orderBy("pos")
+    around = in_order.rowsBetween(-half, half)
+    total = F.when(F.count("value").over(around) == 2 * half + 1, F.sum("value").over(around))
     if period % 2 == 0:
-        total -= F.col("_ends") / 2
-    return window_totals(slots, keys, half).select(*slots.columns, (total / period).alias("trend"))
+        total -= (F.lag("value", half).over(in_order) + F.lead("value", half).over(in_order)) / 2
+    return slots.withColumn("trend", total / period)
 
 
 def flatten_with_trend(series: DataFrame) -> DataFrame:
-    """Slots with ``trend`` as above, for series that each have their own ``period`` column.
-
-    A window frame cannot vary by row, so the averages are taken on the array.
-    """
-    half = "shiftright(period, 1)"
-    window = f"aggregate(sequence(pos - {half}, pos + {half}), 0D, (total, t) -> total + vals[t])"
-    spare = f"if(period % 2 = 0, (vals[pos - {half}] + vals[pos + {half}]) / 2, 0D)"
-    fits = f"pos >= {half} AND pos < size(vals) - {half}"
-    slots = f"""transform(vals, (value, pos) -> named_struct(
-        'pos', pos, 'value', value, 'trend', if({fits}, ({window} - {spare}) / period, NULL)))"""
-    return series.select("*", F.inline(F.expr(slots))).drop("vals")
+    """Slots with ``trend`` as above, for series that each have their own ``period`` column."""
+    slots = """transform(vals, (value, pos) ->
+        named_struct('pos', pos, 'value', value, 'trend', _trends[pos]))"""
+    trended = _with_trends(series, "period")
+    return trended.select("*", F.inline(F.expr(slots))).drop("vals", "_trends")
 
 
 def detrend(trended: DataFrame) -> DataFrame:
@@ -116,9 +121,13 @@ def initial_state(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     intercept and slope of their trend as ``level`` and ``trend``.
     """
     opening = flatten_with_trend(evaluate_once(series, vals="slice(vals, 1, 2 * period)"))
-    line = linear_trend(opening, keys, "trend").drop("n_values")
-    line = line.withColumnsRenamed({"intercept": "level", "slope": "trend"})
-    return seasonal_indices(opening, keys, "period").join(line, list(keys))
+    whole, x = Window.partitionBy(*keys), F.expr("pos - shiftright(period, 1) + 1")
+    line = F.struct(
+        F.regr_intercept("trend", x).over(whole).alias("level"),
+        F.regr_slope("trend", x).over(whole).alias("trend"),
+    )
+    indices = seasonal_indices(opening.withColumn("_line", line), [*keys, "_line"], "period")
+    return indices.select("*", "_line.*").drop("_line")
 
 
 def seasonally_adjust(slots: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
@@ -143,44 +152,16 @@ def seasonally_adjust(slots: DataFrame, keys: Sequence[str], period: int) -> Dat
     )
 
 
-def _totals_by_frame(slots: DataFrame, keys: Sequence[str], half: int) -> DataFrame:
-    """Add the ``_total`` of each full window of ``half`` slots either way, and of its ``_ends``."""
-    in_order = Window.partitionBy(*keys).orderBy("pos")
-    around = in_order.rowsBetween(-half, half)
-    total = F.when(F.count("value").over(around) == 2 * half + 1, F.sum("value").over(around))
-    return slots.withColumns({"_total": total, "_ends": _ends(in_order, half)})
-
-
-def _totals_by_block(slots: DataFrame, keys: Sequence[str], half: int) -> DataFrame:
-    """The same at a cost that the width does not change.
-
-    In blocks as wide as the window, every window is the tail of one block plus the head of the
-    next, and running sums give both.
-    """
-    width, so_far = 2 * half + 1, (Window.unboundedPreceding, Window.currentRow)
-    block = Window.partitionBy(*keys, "_block").rowsBetween(*so_far)
-    in_order = Window.partitionBy(*keys).orderBy("_block", "pos")
-    running = (
-        slots.withColumn("_block", F.expr(f"floor(pos / {width})"))
-        .withColumn("_tail", F.sum("value").over(block.orderBy(F.desc("pos"))))
-        .withColumn("_head", F.sum("value").over(block.orderBy("pos")))
-        .withColumn("_known", F.count("value").over(in_order.rowsBetween(*so_far)))
-    )
-
-    def at(name: str, offset: int, default: int | None = None) -> Column:
-        return F.lead(name, offset, default).over(in_order)
-
-    one_block = F.expr(f"pmod(pos - {half}, {width}) = 0")
-    total = at("_tail", -half) + F.when(one_block, 0).otherwise(at("_head", half))
-    full = at("_known", half) - at("_known", -half - 1, 0) == width
-    return running.withColumns({"_total": F.when(full, total), "_ends": _ends(in_order, half)})
-
-
-def _ends(in_order: WindowSpec, half: int) -> Column:
-    return F.lag("value", half).over(in_order) + F.lead("value", half).over(in_order)
+def _packed(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series, with its ``_slots`` in order; the calendar bounds their number."""
+    slot = F.struct("pos", *(name for name in slots.columns if name not in (*keys, "pos")))
+    return slots.groupBy(*keys).agg(F.sort_array(F.collect_list(slot)).alias("_slots"))
 
 
-def _add_up(terms: Sequence[Column]) -> Column:
-    """The sum as a balanced tree, which stays shallow for any number of terms."""
-    middle = len(terms) // 2
-    return _add_up(terms[:middle]) + _add_up(terms[middle:]) if middle else terms[0]
+def _with_trends(series: DataFrame, period: int | str) -> DataFrame:
+    """Add the centred means of ``vals`` as ``_trends``; an even period averages two windows."""
+    first = f"place - shiftright({period}, 1)"
+    both = f"get(_sums, {first}) / 2 + get(_sums, {first} + 1 - {period} % 2) / 2"
+    summed = evaluate_once(series, _sums=arrays.window_sums("vals", period))
+    trends = f"transform(vals, (_, place) -> ({both}) / {period})"
+    return evaluate_once(summed, _trends=trends).drop("_sums")
