@@ -1,13 +1,15 @@
 """Queries that build a stored table, update it step by step, and return what it then holds.
 
-Given the ``folder`` of a run that stopped, each goes on with the first step that is missing.
+Given the ``folder`` of an earlier run, each goes on with the first step that is missing. All but
+the backfill also take in the rows that the table has gained since.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastframe.jobs import incremental, maintenance
-from forecastframe.operators import align, holt_winters, reshape
 from forecastframe.plans import customs
 from forecastframe.plans.customs import (
     DECLARATION,
@@ -17,13 +19,11 @@ from forecastframe.plans.customs import (
     WEEKLY_MULTIPLICATIVE,
     day,
 )
-from forecastframe.sources.stored import ResultTable, SummaryTable
+from forecastframe.sources.stored import SummaryTable
 from forecastframe.sources.tables import read_table
 from forecastframe.time_index import ALL_DAYS
 from forecastframe.workspace import run_folder
 
-_JULY_FIRST = "TIMESTAMP_NTZ'2018-07-01'"
-
 
 def daily_totals_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily totals per lane, merged together from one delivery for each month of booking."""
@@ -53,16 +53,12 @@ def hw_state_roll_forward(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """The lanes' additive models as stored in June, then advanced through July's rows alone."""
-    june = customs.WEEKLY_ADDITIVE.fit(customs.lane_series(spark, data_dir))
-    june = june.where("status = 'ok'").select(*LANE, *holt_winters.MODEL_COLUMNS)
-    models = ResultTable(folder or run_folder(spark, "holt-winters-states"), june, LANE)
-    models.upsert("2018-06", june)
-
-    july = read_table(spark, data_dir, "declarations").where(f"acpt_date >= {_JULY_FIRST}")
-    july_totals = align.to_slots(customs.prices(july, customs.THROUGH_JULY), LANE, "sum")
-    incremental.roll_forward(models, "2018-07", reshape.to_points(july_totals, LANE))
+    rows = customs.bookings(read_table(spark, data_dir, "declarations"), customs.THROUGH_JULY)
+    folder = folder or run_folder(spark, "holt-winters-states")
+    models = maintenance.RolledModels(rows, LANE, folder, customs.WEEKLY_ADDITIVE, END_OF_JUNE)
+    _deliver(rows, F.lit(0), folder, models.upsert)
 
-    weekdays = models.read().selectExpr("*", "posexplode(season) AS (phase, effect)")
+    weekdays = models.result.read().selectExpr("*", "posexplode(season) AS (phase, effect)")
     return weekdays.select(
         *LANE,
         F.expr("phase + 1 AS day_of_week"),
@@ -75,27 +71,15 @@ def hw_state_roll_forward(
 
 def refresh_late_series(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """July's forecasts as stored on 30 June, redone for the lanes that got late declarations."""
-    declarations = read_table(spark, data_dir, "declarations")
-    on_time = customs.prices(declarations.where(f"received_at < {_JULY_FIRST}"))
-    late = customs.prices(declarations.where(f"received_at >= {_JULY_FIRST}"))
+    booked = customs.bookings(read_table(spark, data_dir, "declarations"), customs.TRAINING)
+    rows = booked.withColumn("late", F.col("arrival_pos") > END_OF_JUNE)
     folder = folder or run_folder(spark, "refresh")
-    forecasts = maintenance.stored_forecasts(
-        on_time, LANE, folder, WEEKLY_MULTIPLICATIVE, HORIZON, END_OF_JUNE
-    )
-    forecasts.upsert("on time", on_time)
-    forecasts.upsert("late", late)
-
-    previous = forecasts.result.read(as_of="on time").selectExpr(
-        *LANE, "step", "forecast AS previous_forecast"
-    )
-    refreshed = forecasts.touched("late").withColumn("refreshed", F.lit(True))
-    return (
-        forecasts.result.read()
-        .join(previous, [*LANE, "step"], "left")
-        .join(refreshed, list(LANE), "left")
-        .fillna(False, ["refreshed"])
-        .select(*LANE, day("forecast_date"), "previous_forecast", "forecast", "refreshed")
+    forecasts = maintenance.revised_forecasts(
+        rows, LANE, folder, WEEKLY_MULTIPLICATIVE, HORIZON, END_OF_JUNE
     )
+    _deliver(rows, F.col("late").cast("int"), folder, forecasts.upsert)
+    columns = ("previous_forecast", "forecast", "refreshed")
+    return forecasts.result.read().select(*LANE, day("forecast_date"), *columns)
 
 
 def forecast_backfill_restart(
@@ -111,3 +95,13 @@ def forecast_backfill_restart(
         customs.MONTH_ENDS,
     )
     return history.select(day("origin_date", "origin"), *LANE, day("forecast_date"), "forecast")
+
+
+def _deliver(
+    rows: DataFrame, number: Column, folder: str, upsert: Callable[[str, DataFrame], None]
+) -> None:
+    """Pass each declaration to ``upsert`` once, in a delivery for each ``number``."""
+    ledger = incremental.Ledger(f"{folder}/ledger", rows, DECLARATION)
+    ledger.record_each(rows, number)
+    for name in ledger.names():
+        upsert(name, ledger.new_rows(name))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from forecastframe.models import HoltWinters
 from forecastframe.operators import align, arima, ensemble, holt_winters, reshape
 from forecastframe.operators.anomalies import MARGIN
 from forecastframe.operators.evaluation import mean_absolute_error
-from forecastframe.sources.stored import PartTable, SummaryTable
+from forecastframe.sources.stored import Layout, ResultTable, SummaryTable
 from forecastframe.streaming.runner import StreamJob
 
 
@@ -20,25 +21,33 @@ from forecastframe.streaming.runner import StreamJob
 class DriftPolicy:
     """When models are checked and what counts as drift; all spans are in slots.
 
-    A check covers history up to one of the positions in ``checks`` and is held ``settle`` slots
-    later, once that history is fairly complete. A model has drifted if its mean absolute error
+    A check covers history up to one of the rising positions in ``checks``, as far as it arrives
+    within ``settle`` slots after that. It is due once ``quorum`` rows have arrived at its position
+    or later, so no single wrong time calls it early. A model has drifted if its mean absolute error
     over the last ``window``, on at least ``min_errors`` values, exceeds ``tolerance`` times its
-    one-step error in training. After ``lifetime`` it is replaced in any case.
+    one-step error in training. It is replaced in any case before its ``lifetime`` runs out.
     """
 
-    checks: range
+    checks: Sequence[int]
     settle: int = 2
+    quorum: int = 3
     window: int = 14
     min_errors: int = 5
     tolerance: float = 1.5
     lifetime: int = 92
 
     def __post_init__(self) -> None:
-        require_at_least("the step between checks", self.checks.step, 1)
+        require_at_least("the number of checks", len(self.checks), 1)
+        for earlier, later in pairwise(self.checks):
+            require_at_least("the step between checks", later - earlier, 1)
         require_at_least("settle", self.settle, 0)
-        for name in ("window", "min_errors", "lifetime"):
+        for name in ("quorum", "window", "min_errors", "lifetime"):
             require_at_least(name, getattr(self, name), 1)
 
+    def after(self, check: int) -> int:
+        """The next check, or the next position if there is none."""
+        return next((later for later in self.checks if later > check), check + 1)
+
 
 def refit_on_drift(
     observed: DataFrame,
@@ -50,35 +59,53 @@ def refit_on_drift(
 ) -> StreamJob:
     """Keep a registry of model versions for summed observations with an ``arrival_pos`` column.
 
-    A check is due when a row arrives after its settling time, and sees exactly the rows that
-    had arrived by then. So a feed in arrival order gives the same versions however it is
-    batched. Series without a model, or with a drifted or expired one, get both families
-    fitted, and the one with the smaller one-step error is published with its forecast ``path``.
+    Series without a model, or with a drifted or expired one, get both families fitted, and the one
+    with the smaller one-step error is published with its forecast ``path``. When rows that belong
+    to a check turn up after it was held, it and the later checks are held again for their series.
+    So a feed gives the same versions in any order and any batches.
     """
-    first, step = policy.checks.start, policy.checks.step
-    waited = f"greatest(arrival_pos - {policy.settle} - {first}, 0)"
-    rows = observed.withColumn("seen_by", F.expr(f"{first} + {step} * ceil({waited} / {step})"))
-    merge = {"value": "sum(value)", "arrival_pos": "max(arrival_pos)"}
-    totals = SummaryTable(f"{folder}/totals", rows, [*keys, "pos", "seen_by"], merge)
-
-    def history(check: int) -> DataFrame:
-        known = totals.read().where(f"pos <= {check} AND seen_by <= {check}")
+    checks = f"array({', '.join(map(str, policy.checks))})"
+    covers = f"check -> pos <= check AND arrival_pos <= check + {policy.settle}"
+    rows = observed.withColumns(
+        {
+            "seen_by": F.expr(f"array_min(filter({checks}, {covers}))"),
+            "reached": F.expr(f"array_max(filter({checks}, check -> check <= arrival_pos))"),
+            "n_rows": F.lit(1).cast("long"),
+        }
+    )
+    summed, layout = {"value": "sum(value)"}, Layout(keys)
+    totals = SummaryTable(f"{folder}/totals", rows, [*keys, "pos", "seen_by"], summed, layout)
+    clock = SummaryTable(f"{folder}/clock", rows, ["reached"], {"n_rows": "sum(n_rows)"})
+
+    def history(check: int, scope: DataFrame | None = None) -> DataFrame:
+        known = totals.read(scope).where(f"seen_by <= {check}")
         return reshape.to_points(align.to_slots(known, keys, "sum"), keys)
 
-    never_fitted = history(first).selectExpr(
-        "*", "0 AS version", "'new' AS reason", "double(NULL) AS live_mae"
-    )
-    registry = PartTable(f"{folder}/models", _refit(never_fitted, keys, first, seasonal, policy))
+    unfitted = history(0).selectExpr("*", "0 AS version", "'' AS reason", "0D AS live_mae")
+    like = _refit(unfitted, keys, 0, seasonal, policy)
+    registry = ResultTable(f"{folder}/models", like, [*keys, "trained_through"], layout)
+
+    def hold(check: int, commit: str) -> None:
+        held_before = any(name.startswith(f"check {check} ") for name in registry.commits())
+        inputs = totals.changes(commit) if held_before else totals.read()
+        scope = inputs.where(f"seen_by <= {check}").select(*keys).distinct()
+        if scope.isEmpty():
+            return
+        versions = registry.read(scope).where(f"trained_through < {check}")
+        due = _due_for_refit(history(check, scope), versions, keys, check, policy)
+        registry.replace(
+            f"check {check} after {commit}",
+            scope.withColumn("trained_through", F.lit(check)),
+            _refit(due, keys, check, seasonal, policy),
+        )
 
     def sink(commit: str, batch: DataFrame) -> None:
-        totals.upsert(commit, batch)
-        now = totals.changes(commit).agg(F.max("arrival_pos")).first()[0]
+        totals.upsert(commit, batch.where("seen_by IS NOT NULL"))
+        clock.upsert(commit, batch.where("reached IS NOT NULL"))
+        arrivals = clock.read().collect()
         for check in policy.checks:
-            if now is None or now <= check + policy.settle:
-                break
-            if (name := f"check-{check}") not in registry.names():
-                due = _due_for_refit(history(check), registry.read(), keys, check, policy)
-                registry.publish(name, _refit(due, keys, check, seasonal, policy))
+            if sum(row.n_rows for row in arrivals if row.reached >= check) >= policy.quorum:
+                hold(check, commit)
 
     return StreamJob(rows, sink, folder, registry, row_id)
 
@@ -97,7 +124,7 @@ def _due_for_refit(
         WHEN version IS NULL THEN 'new'
         WHEN size(actuals) >= {policy.min_errors}
              AND live_mae > {policy.tolerance}D * rmse + {MARGIN}D THEN 'drift'
-        WHEN {check + policy.checks.step} > origin + size(path) THEN 'expired' END"""
+        WHEN {policy.after(check)} > origin + size(path) THEN 'expired' END"""
     return (
         evaluate_once(judged, live_mae=mean_absolute_error("path"))
         .select(*keys, "points", "live_mae", "version", F.expr(reason).alias("reason"))

@@ -69,6 +69,17 @@ class TimeIndex:
         """Position of the last slot."""
         return self.size - 1
 
+    def part(self, first: int, last: int) -> TimeIndex:
+        """The index of the slots from position ``first`` through ``last``."""
+        if self.unit == "month":
+            year, month = divmod(
+                12 * self.start.year + self.start.month - 1 + first * self.count, 12
+            )
+            start = self.start.replace(year=year, month=month + 1)
+        else:
+            start = self.start + timedelta(**{f"{self.unit}s": first * self.count})
+        return replace(self, start=start, size=last - first + 1)
+
     def position_of(self, moment: Moment) -> int:
         """Position of the slot that holds ``moment``; it may lie outside the index."""
         moment = _wall_clock(moment, self.tz)
@@ -79,13 +90,17 @@ class TimeIndex:
 
     def position(self, ts: str) -> Column:
         """Position of the zone-free time ``ts``, a column name or SQL expression."""
+        return F.expr(self.position_sql(ts))
+
+    def position_sql(self, ts: str) -> str:
+        """``position`` as SQL."""
         if self.unit == "month":
             elapsed = f"12 * (year({ts}) - {self.start.year}) + month({ts}) - {self.start.month}"
         elif self.unit == "day":
             elapsed = f"datediff(CAST({ts} AS DATE), {self._start_date})"
         else:
             elapsed = f"CAST(CAST({ts} AS TIMESTAMP_NTZ) - {self._start_time} AS BIGINT) / 60"
-        return F.expr(f"CAST(floor(({elapsed}) / {self.count}) AS INT)")
+        return f"CAST(floor(({elapsed}) / {self.count}) AS INT)"
 
     def label(self, pos: str | int = "pos") -> Column:
         """Start of the slot at ``pos``: a zone-free time for minute steps, else a date.

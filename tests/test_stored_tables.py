@@ -1,13 +1,18 @@
 """Stored tables and the batch jobs on them: repeated steps, and stops at the worst moment."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from forecastframe import HoltWinters
 from forecastframe.jobs import incremental, maintenance
+from forecastframe.operators import reshape
 from forecastframe.plans import customs, upkeep
-from forecastframe.sources.stored import PartTable, ResultTable, SummaryTable
+from forecastframe.sources.stored import Layout, PartTable, ResultTable, SummaryTable
 from forecastframe.sources.tables import read_table
 from tests.catalogue import STATEMENTS
+from tests.made_up_tables import build_tables, write_table
 from tests.support import (
     KEY,
     Stopped,
@@ -41,7 +46,47 @@ def test_summaries_merge_once_per_commit_and_across_snapshots(spark, tmp_path):
         table.upsert(str(number), slots_of(spark, a=[number, number], b=[1]))
     assert sorted(tuples(table.read())) == [("a", 30), ("b", 5)]
     assert tuples(table.read(frame(spark, [("a",)], "key STRING"), as_of="4")) == [("a", 20)]
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 2
+    assert len({path.split("/")[-3] for path in table.read().inputFiles()}) <= 2
+
+
+def test_a_scope_reads_only_its_cells_and_compaction_leaves_the_others(spark, tmp_path):
+    layout = Layout(KEY, "pos", span=10, n_buckets=4)
+    table = SummaryTable(str(tmp_path), slots_of(spark), SLOT, SUM, layout, snapshot_every=2)
+    table.upsert("load", slots_of(spark, **dict.fromkeys("abcdefghijklmnop", [1] * 30)))
+    recent = frame(spark, [("a", 28)], "key STRING, since INT")
+    loaded, own = (set(rows.inputFiles()) for rows in (table.read(), table.read(recent)))
+    assert (len(loaded), len(own)) == (12, 1)
+    for commit in ("first", "second"):
+        table.upsert(commit, frame(spark, [("a", 29, 1.0)], "key STRING, pos INT, value DOUBLE"))
+    compacted = set(table.read().inputFiles())
+    assert len(compacted) == 12 and loaded - compacted == own
+    reopened = SummaryTable(str(tmp_path), slots_of(spark), SLOT, SUM, layout._replace(n_buckets=9))
+    assert sorted(tuples(reopened.read(recent))) == [("a", 28, 1), ("a", 29, 3)]
+
+
+def test_a_view_goes_on_from_the_last_checkpoint_before_a_change(spark, tmp_path):
+    model, given = HoltWinters("multiplicative", 2, (0.3, 0.1, 0.1)), []
+    smoothing = maintenance.resumable_smoothing(
+        KEY, model, lambda s: model.fit(s).select(*KEY, "sse")
+    )
+
+    def watched(slots, starts):
+        given.append([row.pos for row in slots.collect()])
+        return smoothing.rows(slots, starts)
+
+    totals = maintenance.stored_totals(slots_of(spark), KEY, str(tmp_path), era_slots=10)
+    view = incremental.ResumingView(
+        totals, smoothing._replace(rows=watched), f"{tmp_path}/sse", KEY
+    )
+    slots = slots_of(spark, a=[5 + pos % 2 + pos % 7 for pos in range(50)]).where(
+        "pos NOT IN (29, 40)"
+    )
+    arrivals = ["pos < 35", "pos BETWEEN 36 AND 44", "pos = 35", "pos > 44"]
+    for commit in arrivals:
+        view.upsert(commit, slots.where(commit))
+    assert [min(positions) for positions in given[1:]] == [0, 28, 28, 39]
+    whole = model.fit(reshape.to_series(reshape.to_points(slots, KEY)))
+    assert_same_rows(view.result.read(), whole.select(*KEY, "sse"))
 
 
 def test_replacing_a_scope_updates_inserts_and_deletes(spark, tmp_path):
@@ -108,7 +153,7 @@ def test_backfill_redoes_only_what_is_unfinished_or_asked_for(spark, odd_dir, tm
 
 
 @pytest.mark.parametrize(
-    ("query", "last_commit"), [(upkeep.hw_state_roll_forward, 2), (upkeep.refresh_late_series, 4)]
+    ("query", "last_commit"), [(upkeep.hw_state_roll_forward, 5), (upkeep.refresh_late_series, 6)]
 )
 def test_an_update_can_be_resumed_and_repeated(spark, odd_dir, tmp_path, query, last_commit):
     with stop_at_commit(last_commit), pytest.raises(Stopped):
@@ -116,3 +161,18 @@ def test_an_update_can_be_resumed_and_repeated(spark, odd_dir, tmp_path, query,
     resumed, repeated = query(spark, odd_dir, str(tmp_path)), query(spark, odd_dir, str(tmp_path))
     assert sorted(repeated.inputFiles()) == sorted(resumed.inputFiles())
     assert_same_rows(repeated, run_sql(odd_dir, STATEMENTS[query]))
+
+
+@pytest.mark.parametrize(
+    ("query", "cut"),
+    [
+        (upkeep.daily_totals_upsert, datetime(2018, 1, 15)),
+        (upkeep.refresh_late_series, datetime(2018, 7, 3)),
+        (upkeep.hw_state_roll_forward, datetime(2018, 7, 15)),
+    ],
+)
+def test_a_second_wave_of_rows_ends_on_the_one_pass_result(spark, odd_dir, tmp_path, query, cut):
+    first_wave = [row for row in build_tables()["declarations"] if row[-1] < cut and row[0] % 9]
+    write_table(tmp_path / "declarations.parquet", "declarations", first_wave)
+    query(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(query(spark, odd_dir, f"{tmp_path}/job"), run_sql(odd_dir, STATEMENTS[query]))

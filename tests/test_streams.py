@@ -1,6 +1,7 @@
 """Streams end on the one-pass result, whatever the order, the batches and the crashes."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,27 @@ def test_order_batching_and_a_crash_change_nothing(spark, tmp_path, query, table
     assert_same_rows(catch_up(), run_sql(str(tmp_path), STATEMENTS[query]))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        live.stream_fill_linear,
+        live.stream_moving_average,
+        live.stream_terminal_outages,
+        live.stream_anomaly_alerts,
+    ],
+)
+def test_a_feed_in_order_is_derived_from_checkpoints(spark, tmp_path, query):
+    inbox, cut = tmp_path / "terminal_readings.parquet", datetime(2018, 6, 29, 2)
+    inbox.mkdir()
+    for later in (False, True):
+        rows = [
+            row for row in build_tables()["terminal_readings"] if ((row[1] or cut) > cut) == later
+        ]
+        write_table(inbox / f"{later}.parquet", "terminal_readings", rows)
+        result = query(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(result, run_sql(str(tmp_path), STATEMENTS[query]))
+
+
 class Inbox:
     """A folder that is read as a stream, one file per batch."""
 
@@ -97,6 +119,15 @@ def test_a_late_row_moves_the_running_error_of_later_days(spark, tmp_path):
     ]
 
 
+def test_the_running_error_carries_over_from_an_earlier_era(spark, tmp_path):
+    inbox, days = Inbox(tmp_path, slots_of(spark)), slots_of(spark, a=[3] * 100)
+    forecasts = slots_of(spark, a=[1] * 100).withColumnRenamed("value", "forecast")
+    inbox.deliver(days.where("pos < 95"))
+    inbox.deliver(days.where("pos >= 95"))
+    tracked = totals.forecast_tracking(inbox.stream, KEY, f"{tmp_path}/job", forecasts).catch_up()
+    assert sorted(row.running_error for row in tracked.collect()) == list(range(2, 202, 2))
+
+
 def test_a_restated_day_wins_whichever_file_comes_first(spark, odd_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -112,12 +143,13 @@ def test_a_restated_day_wins_whichever_file_comes_first(spark, odd_dir, tmp_path
     assert_same_rows(stored, run_sql(odd_dir, live_sql.STREAM_CSV_DAILY_VALUES))
 
 
-def test_model_versions_do_not_depend_on_batching(spark, tmp_path):
+def test_model_versions_depend_on_neither_batching_nor_order_nor_a_wrong_time(spark, tmp_path):
     rows = [
         (key, pos, (10.0 + pos % 2) * (5 if key == "jumps" and pos > 22 else 1), pos)
         for key in ("steady", "jumps")
         for pos in range(35)
     ]
+    rows.append(("steady", 3, 1.0, 22_000))
     feed = frame(spark, rows, "key STRING, pos INT, value DOUBLE, arrival_pos INT")
     policy = drift.DriftPolicy(checks=range(20, 50, 10), lifetime=15)
 
@@ -137,3 +169,6 @@ def test_model_versions_do_not_depend_on_batching(spark, tmp_path):
         ("steady", 2, 30, "expired"),
     ]
     assert_same_rows(versions("in turn", "pos < 9", "pos BETWEEN 9 AND 27", "pos > 27"), at_once)
+    assert_same_rows(
+        versions("shuffled", "pos % 4 = 1 OR pos > 24", "pos % 4 != 1 AND pos < 25"), at_once
+    )
