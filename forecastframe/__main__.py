@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from forecastframe.jobs.forecast_job import run_forecast_job
 from forecastframe.models import MODEL_NAMES
-from forecastframe.sources.csv_files import DEFAULT_LAYOUT, CsvLayout
+from forecastframe.operators.align import AGGREGATES
+from forecastframe.sources.csv_files import DEFAULT_LAYOUT, TIME_FORMATS, CsvLayout
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -28,6 +29,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--period", type=int, default=7, help="steps in a season")
     add("--horizon", type=int, default=31, help="steps to forecast")
     add("--step", default="1 day", help="length of a step")
+    add("--agg", choices=AGGREGATES, default="last", help="how the figures of a step merge")
+    add("--time-format", choices=TIME_FORMATS, default="plain", help="how times are spelled")
     add("--time-col", default=DEFAULT_LAYOUT.time, help="column of the time")
     add("--key-col", default=DEFAULT_LAYOUT.key, help="column of the series key")
     add("--value-col", default=DEFAULT_LAYOUT.value, help="column of the measure")
@@ -37,10 +40,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job, then print its folder and how many keys got each status."""
+    """Run the job, then print its folder, its keys by status and its rejected lines."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
-    layout = CsvLayout(*(options.pop(name) for name in ("time_col", "key_col", "value_col")))
+    roles = [options.pop(name) for name in ("time_col", "key_col", "value_col")]
+    layout = CsvLayout(*roles, time_format=options.pop("time_format"))
     spark = SparkSession.builder.appName("forecastframe").getOrCreate()
     try:
         run = run_forecast_job(spark, layout=layout, **options)
@@ -49,6 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(run.folder)
     for status, keys in sorted(run.models.groupBy("status").count().collect()):
         print(f"{status}: {keys}")
+    print(f"rejected lines: {sum(run.rejected_lines.values())}")
 
 
 if __name__ == "__main__":

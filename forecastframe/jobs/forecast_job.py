@@ -1,28 +1,35 @@
 """The batch job, file to file: CSV figures in, a forecast per key out."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecastframe.arguments import require_at_least
-from forecastframe.jobs.predictor import Predictor
+from forecastframe.arguments import require_at_least, require_choice
 from forecastframe.models import model_named
+from forecastframe.operators import reshape
+from forecastframe.operators.align import AGGREGATES
 from forecastframe.sources import csv_files, text_sink
 from forecastframe.sources.csv_files import DEFAULT_LAYOUT, CsvLayout
 from forecastframe.time_index import Moment, TimeIndex
 from forecastframe.workspace import store
 
 _KEYS = ["series_key"]
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """The ``folder`` that a run wrote, its ``forecasts`` and the ``models`` of all keys."""
+    """The ``folder`` that a run wrote, its tables, and its rejected lines counted by reason."""
 
     folder: str
     forecasts: DataFrame
     models: DataFrame
+    tally: DataFrame
+    rejected_lines: dict[str, int]
+    values_only: bool
 
 
 def run_forecast_job(
@@ -38,33 +45,70 @@ def run_forecast_job(
     *,
     layout: CsvLayout = DEFAULT_LAYOUT,
     step: str = "1 day",
+    agg: str = "last",
     values_only: bool = False,
     keep_rejected: bool = False,
     run_time: datetime | None = None,
 ) -> ForecastRun:
     """Fit one model per key of the CSV files at ``input_path`` and deliver its forecast.
 
-    Arguments are checked before any data is read. The latest figure of a key and slot counts,
-    and gaps are interpolated. The new folder, ``output_prefix`` plus the run time, receives:
+    Arguments are checked before any data is read. ``agg`` merges the figures of a key and slot, by
+    default into the latest, and gaps are interpolated. The new folder, ``output_prefix`` plus the
+    run time, receives:
 
     forecasts
         Text lines of key, step, date and forecast, or of the forecast alone with ``values_only``.
     models
-        Parquet: each key's status, parameters and scores. Keys are fitted once, for this table.
+        Parquet: the status of every key, even of one without a usable figure, with its parameters,
+        scores, ``n_obs`` figures and their ``last_time``. Keys are fitted once, for this table.
+    tally
+        Parquet: every line, counted by key and slot or by the reason it was rejected for.
     rejected
         Parquet, with ``keep_rejected``: the unusable lines and why, at the cost of a second read.
     """
     model = model_named(model_name, model_type, period)
     require_at_least("horizon", horizon, 1)
+    require_choice("agg", agg, AGGREGATES)
     index = TimeIndex.between(start, end, step)
 
     folder = text_sink.stamped_folder(spark, output_prefix, run_time)
     lines = csv_files.read_csv(spark, input_path, layout)
-    predictor = Predictor(csv_files.accepted(lines), _KEYS, "ts", "value", index)
-    models = store(predictor.fit(model), f"{folder}/models")
-    forecasts = predictor.predict(model, horizon, fitted=models)
-    delivered = forecasts.select(*_KEYS, "step", "ts", "forecast")
-    text_sink.write_forecasts(delivered, _KEYS, f"{folder}/forecasts", values_only)
+    tally = store(_tally(lines, index, agg), f"{folder}/tally")
+    rejected_lines = dict(tally.where("reason IS NOT NULL").select("reason", "n_lines").collect())
+    _log.log(
+        logging.WARNING if rejected_lines else logging.INFO, "rejected lines: %s", rejected_lines
+    )
     if keep_rejected:
         store(csv_files.rejected(lines), f"{folder}/rejected")
-    return ForecastRun(folder, forecasts, models)
+
+    figures = F.sum("n_used").alias("n_obs"), F.max("last_time").alias("last_time")
+    series = reshape.to_series(reshape.to_points(tally.where("reason IS NULL"), _KEYS, *figures))
+    fitted = model.fit(series).select(*_KEYS, *model.model_columns, "n_obs", "last_time")
+    models = store(fitted, f"{folder}/models")
+    forecasts = model.forecast(models, horizon, index.last).select(
+        *_KEYS, "step", index.label().alias("ts"), "forecast", *model.report_columns
+    )
+    delivered = forecasts.drop(*model.report_columns)
+    text_sink.write_forecasts(delivered, _KEYS, f"{folder}/forecasts", values_only)
+    return ForecastRun(folder, forecasts, models, tally, rejected_lines, values_only)
+
+
+def _tally(lines: DataFrame, index: TimeIndex, agg: str) -> DataFrame:
+    """One pass over the files. Lines outside the index have no ``pos``, rejected ones no key."""
+    start, end = (index.label(pos).cast("timestamp_ntz") for pos in (0, index.size))
+    usable = F.col("reason").isNull()
+    inside = usable & (F.col("ts") >= start) & (F.col("ts") < end)
+    placed = lines.select(
+        "reason",
+        F.when(usable, F.col("series_key")).alias("series_key"),
+        F.when(inside, index.position("ts")).alias("pos"),
+        F.when(inside & F.col("value").isNotNull(), F.col("ts")).alias("ts"),
+        F.when(inside, F.col("value")).alias("value"),
+    )
+    return placed.groupBy("reason", *_KEYS, "pos").agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("count(value) AS n_priced"),
+        F.expr("least(count(value), 1)" if agg == "last" else "count(value)").alias("n_used"),
+        F.expr("max(ts) AS last_time"),
+        F.expr(f"if(count(value) > 0, double({AGGREGATES[agg]}), NULL) AS value"),
+    )

@@ -2,10 +2,11 @@
 
 A request has ``request_id``, ``series_key``, ``model_name``, ``model_type``, ``period``,
 ``horizon``, and the zone-free training bounds ``start_time`` and ``end_time``. Rows that agree
-in ``request_id`` are retries of one request. The history is given as points per ``series_key``
-on the index ``ALL_DAYS``.
+in ``request_id`` are retries of one request. The history is a function from a daily index to the
+slots of each ``series_key`` on it, so that only the days that requests ask for are read.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from forecastframe.models import MODEL_NAMES
 from forecastframe.operators import arima, ensemble, holt_winters, reshape
-from forecastframe.operators.balance import lookup
+from forecastframe.operators.balance import SALTS, spread
 from forecastframe.operators.horizon import unroll
-from forecastframe.time_index import ALL_DAYS
-from forecastframe.workspace import store
+from forecastframe.time_index import ALL_DAYS, TimeIndex
+from forecastframe.workspace import materialize, store
+
+History = Callable[[TimeIndex], DataFrame]
 
 _REPORT_COLUMNS = (*holt_winters.REPORT_COLUMNS, *arima.REPORT_COLUMNS)
 
@@ -44,24 +47,24 @@ def validate(requests: DataFrame) -> DataFrame:
     return checked.withColumn("n_days", F.expr("if(status = 'ok', origin - start_pos + 1, NULL)"))
 
 
-def training_windows(requests: DataFrame, history: DataFrame) -> DataFrame:
+def training_windows(requests: DataFrame, history: History) -> DataFrame:
     """Each request's own range of its key's history: ``pos`` from 0, ``ts`` and ``value``."""
     ranges = requests.select("request_id", "series_key", "start_time", "end_time").distinct()
     usable = _with_bounds(ranges).where("series_key IS NOT NULL AND start_pos <= origin")
-    padded = reshape.to_padded_series(_with_history(usable, history), "start_pos", "origin")
+    with_points = _with_history(usable.withColumn("status", F.lit("ok")), history)
+    padded = reshape.to_padded_series(with_points, "start_pos", "origin")
     day = ALL_DAYS.label("first_pos + pos").alias("ts")
     return reshape.flatten(padded).select("request_id", "pos", day, "value")
 
 
-def serve(requests: DataFrame, history: DataFrame, path: str) -> Answers:
+def serve(requests: DataFrame, history: History, path: str) -> Answers:
     """Fit and forecast every valid request, storing one outcome row per request at ``path``.
 
     A request that is invalid, or whose series cannot be modelled, keeps the reason as its
     ``status`` and affects no other. Requests for one popular key are spread over all tasks.
     """
-    checked = validate(requests)
-    valid = _with_history(checked.where("status = 'ok'"), history)
-    in_range = valid.withColumn("points", F.expr(reshape.points_between("start_pos", "origin")))
+    checked = _with_history(validate(requests), history).withColumnRenamed("status", "verdict")
+    in_range = checked.withColumn("points", F.expr(reshape.points_between("start_pos", "origin")))
     fitted = ensemble.fit_both(
         reshape.to_series(in_range),
         "horizon",
@@ -70,13 +73,12 @@ def serve(requests: DataFrame, history: DataFrame, path: str) -> Answers:
     )
     attempted = fitted.selectExpr(
         "request_id",
-        "if(model_name = 'arima', arima_status, hw_status) AS status",
+        "if(verdict = 'ok', if(model_name = 'arima', arima_status, hw_status), verdict) AS status",
         "origin",
         "coalesce(hw_path, arima_path) AS path",
         *_REPORT_COLUMNS,
     )
-    refused = checked.where("status != 'ok'").select("request_id", "status")
-    outcomes = store(attempted.unionByName(refused, allowMissingColumns=True), path)
+    outcomes = store(attempted, path)
     forecasts = unroll(outcomes, "origin").select(
         "request_id", "step", ALL_DAYS.label().alias("ts"), "forecast", *_REPORT_COLUMNS
     )
@@ -88,11 +90,34 @@ def _with_bounds(requests: DataFrame) -> DataFrame:
     return requests.withColumns(bounds)
 
 
-def _with_history(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Join the points of each request's key.
+def _with_history(requests: DataFrame, history: History) -> DataFrame:
+    """Add to the requests whose ``status`` is ok the ``points`` of their key, on ``ALL_DAYS``.
 
-    When the requested keys are few enough to broadcast, Spark moves the semi-join ahead of the
-    first shuffle, so the histories of all other keys are never built.
+    Requests for one key are salted over the tasks. A key's history is cut to its requested span
+    before it is packed, and again for each salt. When the requested keys are few enough to
+    broadcast, Spark drops the rows of all other keys ahead of the first shuffle.
     """
-    requested = history.join(requests.select("series_key").distinct(), "series_key", "left_semi")
-    return lookup(requests, requested, ["series_key"], ["request_id"])
+    salt = F.pmod(F.xxhash64("request_id"), F.lit(SALTS))
+    routing = {"series_key": F.expr("if(status = 'ok', series_key, NULL)"), "salt": salt}
+    requests = materialize(requests.withColumns(routing), "requests")
+    valid, span = requests.where("status = 'ok'"), (F.min("start_pos"), F.max("origin"))
+    first, last = (pos or 0 for pos in valid.agg(*span).first())
+
+    share = F.struct("salt", span[0].alias("first"), span[1].alias("last")).alias("share")
+    shares = spread(valid, ["series_key"]).groupBy("series_key", "salt").agg(share)
+    wanted = shares.groupBy("series_key").agg(
+        F.expr("collect_list(share) AS shares"),
+        F.expr("min(share.first) AS first"),
+        F.expr("max(share.last) AS last"),
+    )
+    slots = history(ALL_DAYS.part(first, last)).join(valid, "series_key", "left_semi")
+    slots = spread(slots.withColumn("pos", F.col("pos") + first), ["series_key"])
+    trimmed = slots.join(wanted.hint("merge"), "series_key").where("pos BETWEEN first AND last")
+    packed = trimmed.groupBy("series_key").agg(
+        reshape.gathered(), F.expr("first(shares) AS shares")
+    )
+    copies = packed.select("series_key", "points", F.inline("shares")).select(
+        "series_key", "salt", F.expr(reshape.points_between("first", "last")).alias("points")
+    )
+    on = ["series_key", "salt"]
+    return spread(requests, on).join(spread(copies, on).hint("merge"), on, "left").drop("salt")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_at_least
@@ -13,14 +13,19 @@ from forecastframe.operators.balance import spread
 from forecastframe.time_index import TimeIndex
 
 
-def to_points(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather the known slots of each series into one row.
+def to_points(slots: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
+    """Gather the known slots of each series into one row, beside the aggregates ``also``.
 
     The input has one row per slot at most, so the calendar bounds the size of a row however
     many raw observations its key had.
     """
+    return spread(slots, keys).groupBy(*keys).agg(gathered(), *also)
+
+
+def gathered() -> Column:
+    """The aggregate that makes ``points`` of a series' slots."""
     known = "collect_list(struct(pos, value)) FILTER (WHERE value IS NOT NULL)"
-    return spread(slots, keys).groupBy(*keys).agg(F.expr(f"sort_array({known}) AS points"))
+    return F.expr(f"sort_array({known}) AS points")
 
 
 def points_between(first: str | int, last: str | int) -> str:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecastframe.jobs.forecast_job import ForecastRun, run_forecast_job
 from forecastframe.models import HoltWinters
 from forecastframe.operators import align, evaluation, reshape
 from forecastframe.operators.balance import lookup, spread
@@ -23,6 +24,8 @@ _TIME_AND_PRICE = ("acpt_date", "dclr_usd_prc")
 WEEK = 7
 SLOTS_PER_DAY = 288
 HORIZON = 31
+# Amounts are in dollars: less than half a cent is no amount.
+LEAST_AMOUNT = 0.005
 REPORTED_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # Models train on January to June and are verified on July. Both calendars start on a Monday.
@@ -36,6 +39,13 @@ FEED = TimeIndex.between("2018-06-27 00:00", "2018-06-30 23:55", "5 minutes")
 EVENT_DAYS = TimeIndex.between("2024-01-01", "2024-01-30")
 
 EXTRACT_LAYOUT = CsvLayout(header=("ACPT_DATE", "key", "DCLR_USD_PRC"))
+EXPORT_LAYOUT = CsvLayout(
+    time="acpt_date",
+    key="series_key",
+    value="dclr_usd_prc",
+    header=("decl_id", "series_key", "dclr_usd_prc", "acpt_date"),
+    time_format="iso",
+)
 
 WEEKLY_MULTIPLICATIVE = HoltWinters("multiplicative", WEEK, STANDARD_WEIGHTS)
 WEEKLY_ADDITIVE = HoltWinters("additive", WEEK, STANDARD_WEIGHTS)
@@ -65,10 +75,10 @@ def prices(
     return align.observations(declarations, keys, *_TIME_AND_PRICE, index, row_id=DECLARATION)
 
 
-def bookings(declarations: DataFrame, index: TimeIndex) -> DataFrame:
+def bookings(declarations: DataFrame, index: TimeIndex, keys: Sequence[str] = LANE) -> DataFrame:
     """The priced rows of a table or stream, copies included, with their booking day."""
     carry = [*DECLARATION, "received_at"]
-    priced = align.observations(declarations, LANE, *_TIME_AND_PRICE, index, carry=carry)
+    priced = align.observations(declarations, keys, *_TIME_AND_PRICE, index, carry=carry)
     return priced.withColumn("arrival_pos", index.position("received_at"))
 
 
@@ -134,3 +144,28 @@ def extract_folder(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archived lines of the other agency's CSV files into a new folder."""
     archive = read_table(spark, data_dir, "extract_lines")
     return unpack_archive(archive, run_folder(spark, "extracts"))
+
+
+def july_job(
+    spark: SparkSession, files: str, model_name: str = "holtwinters", **options
+) -> ForecastRun:
+    """The batch job on January to June of a folder of CSV files, for July."""
+    return run_forecast_job(
+        spark,
+        input_path=files,
+        output_prefix=f"{run_folder(spark, 'delivery')}/{model_name}_",
+        start="2018-01-01",
+        end="2018-06-30",
+        model_name=model_name,
+        model_type="multiplicative",
+        period=WEEK,
+        horizon=HORIZON,
+        **options,
+    )
+
+
+def july_from_export(spark: SparkSession, files: str) -> DataFrame:
+    """July per lane from exported declarations with ISO times, and what the job read."""
+    run = july_job(spark, files, layout=EXPORT_LAYOUT, agg="sum")
+    dated = run.forecasts.withColumnRenamed("ts", "forecast_date")
+    return dated.join(run.models.select(*LANE, "n_obs", "last_time"), list(LANE))

@@ -1,16 +1,18 @@
 """Queries that run the batch job, the predictor and the request service from end to end."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecastframe.jobs import requests
-from forecastframe.jobs.forecast_job import run_forecast_job
+from forecastframe.jobs.forecast_job import ForecastRun
 from forecastframe.jobs.predictor import Predictor
+from forecastframe.jobs.run_audit import audit_run
 from forecastframe.operators import holt_winters, horizon
 from forecastframe.plans import customs
 from forecastframe.plans.customs import HORIZON, LANE, WEEK
 from forecastframe.sources import csv_files, text_sink
 from forecastframe.sources.tables import read_table
-from forecastframe.time_index import ALL_DAYS
 from forecastframe.workspace import materialize, run_folder, store
 
 
@@ -37,12 +39,18 @@ def forecast_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_job_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job on the agency's files, with fitted weekly multiplicative Holt-Winters."""
-    return _batch_job(spark, data_dir, "holtwinters")
+    return _extracts_job(spark, data_dir).forecasts.withColumnRenamed("ts", "forecast_date")
 
 
 def forecast_job_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job on the agency's files, with automatic ARIMA."""
-    return _batch_job(spark, data_dir, "arima").drop("log_likelihood", "aic")
+    forecasts = _extracts_job(spark, data_dir, model_name="arima").forecasts
+    return forecasts.withColumnRenamed("ts", "forecast_date").drop("log_likelihood", "aic")
+
+
+def forecast_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run of the Holt-Winters batch job made of every line and key of the agency's files."""
+    return audit_run(_extracts_job(spark, data_dir, keep_rejected=True))
 
 
 def predict_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +86,7 @@ def validate_forecast_requests(
 
 def training_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals that each request would train on, laid on its own calendar."""
-    history = customs.lane_points(spark, data_dir, ALL_DAYS)
+    history = partial(customs.lane_totals, spark, data_dir)
     windows = requests.training_windows(_requests(spark, data_dir), history)
     return windows.withColumnsRenamed({"ts": "obs_date", "value": "amount"})
 
@@ -98,27 +106,16 @@ def serve_forecast_requests(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Every valid request answered with its own model; the stored outcomes explain the rest."""
-    history = customs.lane_points(spark, data_dir, ALL_DAYS)
+    history = partial(customs.lane_totals, spark, data_dir)
     outcomes = folder or run_folder(spark, "outcomes")
     answers = requests.serve(_requests(spark, data_dir), history, outcomes)
     dated = answers.forecasts.withColumnRenamed("ts", "forecast_date")
     return dated.drop("sse", "log_likelihood", "aic")
 
 
-def _batch_job(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    run = run_forecast_job(
-        spark,
-        input_path=customs.extract_folder(spark, data_dir),
-        output_prefix=f"{run_folder(spark, 'delivery')}/{model_name}_",
-        start="2018-01-01",
-        end="2018-06-30",
-        model_name=model_name,
-        model_type="multiplicative",
-        period=WEEK,
-        horizon=HORIZON,
-        layout=customs.EXTRACT_LAYOUT,
-    )
-    return run.forecasts.withColumnRenamed("ts", "forecast_date")
+def _extracts_job(spark: SparkSession, data_dir: str, **options) -> ForecastRun:
+    files = customs.extract_folder(spark, data_dir)
+    return customs.july_job(spark, files, layout=customs.EXTRACT_LAYOUT, **options)
 
 
 def _whole_register(spark: SparkSession, data_dir: str) -> Predictor:

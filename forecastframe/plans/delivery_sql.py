@@ -4,6 +4,32 @@ from forecastframe.plans.customs_sql import ADDITIVE_JULY, CSV_ROWS, DAY, PRICED
 
 CSV_SOURCE = statement(CSV_ROWS, "FROM csv_rows")
 
+FORECAST_RUN_AUDIT = statement(
+    CSV_ROWS,
+    """lines AS (
+        SELECT *, acpt_date::DATE AS day, day BETWEEN '2018-01-01' AND '2018-06-30' AS inside,
+               inside AND price IS NOT NULL AND row_number() OVER (
+                   PARTITION BY series_key, day ORDER BY price IS NULL, acpt_date DESC, price DESC
+               ) = 1 AS used
+        FROM csv_rows)""",
+    """counts AS (
+        SELECT series_key, min(price) FILTER (used) AS lowest, count(*) AS n_lines,
+               count(*) FILTER (NOT inside) AS n_outside,
+               count(*) FILTER (inside AND price IS NULL) AS n_unpriced,
+               count(*) FILTER (used) AS n_used,
+               n_lines - n_outside - n_unpriced - n_used AS n_superseded,
+               coalesce(max(day) FILTER (used) - min(day) FILTER (used) + 1 - n_used, 0) AS n_filled
+        FROM lines GROUP BY series_key)""",
+    """SELECT series_key,
+              CASE WHEN n_used + n_filled < 14 THEN 'too_short'
+                   WHEN lowest <= 0 THEN 'non_positive' ELSE 'ok' END AS status,
+              * EXCLUDE (series_key, lowest), if(status = 'ok', 31, 0)::BIGINT AS n_forecasts
+       FROM counts
+       UNION ALL
+       SELECT '', 'rejected', count(*) - (SELECT count(*) FROM csv_rows), 0, 0, 0, 0, 0, 0
+       FROM extract_lines WHERE line_text != 'ACPT_DATE,key,DCLR_USD_PRC'""",
+)
+
 FORECAST_TEXT_SINK = statement(
     ADDITIVE_JULY,
     f"SELECT k AS series_key, step, {DAY} AS forecast_date, forecast FROM lane_forecasts",

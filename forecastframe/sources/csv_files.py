@@ -1,10 +1,11 @@
 """Reading observations from CSV files whose lines cannot be trusted."""
 
 import csv
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_choice
@@ -17,12 +18,19 @@ from forecastframe.sources.tables import file_stream
 # RFC 4180: commas separate fields, and quotes inside a quoted field are doubled.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-# yyyy-MM-dd, with or without HH:mm:ss.
-_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_OFFSET = "Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?"
+# "plain" is yyyy-MM-dd, with or without HH:mm:ss. "iso" also takes a T before the clock, no
+# seconds, fractions of a second, and an offset from UTC.
+TIME_FORMATS = {
+    "plain": rf"\A{_DATE}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?\z",
+    "iso": rf"\A{_DATE}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]+)?)?({_OFFSET})?)?\z",
+}
 # Spark reports the name percent-encoded, but with plus signs as they are.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
@@ -32,15 +40,18 @@ class CsvLayout:
     """Which columns of the files hold time, key and value; all files have the same columns.
 
     ``header`` declares all of them in order. Without it a batch takes them from a header line
-    of the files, and a stream expects just these three.
+    of the files, and a stream expects just these three. ``time_format`` is one of
+    ``TIME_FORMATS``; a time with an offset is read as the same instant in UTC.
     """
 
     time: str = "ACPT_DATE"
     key: str = "key"
     value: str = "DCLR_USD_PRC"
     header: Sequence[str] | None = None
+    time_format: str = "plain"
 
     def __post_init__(self) -> None:
+        require_choice("time format", self.time_format, TIME_FORMATS)
         for name in self.roles:
             require_choice("a column", name, self.header or self.roles)
 
@@ -106,15 +117,28 @@ def read_unpacked(
     return _parse(text, layout, file_name="coalesce(file_name, '')")
 
 
-def _header(text: DataFrame, layout: CsvLayout) -> Sequence[str]:
+def _header_line(text: DataFrame, layout: CsvLayout) -> str:
     if layout.header or text.isStreaming:
-        return layout.header or layout.roles
+        line = io.StringIO()
+        csv.writer(line, lineterminator="").writerow(layout.header or layout.roles)
+        return line.getvalue()
     names = F.split(F.translate("value", '"', ""), ",")
     has_all_roles = F.size(F.array_except(F.lit(list(layout.roles)), names)) == 0
     found = text.where(F.col("value").contains(layout.time) & has_all_roles).first()
     if found is None:
         raise ValueError(f"no header line names all of the columns {layout.roles}")
-    return next(csv.reader([found.value]))
+    return found.value
+
+
+def _time(text: Column, time_format: str) -> Column:
+    pattern = TIME_FORMATS[time_format]
+    time = text.try_cast("timestamp_ntz")
+    if time_format == "iso":
+        offset = F.regexp_extract(text, pattern, 4)
+        clock = F.left(text, F.length(text) - F.length(offset)).try_cast("timestamp_ntz")
+        signed = F.rpad(F.translate(offset, "Z:", "+"), 5, "0").cast("int")
+        time = clock - F.make_dt_interval(hours=(signed / 100).cast("int"), mins=signed % 100)
+    return F.when(text.rlike(pattern), time)
 
 
 def _parse(text: DataFrame, layout: CsvLayout, file_name: str = _FILE_NAME) -> DataFrame:
@@ -123,18 +147,16 @@ def _parse(text: DataFrame, layout: CsvLayout, file_name: str = _FILE_NAME) -> D
     On its own that parser repairs broken quoting, and would read a line that was cut inside a
     quoted value as a smaller value.
     """
-    header = _header(text, layout)
+    header_line = _header_line(text, layout)
+    header = next(csv.reader([header_line]))
     lines = text.selectExpr(f"{file_name} AS file_name", "value AS line")
     well_formed = F.col("line").rlike(rf"\A{','.join([_FIELD] * len(header))}\z")
     schema = ", ".join(f"c{place} STRING" for place in range(len(header)))
     fields = F.when(well_formed, F.from_csv("line", schema, CSV_DIALECT))
-    split = evaluate_once(lines, fields=fields)
+    split = evaluate_once(lines.where(F.col("line") != header_line), fields=fields)
     time, key, value = (F.col(f"fields.c{header.index(name)}") for name in layout.roles)
     typed = evaluate_once(
-        split.where(~(time.eqNullSafe(layout.time) & key.eqNullSafe(layout.key))),
-        ts=F.when(time.rlike(_TIME), time.try_cast("timestamp_ntz")),
-        series_key=key,
-        value=parse_decimal(value),
+        split, ts=_time(time, layout.time_format), series_key=key, value=parse_decimal(value)
     )
     reason = """CASE WHEN trim(line) = '' THEN 'blank'
                      WHEN fields IS NULL THEN 'malformed'

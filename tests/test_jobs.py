@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,10 @@ import pytest
 from forecastframe import Arima, CsvLayout, HoltWinters, Predictor, TimeIndex, run_forecast_job
 from forecastframe.__main__ import main
 from forecastframe.jobs import requests
+from forecastframe.jobs.run_audit import audit_run
 from forecastframe.plans import customs, delivery, live, portfolio, upkeep
 from forecastframe.sources import csv_files, text_sink
 from forecastframe.sources.tables import read_table
-from forecastframe.time_index import ALL_DAYS
 from tests.made_up_tables import write_tables
 from tests.support import KEY, assert_same_rows, close, column, frame, keyed, series_of, tuples
 
@@ -31,7 +32,8 @@ def four_weeks(template: str) -> list[str]:
 
 def test_job_delivers_forecasts_statuses_and_rejected_lines(spark, tmp_path):
     # The last four lines are broken on purpose.
-    awkward = ["2024-01-05,brief,3", "", "2024-01-05,a", "soon,a,1", "2024-01-05,,1"]
+    awkward = ["2024-01-05,brief,3", "2024-01-05,unpriced,N/A", "2023-01-05,outside,1"]
+    awkward += ["", "2024-01-05,a", "soon,a,1", "2024-01-05,,1"]
     lines = ["\ufeffACPT_DATE,key,DCLR_USD_PRC", *four_weeks("{},a,{}"), *awkward]
     (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
     run = run_forecast_job(
@@ -48,7 +50,18 @@ def test_job_delivers_forecasts_statuses_and_rejected_lines(spark, tmp_path):
     assert delivered[0][:3] == ["a", "1", "2024-01-29"]
     assert close([float(fields[3]) for fields in delivered], WEEK)
     statuses = spark.read.parquet(f"{run.folder}/models").select("series_key", "status")
-    assert dict(tuples(statuses)) == {"a": "ok", "brief": "too_short"}
+    assert dict(tuples(statuses)) == {"a": "ok"} | dict.fromkeys(
+        ["brief", "unpriced", "outside"], "too_short"
+    )
+    assert run.rejected_lines == {"blank": 1, "empty_key": 1, "malformed": 1, "bad_time": 1}
+    audit_run(run)
+    assert sorted(tuples(spark.read.parquet(f"{run.folder}/audit"))) == [
+        ("", "rejected", 4, 0, 0, 0, 0, 0, 0),
+        ("a", "ok", 28, 0, 0, 28, 0, 0, 7),
+        ("brief", "too_short", 1, 0, 0, 1, 0, 0, 0),
+        ("outside", "too_short", 1, 1, 0, 0, 0, 0, 0),
+        ("unpriced", "too_short", 1, 0, 1, 0, 0, 0, 0),
+    ]
     assert sorted(tuples(spark.read.parquet(f"{run.folder}/rejected"))) == [
         ("in.csv", "", "blank"),
         ("in.csv", "2024-01-05,,1", "empty_key"),
@@ -62,11 +75,26 @@ def test_command_line_binds_columns_by_name(spark, tmp_path, capsys):
     layout = "--time-col day --key-col lane --value-col usd"
     options = f"--start 2024-01-01 --end 2024-01-28 --horizon 7 --values-only {layout}"
     main([f"{tmp_path}/in.csv", f"{tmp_path}/out_", *options.split()])
-    folder, summary = capsys.readouterr().out.splitlines()
-    assert summary == "ok: 1"
+    folder, *summary = capsys.readouterr().out.splitlines()
+    assert summary == ["ok: 1", "rejected lines: 0"]
     assert close([float(line) for line in lines_of(f"{folder}/forecasts")], WEEK)
 
 
+def test_iso_times_are_read_on_request_and_as_utc(spark, tmp_path):
+    # The session's zone skips this hour.
+    clocks = [
+        "T02:30", " 02:30:00.0", "T02:30:00.000Z", "T11:30:00+09:00", "T01:00-0130", "T03:30+01"
+    ]
+    times = [f"2018-03-11{clock}" for clock in (*clocks, "T25:00", "T02:30+9", "T02:30 CET")]
+    (tmp_path / "in.csv").write_text(
+        "\n".join(["ACPT_DATE,key,DCLR_USD_PRC", *(f"{t},a,1" for t in times)])
+    )
+    assert csv_files.accepted(csv_files.read_csv(spark, str(tmp_path))).isEmpty()
+    lines = csv_files.read_csv(spark, str(tmp_path), CsvLayout(time_format="iso"))
+    expected = [(datetime(2018, 3, 11, 2, 30), None)] * len(clocks) + [(None, "bad_time")] * 3
+    assert tuples(lines.select("ts", "reason")) == expected
+
+
 def test_file_names_come_back_as_they_are(spark, tmp_path):
     (tmp_path / "März 100%+.csv").write_text("ACPT_DATE,key,DCLR_USD_PRC\n2024-01-01,a,1\n")
     assert csv_files.read_csv(spark, str(tmp_path)).first().file_name == "März 100%+.csv"
@@ -80,7 +108,7 @@ def test_a_column_that_the_files_lack_is_an_error(spark, tmp_path):
 
 def test_text_sink_is_an_exact_round_trip(spark, tmp_path):
     keys = ["", " ", " a ", "a,b", '"', '""', 'a"b', "a\\", '\\"']
-    keys += ["a\nb", "a\r\nb", "#a", "null", "부두"]
+    keys += ["a\nb", "a\r\nb", "#a", "null", "부두", 'a\0"b']
     rows = [(key, step, 1e-7 / 3 * 10.0**step) for key in keys for step in (30, 2, 1)]
     forecasts = frame(spark, rows, "key STRING, step INT, forecast DOUBLE")
     text_sink.write_forecasts(forecasts, KEY, f"{tmp_path}/lines")
@@ -124,6 +152,7 @@ def test_no_steps_and_steps_into_the_past_give_no_rows(spark, model):
         delivery.csv_source,
         delivery.forecast_job_arima,
         delivery.predict_holt_winters,
+        delivery.serve_forecast_requests,
         portfolio.weekly_profile_clusters,
         portfolio.pooled_autoregression,
         upkeep.daily_totals_upsert,
@@ -136,7 +165,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 
 def test_every_request_is_answered_or_explained(spark, odd_dir, tmp_path):
     asked = read_table(spark, odd_dir, "forecast_requests").selectExpr("*", "season_len AS period")
-    history = customs.lane_points(spark, odd_dir, ALL_DAYS)
+    history = partial(customs.lane_totals, spark, odd_dir)
     answers = requests.serve(asked, history, f"{tmp_path}/outcomes")
     explained = keyed(answers.unanswered, "request_id")
     answered = {row.request_id for row in answers.forecasts.collect()}
@@ -147,6 +176,14 @@ def test_every_request_is_answered_or_explained(spark, odd_dir, tmp_path):
     }
 
 
+def test_refused_requests_are_stored_as_they_were_sent(spark, odd_dir, tmp_path):
+    verdicts = delivery.validate_forecast_requests(spark, odd_dir, f"{tmp_path}/refused")
+    sent = read_table(spark, odd_dir, "forecast_requests").distinct().drop("season_len")
+    expected = sent.join(verdicts.where("status != 'ok'"), "request_id")
+    assert not expected.isEmpty()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/refused").select(expected.columns), expected)
+
+
 @pytest.mark.parametrize(
     "fault",
     [
@@ -159,6 +196,7 @@ def test_every_request_is_answered_or_explained(spark, odd_dir, tmp_path):
         {"start": "someday"},
         {"start": None},
         {"step": "0 days"},
+        {"agg": "median"},
     ],
     ids=str,
 )
