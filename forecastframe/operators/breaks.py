@@ -1,4 +1,7 @@
-"""Finding the two disturbances that smoothing mistakes for trend: holidays and level shifts."""
+"""Finding the two disturbances that smoothing mistakes for trend: holidays and level shifts.
+
+Both look at observed values only, since filled ones would pass for evidence.
+"""
 
 from collections.abc import Sequence
 
@@ -6,54 +9,80 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_at_least
+from forecastframe.functions import arrays
+from forecastframe.functions.binding import evaluate_once
+from forecastframe.kernels import steps
+from forecastframe.operators.align import on_index
+from forecastframe.time_index import TimeIndex
+
+# A slot is compared with the same phase of up to this many periods before and after it.
+PERIODS_AROUND = 4
 
 
-def shared_effects(adjusted: DataFrame, min_effect: float = 0.1) -> DataFrame:
-    """Per ``pos``: the ``effect`` that positive, seasonally adjusted series have in common.
+def shared_effects(
+    slots: DataFrame, keys: Sequence[str], index: TimeIndex, period: int, min_effect: float = 0.1
+) -> DataFrame:
+    """For every ``pos`` of ``index``, the ``effect`` that all series had in common; 1 is normal.
 
-    It is the geometric mean of the ``remainder`` of ``n_keys`` series. A slot is ``unusual`` if
-    the effect lies further from 1 than both ``min_effect`` and four standard errors.
+    A series trades in a slot if its value is positive, and its normal there is that of the same
+    phase in the periods around it, without the slot itself. The effect is the ``trading_share``,
+    the ``n_keys`` that traded over the number that normally would, times their ``value_ratio``, the
+    geometric mean of their values over their medians. Both are taken relative to the surrounding
+    slots, which removes a common trend. A slot is ``unusual`` if its effect lies further from 1
+    than both ``min_effect`` and four standard errors.
     """
-    logs = adjusted.where("remainder > 0").selectExpr("pos", "ln(remainder) AS log")
+    require_at_least("period", period, 1)
+    dense = on_index(slots.where("value > 0").select(*keys, "pos", "value"), keys, index)
+    phase = Window.partitionBy(*keys, F.col("pos") % period).orderBy("pos")
+    sides = (phase.rowsBetween(-PERIODS_AROUND, -1), phase.rowsBetween(1, PERIODS_AROUND))
+    peers = F.concat(*(F.collect_list("value").over(side) for side in sides))
+    compared = dense.select(
+        "pos",
+        "value",
+        F.sort_array(peers).alias("peers"),
+        sum(F.count("*").over(side) for side in sides).alias("n_peers"),
+    )
+    logs = compared.selectExpr(
+        "pos",
+        "value",
+        f"ln(value) - ln({arrays.middle('peers')}) AS log",
+        "try_divide(size(peers), n_peers) AS chance",
+    )
     pooled = logs.groupBy("pos").agg(
-        F.count("*").alias("n_keys"), F.avg("log").alias("mean"), F.stddev("log").alias("spread")
+        F.expr("count(value) AS n_keys"),
+        F.expr("try_divide(count(value), sum(chance)) AS trading_share"),
+        F.expr("exp(avg(log)) AS value_ratio"),
+        F.expr("try_divide(sum(chance * (1 - chance)) + 1, pow(sum(chance), 2)) AS share_variance"),
+        F.expr("coalesce(var_samp(log) / count(log), 0) AS log_variance"),
     )
-    unusual = f"abs(exp(mean) - 1) > {min_effect}D AND abs(mean) > 4 * spread / sqrt(n_keys)"
-    return pooled.selectExpr(
-        "pos", "n_keys", "exp(mean) AS effect", f"({unusual}) IS TRUE AS unusual"
+    error = "sqrt(share_variance + effect * effect * log_variance)"
+    unusual = f"(abs(effect - 1) > greatest({min_effect}D, 4 * {error})) IS TRUE"
+    return (
+        _relative_to_surroundings(pooled, ["trading_share", "value_ratio"], 2 * period)
+        .withColumn("effect", F.expr("trading_share * coalesce(value_ratio, 1)"))
+        .withColumn("unusual", F.expr(unusual))
+        .drop("share_variance", "log_variance")
     )
 
 
-def level_shifts(
-    slots: DataFrame, keys: Sequence[str], min_slots: int, min_gain: float = 0.1
-) -> DataFrame:
-    """The series whose straight line fits clearly better with one step added to it.
+def level_shifts(points: DataFrame, keys: Sequence[str], period: int, min_slots: int) -> DataFrame:
+    """One row for each step by which a series left its season and straight line for good.
 
-    Gives the ``pos`` at which the best step begins, with at least ``min_slots`` on each side,
-    its size as ``shift``, and the ``gain``: the share of the line's squared error that it
-    saves. Running sums score all possible steps in one pass.
+    Gives the ``pos`` of the first value on the new level, the step's size as ``shift``, and its
+    ``gain``: the share of the squared error that it saves. Every level lasts ``min_slots`` or more.
+    The evidence that a step needs grows with the number of places where it could have been, and
+    with how long the series' noise lingers.
     """
+    require_at_least("period", period, 1)
     require_at_least("min_slots", min_slots, 2)
-    in_order = Window.partitionBy(*keys).orderBy("pos")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    x, y = (F.col(name) - F.avg(name).over(whole) for name in ("pos", "value"))
-    residual = y - F.regr_slope("value", "pos").over(whole) * x
-    detrended = slots.select(*keys, "pos", "value", x.alias("x"), residual.alias("residual"))
-    cuts = detrended.select(
-        *keys,
-        "pos",
-        F.count("*").over(whole).alias("n"),
-        F.sum(F.expr("value * value")).over(whole).alias("squares"),
-        F.sum(F.expr("residual * residual")).over(whole).alias("line_error"),
-        F.count("*").over(before).alias("n_before"),
-        F.sum("x").over(before).alias("x_before"),
-        F.sum(F.expr("x * x")).over(whole).alias("x_squares"),
-        F.sum("residual").over(before).alias("residual_before"),
-    ).where(f"least(n_before, n - n_before) >= {min_slots} AND line_error > 1E-12D * squares")
-    # The sum of squares of that part of the step which the line cannot express.
-    leverage = "(n_before * (n - n_before) / n - x_before * x_before / x_squares)"
-    shift = f"(-residual_before / {leverage})"
-    step = f"struct(-residual_before * {shift} / line_error AS gain, pos, {shift} AS shift)"
-    best = cuts.groupBy(*keys).agg(F.expr(f"max({step}) AS step"))
-    return best.select(*keys, "step.*").where(F.col("gain") >= min_gain)
+    found = steps.find("points.pos", "points.value", F.lit(period), F.lit(min_slots))
+    return evaluate_once(points, _steps=found).select(*keys, F.inline("_steps"))
+
+
+def _relative_to_surroundings(pooled: DataFrame, names: Sequence[str], reach: int) -> DataFrame:
+    """Divide columns of a table with one row per slot by their medians within ``reach``."""
+    around = Window.orderBy("pos").rowsBetween(-reach, reach)
+    for name in names:
+        listed = pooled.withColumn("_around", F.sort_array(F.collect_list(name).over(around)))
+        pooled = listed.withColumn(name, F.expr(f"try_divide({name}, {arrays.middle('_around')})"))
+    return pooled.drop("_around")

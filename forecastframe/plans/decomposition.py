@@ -78,21 +78,24 @@ def hw_initial_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each positive lane as trend times weekday effect times remainder, and without that effect."""
-    return _adjusted_lanes(spark, data_dir).select(
+    positive = _long_lanes(spark, data_dir).where("lowest > 0")
+    return decompose.seasonally_adjust(positive, LANE, WEEK).select(
         *LANE, day("obs_date"), amount(), "trend", "seasonal", "adjusted", "remainder"
     )
 
 
 def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how far all lanes together lay from trend and weekday; holidays stand out."""
-    effects = breaks.shared_effects(_adjusted_lanes(spark, data_dir))
-    return effects.select(day("obs_date"), "n_keys", "effect", "unusual")
+    """Per day, how far all lanes together lay from their normal trade; holidays stand out."""
+    effects = breaks.shared_effects(
+        customs.lane_totals(spark, data_dir), LANE, customs.TRAINING, WEEK
+    )
+    measures = ("n_keys", "trading_share", "value_ratio", "effect", "unusual")
+    return effects.select(day("obs_date"), *measures)
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lanes whose weekday-adjusted value jumped off its trend for two weeks or more."""
-    adjusted = _adjusted_lanes(spark, data_dir).withColumn("value", F.col("adjusted"))
-    shifts = breaks.level_shifts(adjusted, LANE, min_slots=2 * WEEK)
+    """Every jump by which a lane left its weekday pattern and trend for two weeks or more."""
+    shifts = breaks.level_shifts(customs.lane_points(spark, data_dir), LANE, WEEK, 2 * WEEK)
     return shifts.select(*LANE, day("shift_date"), "shift", "gain")
 
 
@@ -121,10 +124,6 @@ def _long_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lane_days(spark, data_dir).withColumns(extent).where(f"n_values >= {2 * WEEK}")
 
 
-def _adjusted_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decompose.seasonally_adjust(_long_lanes(spark, data_dir).where("lowest > 0"), LANE, WEEK)
-
-
 def _two_full_periods(series: DataFrame, values: str) -> DataFrame:
     """The series whose ``values`` are finite and cover two periods, marked if ``positive``."""
     usable = f"period >= 1 AND size(vals) >= 2L * period AND {arrays.all_finite(values)}"

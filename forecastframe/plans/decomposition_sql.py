@@ -101,30 +101,6 @@ SEASONAL_ADJUSTMENT = statement(
         FROM used JOIN effects USING (k, phase)""",
 )
 
-HOLIDAY_EFFECTS = f"""
-    SELECT obs_date, count(*) AS n_keys, geomean(remainder) AS effect,
-           coalesce(abs(effect - 1) > 0.1
-                    AND abs(ln(effect)) > 4 * stddev(ln(remainder)) / sqrt(n_keys),
-                    false) AS unusual
-    FROM ({SEASONAL_ADJUSTMENT}) WHERE remainder IS NOT NULL GROUP BY obs_date"""
-
-# The gain of a step is its squared partial correlation with the value, given the day.
-LEVEL_SHIFTS = statement(
-    f"""days AS (
-        SELECT series_key, obs_date, adjusted AS y, dayofyear(obs_date) AS x,
-               min(obs_date) OVER own AS first_date, count(*) OVER own AS n
-        FROM ({SEASONAL_ADJUSTMENT}) WINDOW own AS (PARTITION BY series_key))""",
-    """cuts AS (
-        SELECT series_key, shift_date, corr(y, x) AS yx, corr(y, s) AS ys, corr(s, x) AS sx,
-               stddev(y) / stddev(s) AS scale
-        FROM (SELECT *, (obs_date >= shift_date)::INT AS s
-              FROM (SELECT *, first_date + unnest(range(14, n - 13))::INT AS shift_date FROM days))
-        GROUP BY ALL HAVING isfinite(yx) AND var_pop(y) * (1 - yx * yx) > 1e-12 * avg(y * y))""",
-    """SELECT series_key, shift_date, (ys - yx * sx) / (1 - sx * sx) * scale AS shift,
-              pow(ys - yx * sx, 2) / (1 - sx * sx) / (1 - yx * yx) AS gain
-       FROM cuts QUALIFY gain >= 0.1 AND gain = max(gain) OVER (PARTITION BY series_key)""",
-)
-
 DETECT_SEASON_LENGTH = statement(
     f"""changes AS (
         SELECT *, [vals[t + 1] - vals[t] FOR t IN range(1, len(vals))] AS z

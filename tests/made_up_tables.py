@@ -103,6 +103,21 @@ def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, pa.schema(SCHEMAS[name])), path)
 
 
+def write_lanes(folder: Path, **lanes: dict[int, float]) -> str:
+    """Write each keyword as a lane of the goods group G, from its totals by day since New Year."""
+    totals = [
+        (key, NEW_YEAR + timedelta(day), total)
+        for key, days in lanes.items()
+        for day, total in days.items()
+    ]
+    rows = [
+        (i, at, key, str(total), "X", None, None, at) for i, (key, at, total) in enumerate(totals)
+    ]
+    write_table(folder / "declarations.parquet", "declarations", rows)
+    write_table(folder / "series_catalog.parquet", "series_catalog", [(key, "G") for key in lanes])
+    return str(folder)
+
+
 def build_tables() -> dict[str, list[tuple]]:
     """The rows of every table; always the same ones."""
     chance = random.Random(7)
