@@ -2,16 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecastframe.operators import align, arima, hierarchy, pooled, profiles, sketches
+from forecastframe.jobs.maintenance import forecast_slots
+from forecastframe.operators import (
+    align,
+    arima,
+    hierarchy,
+    intermittent,
+    nowcast,
+    pooled,
+    profiles,
+    scenarios,
+    sketches,
+)
 from forecastframe.operators.holt_winters import screen, with_path
 from forecastframe.operators.reshape import to_series
 from forecastframe.plans import customs
 from forecastframe.plans.customs import END_OF_JUNE, HORIZON, LANE, TRAINING, WEEK, day
 from forecastframe.sources.tables import read_table
-from forecastframe.workspace import run_folder, store
+from forecastframe.workspace import materialize, run_folder, store
 
 GROUP = ("goods_group",)
 OFFICE = ("office_code",)
+SCENARIOS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
 def forecast_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +45,40 @@ def top_growth_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.select(*GROUP, "growth_rank", *LANE, "recent_mean", "forecast_mean", "growth")
 
 
+def month_total_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per goods group, a low, middle and high total for July of its lanes that traded in June."""
+    june = TRAINING.position_of("2018-06-01")
+    active = customs.lane_series(spark, data_dir).where(f"first_pos + size(vals) > {june}")
+    lanes = customs.with_goods_group(active, data_dir)
+    return scenarios.total_quantiles(
+        lanes, LANE, GROUP, customs.WEEKLY_ADDITIVE, END_OF_JUNE, HORIZON, SCENARIOS
+    )
+
+
+def intermittent_trade_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """July's total per lane and office, from the chance of a day's trade and its size."""
+    pair = (*LANE, *OFFICE)
+    prices = customs.prices(read_table(spark, data_dir, "declarations"), keys=pair)
+    models = intermittent.fit(
+        align.to_slots(prices, pair, "sum"), pair, TRAINING, customs.LEAST_AMOUNT
+    )
+    return models.selectExpr("*", f"{HORIZON} * trade_chance * trade_size AS july_total")
+
+
+def late_arrival_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each office's days as booked by 30 June, raised by what is yet to come, and then July."""
+    booked = customs.bookings(read_table(spark, data_dir, "declarations"), TRAINING, OFFICE)
+    completed = nowcast.complete(booked.distinct(), OFFICE, END_OF_JUNE, customs.LEAST_AMOUNT)
+    completed = materialize(completed, "completed-days")
+    july = forecast_slots(completed, OFFICE, customs.WEEKLY_MULTIPLICATIVE, HORIZON, END_OF_JUNE)
+    days = completed.unionByName(
+        july.withColumnRenamed("forecast", "value"), allowMissingColumns=True
+    )
+    return days.select(
+        *OFFICE, day("obs_date"), "reported", "factor", days["value"].alias("estimate")
+    )
+
+
 def weekly_profile_clusters(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

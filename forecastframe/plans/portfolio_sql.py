@@ -3,6 +3,7 @@
 from forecastframe.plans.customs_sql import (
     DAY,
     GROUPS,
+    PRICED,
     STANDARD_JULY,
     forecasts,
     standard,
@@ -43,3 +44,27 @@ TOP_GROWTH_KEYS = statement(
               k AS series_key, recent_mean, forecast_mean, growth
        FROM means JOIN listed USING (k) QUALIFY growth_rank <= 10""",
 )
+
+LATE_ARRIVAL_NOWCAST = statement(
+    PRICED,
+    """booked AS (
+        SELECT office_code AS k, pos, received_at::DATE - obs_date AS delay, sum(price) AS price
+        FROM priced
+        WHERE office_code IS NOT NULL AND pos BETWEEN 0 AND 180 AND received_at < '2018-07-01'
+        GROUP BY ALL)""",
+    """growths AS (
+        SELECT k, wait, sum(price) FILTER (delay <= wait) AS before,
+               sum(price) FILTER (delay <= wait + 1) AS after,
+               if(before >= 0.005 AND after >= 0.005, after / before, 1) AS growth
+        FROM (SELECT *, unnest(range(180 - pos)) AS wait FROM booked) GROUP BY k, wait)""",
+    """office AS (
+        SELECT k, pos, reported,
+               coalesce((SELECT product(growth) FROM growths
+                         WHERE growths.k = days.k AND wait >= 180 - pos), 1) AS factor
+        FROM (SELECT k, pos, sum(price) AS reported FROM booked GROUP BY ALL) AS days)""",
+    "completed AS (SELECT *, reported * factor AS v FROM office)",
+    standard("completed", ratio=True),
+    forecasts("completed"),
+    f"""SELECT k AS office_code, {DAY} AS obs_date, reported, factor, v AS estimate FROM completed
+        UNION ALL SELECT k, {DAY}, NULL, NULL, forecast FROM completed_forecasts""",
+)

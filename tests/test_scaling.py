@@ -10,10 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecastframe import kernels, workspace
+from forecastframe.jobs import requests
 from forecastframe.operators import balance
 from forecastframe.plans import (
     accuracy,
     autoregression,
+    decomposition,
     delivery,
     portfolio,
     preparation,
@@ -49,6 +51,11 @@ def test_ranks_run_on_across_the_ranges_of_a_large_group(spark):
         (preparation.fill_linear, 2, 0),
         (preparation.prepare_series, 3, 0),
         (preparation.clean_outliers, 3, 0),
+        (decomposition.weighted_moving_average, 3, 0),
+        (decomposition.centered_moving_average, 2, 0),
+        (decomposition.hw_initial_state, 1, 0),
+        (decomposition.level_shifts, 3, 1),
+        (portfolio.intermittent_trade_forecast, 3, 1),
         (smoothing.hw_daily_forecast, 3, 1),
         (smoothing.hw_fit_forecast, 1, 1),
         (autoregression.arima_differencing_order, 1, 0),
@@ -80,6 +87,17 @@ def test_unrequested_keys_are_dropped_before_any_shuffle(spark, odd_dir):
     assert down_to_the_scan and "Exchange" not in down_to_the_scan
 
 
+def test_requests_are_validated_once_and_history_is_scanned_once(spark, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        requests, "store", lambda rows, _: plans.append(physical_plan(rows)) or rows
+    )
+    delivery.serve_forecast_requests(spark, odd_dir)
+    counted = ("FileScan parquet [decl_id", "season_len", "Exchange hashpartitioning")
+    assert [plans[0].count(node) for node in counted] == [1, 0, 6]
+    assert "0001-01-01 00:00:00" not in plans[0]
+
+
 def test_leaders_are_picked_before_the_shuffle_by_group(spark, odd_dir):
     assert "row_number(), 10, Partial" in physical_plan(portfolio.top_growth_keys(spark, odd_dir))
 
@@ -100,3 +118,4 @@ def test_a_cluster_works_in_its_shared_folder_and_nowhere_else():
     assert workspace.run_folder(cluster, "fit").startswith("hdfs:///shared/fit-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.run_folder(session_like("yarn", None), "fit")
+    assert workspace.run_folder(session_like("local[2]", None), "fit")

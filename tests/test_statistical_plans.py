@@ -9,7 +9,7 @@ import pytest
 from forecastframe.plans import accuracy, customs_sql, decomposition, live, portfolio, preparation
 from tests import brute_force
 from tests.brute_force import can_smooth, interpolated
-from tests.made_up_tables import build_tables, write_table
+from tests.made_up_tables import build_tables, write_lanes, write_table
 from tests.support import assert_same_rows, close, grouped, keyed, run_sql, tuples
 
 JULY = [date(2018, 7, day) for day in range(1, 32)]
@@ -231,3 +231,85 @@ def test_a_lane_that_triples_in_july_is_refitted_and_steady_lanes_are_not(spark,
     assert versions["july only"][0].trained_through == date(2018, 7, 14)
     assert versions["with zero"][0].model_name == "arima"
     assert "single" not in versions
+
+
+def test_a_jump_on_the_last_days_of_the_feed_is_judged(spark, tmp_path):
+    jumping = {day: 10 + day % 7 + 500 * (day > 208) for day in range(212)}
+    versions = live.stream_drift_refit(
+        spark, write_lanes(tmp_path, a=jumping, b=jumping, c=jumping)
+    )
+    expected = {("new", date(2018, 6, 30)), ("drift", date(2018, 7, 31))}
+    assert set(tuples(versions.select("reason", "trained_through"))) == expected
+
+
+def test_stored_mean_profiles_are_those_of_the_clusters(spark, tmp_path):
+    peaks = enumerate([0, 0, 2, 2, 4, 4, 6, 6])
+    lanes = {str(i): {d: 1 + (9 + i) * (d % 7 == peak) for d in range(28)} for i, peak in peaks}
+    members = portfolio.weekly_profile_clusters(
+        spark, write_lanes(tmp_path, **lanes), f"{tmp_path}/means"
+    )
+    means = dict(tuples(spark.read.parquet(f"{tmp_path}/means")))
+    for cluster, rows in grouped(members, "cluster", "series_key").items():
+        weeks = np.array([[lanes[row.series_key][day] for day in range(7)] for row in rows])
+        assert len(rows) == 2 and close(means[cluster], (weeks.T / weeks.mean(axis=1)).mean(axis=1))
+
+
+def test_intermittent_models_are_the_best_of_the_grid(spark, data_dir):
+    def smooth(y, alpha, beta):
+        chance, size, sse = np.mean(y != 0), y[y != 0].mean(), 0
+        for value in y:
+            sse = sse + (value - chance * size) ** 2
+            size = alpha * value + (1 - alpha) * size if value else size
+            chance = beta * bool(value) + (1 - beta) * chance
+        return sse, chance, size
+
+    found = portfolio.intermittent_trade_forecast(spark, data_dir).collect()
+    pairs = brute_force.daily_totals(data_dir, "series_key || '/' || office_code")
+    days = {
+        key: np.array([totals.get(day, 0.0) for day in range(181)]) for key, totals in pairs.items()
+    }
+    series = {key: y * (abs(y) >= 0.005) for key, y in days.items() if abs(y).max() >= 0.005}
+    assert sorted(f"{row.series_key}/{row.office_code}" for row in found) == sorted(series)
+    for row in found[::5]:
+        y = series[f"{row.series_key}/{row.office_code}"]
+        sse, chance, size = smooth(y, row.alpha, row.beta)
+        assert close(row[5:], (sse, chance, size, 31 * chance * size))
+        assert row.n_trading == np.count_nonzero(y)
+        assert sse <= smooth(y, *brute_force.GRID[::11, :2].T)[0].min() * (1 + 1e-9) + 1e-9
+
+
+def test_scenario_quantiles_match_a_plain_simulation(spark, data_dir):
+    groups = dict(tuples(run_sql(data_dir, "SELECT series_key, goods_group FROM series_catalog")))
+    # The first scenario has no shocks; its days lie before the first fitted value.
+    drawn = np.random.default_rng(1).integers(7, 181, (212, 6001)) * (np.arange(6001) > 0)
+    totals = defaultdict(list)
+    for key, days in training_totals(data_dir).items():
+        y, first = interpolated(days)[0], min(days)
+        if len(y) < 14 or max(days) < 151:
+            continue
+        smooth = np.convolve(y[:14], np.ones(7) / 7, "valid")
+        trend, level = np.polyfit(np.arange(1, 9), smooth, 1)
+        means = np.array(
+            [(y[3:11] - smooth)[np.arange(3, 11) % 7 == day].mean() for day in range(7)]
+        )
+        season, shocks, july = list(means - means.mean()), np.zeros(181), 0
+        for t in range(7, 212 - first):
+            fitted = level + trend + season[t % 7]
+            if t < len(y):
+                value, shocks[first + t] = y[t], y[t] - fitted
+            else:
+                shocks[first + 7 : first + len(y)] -= shocks[first + 7 : first + len(y)].mean()
+                value = fitted + shocks[drawn[first + t]]
+            new_level = 0.3 * (value - season[t % 7]) + 0.7 * (level + trend)
+            level, trend = new_level, 0.1 * (new_level - level) + 0.9 * trend
+            season[t % 7] = 0.1 * (value - level) + 0.9 * season[t % 7]
+            july = july + value * (first + t > 180)
+        totals["unlisted" if groups.get(key) is None else groups[key]].append(july)
+    found = keyed(portfolio.month_total_scenarios(spark, data_dir), "goods_group")
+    assert found.keys() == totals.keys()
+    for group, row in found.items():
+        expected, *scenarios = np.sum(totals[group], axis=0)
+        assert close((row.n_keys, row.expected), (len(totals[group]), expected))
+        for name, share in portfolio.SCENARIOS.items():
+            low, high = np.quantile(scenarios, [share - 0.03, share + 0.03])
+            assert low - 1e-6 <= row[name] <= high + 1e-6
