@@ -27,7 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The medium-sized sample of the customs tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
