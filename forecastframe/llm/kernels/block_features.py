@@ -22,6 +22,12 @@ HINTS = {
 }
 _KIND_OF = {word: kind for kind, words in HINTS.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" tell of a state or topic, not of what the element is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# What is glued to the word that matters, as in "topnav" and "adbox".
+_AFFIX = re.compile(
+    r"^(?:top|main|page|site|sub|left|right)(?=..)|(?<=..)(?:area|bar|block|box|list|slot|wrap)$"
+)
 
 
 class Ancestry(NamedTuple):
@@ -49,6 +55,7 @@ def describe(page: Page) -> list[tuple[list[str], list[str]]]:
         box, fenced = block.element.box, bool(inherited.furniture)
         zone = f"{fenced:d}{body.holds(number):d}{bool(story and story.holds(number)):d}"
         place = "unknown" if headline is None else (number > headline) - (number < headline)
+        is_usual = _shape(block.element) == usual_shape
         links = int(block.link_share * 3)
         traits = [
             f"tag={box.tag}",
@@ -56,7 +63,7 @@ def describe(page: Page) -> list[tuple[list[str], list[str]]]:
             f"content={marked:d}{inherited.in_content:d}",
             f"place={place}",
             f"links={links}",
-            f"usual={_shape(block.element) == usual_shape}",
+            f"usual={is_usual}",
             f"nesting={min(max(box.depth - body.depth, -1), 3)}{inherited.last_named > body.depth}",
             f"parent={box.parent.tag if box.parent else ''}",
         ]
@@ -68,6 +75,7 @@ def describe(page: Page) -> list[tuple[list[str], list[str]]]:
             f"sentence={block.text[-1] in '.!?。'}",
             f"copyright={'©' in block.text}",
             f"links={links} tag={box.tag}",
+            f"fenced={fenced} story={zone[2]} usual={is_usual}",
             *traits,
             *(f"zone={zone} {trait}" for trait in traits),
             *(f"under={tag}" for tag in sorted(inherited.tags)),
@@ -85,15 +93,15 @@ def _ancestries(page: Page, sizes: list[float]) -> dict[Element, Ancestry]:
     found = {None: Ancestry()}
     for element in page.elements:
         tags, furniture, in_content, last_named = found[element.parent]
-        words = [element.tag, *_NAME_WORDS.findall(element.names)]
-        kinds = {_KIND_OF.get(word.lower()) for word in words}
+        kinds = _kinds(element)
         kind = next((kind for kind in HINTS if kind in kinds), "")
         has_title = titles_before[element.end] > titles_before[element.first]
         is_large = 3 * (text_before[element.end] - text_before[element.first]) > text_before[-1]
         if kind == "content":
             in_content = True
         elif kind == "header":
-            heads_article = "article" in tags or "content" in kinds or in_content and has_title
+            in_article = element.tag == "header" and "article" in tags
+            heads_article = in_article or "content" in kinds or in_content and has_title
             furniture = furniture if heads_article else kind
         elif kind and not (element.tag in ("html", "body") or has_title and is_large):
             furniture = kind
@@ -104,6 +112,12 @@ def _ancestries(page: Page, sizes: list[float]) -> dict[Element, Ancestry]:
     return found
 
 
+def _kinds(element: Element) -> set[str | None]:
+    words = map(str.lower, _NAME_WORDS.findall(_MODIFIER.sub("", element.names)))
+    named = {_KIND_OF.get(word) or _KIND_OF.get(_AFFIX.sub("", word)) for word in words}
+    return named | {_KIND_OF.get(element.tag)}
+
+
 def _headline(page: Page, above: list[Ancestry]) -> int | None:
     """The number of the heading that most looks like the article's."""
 
@@ -138,8 +152,9 @@ def _body(
     """The element whose children hold the most prose, and the usual shape of those children."""
     parents, shapes = Counter({page.elements[0]: 0}), Counter({None: 0})
     for number, block in enumerate(page.blocks):
-        box = block.element.box
-        parent = box.parent.box if box.parent and box.end - box.first == 1 else box
+        parent = block.element.box
+        while parent.parent and parent.end - parent.first == 1:
+            parent = parent.parent.box
         favour = (4 if above[number].in_content else 1) * (20 if parent is story else 1)
         parents[parent] += prose[number] * favour
     body = parents.most_common(1)[0][0]
@@ -149,4 +164,5 @@ def _body(
 
 
 def _shape(element: Element) -> tuple:
-    return element.box.tag, element.box.depth, bool(element.box.names)
+    box = element.box
+    return box.tag, box.depth, bool(box.names), box.parent and box.parent.names
