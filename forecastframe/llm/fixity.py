@@ -1,12 +1,11 @@
 """Auditing replicas of WARC archives with Merkle trees (Merkle 1987).
 
 The leaves of a file's tree are its records and any unreadable stretches between them, so every
-stored byte is under exactly one leaf. A node covers the children that start in a fixed range of
+stored byte is under a leaf. A node covers the children that start in a fixed range of
 offsets. Damage that blurs the border of two records therefore disturbs no other branch.
 """
 
 import hashlib
-import struct
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -16,17 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from forecastframe.llm.warc import BUFFER_BYTES, Archive, list_archives, open_archive
-from forecastframe.operators.balance import task_count
+from forecastframe.llm.warc import BUFFER_BYTES, Archive, Extent, list_archives, open_archive
+from forecastframe.operators.balance import spread
 from forecastframe.workspace import materialize, run_folder, store
 
 # The range of offsets under a node of level 1, 2, ...; the last level is the file's root.
 SPANS = (1 << 16, 1 << 21, 1 << 26, 1 << 62)
 ROOT = len(SPANS)
-_NODE = pa.schema(
+_LEAF = pa.schema(
     {
         "file": pa.string(),
-        "level": pa.int32(),
         "offset": pa.int64(),
         "digest": pa.binary(),
         "length": pa.int64(),
@@ -35,20 +33,28 @@ _NODE = pa.schema(
         "target_uri": pa.string(),
     }
 )
-_NODES_PER_BATCH = 4096
+_LEAVES_PER_BATCH = 4096
 _PLACE = ["file", "offset"]
 
 
-def build_trees(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def build_trees(
+    spark: SparkSession, folder: str, path: str | None = None, split_bytes: int = 1 << 26
+) -> DataFrame:
     """Hash every archive under ``folder`` into a table of tree nodes, stored by ``level``.
 
-    Give a ``path`` to keep the table as the manifest for later audits. A task streams one file at a
-    time and holds one running hash per level. Damaged files are hashed as they are; an empty file
-    has no tree, like a missing one, and a folder without archives gives an empty table.
+    Give a ``path`` to keep the table as the manifest for later audits. A task streams
+    ``split_bytes`` of a file at a time, so a huge file is shared by many, and each level is an
+    aggregate of the one below. Damaged files are hashed as they are; an empty file has no tree,
+    like a missing one, and a folder without archives gives an empty table.
     """
-    files = list_archives(spark, folder).repartition(task_count(spark))
-    nodes = files.mapInArrow(partial(_hash_files, folder), from_arrow_schema(_NODE))
-    return store(nodes, path or run_folder(spark, "merkle-trees"), partition_by=["level"])
+    path = path or run_folder(spark, "merkle-trees")
+    starts = F.expr(f"explode(sequence(0L, length - 1, {split_bytes})) AS start")
+    splits = spread(list_archives(spark, folder).select("file", starts), ["file", "start"])
+    leaves = splits.mapInArrow(partial(_hash_splits, folder, split_bytes), from_arrow_schema(_LEAF))
+    nodes = store(leaves, f"{path}/level=0")
+    for level, span in enumerate(SPANS, start=1):
+        nodes = store(_parents(nodes, level, span), f"{path}/level={level}")
+    return spark.read.schema(from_arrow_schema(_LEAF).add("level", "integer")).parquet(path)
 
 
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
@@ -77,48 +83,35 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     return _findings(suspects).unionByName(intact, allowMissingColumns=True)
 
 
-def _hash_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_splits(
+    folder: str, split_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file in batch["file"].to_pylist():
+        for file, start in zip(batch["file"].to_pylist(), batch["start"].to_pylist()):
             with open_archive(folder, file) as archive:
-                for nodes in batched(_tree(archive), _NODES_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist([n | {"file": file} for n in nodes], _NODE)
-
-
-def _tree(archive: Archive) -> Iterator[dict]:
-    nodes = _leaves(archive)
-    for level, span in enumerate(SPANS, start=1):
-        nodes = _with_parents(nodes, level, span)
-    return nodes
-
-
-def _leaves(archive: Archive) -> Iterator[dict]:
-    for offset, length, fields in archive.extents():
-        digest = hashlib.sha256(bytes([0]))
-        for start in range(offset, offset + length, BUFFER_BYTES):
-            digest.update(archive.read(start, min(BUFFER_BYTES, offset + length - start)))
-        leaf = {"level": 0, "offset": offset, "digest": digest.digest(), "length": length}
-        names = {"record_id": b"warc-record-id", "target_uri": b"warc-target-uri"}
-        known = {
-            name: fields[f].decode(errors="replace") for name, f in names.items() if f in fields
-        }
-        yield leaf | known | {"readable": bool(fields)}
-
-
-def _with_parents(nodes: Iterator[dict], level: int, span: int) -> Iterator[dict]:
-    """Pass ``nodes`` on, adding one of ``level`` over each range of those of the level below."""
-    start, digest = None, None
-    for node in nodes:
-        if node["level"] == level - 1:
-            if node["offset"] - node["offset"] % span != start:
-                if digest:
-                    yield {"level": level, "offset": start, "digest": digest.digest()}
-                start = node["offset"] - node["offset"] % span
-                digest = hashlib.sha256(bytes([level]))
-            digest.update(struct.pack(">Q", node["offset"]) + node["digest"])
-        yield node
-    if digest:
-        yield {"level": level, "offset": start, "digest": digest.digest()}
+                extents = archive.extents(start, start + split_bytes)
+                leaves = (_leaf(file, archive, extent) for extent in extents)
+                for some in batched(leaves, _LEAVES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(some, _LEAF)
+
+
+def _leaf(file: str, archive: Archive, extent: Extent) -> dict:
+    offset, length, fields = extent
+    digest = hashlib.sha256(b"0,")
+    for start in range(offset, offset + length, BUFFER_BYTES):
+        digest.update(archive.read(start, min(BUFFER_BYTES, offset + length - start)))
+    names = (fields.get(field) for field in (b"warc-record-id", b"warc-target-uri"))
+    texts = (name and name.decode(errors="replace") for name in names)
+    return dict(zip(_LEAF.names, (file, offset, digest.digest(), length, bool(fields), *texts)))
+
+
+def _parents(children: DataFrame, level: int, span: int) -> DataFrame:
+    """Hash the level with the children's offsets and digests; the span bounds how many they are."""
+    child = F.format_string("%020d:%s", "offset", F.hex("digest"))
+    listed = F.concat_ws(",", F.lit(str(level)), F.sort_array(F.collect_list(child)))
+    start = F.col("offset") - F.col("offset") % span
+    digest = F.unhex(F.sha2(listed, 256))
+    return children.groupBy("file", start.alias("offset")).agg(digest.alias("digest"))
 
 
 def _paired(

@@ -1,6 +1,6 @@
 """WARC archives (ISO 28500): writing pages as records, and finding the records of a file.
 
-Tasks stream whole files through PyArrow's file systems, so an archive may be larger than memory.
+Tasks stream files through PyArrow's file systems, so an archive may be larger than memory.
 """
 
 import gzip
@@ -60,12 +60,21 @@ class Archive:
             self._start, self._buffer = offset, self._file.read_at(ahead, offset)
         return self._buffer[offset - self._start : end - self._start]
 
-    def extents(self) -> Iterator[Extent]:
-        """Ranges that cover the file exactly. After damage, reading resumes at a sound record."""
-        offset = 0
+    def extents(self, start: int = 0, stop: int | None = None) -> Iterator[Extent]:
+        """The records that begin in a range of the file, and the unreadable bytes after each.
+
+        After damage, reading resumes at the next sound record. The extents of adjoining ranges
+        leave no byte out; they overlap only if a range begins in a record that quotes another.
+        """
+        stop = self.size if stop is None else min(stop, self.size)
+        offset = self._next_record(start, stop) if start else 0
+        if offset >= stop:
+            return
         while offset < self.size:
-            extent = self._record_at(offset)
-            extent = extent or Extent(offset, self._next_record(offset + 1) - offset, {})
+            record = self._record_at(offset)
+            if record and offset >= stop:
+                return
+            extent = record or Extent(offset, self._next_record(offset + 1, self.size) - offset, {})
             yield extent
             offset += extent.length
 
@@ -92,8 +101,8 @@ class Archive:
         fields = _fields(head)
         return Extent(offset, end - offset, fields) if fields else None
 
-    def _next_record(self, offset: int) -> int:
-        for start in range(offset, self.size, MAX_HEADER_BYTES):
+    def _next_record(self, offset: int, stop: int) -> int:
+        for start in range(offset, stop, MAX_HEADER_BYTES):
             # The extra bytes catch a marker that lies across two windows.
             for marker in re.finditer(self._marker, self.read(start, MAX_HEADER_BYTES + 8)):
                 if self._record_at(start + marker.start()):
@@ -132,11 +141,12 @@ def write_file(folder: str, file: str, pieces: Iterator[bytes]) -> int:
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file`` name, relative to ``folder``, of every non-empty .warc and .warc.gz under it."""
+    """The relative ``file`` name and ``length`` of each non-empty .warc or .warc.gz in a folder."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listed = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     prefix = locate(folder, "")[1]
-    return listed.select(F.substr("path", F.instr("path", prefix) + len(prefix)).alias("file"))
+    relative = F.substr("path", F.instr("path", prefix) + len(prefix))
+    return listed.select(relative.alias("file"), "length")
 
 
 def write_archives(

@@ -39,7 +39,7 @@ def trees_of(spark, folder, files):
     for name, records in files.items():
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(b"".join(records))
-    return build_trees(spark, str(folder))
+    return build_trees(spark, str(folder), split_bytes=100_000)
 
 
 @pytest.mark.parametrize("compress", [bytes, gzip.compress])
@@ -48,8 +48,10 @@ def test_a_flip_anywhere_leaves_the_other_records_in_place(compress):
     starts = offsets(records)
     for place in range(starts[1], starts[2]):
         damaged = pa.BufferReader(flipped(b"".join(records), place))
-        extents = Archive(damaged, compressed=compress is not bytes).extents()
-        assert [extent[:2] for extent in extents] == list(zip(starts, map(len, records)))
+        archive = Archive(damaged, compressed=compress is not bytes)
+        in_splits = [e for start in range(0, 999, 37) for e in archive.extents(start, start + 37)]
+        assert in_splits == list(archive.extents())
+        assert [extent[:2] for extent in in_splits] == list(zip(starts, map(len, records)))
 
 
 def test_every_kind_of_damage_is_located(spark, tmp_path):
