@@ -62,7 +62,7 @@ def fit(
         gradient = own.transposed().times(true - labels) + step.transposed().times(change - changes)
         return value, gradient + penalty * weights
 
-    return minimize(loss, np.zeros(own.shape[1]), tolerance=1e-5)
+    return minimize(loss, own.curvature() + step.curvature() + penalty, tolerance=1e-5)
 
 
 def _across(odds: np.ndarray, change: np.ndarray) -> np.ndarray:

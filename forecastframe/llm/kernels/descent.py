@@ -9,15 +9,18 @@ MEMORY = 12
 Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def minimize(loss: Loss, point: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:
-    """Descend on ``loss``, which gives a value and a gradient, until a step gains too little.
+def minimize(loss: Loss, curvature: np.ndarray, tolerance: float = 1e-6) -> np.ndarray:
+    """Descend from 0 on ``loss``, which gives value and gradient, until a step gains too little.
 
-    The loss must not be negative, so steps that each gain ``tolerance`` of it come to an end.
+    ``curvature`` is a rough guess for each coordinate; it lets rare and frequent features move at
+    the same pace. The loss must not be negative, so steps that each gain ``tolerance`` of it come
+    to an end.
     """
+    point = np.zeros(len(curvature))
     value, gradient = loss(point)
     history = deque(maxlen=MEMORY)
     while True:
-        step = -_curved(gradient, history)
+        step = -_curved(gradient, history, curvature)
         while True:
             if not -gradient @ step > tolerance**2:
                 return point
@@ -39,16 +42,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 
 
-def _curved(gradient: np.ndarray, history: deque) -> np.ndarray:
+def _curved(gradient: np.ndarray, history: deque, curvature: np.ndarray) -> np.ndarray:
     """The gradient times the inverse curvature that the recent steps suggest."""
     if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
+        return gradient / curvature / max(np.sqrt(gradient**2 @ (1 / curvature)), 1)
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
         shares.append(step @ direction / (step @ change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= (step @ change) / (change @ change)
+    direction *= (step @ change) / (change**2 @ (1 / curvature)) / curvature
     for (step, change), share in zip(history, reversed(shares)):
         direction += (share - change @ direction / (step @ change)) * step
     return direction

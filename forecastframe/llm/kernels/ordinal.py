@@ -13,6 +13,8 @@ from forecastframe.llm.kernels.descent import minimize, sigmoid
 # Thresholds lean weakly towards 3, 4, 5, ..., which keeps those of unseen grades finite.
 _FIRST_THRESHOLD = 3.0
 _THRESHOLD_PENALTY = 0.01
+# About the mean of p * (1 - p) over the rows of a good fit. It affects only the speed of descent.
+_UNSURE = 0.002
 
 
 class Sparse(NamedTuple):
@@ -27,6 +29,10 @@ class Sparse(NamedTuple):
         """One weighted sum per row."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
+    def curvature(self) -> np.ndarray:
+        """A guess at a logistic loss's curvature along each column."""
+        return _UNSURE * np.bincount(self.columns, self.values**2, self.shape[1])
+
     def transposed(self) -> "Sparse":
         """The matrix with rows and columns exchanged."""
         return Sparse(self.columns, self.rows, self.values, self.shape[::-1])
@@ -66,4 +72,5 @@ def fit(
         gradient = np.concatenate([by_weight, from_here[:1], by_gap])
         return value + penalties @ point**2 / 2, gradient + penalties * point
 
-    return split(minimize(loss, np.zeros(len(penalties))))[:2]
+    curvature = np.append(features.curvature(), np.full(n_grades - 1, _UNSURE * len(grades)))
+    return split(minimize(loss, curvature + penalties))[:2]

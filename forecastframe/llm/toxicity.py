@@ -17,8 +17,10 @@ from forecastframe.workspace import materialize
 # A feature is the logarithm of a word's uses, over the root of the text's length. Texts are thought
 # longer by this many words, so that one stray word in a very short text is no flood.
 LENGTH_PRIOR = 100
-# A word is a feature if it favours toxic examples by this many standard deviations.
+# A word is a feature if it favours toxic examples by this many standard deviations and raises their
+# odds by this factor.
 MIN_EVIDENCE = 4.5
+MIN_ODDS_RATIO = 2.0
 _WORDS = re.compile(r"\w+")
 
 
@@ -116,9 +118,11 @@ def _marking_words(examples: DataFrame, max_features: int) -> list[str]:
     distinct = per_value(lambda utf8: list(set(_words(utf8))), F.col("text"), "ARRAY<STRING>")
     uses = examples.select("grade", distinct.alias("words"))
     counts = uses.select("grade", F.explode("words").alias("word")).groupBy("word")
-    surplus = F.count_if(toxic) - F.count("*") * share
-    words = counts.agg((surplus / F.sqrt(F.count("*") * share * (1 - share))).alias("evidence"))
-    best = words.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "word")
+    words = counts.agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good"))
+    pro, contra = F.col("bad") * (1 - share), F.col("good") * share
+    evidence = (pro - contra) / F.sqrt((F.col("bad") + F.col("good")) * share * (1 - share))
+    telling = words.where((evidence >= MIN_EVIDENCE) & (pro >= MIN_ODDS_RATIO * contra))
+    best = telling.orderBy(evidence.desc(), "word")
     return [row.word for row in best.limit(max_features).collect()]
 
 
