@@ -39,5 +39,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _folder_of_this_process() -> str:
-    """On a local master the driver is the only executor, so its own disk is shared storage."""
+    """On a local master all tasks run on this machine, so its own disk is shared storage."""
     return tempfile.mkdtemp(prefix="forecastframe-")
