@@ -6,7 +6,7 @@ from itertools import zip_longest
 import numpy as np
 
 LANES = 64
-PLANES_PER_ROUND = 8
+PLANES_AT_ONCE = 8
 # So many (fingerprint, block of 64 partners) comparisons are in memory at once.
 COMPARISONS_AT_ONCE = 1 << 14
 _ALL = np.uint64(2**64 - 1)
@@ -82,14 +82,14 @@ def _within(
     """The comparisons that keep a lane within ``radius`` of their probe, and those lanes.
 
     Distances are counted vertically too: ``digits[k]`` holds bit k of 64 running distances. After
-    each round of planes, a block whose lanes have all passed the radius is abandoned.
+    each group of planes, a block whose lanes have all passed the radius is abandoned.
     """
     survivors = np.arange(len(probes))
     digits = [np.zeros_like(alive) for _ in range(radius.bit_length())]
-    for first in range(0, 64, PLANES_PER_ROUND):
+    for first in range(0, 64, PLANES_AT_ONCE):
         differences = [
             planes[plane, blocks] ^ (-(probes >> plane & 1)).view(np.uint64)
-            for plane in range(first, first + PLANES_PER_ROUND)
+            for plane in range(first, first + PLANES_AT_ONCE)
         ]
         overflow = _add(digits, differences)
         alive = alive & ~(overflow | _exceeds(digits, radius))
