@@ -28,6 +28,8 @@ _CLOSES = {
     "li": {"p", "li"},
     "tr": {"p", "td", "th", "tr"},
 }
+_ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,9})[0-9]*")
+_UNFINISHED = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,8 +73,10 @@ class Page(HTMLParser):
         self.elements = [Element("", {}, None, 0)]
         self._open, self._open_tags = self.elements.copy(), Counter()
         self._start_block()
-        self.feed(html.removeprefix("\ufeff"))
-        self.close()
+        self.feed(_ENDLESS_NUMBER.sub(r"&#\1", html.removeprefix("\ufeff")))
+        # Like a browser, drop a tag or comment that the page never ends.
+        if not _UNFINISHED.match(self.rawdata):
+            self.close()
         self._end_block()
         self._close_from(0)
         self.title = " ".join(self.title.split())

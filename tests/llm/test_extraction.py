@@ -51,6 +51,8 @@ def extractor(spark):
         ('<title>t</title><script>"</p><p>"</script>a<!-- b --><style>p{}</style>c', ["ac"]),
         ("<p hidden>a</p><p style='display: none'>b</p><p>c<button>d</button>", ["c"]),
         ("<![if x]>a</span></div>b < c", ["a", "b < c"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless numbers"),
+        pytest.param("cut off" + "<a " * 50_000, ["cut off"], id="endless tag"),
     ],
 )
 def test_blocks_of_awkward_markup(markup, blocks):
