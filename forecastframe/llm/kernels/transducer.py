@@ -1,15 +1,25 @@
 """Byte-level BPE as two streaming transducers, each with a buffer of constant size."""
 
 import codecs
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise, repeat
+from itertools import accumulate, pairwise, repeat
 
 import regex
 
 # How byte-level BPE cuts text into the pieces that merges never cross.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Code points that became letters or numbers after Unicode 16. The tokenizers library knows that
+# version and cuts them as signs, so this encoder does too.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
 CACHED_PIECES = 200_000
 LONGEST_CACHED_PIECE = 32
 _NO_MERGE = 1 << 30
@@ -52,7 +62,10 @@ class Encoder(dict):
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._unsure = max(map(len, specials), default=1) - 1
-        self._pieces = regex.compile(PIECE).findall
+        self._cut = regex.compile(PIECE).findall
+        spans = ([int(end, 16) for end in span.split("-")] for span in NEWER_CODE_POINTS.split())
+        self._as_signs = {code: "#" for ends in spans for code in range(ends[0], ends[-1] + 1)}
+        self._may_be_newer = re.compile(f"[{chr(min(self._as_signs))}-\U0010ffff]").search
 
     def encode(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """Emit ids as soon as they are stable. How the text is cut into chunks plays no role."""
@@ -82,6 +95,12 @@ class Encoder(dict):
         ids = self[piece] = array("i", self._merge(piece.encode())).tobytes()
         return ids
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or not self._may_be_newer(text):
+            return self._cut(text)
+        ends = accumulate(map(len, self._cut(text.translate(self._as_signs))), initial=0)
+        return [text[start:end] for start, end in pairwise(ends)]
+
     def _plain_stretches(self, chunks: Iterable[str]) -> Iterator[tuple[str, bytes | None]]:
         """Text without special tokens, and the ids that end it, or None if it may go on."""
         rest = ""

@@ -59,6 +59,12 @@ def test_any_chunking_gives_the_ids_of_the_library(encoder, library, text, size)
     assert streamed(encoder, text, size) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_code_points_of_all_planes_are_cut_as_in_the_library(encoder, library):
+    codes = [*range(0, 0xD800, 7), *range(0xE000, 0x110000, 41)]
+    text = "".join(f"{chr(code)}'s" for code in codes)
+    assert streamed(encoder, text, 999) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_lookahead_covers_a_chain_of_merges():
     # Each merge blocks the next, so the last letter of "abcdef" decides its first token.
     merges = [(b"e", b"f"), (b"d", b"e"), (b"c", b"d"), (b"b", b"c"), (b"a", b"b")]
