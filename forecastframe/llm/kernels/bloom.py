@@ -23,9 +23,14 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> 31)
 
 
+def level_of(counts: np.ndarray) -> np.ndarray:
+    """The quantised counts."""
+    return np.frexp(counts)[1]
+
+
 def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The bytes of a filter that holds the distinct ``keys``, sized for their counts."""
-    levels = np.frexp(counts)[1]
+    levels = level_of(counts)
     n_bytes = max(_LEAST_BYTES, int(levels.sum()) * BITS_PER_ENTRY // 8)
     bits = np.zeros(8 * n_bytes, bool)
     for level in range(1, levels.max(initial=0) + 1):

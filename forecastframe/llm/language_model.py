@@ -17,13 +17,15 @@ from pyspark.sql.types import StructType
 
 from forecastframe.arguments import require_at_least
 from forecastframe.llm.columns import named, text_of, values_of
-from forecastframe.llm.kernels.bloom import build, read_levels
+from forecastframe.llm.kernels.bloom import build, expected_count, level_of, read_levels
 from forecastframe.llm.kernels.ngrams import Ngrams, by_shard, interpolate, shard_of
 from forecastframe.operators.balance import task_count
 from forecastframe.workspace import materialize
 
 # A task turns about this many bytes of text into n-grams at a time.
 BLOCK_BYTES = 2 << 20
+_SHARD = """shard LONG, filter BINARY, tokens BINARY, counts BINARY,
+    n_tokens LONG, n_quantised DOUBLE"""
 _SCORES = "n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE"
 
 
@@ -32,13 +34,14 @@ class LanguageModel:
     """A stored table with a row per shard, and its totals.
 
     A row holds the shard's ``filter`` and, for the unigram baseline, its sorted ``tokens`` with
-    their exact ``counts``.
+    their exact ``counts``. ``n_quantised`` is what ``n_tokens`` adds up to in the filter.
     """
 
     shards: DataFrame
     order: int
     n_shards: int
     n_tokens: int
+    n_quantised: float
     n_distinct: int
     filter_bytes: int
 
@@ -65,11 +68,9 @@ def train(
     counted = texts.mapInArrow(
         partial(_count_blocks, order, n_shards), "shard LONG, keys BINARY, counts BINARY"
     )
-    built = counted.groupBy("shard").applyInArrow(
-        _build_shard, "shard LONG, filter BINARY, tokens BINARY, counts BINARY, n_tokens LONG"
-    )
+    built = counted.groupBy("shard").applyInArrow(_build_shard, _SHARD)
     shards = materialize(built, "ngram-filter")
-    sizes = (F.col("n_tokens"), F.expr("length(tokens) DIV 8"), F.length("filter"))
+    sizes = ("n_tokens", "n_quantised", F.expr("length(tokens) DIV 8"), F.length("filter"))
     totals = shards.agg(*(F.zeroifnull(F.sum(size)) for size in sizes)).first()
     return LanguageModel(shards, order, n_shards, *totals)
 
@@ -144,13 +145,14 @@ def _build_shard(
         "tokens": keys[single].tobytes(),
         "counts": counts[single].astype(np.int64).tobytes(),
         "n_tokens": int(counts[single].sum()),
+        "n_quantised": expected_count(level_of(counts[single])).sum(),
     }
     yield pa.RecordBatch.from_pylist([shard])
 
 
 def _score_in_place(texts: DataFrame, model: LanguageModel, schema: StructType) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(_load(model))
-    order, n_shards, mass = model.order, model.n_shards, _unigram_mass(model)
+    order, n_shards, mass = model.order, model.n_shards, _unigram_masses(model)
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters, bounds, tokens, counts = shared.value
@@ -183,7 +185,7 @@ def _load(model: LanguageModel) -> tuple[np.ndarray, ...]:
 
 def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: StructType) -> DataFrame:
     """Each block of texts asks every shard about its distinct keys, then reads the answers."""
-    order, n_shards, mass = model.order, model.n_shards, _unigram_mass(model)
+    order, n_shards, mass = model.order, model.n_shards, _unigram_masses(model)
     n_blocks = max(task_count(texts.sparkSession), _size_of(texts) // BLOCK_BYTES)
     # With many more blocks than shards, copies of a shard share its questions.
     n_copies = 1 + n_blocks // (16 * n_shards)
@@ -234,23 +236,23 @@ def _scores(
     which: np.ndarray,
     levels: np.ndarray,
     exact: np.ndarray,
-    unigram_mass: int,
+    unigram_masses: tuple[float, float],
 ) -> pa.RecordBatch:
-    seen = exact[which[0]]
+    seen, (exact_mass, quantised_mass) = exact[which[0]], unigram_masses
     return pa.record_batch(
         {
             "id": ids,
             "n_tokens": ngrams.n_tokens,
             "n_known": ngrams.per_text(seen > 0),
-            "base_score": ngrams.per_text(np.log10((seen + 1) / unigram_mass)),
-            "score": ngrams.per_text(np.log10(interpolate(levels, which, unigram_mass))),
+            "base_score": ngrams.per_text(np.log10((seen + 1) / exact_mass)),
+            "score": ngrams.per_text(np.log10(interpolate(levels, which, quantised_mass))),
         }
     )
 
 
-def _unigram_mass(model: LanguageModel) -> int:
-    """All tokens, plus one for each distinct token and one for the unknown."""
-    return model.n_tokens + model.n_distinct + 1
+def _unigram_masses(model: LanguageModel) -> tuple[float, float]:
+    """All tokens, exact and quantised, plus one for each distinct token and one for the unknown."""
+    return model.n_tokens + model.n_distinct + 1, model.n_quantised + model.n_distinct + 1
 
 
 def _exact(tokens: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -32,9 +32,10 @@ def plain_scores(training, text, order):
     def rounded(gram):
         return 0.75 * 2 ** counts[gram].bit_length() - 0.5 if counts[gram] else 0
 
+    rounded_mass = sum(rounded(gram) + 1 for gram in counts if len(gram) == 1) + 1
     tokens, total = tokens_of(text), 0
     for end in range(2, len(tokens) + 1):
-        chance = (rounded(tokens[end - 1 : end]) + 1) / mass
+        chance = (rounded(tokens[end - 1 : end]) + 1) / rounded_mass
         for length in range(2, min(order, end) + 1):
             gram = tokens[end - length : end]
             if context := rounded(gram[:-1]):
