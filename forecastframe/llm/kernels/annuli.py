@@ -123,7 +123,11 @@ class Rings:
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact inner products: in floating point while no sum can pass 2**52, else in integers."""
-    if squares(queries).max() * squares(vectors).max() < 2.0**104:
+    """Exact inner products, in the fastest arithmetic that no sum can outgrow."""
+    largest = np.sqrt(squares(queries).max() * squares(vectors).max())
+    if largest < 2.0**52:
         return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
-    return queries @ vectors.T
+    if largest < 2.0**62:
+        return queries @ vectors.T
+    unbounded = queries.astype(object) @ vectors.astype(object).T
+    return np.clip(unbounded, NO_SCORE + 1, ~NO_SCORE).astype(np.int64)

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, in an index keyed by nearest pivot and distance.
 
 Vectors are arrays of integers, so scores and ties are exact; ``quantise`` makes them from floats.
-Rows with a null id, a null vector or a null component take no part, and neither do vectors of
-length 2**31 or more, whose scores need not fit 64 bits. Shorter vectors count as padded with
-zeros. Of rows that share an id, the one with the smallest vector counts, once.
+Rows with a null id, a null vector or a null component take no part. Shorter vectors count as padded
+with zeros, and a score beyond 64 bits is held at the limit. Of rows that share an id, the one with
+the smallest vector counts, once.
 """
 
 from dataclasses import dataclass
@@ -157,8 +157,7 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         named(id_col).cast("long").alias("id"),
         named(vector_col).cast("array<long>").alias("vector"),
     )
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("id").isNotNull() & (square < 2.0**62))
+    usable = rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
 
 
@@ -195,7 +194,7 @@ def _search_blocks(index: PivotIndex, queries: DataFrame, k: int, block_rows: in
         placed = rows.join(F.broadcast(layout), "pivot")
         placed = placed.withColumn(own, F.pmod(F.xxhash64(by), F.col(own)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return spread(copied.toDF(*copied.columns), _BLOCK)
+        return spread(copied, _BLOCK)
 
     visits = queries.select("query_id", "vector", "floor", F.explode("pivots").alias("pivot"))
     layout = cuts(visits, "lane").join(cuts(index.entries, "part"), "pivot")

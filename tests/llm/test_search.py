@@ -52,8 +52,8 @@ def test_bounds_skip_most_rings_and_lose_nothing():
 
 def test_odd_vectors(spark):
     large = 2**30 + 1
-    usable = {1: [1, 2], 2: [], 3: [0, 0, 5], 4: [-3], 5: [large, 1], 6: [large, 2]}
-    others = [(1, [1, 2]), (1, [9, 9]), (7, None), (8, [1, None]), (None, [1]), (9, [2**40])]
+    usable = {1: [1, 2], 2: [], 3: [0, 0, 5], 4: [-3], 5: [large, 1], 6: [large, 2], 9: [0, 2**55]}
+    others = [(1, [1, 2]), (1, [9, 9]), (7, None), (8, [1, None]), (None, [1])]
     rows = with_clashes(frame(spark, [*usable.items(), *others], SCHEMA), "pivot", "rank")
     index = build_index(rows, rows_per_pivot=2)
     assert sorted(top_k(index, rows, 9).collect()) == plain_top(usable, usable, 9)
