@@ -15,6 +15,8 @@ MIN_VALUES = 5
 # A step is real if its likelihood-ratio statistic passes 2 ln n by this much. Flat noise does that
 # about once in a hundred series.
 MARGIN = 5.0
+# The variances that a wandering level may gain per slot, as shares of the variance of the noise.
+SPEEDS = np.append(0, np.geomspace(0.001, 100, 16))
 # Values are pulled to within this many deviations of their neighbours' median.
 SPIKE_DEVIATIONS = 4.0
 
@@ -40,18 +42,24 @@ class _Series:
         self._tame_spikes()
 
     def steps(self) -> list[tuple[int, float, float]]:
-        """Steps are added while they show promise, then the weakest go until all are convincing.
+        """Steps are added while they show promise, then taken out again, the weakest first.
 
-        The first phase is lenient because a line can hide either of two steps of a staircase.
+        The first phase is lenient because a line can hide either of two steps of a staircase. Of
+        the models on the way back, the one whose steps best pay their price is kept.
         """
         cuts, needed = [], 2 * np.log(len(self.y)) + MARGIN
         while (cut := self._best_cut(cuts)) and self._evidence([*cuts, cut], cut) > needed / 3:
             cuts = self._moved_to_best([*cuts, cut])
-        while cuts:
-            weakest = min(cuts, key=lambda cut: self._evidence(cuts, cut))
-            if self._evidence(cuts, weakest) > needed * self._persistence(cuts):
+        if not cuts:
+            return []
+        options = []
+        while True:
+            deviance, *without = self._deviances(cuts)
+            options.append((deviance + needed * len(cuts), cuts))
+            if not cuts:
                 break
-            cuts = self._moved_to_best([cut for cut in cuts if cut != weakest])
+            cuts = self._moved_to_best([cut for cut in cuts if cut != cuts[np.argmin(without)]])
+        cuts = min(options)[1]
         return [
             (self.pos[cut], self._shift(cuts, cut), self._gain(cuts, cut)) for cut in sorted(cuts)
         ]
@@ -80,9 +88,8 @@ class _Series:
         level = np.searchsorted(edges, places, side="right")
         first, end = edges[level - 1], edges[level]
         spans = np.minimum(self.pos - self.pos[first], self.pos[end - 1] + 1 - self.pos)
-        allowed = (np.minimum(places - first, end - places) >= MIN_VALUES) & (
-            spans >= self.min_slots
-        )
+        counts = np.minimum(places - first, end - places)
+        allowed = (counts >= MIN_VALUES) & (spans >= self.min_slots)
         from_here = np.cumsum(np.column_stack([fit.residuals, fit.basis])[::-1], axis=0)[::-1]
         unexplained = len(places) - places - np.square(from_here[:, 1:]).sum(axis=1)
         saved = np.where(allowed & (unexplained > 1e-9), from_here[:, 0] ** 2 / unexplained, -1)
@@ -97,14 +104,32 @@ class _Series:
         return 1 - self._fit(cuts).sse / self._fit([other for other in cuts if other != cut]).sse
 
     def _evidence(self, cuts: list[int], cut: int) -> float:
-        freedom = len(self.y) - self.terms.shape[1] - len(cuts)
+        freedom = self._freedom(cuts)
         return -freedom * np.log1p(-self._gain(cuts, cut)) if freedom >= MIN_VALUES else 0.0
 
-    def _persistence(self, cuts: list[int]) -> float:
-        """How many values are worth one independent value, given that residuals carry over."""
-        fit = self._fit(cuts)
-        carried = np.clip(fit.residuals[1:] @ fit.residuals[:-1] / fit.sse, 0, 0.95)
-        return (1 + carried) / (1 - carried)
+    def _freedom(self, cuts: list[int]) -> int:
+        return len(self.y) - self.terms.shape[1] - len(cuts)
+
+    def _deviances(self, cuts: list[int]) -> np.ndarray:
+        """The deviance with all steps and without each, if the level may also wander at random.
+
+        A Kalman filter per speed of wandering turns terms and values into their independent
+        surprises, and each model gets its likeliest speed.
+        """
+        rows = np.column_stack([self._design(cuts)[:, 1:], self.y])
+        level, doubt = np.tile(rows[0], (len(SPEEDS), 1)), np.ones((len(SPEEDS), 1))
+        surprises, variances = [], []
+        for row, elapsed in zip(rows[1:], np.diff(self.pos)):
+            variances.append(doubt + SPEEDS[:, None] * elapsed + 1)
+            surprises.append(row - level)
+            doubt = 1 - 1 / variances[-1]
+            level = level + doubt * surprises[-1]
+        white = (np.array(surprises) / np.sqrt(variances)).swapaxes(0, 1)
+        inverse = np.linalg.inv(white.mT @ white + 1e-12 * len(rows) * np.eye(rows.shape[1]))
+        own, with_y = inverse.diagonal(axis1=1, axis2=2), inverse[:, -1]
+        sse_without = 1 / (own[:, -1:] - with_y**2 / own)[:, -1 - len(cuts) : -1]
+        sse = np.column_stack([1 / own[:, -1], sse_without])
+        return np.fmin.reduce(self._freedom(cuts) * np.log(sse) + np.log(variances).sum(axis=0))
 
     def _shift(self, cuts: list[int], cut: int) -> float:
         """The size of a step in the series' own unit, on average over the season."""

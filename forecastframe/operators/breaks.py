@@ -71,7 +71,7 @@ def level_shifts(points: DataFrame, keys: Sequence[str], period: int, min_slots:
     Gives the ``pos`` of the first value on the new level, the step's size as ``shift``, and its
     ``gain``: the share of the squared error that it saves. Every level lasts ``min_slots`` or more.
     The evidence that a step needs grows with the number of places where it could have been, and
-    with how long the series' noise lingers.
+    it must explain the series better than a level that wanders at random.
     """
     require_at_least("period", period, 1)
     require_at_least("min_slots", min_slots, 2)

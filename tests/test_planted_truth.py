@@ -42,6 +42,8 @@ def test_level_shifts_are_found_and_noise_is_not(spark, tmp_path):
         | lanes("plateau", 100, level=np.where((DAYS >= 50) & (DAYS < 110), 1.6, 1))
         | lanes("zero", 100, level=doubling * (DAYS != 30), noise=0.1)
     )
+    for number, moves in enumerate(np.random.default_rng(0).normal(0, 0.03, (100, 212))):
+        simulated |= lanes(f"wandering {number}", 1, level=np.exp(moves.cumsum()), noise=0.1)
     shifts = decomposition.level_shifts(spark, write_lanes(tmp_path, **simulated))
     alarms, hits = Counter(), Counter()
     for key, rows in grouped(shifts, "series_key", "shift_date").items():
