@@ -100,17 +100,10 @@ def _with_history(requests: DataFrame, history: History) -> DataFrame:
     salt = F.pmod(F.xxhash64("request_id"), F.lit(SALTS))
     routing = {"series_key": F.expr("if(status = 'ok', series_key, NULL)"), "salt": salt}
     requests = materialize(requests.withColumns(routing), "requests")
-    valid, span = requests.where("status = 'ok'"), (F.min("start_pos"), F.max("origin"))
-    first, last = (pos or 0 for pos in valid.agg(*span).first())
-
-    share = F.struct("salt", span[0].alias("first"), span[1].alias("last")).alias("share")
-    shares = spread(valid, ["series_key"]).groupBy("series_key", "salt").agg(share)
-    wanted = shares.groupBy("series_key").agg(
-        F.expr("collect_list(share) AS shares"),
-        F.expr("min(share.first) AS first"),
-        F.expr("max(share.last) AS last"),
-    )
-    slots = history(ALL_DAYS.part(first, last)).join(valid, "series_key", "left_semi")
+    wanted = materialize(_wanted_spans(requests.where("status = 'ok'")), "requested-spans")
+    first, last = (pos or 0 for pos in wanted.agg(F.min("first"), F.max("last")).first())
+
+    slots = history(ALL_DAYS.part(first, last)).join(wanted, "series_key", "left_semi")
     slots = spread(slots.withColumn("pos", F.col("pos") + first), ["series_key"])
     trimmed = slots.join(wanted.hint("merge"), "series_key").where("pos BETWEEN first AND last")
     packed = trimmed.groupBy("series_key").agg(
@@ -121,3 +114,15 @@ def _with_history(requests: DataFrame, history: History) -> DataFrame:
     )
     on = ["series_key", "salt"]
     return spread(requests, on).join(spread(copies, on).hint("merge"), on, "left").drop("salt")
+
+
+def _wanted_spans(valid: DataFrame) -> DataFrame:
+    """Per key, the ``first`` and ``last`` day asked for, and as ``shares`` those of each salt."""
+    by_salt = valid.groupBy("series_key", "salt").agg(
+        F.min("start_pos").alias("first"), F.max("origin").alias("last")
+    )
+    return by_salt.groupBy("series_key").agg(
+        F.collect_list(F.struct("salt", "first", "last")).alias("shares"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )

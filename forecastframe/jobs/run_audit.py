@@ -40,7 +40,6 @@ def audit_run(run: ForecastRun) -> DataFrame:
     rejected = spark.range(1).selectExpr(
         "'' AS series_key", "'rejected' AS status", f"{n_rejected}L AS n_lines"
     )
-    audit = keys.join(forecasts, "series_key", "left").unionByName(
-        rejected, allowMissingColumns=True
-    )
+    delivered = keys.join(forecasts, "series_key", "left")
+    audit = delivered.unionByName(rejected, allowMissingColumns=True)
     return store(audit.fillna(0), f"{run.folder}/audit")

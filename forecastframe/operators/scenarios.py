@@ -53,17 +53,14 @@ def total_quantiles(
     def deviations(groups: pa.Array) -> pa.Array:
         return pa.array([simulate(cells.values) for cells in groups])
 
-    usable = model.with_settings(series.select(*keys, *group, "first_pos", "vals"))
-    usable = materialize(
-        usable.withColumn("last_pos", F.expr("first_pos + size(vals) - 1")), "series"
-    )
+    last_pos = F.expr("first_pos + size(vals) - 1 AS last_pos")
+    ended = series.select(*keys, *group, "first_pos", "vals", last_pos)
+    usable = materialize(model.with_settings(ended.where(f"last_pos <= {origin}")), "series")
     paths = model.with_path(model.fit(usable), horizon, origin).where("path IS NOT NULL")
     expected = paths.groupBy(*group).agg(
         F.count("*").alias("n_keys"), F.expr(f"sum({arrays.total('path')}) AS expected")
     )
-    steps = holt_winters.components(usable.where(f"last_pos <= {origin}")).where(
-        "fitted IS NOT NULL"
-    )
+    steps = holt_winters.components(usable).where("fitted IS NOT NULL")
     error = F.expr("value - fitted")
     centred = steps.withColumn("error", error - F.avg(error).over(Window.partitionBy(*keys)))
     sums = centred.groupBy(*group, "last_pos", "pos").agg(F.sum("error").alias("error"))
