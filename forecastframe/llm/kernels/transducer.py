@@ -5,7 +5,8 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise, repeat
+from functools import partial
+from itertools import accumulate, pairwise
 
 import regex
 
@@ -55,14 +56,16 @@ class Encoder(dict):
         ids = {spelling: i for i, spelling in enumerate(spellings) if i not in special_ids}
         self._lengths = [len(spelling) for spelling in spellings]
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self._ranks_after = [{} for _ in spellings]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks_after[ids[left]][ids[right]] = rank
         self._results = [ids[left + right] for left, right in merges]
         self._lookahead = lookahead
         self._specials = specials
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._unsure = max(map(len, specials), default=1) - 1
-        self._cut = regex.compile(PIECE).findall
+        self._cut = partial(regex.compile(PIECE).findall, concurrent=False)
         spans = ([int(end, 16) for end in span.split("-")] for span in NEWER_CODE_POINTS.split())
         self._as_signs = {code: "#" for ends in spans for code in range(ends[0], ends[-1] + 1)}
         self._may_be_newer = re.compile(f"[{chr(min(self._as_signs))}-\U0010ffff]").search
@@ -91,7 +94,9 @@ class Encoder(dict):
         if len(piece) > LONGEST_CACHED_PIECE:
             return self._finish(bytearray(), piece)
         if len(self) >= CACHED_PIECES:
-            self.clear()
+            # Frequent pieces turn up early, so the newer half is the one to forget.
+            for _ in range(CACHED_PIECES // 2):
+                self.popitem()
         ids = self[piece] = array("i", self._merge(piece.encode())).tobytes()
         return ids
 
@@ -140,16 +145,18 @@ class Encoder(dict):
 
     def _merge(self, utf8: bytes) -> list[int]:
         """Apply the merges to a window: the lowest rank first, and of equal ones the leftmost."""
-        rank_of, ids = self._ranks.get, list(map(self._byte_ids.__getitem__, utf8))
-        ranks = [*map(rank_of, pairwise(ids), repeat(_NO_MERGE)), _NO_MERGE]
+        after, byte_ids = self._ranks_after, self._byte_ids
+        ids = [byte_ids[byte] for byte in utf8]
+        ranks = [after[left].get(right, _NO_MERGE) for left, right in pairwise(ids)]
+        ranks.append(_NO_MERGE)
         while (best := min(ranks)) < _NO_MERGE:
             at = ranks.index(best)
             del ids[at], ranks[at]
             ids[at] = merged = self._results[best]
             if at:
-                ranks[at - 1] = rank_of((ids[at - 1], merged), _NO_MERGE)
+                ranks[at - 1] = after[ids[at - 1]].get(merged, _NO_MERGE)
             if at + 1 < len(ids):
-                ranks[at] = rank_of((merged, ids[at + 1]), _NO_MERGE)
+                ranks[at] = after[merged].get(ids[at + 1], _NO_MERGE)
         return ids
 
 
