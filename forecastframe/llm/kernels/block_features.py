@@ -11,8 +11,10 @@ from forecastframe.llm.kernels.dom import BLOCK_LEVEL, HEADINGS, Element, Page
 # only evidence: the model learns how far to trust each kind.
 HINTS = {
     "comment": "comment comments discussion disqus feedback replies reply respond responses",
-    "advert": "ad ads adsense advert advertisement advertising adverts promo sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog gdpr modal notice notification overlay popup",
+    "advert": """ad ads adsense advert advertisement advertising adverts promo promoted promotion
+        sponsor sponsored""",
+    "notice": """alert announcement consent cookie cookies dialog disclaimer gdpr modal notice
+        notification overlay paywall popup""",
     "form": "form login newsletter search share sharing signup social subscribe",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination toolbar",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
