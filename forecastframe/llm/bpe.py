@@ -3,13 +3,14 @@
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from forecastframe.llm.columns import named, once, text_of, values_of
+from forecastframe.llm.columns import named, per_value, per_value_with, text_of, with_fields
 from forecastframe.llm.kernels.transducer import Encoder, decode, sufficient_lookahead
 
 # The transducers get a text, or a list of ids, in chunks of this length.
@@ -70,21 +71,9 @@ def encode_texts(
     Nothing is shuffled. Null and empty texts give no ids, repeated rows give equal ids, and an
     empty table stays empty.
     """
-    tables = (vocabulary.spellings, vocabulary.merges, vocabulary.specials, vocabulary.lookahead)
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
-
-    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(*shared.value)
-        for texts in batches:
-            packed, offsets = bytearray(), [0]
-            for utf8 in values_of(texts):
-                for ids in encoder.encode(_chunks(utf8.decode(errors="replace"))):
-                    packed += ids
-                offsets.append(len(packed) // 4)
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(packed, np.int32))
-
-    text = text_of(text_col).cast("binary")
-    return docs.withColumn(into, once(encode_batches, "ARRAY<INT>")(text))
+    tables, text = _share(docs, vocabulary), text_of(text_col).cast("binary")
+    ids = per_value_with(lambda: partial(_encode, Encoder(*tables.value)), text, "ARRAY<INT>")
+    return docs.withColumn(into, ids)
 
 
 def decode_ids(
@@ -96,18 +85,45 @@ def decode_ids(
     no character become U+FFFD.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.spellings)
+    n_ids = len(vocabulary.spellings)
+
+    def spell(ids: list | None) -> str:
+        known = [i for i in ids or () if i is not None and 0 <= i < n_ids]
+        return _decode(shared.value, np.array(known, int))
+
+    return rows.withColumn(into, per_value(spell, named(ids_col), "STRING"))
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text", packed: bool = False
+) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one pass: adds ``token_ids`` and ``decoded``.
+
+    With ``packed``, the ids are bytes, as little-endian unsigned 32-bit integers.
+    """
+    tables, text = _share(docs, vocabulary), text_of(text_col).cast("binary")
+
+    def there_and_back(encoder: Encoder, utf8: bytes) -> tuple:
+        ids = _encode(encoder, utf8)
+        return ids.astype("<u4").tobytes() if packed else ids, _decode(tables.value[0], ids)
+
+    fields = f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}, decoded STRING"
+    both = per_value_with(lambda: partial(there_and_back, Encoder(*tables.value)), text, fields)
+    return with_fields(docs, both)
+
+
+def _share(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    """The arguments of an encoder; the tokenizer file bounds their size."""
+    tables = (vocabulary.spellings, vocabulary.merges, vocabulary.specials, vocabulary.lookahead)
+    return rows.sparkSession.sparkContext.broadcast(tables)
+
 
-    def spell(entry: pa.ListScalar) -> str:
-        if not entry.is_valid:
-            return ""
-        ids = entry.values.drop_null().to_numpy()
-        known = ids[(ids >= 0) & (ids < len(shared.value))]
-        return "".join(decode(shared.value, (run.tolist() for run in _chunks(known))))
+def _encode(encoder: Encoder, utf8: bytes) -> np.ndarray:
+    return np.frombuffer(b"".join(encoder.encode(_chunks(utf8.decode(errors="replace")))), np.int32)
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        return pa.array(map(spell, lists), pa.string())
 
-    return rows.withColumn(into, once(decode_batch, "STRING")(named(ids_col)))
+def _decode(spellings: list[bytes], ids: np.ndarray) -> str:
+    return "".join(decode(spellings, (run.tolist() for run in _chunks(ids))))
 
 
 def _chunks(whole: str | np.ndarray) -> Iterator:

@@ -55,21 +55,33 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return unpack(packed, **{name: F.col("result")[name] for name in names})
 
 
+def slices_of(column: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
+    """A few rows of an Arrow batch at a time, so that what is made from them stays small."""
+    return (column.slice(start, _ROWS_AT_ONCE) for start in range(0, len(column), _ROWS_AT_ONCE))
+
+
 def values_of(column: pa.Array | pa.ChunkedArray) -> Iterator:
     """The values of an Arrow column, of which only a few are Python objects at any time."""
-    for start in range(0, len(column), _ROWS_AT_ONCE):
-        yield from column.slice(start, _ROWS_AT_ONCE).to_pylist()
+    return (value for part in slices_of(column) for value in part.to_pylist())
 
 
 def per_value(function: Callable, argument: Column, returns: str) -> Column:
     """``function`` of every value of ``argument``, in Arrow batches."""
+    return per_value_with(lambda: function, argument, returns)
+
+
+def per_value_with(set_up: Callable[[], Callable], argument: Column, returns: str) -> Column:
+    """``per_value`` with the function that ``set_up`` makes once in each task."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def on_batch(values: pa.Array) -> pa.Array:
-        return pa.array([function(value) for value in values_of(values)], arrow_type)
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = set_up()
+        for batch in batches:
+            for part in slices_of(batch):
+                yield pa.array([function(value) for value in part.to_pylist()], arrow_type)
 
-    return once(on_batch, spark_type)(argument)
+    return once(on_batches, spark_type)(argument)
 
 
 def once(on_batch: Callable, returns: DataType | str) -> Callable[..., Column]:

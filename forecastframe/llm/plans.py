@@ -4,15 +4,13 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 ``embeddings`` (vec_id, embedding) as Parquet tables.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastframe.llm import bpe, language_model, mixing, quality, search, simhash, toxicity
-from forecastframe.llm.columns import once, text_of
+from forecastframe.llm.columns import text_of
 from forecastframe.llm.sharding import assign_shards
 from forecastframe.sources.tables import read_table
 
@@ -111,12 +109,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and SHA-256 digests of its ids and of their decoded text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary, into="decoded")
-    return decoded.select(
+    return bpe.round_trip(docs, load_vocabulary(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256(F.col("token_ids")).alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -144,11 +140,3 @@ def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel
 def load_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The standard tokenizer, from ``folder`` or else from the one that TOKENIZER_DIR names."""
     return bpe.Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-
-
-def _ids_sha256(token_ids: Column) -> Column:
-    def digests(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return once(digests, "STRING")(token_ids)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from forecastframe.llm import plans
-from forecastframe.llm.bpe import Vocabulary, decode_ids, encode_texts
+from forecastframe.llm.bpe import Vocabulary, decode_ids, encode_texts, round_trip
 from forecastframe.llm.kernels.transducer import Encoder, decode
 from forecastframe.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_intact, documents, prose, with_clashes
@@ -109,7 +109,7 @@ def test_odd_rows_round_trip(spark, vocabulary, library):
     encoded = encode_texts(with_clashes(documents(spark, texts), "token_ids"), vocabulary)
     decoded = decode_ids(encoded, vocabulary, into="decoded")
     assert_clashes_intact(decoded)
-    for row in decoded.collect():
+    for row in decoded.collect() + round_trip(documents(spark, texts), vocabulary).collect():
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")
     assert decode_ids(encode_texts(documents(spark, []), vocabulary), vocabulary).isEmpty()
