@@ -51,9 +51,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no ids.
     """
-    vocabulary = plans.load_vocabulary()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary, into="decoded")
-    return decoded.select(
+    return bpe.round_trip(docs, plans.load_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
