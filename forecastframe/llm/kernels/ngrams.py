@@ -1,11 +1,13 @@
 """The hashed n-grams of a block of texts, and their smoothed probabilities."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from forecastframe.llm.kernels.bloom import expected_count, scramble
+from forecastframe.llm.kernels.packing import packed, run_bounds
 
 # Ends every text and stands before its first word. No word can equal it.
 END = b"\n"
@@ -76,9 +78,9 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
 
 
-def by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    """The shards of sorted ``keys``, each with its slice of them."""
+def by_shard(keys: np.ndarray, n_shards: int, **beside: np.ndarray) -> pa.RecordBatch:
+    """A row for each shard of the sorted ``keys``, with its keys and the numbers beside them."""
     shards = shard_of(keys, n_shards)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(keys)]):
-        yield int(shards[start]), slice(start, end)
+    bounds = run_bounds(shards)
+    runs = {name: packed(numbers, bounds) for name, numbers in {"keys": keys, **beside}.items()}
+    return pa.record_batch({"shard": shards[bounds[:-1]], **runs})

@@ -8,9 +8,11 @@ at every scale. N-grams are known by 63-bit hashes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from forecastframe.arguments import require_at_least
 from forecastframe.llm.columns import named, text_of, values_of
 from forecastframe.llm.kernels.bloom import build, expected_count, level_of, read_levels
 from forecastframe.llm.kernels.ngrams import Ngrams, by_shard, interpolate, shard_of
+from forecastframe.llm.kernels.packing import packed, run_bounds, unpacked
 from forecastframe.operators.balance import task_count
 from forecastframe.workspace import materialize
 
@@ -56,10 +59,12 @@ def train(
 ) -> LanguageModel:
     """Count all n-grams up to ``order`` of the whole texts and build the filter on the cluster.
 
-    Tasks count a block of texts at a time and send each shard one packed row, so the most frequent
-    n-gram weighs on its shard no more than once per block. A shard serves ``text_per_shard`` bytes
-    of the corpus. A null text counts as empty, which is one end token, and repeated rows count
-    again. An empty table gives a model that knows nothing.
+    Tasks count a block of texts at a time and send one packed row to each shard that they have
+    keys for. So rows never outnumber n-grams, and the most frequent n-gram weighs on its shard no
+    more than once per block. A shard serves ``text_per_shard`` bytes of the corpus.
+
+    A null text counts as empty, which is one end token, and repeated rows count again. An empty
+    table gives a model that knows nothing.
     """
     require_at_least("order", order, 1)
     require_at_least("text_per_shard", text_per_shard, 1)
@@ -107,12 +112,14 @@ def _size_of(texts: DataFrame) -> int:
     return texts.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()[0]
 
 
+def _runs(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, end - start) for start, end in pairwise(run_bounds(labels)))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = np.fromiter(map(len, values_of(batch["text"])), np.int64) + 1
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(sizes)]):
-            yield batch.slice(start, end - start)
+        sizes = pc.binary_length(batch["text"]).to_numpy() + 1
+        yield from _runs(batch, np.cumsum(sizes) // BLOCK_BYTES)
 
 
 def _count_blocks(
@@ -120,24 +127,31 @@ def _count_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
         keys, counts = Ngrams(values_of(block["text"]), order).counts()
-        counts = counts.astype(np.uint32)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"shard": shard, "keys": keys[part].tobytes(), "counts": counts[part].tobytes()}
-                for shard, part in by_shard(keys, n_shards)
-            ]
-        )
+        yield by_shard(keys, n_shards, counts=counts.astype(np.uint32))
+
+
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and their counts. Arrivals are merged in once they outnumber them."""
+
+    def merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*parts))
+        distinct, found = np.unique(keys, return_inverse=True)
+        return distinct, np.bincount(found, counts)
+
+    parts, n_held = [], 0
+    for batch in batches:
+        if parts and n_held > 2 * len(parts[0][0]):
+            parts = [merged(parts)]
+            n_held = len(parts[0][0])
+        parts.append((unpacked(batch["keys"], np.uint64), unpacked(batch["counts"], np.uint32)))
+        n_held += len(parts[-1][0])
+    return merged(parts)
 
 
 def _build_shard(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in batches:
-        keys, found = np.unique(
-            np.append(keys, _unpacked(batch["keys"], np.uint64)), return_inverse=True
-        )
-        counts = np.bincount(found, np.append(counts, _unpacked(batch["counts"], np.uint32)))
+    keys, counts = _sum_counts(batches)
     single = keys & np.uint64(1) == 0
     shard = {
         "shard": key[0].as_py(),
@@ -192,42 +206,44 @@ def _score_by_exchange(texts: DataFrame, model: LanguageModel, schema: StructTyp
 
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         keys, _ = Ngrams(values_of(block["text"]), order).index()
-        return pa.Table.from_pylist(
-            [
-                {"block": key[0].as_py(), "shard": shard, "keys": keys[part].tobytes()}
-                for shard, part in by_shard(keys, n_shards)
-            ]
-        )
+        asked = by_shard(keys, n_shards)
+        return pa.table(asked.append_column("block", pa.repeat(key[0], len(asked))))
 
     def read(block: pa.Table, answers: pa.Table) -> pa.Table:
         ngrams, answers = Ngrams(values_of(block["text"]), order), answers.sort_by("shard")
-        levels = _unpacked(answers["levels"], np.uint8)
-        exact = _unpacked(answers["exact"], np.int64)
+        levels = unpacked(answers["levels"], np.uint8)
+        exact = unpacked(answers["exact"], np.int64)
         ids = block["id"].combine_chunks()
         return pa.table(_scores(ids, ngrams, ngrams.index()[1], levels, exact, mass))
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)))
-    questions = blocks.groupBy("block").applyInArrow(ask, "block LONG, shard LONG, keys BINARY")
+    questions = blocks.groupBy("block").applyInArrow(ask, "shard LONG, keys BINARY, block LONG")
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1)))
+    shards = model.shards.select("shard", "filter", "tokens", "counts", copies.alias("copy"))
     answers = (
         questions.withColumn("copy", F.col("block") % n_copies)
-        .groupBy("shard", "copy")
-        .cogroup(model.shards.withColumn("copy", copies).groupBy("shard", "copy"))
-        .applyInArrow(_answer, "block LONG, shard LONG, levels BINARY, exact BINARY")
+        .unionByName(shards, allowMissingColumns=True)
+        .repartition("shard", "copy")
+        .sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        .mapInArrow(_answer, "block LONG, shard LONG, levels BINARY, exact BINARY")
     )
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, schema)
 
 
-def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    keys, bits = _unpacked(questions["keys"], np.uint64), _unpacked(shard["filter"], np.uint8)
-    levels = read_levels(bits, np.zeros(len(keys), int), np.full(len(keys), len(bits)), keys)
-    tokens, counts = _unpacked(shard["tokens"], np.uint64), _unpacked(shard["counts"], np.int64)
-    ends = np.cumsum([len(packed) // 8 for packed in values_of(questions["keys"])], dtype=int)
-    answers = questions.select(["block", "shard"])
-    for name, values in (("levels", levels), ("exact", _exact(tokens, counts, keys))):
-        packed = [part.tobytes() for part in np.split(values, ends)[:-1]]
-        answers = answers.append_column(name, pa.array(packed, pa.binary()))
-    return answers
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard comes first and its questions stream past it, so every block may ask the same one."""
+    number = None
+    for run in (run for batch in batches for run in _runs(batch, batch["shard"].to_numpy())):
+        if run["shard"][0].as_py() != number:
+            number, bits = run["shard"][0].as_py(), unpacked(run["filter"][:1], np.uint8)
+            tokens = unpacked(run["tokens"][:1], np.uint64)
+            counts = unpacked(run["counts"][:1], np.int64)
+        questions = run.select(["block", "shard", "keys"]).drop_null()
+        keys = unpacked(questions["keys"], np.uint64)
+        bounds = np.append(0, pc.binary_length(questions["keys"])).cumsum() // keys.itemsize
+        levels = read_levels(bits, np.zeros(len(keys), int), np.full(len(keys), len(bits)), keys)
+        answers = questions.drop_columns("keys").append_column("levels", packed(levels, bounds))
+        yield answers.append_column("exact", packed(_exact(tokens, counts, keys), bounds))
 
 
 def _scores(
@@ -261,7 +277,3 @@ def _exact(tokens: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarr
         return np.zeros(len(keys), np.int64)
     at = np.minimum(np.searchsorted(tokens, keys), len(tokens) - 1)
     return np.where(tokens[at] == keys, counts[at], 0)
-
-
-def _unpacked(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(values_of(packed)), dtype)

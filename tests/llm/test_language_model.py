@@ -77,6 +77,24 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, model):
     assert_same_rows(score(docs, model, max_broadcast_bytes=0), score(docs, model))
 
 
+def test_shards_and_questions_may_span_many_batches(spark, model):
+    setting, docs = "spark.sql.execution.arrow.maxRecordsPerBatch", documents(spark, SCORED)
+    expected = sorted(score(docs, model).collect())
+    spark.conf.set(setting, 2)
+    try:
+        piecewise = train(documents(spark, TRAINING), order=3, text_per_shard=20_000)
+        assert sorted(score(docs, piecewise, max_broadcast_bytes=0).collect()) == expected
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_more_shards_than_keys(spark):
+    sparse = train(documents(spark, ["la la " * 40, "one two"]), text_per_shard=1)
+    docs = documents(spark, SCORED)
+    assert sparse.shards.count() < sparse.n_shards / 10
+    assert_same_rows(score(docs, sparse, max_broadcast_bytes=0), score(docs, sparse))
+
+
 def test_held_out_text_in_order_beats_its_shuffle(spark):
     rng = random.Random(0)
     phrases = [prose(i, 4) for i in range(60)]
