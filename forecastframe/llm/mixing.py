@@ -61,8 +61,9 @@ def mix(
     share of the corpus; texts are not shuffled unless the leaves are too many to broadcast.
 
     Null is a node like any other. Rows without tokens, such as null and empty texts, are never
-    taken. Rows of one leaf that share an id, null included, are taken or left together. An empty
-    table gives an empty result.
+    taken. Rows of one leaf that share an id, null included, count as one document: their sizes are
+    added before any shuffle, and they are taken or left together. An empty table gives an empty
+    result.
     """
     _check(levels, budget, max_epochs)
     path = F.array(*(named(level.column).cast("string") for level in levels))
@@ -74,7 +75,8 @@ def mix(
         identity=F.xxhash64(named(id_col)),
         n_tokens=F.greatest(size, F.lit(0)),
     )
-    sizes = materialize(rows.drop("row"), "document-sizes").where("n_tokens > 0")
+    sizes = rows.groupBy("path", "leaf", "identity").agg(F.sum("n_tokens").alias("n_tokens"))
+    sizes = materialize(sizes.where("n_tokens > 0"), "document-sizes")
     supplies = sizes.groupBy("path").agg(F.sum("n_tokens").alias("supply"))
     quotas = leaf_quotas(supplies, levels, budget, max_epochs).select(
         _leaf_key(F.col("path")).alias("leaf"),

@@ -4,6 +4,7 @@ import pytest
 
 from forecastframe.llm import mixing, plans
 from forecastframe.llm.mixing import Level, leaf_quotas, mix
+from forecastframe.llm.ranking import running_total
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, assert_clashes_intact, with_clashes, words_of
 from tests.support import frame
 
@@ -67,6 +68,20 @@ def test_choice_depends_on_the_seed_alone_and_grows_with_the_budget(docs, monkey
     assert chosen(docs.repartition(5)) == expected
 
 
+def test_rows_of_one_id_are_sorted_as_one_document(spark, docs, monkeypatch):
+    sorted_rows = []
+
+    def counting(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return running_total(rows, *arguments)
+
+    monkeypatch.setattr(mixing, "running_total", counting)
+    unnamed = frame(spark, [(None, "word", "en", "hot")] * 300, SCHEMA)
+    mixed = mix(docs.union(unnamed), [Level("source")], 1500)
+    assert mixed.where("doc_id IS NULL").count() in (0, 300)
+    assert sorted_rows == [410 + 1]
+
+
 def test_odd_rows(spark):
     rows = [(None, text, None, None) for text in ODD_TEXTS] + [(1, "twice", "en", None)] * 2
     mixed = mix(with_clashes(frame(spark, rows, SCHEMA), "epoch", "n_tokens"), LEVELS)
