@@ -28,17 +28,22 @@ def regressors(z: np.ndarray, n_residuals: np.ndarray, n_lags: int) -> np.ndarra
     return rows * (np.arange(z.shape[1]) >= z.shape[1] - n_residuals[:, None, None])
 
 
-def block_response(ma: np.ndarray, width: int) -> np.ndarray:
+def block_length(width: int) -> int:
+    """The steps that the recurrence takes at once in a matrix of this width."""
+    return 16 if width < 1000 else 96
+
+
+def block_response(ma: np.ndarray, block: int) -> np.ndarray:
     """Per series, the matrix from q earlier residuals and a block of input to its residuals.
 
     With it the recurrence advances a whole block per matrix product instead of a step.
     """
-    q, block = ma.shape[1], 16 if width < 1000 else 96
+    q = ma.shape[1]
     response = np.zeros((q + block, q + 1, len(ma)))
     response[: q + 1] = np.eye(q + 1)[:, :, None]
     oldest_first = ma.T[::-1, None].copy()
-    for t in range(block):
-        response[q + t] -= (oldest_first * response[t : q + t]).sum(axis=0)
+    for t, now in enumerate(response[q:]):
+        now -= np.add.reduce(oldest_first * response[t : q + t])
     impulse = np.concatenate([np.zeros((len(ma), block - 1)), response[q:, q].T], axis=1)
     matrix = np.empty((len(ma), q + block, block))
     matrix[:, :q] = response[q:, :q].T
@@ -63,7 +68,7 @@ def residuals(series: Lists, intercept: np.ndarray, ar: Lists, ma: Lists) -> dic
         terms = regressors(series.take(rows, width, pad_left=True), errors.lengths[rows], p)
         weights = np.column_stack([np.nan_to_num(intercept[rows]), ar.take(rows, p)])
         unexplained = terms[:, :1] - weights[:, None] @ terms[:, 1:]
-        shocks = undo_ma(unexplained, block_response(ma.take(rows, q), width))[:, 0]
+        shocks = undo_ma(unexplained, block_response(ma.take(rows, q), block_length(width)))[:, 0]
         errors.put(rows, shocks, pad_left=True)
         css[rows] = np.fmin((shocks * shocks).sum(axis=1), np.inf)
     return {"css": css, "residuals": errors}

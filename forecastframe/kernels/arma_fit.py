@@ -7,7 +7,10 @@ coefficients (Monahan 1984), so every model it visits is stationary and invertib
 the constant of the centred series, then AR and MA partials in turns.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from forecastframe.kernels.arma import (
     MAX_CELLS,
+    block_length,
     block_response,
     lags,
     regressors,
@@ -44,6 +48,8 @@ PARTIAL_BOUND = 0.9999
 FIRST_ORDERS = ((2, 2), (0, 0), (1, 0), (0, 1))
 # Besides white noise, a fixed order starts from both ends of the ridge where AR and MA cancel.
 RIDGE_STARTS = (0.0, 0.8, -0.8)
+# So many cohorts' regressors are in memory at once.
+COHORTS_PER_TEAM = 8
 
 _MODEL = struct_of(["intercept", "css"], lists=["residuals", "ar", "ma"])
 _MODEL.add("converged", "boolean")
@@ -58,19 +64,42 @@ def _coefficients(points: np.ndarray) -> np.ndarray:
     return np.concatenate([points[..., :1], weights[0], -weights[1]], axis=-1)
 
 
-def _moments(terms: np.ndarray, live: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Inner products among the residuals and their derivatives by each coordinate."""
-    size, coefficients = points.shape[1] // 2, _coefficients(points)
-    response = block_response(coefficients[:, size + 1 :], terms.shape[2])
-    rows = undo_ma(terms[live], response)
-    rows[:, :1] -= coefficients[:, None, : size + 1] @ rows[:, 1:]
-    by_ma = lags(undo_ma(rows[:, :1].copy(), response)[:, 0], size)
-    rows = np.concatenate([rows, by_ma], axis=1)
+def _moments(stacks: list[np.ndarray], live: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Inner products among the residuals and their derivatives by each coordinate.
+
+    ``stacks`` holds the regressors of all problems in turn; each stack has a width of its own.
+    """
+    size = points.shape[1] // 2
     # Coefficients are linear in each single coordinate, so a unit step gives exact derivatives.
+    stepped = _coefficients(points[:, None] + np.eye(2 * size + 2, 2 * size + 1, -1))
+    coefficients = stepped[:, :1]
     chain = np.zeros((len(points), 2 * size + 2, 2 * size + 2))
-    chain[:, 0, 0] = 1
-    chain[:, 1:, 1:] = coefficients[:, None] - _coefficients(points[:, None] + np.eye(2 * size + 1))
-    return chain @ (rows @ rows.mT) @ chain.mT
+    chain[:, 0, 0], chain[:, :, 1:] = 1, coefficients - stepped
+
+    response = block_response(coefficients[:, 0, size + 1 :], block_length(stacks[0].shape[2]))
+    products = np.empty_like(chain)
+    firsts = [0, *accumulate(map(len, stacks))]
+    for terms, first, (start, end) in zip(stacks, firsts, pairwise(live.searchsorted(firsts))):
+        if start < end:
+            own = slice(start, end)
+            rows = undo_ma(terms[live[own] - first], response[own])
+            rows[:, :1] -= coefficients[own, :, : size + 1] @ rows[:, 1:]
+            by_ma = lags(undo_ma(rows[:, :1].copy(), response[own])[:, 0], size)
+            rows = np.concatenate([rows, by_ma], axis=1)
+            products[own] = rows @ rows.mT
+    return chain @ products @ chain.mT
+
+
+def _teams(lengths: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, tuple]]:
+    """A number of lags, and a few cohorts (fits, width) with that many that descend together.
+
+    Most steps of a descent serve its few slowest fits, and cohorts share the cost of those.
+    """
+    alike = defaultdict(list)
+    for fits, width, size in cohorts(MAX_CELLS, lengths, sizes):
+        alike[size, block_length(width)].append((fits, width))
+    for (size, _), members in alike.items():
+        yield from ((size, team) for team in batched(members, COHORTS_PER_TEAM))
 
 
 def _estimate(
@@ -82,12 +111,15 @@ def _estimate(
     bound = np.column_stack([np.where(orders.constant, np.inf, 0), in_use * PARTIAL_BOUND])
     points, lengths = np.clip(start, -bound, bound), series.lengths[orders.row]
     (centres, css), converged = np.zeros((2, len(points))), np.ones(len(points), dtype=bool)
-    for fits, width, size in cohorts(MAX_CELLS, lengths, np.maximum(orders.p, orders.q)):
-        z = series.take(orders.row[fits], width, pad_left=True)
-        centres[fits] = orders.constant[fits] * z.sum(axis=1) / lengths[fits]
-        terms = regressors(z - centres[fits, None], lengths[fits] - orders.p[fits], size)
+    for size, team in _teams(lengths, np.maximum(orders.p, orders.q)):
+        stacks = []
+        for fits, width in team:
+            z = series.take(orders.row[fits], width, pad_left=True)
+            centres[fits] = orders.constant[fits] * z.sum(axis=1) / lengths[fits]
+            stacks.append(regressors(z - centres[fits, None], lengths[fits] - orders.p[fits], size))
+        fits = np.concatenate([cohort for cohort, _ in team])
         used = np.s_[fits, : 2 * size + 1]
-        problem = partial(_moments, terms), points[used], -bound[used], bound[used]
+        problem = partial(_moments, stacks), points[used], -bound[used], bound[used]
         tolerance = AIC_TOLERANCE / lengths[fits]
         points[used], css[fits], converged[fits] = minimise(*problem, tolerance, max_steps)
     return points, centres, np.fmin(css, np.inf), converged
