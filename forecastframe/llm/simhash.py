@@ -1,7 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar 2002), compared in bit slices."""
 
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, combinations, repeat
+from itertools import combinations, repeat
 from math import comb
 
 import numpy as np
@@ -14,6 +15,7 @@ from forecastframe.arguments import require_at_least
 from forecastframe.llm.columns import named, pack, per_value, text_of, unpack
 from forecastframe.llm.components import smallest_reachable
 from forecastframe.llm.kernels.bit_planes import bits_of, link_ranges
+from forecastframe.llm.kernels.stretches import stretches
 from forecastframe.operators.balance import spread, task_count
 from forecastframe.workspace import materialize
 
@@ -22,7 +24,6 @@ SEED = 42
 CELL_ROWS = 100_000
 # One row costs a shuffle about as much as comparing it with this many others.
 _COMPARISONS_PER_ROW = 2000
-_SHINGLES_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -149,16 +150,28 @@ def _identity(id_col: str, text_col: str) -> Column:
 
 
 def _fingerprint(shingle_words: int, utf8: bytes | None) -> int:
-    words = (utf8 or b"").lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(width))))
-    votes = np.zeros(64, np.int64)
-    for hashes in batched(map(xxh64_intdigest, shingles, repeat(SEED)), _SHINGLES_AT_ONCE):
-        votes += bits_of(np.array(hashes, np.uint64)).sum(axis=0, dtype=np.uint16)
-    majority = 2 * votes > len(words) - width + 1
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles(shingle_words, utf8 or b""):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+        # A stretch has fewer words than 16 bits can count.
+        votes += bits_of(hashes).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
+    majority = 2 * votes > n_shingles
     return int.from_bytes(np.packbits(majority, bitorder="little"), "little", signed=True)
 
 
+def _shingles(width: int, utf8: bytes) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each stretch of a text."""
+    carried, n_words = [], 0
+    for stretch in stretches(utf8):
+        words = carried + stretch.lower().split()
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(width))))
+        n_words += len(words) - len(carried)
+        carried = words[max(len(words) - width + 1, 0) :]
+    if 0 < n_words < width:
+        yield [b" ".join(carried)]
+
+
 def _bucket_masks(radius: int, n_rows: int) -> list[int]:
     """Masks of which any two fingerprints within ``radius`` agree on at least one.
 

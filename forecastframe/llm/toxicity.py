@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import log1p, sqrt
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from forecastframe.arguments import require_at_least
 from forecastframe.llm.columns import draw, named, pack, per_value, text_of, unpack
 from forecastframe.llm.kernels import ordinal
+from forecastframe.llm.kernels.stretches import stretches
 from forecastframe.workspace import materialize
 
 # A feature is the logarithm of a word's uses, over the root of the text's length. Texts are thought
@@ -98,14 +101,21 @@ def grade_severity(docs: DataFrame, model: SeverityModel, *, text_col: str = "te
     return unpack(scored, severity=sum(above), grade=grade, toxic_chance=above[0], toxic=grade > 0)
 
 
-def _words(utf8: bytes) -> list[str]:
-    return _WORDS.findall(utf8.decode(errors="replace").lower())
+def _words(utf8: bytes) -> Iterator[list[str]]:
+    """The lower-cased words of each stretch of a text."""
+    return (_WORDS.findall(part.decode(errors="replace").lower()) for part in stretches(utf8))
+
+
+def _distinct_words(utf8: bytes) -> list[str]:
+    return list(set(chain.from_iterable(_words(utf8))))
 
 
 def _features(utf8: bytes, vocabulary: dict) -> dict[str, float]:
-    words = _words(utf8)
-    uses = Counter(filter(vocabulary.__contains__, words))
-    length = sqrt(1 + len(words) / LENGTH_PRIOR)
+    uses, n_words = Counter(), 0
+    for words in _words(utf8):
+        uses.update(filter(vocabulary.__contains__, words))
+        n_words += len(words)
+    length = sqrt(1 + n_words / LENGTH_PRIOR)
     return {word: log1p(count) / length for word, count in uses.items()}
 
 
@@ -115,7 +125,7 @@ def _marking_words(examples: DataFrame, max_features: int) -> list[str]:
     share = examples.agg(F.try_divide(F.sum(F.when(toxic, size)), F.sum(size))).first()[0]
     if not share or share == 1:
         return []
-    distinct = per_value(lambda utf8: list(set(_words(utf8))), F.col("text"), "ARRAY<STRING>")
+    distinct = per_value(_distinct_words, F.col("text"), "ARRAY<STRING>")
     uses = examples.select("grade", distinct.alias("words"))
     counts = uses.select("grade", F.explode("words").alias("word")).groupBy("word")
     words = counts.agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good"))
