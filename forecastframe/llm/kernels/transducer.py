@@ -11,7 +11,11 @@ from itertools import accumulate, pairwise
 import regex
 
 # How byte-level BPE cuts text into the pieces that merges never cross.
-PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECE = (
+    "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+    "|[{space}]+(?![^{space}])|[{space}]+"
+)
+CLASSES = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
 # Code points that became letters or numbers after Unicode 16. The tokenizers library knows that
 # version and cuts them as signs, so this encoder does too.
 NEWER_CODE_POINTS = """
@@ -24,6 +28,7 @@ NEWER_CODE_POINTS = """
 CACHED_PIECES = 200_000
 LONGEST_CACHED_PIECE = 32
 _NO_MERGE = 1 << 30
+_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
 def sufficient_lookahead(merges: Iterable[tuple[bytes, bytes]]) -> int:
@@ -65,10 +70,10 @@ class Encoder(dict):
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._unsure = max(map(len, specials), default=1) - 1
-        self._cut = partial(regex.compile(PIECE).findall, concurrent=False)
+        self._cut = partial(regex.compile(PIECE.format(**CLASSES)).findall, concurrent=False)
         spans = ([int(end, 16) for end in span.split("-")] for span in NEWER_CODE_POINTS.split())
         self._as_signs = {code: "#" for ends in spans for code in range(ends[0], ends[-1] + 1)}
-        self._may_be_newer = re.compile(f"[{chr(min(self._as_signs))}-\U0010ffff]").search
+        self._cut_basic_plane = _basic_plane_pattern(self._as_signs).findall
 
     def encode(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """Emit ids as soon as they are stable. How the text is cut into chunks plays no role."""
@@ -101,8 +106,8 @@ class Encoder(dict):
         return ids
 
     def _pieces(self, text: str) -> list[str]:
-        if text.isascii() or not self._may_be_newer(text):
-            return self._cut(text)
+        if text.isascii() or not _BEYOND_BASIC_PLANE.search(text):
+            return self._cut_basic_plane(text)
         ends = accumulate(map(len, self._cut(text.translate(self._as_signs))), initial=0)
         return [text[start:end] for start, end in pairwise(ends)]
 
@@ -169,3 +174,13 @@ def decode(spellings: list[bytes], runs: Iterable[Iterable[int]]) -> Iterator[st
     for ids in runs:
         yield state.decode(b"".join(map(spellings.__getitem__, ids)))
     yield state.decode(b"", final=True)
+
+
+def _basic_plane_pattern(as_signs: dict[int, str]) -> re.Pattern:
+    """``PIECE`` for code points below 65,536, with its classes listed, as ``re`` is the faster."""
+    plane = "".join(map(chr, range(1 << 16))).translate(as_signs)
+    listed = {
+        name: "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{members}+", plane))
+        for name, members in CLASSES.items()
+    }
+    return re.compile(PIECE.format(**listed))

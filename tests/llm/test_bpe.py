@@ -65,6 +65,12 @@ def test_code_points_of_all_planes_are_cut_as_in_the_library(encoder, library):
     assert streamed(encoder, text, 999) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_code_point_of_the_basic_plane_is_cut_as_in_the_library(encoder, library):
+    codes = [*range(0xD800), *range(0xE000, 0x10000)]
+    text = "".join(f"{chr(code)}'s {chr(code)}1" for code in codes)
+    assert streamed(encoder, text, 999) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_lookahead_covers_a_chain_of_merges():
     # Each merge blocks the next, so the last letter of "abcdef" decides its first token.
     merges = [(b"e", b"f"), (b"d", b"e"), (b"c", b"d"), (b"b", b"c"), (b"a", b"b")]
