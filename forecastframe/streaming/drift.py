@@ -79,25 +79,32 @@ def refit_on_drift(
 
     def history(check: int, scope: DataFrame | None = None) -> DataFrame:
         known = totals.read(scope).where(f"seen_by <= {check}")
+        for key in keys:
+            known = known.where(F.col(key).isNotNull())
         return reshape.to_points(align.to_slots(known, keys, "sum"), keys)
 
     unfitted = history(0).selectExpr("*", "0 AS version", "'' AS reason", "0D AS live_mae")
     like = _refit(unfitted, keys, 0, seasonal, policy)
     registry = ResultTable(f"{folder}/models", like, [*keys, "trained_through"], layout)
 
+    def next_versions(check: int, scope: DataFrame | None = None) -> DataFrame:
+        versions = registry.read(scope).where(f"trained_through < {check}")
+        due = _due_for_refit(history(check, scope), versions, keys, check, policy)
+        return _refit(due, keys, check, seasonal, policy)
+
     def hold(check: int, commit: str) -> None:
         held_before = any(name.startswith(f"check {check} ") for name in registry.commits())
         inputs = totals.changes(commit) if held_before else totals.read()
-        scope = inputs.where(f"seen_by <= {check}").select(*keys).distinct()
-        if scope.isEmpty():
+        covered, name = inputs.where(f"seen_by <= {check}"), f"check {check} after {commit}"
+        if covered.isEmpty():
             return
-        versions = registry.read(scope).where(f"trained_through < {check}")
-        due = _due_for_refit(history(check, scope), versions, keys, check, policy)
-        registry.replace(
-            f"check {check} after {commit}",
-            scope.withColumn("trained_through", F.lit(check)),
-            _refit(due, keys, check, seasonal, policy),
-        )
+        if held_before:
+            scope = covered.select(*keys).distinct()
+            outdated = scope.withColumn("trained_through", F.lit(check))
+            registry.replace(name, outdated, next_versions(check, scope))
+        else:
+            # A first check covers every series and has nothing to replace, so it needs no scope.
+            registry.upsert(name, next_versions(check))
 
     def sink(commit: str, batch: DataFrame) -> None:
         totals.upsert(commit, batch.where("seen_by IS NOT NULL"))

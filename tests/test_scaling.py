@@ -17,10 +17,13 @@ from forecastframe.plans import (
     autoregression,
     decomposition,
     delivery,
+    live,
     portfolio,
     preparation,
     smoothing,
 )
+from forecastframe.sources.stored import SummaryTable
+from tests.made_up_tables import write_lanes
 from tests.support import assert_same_rows
 
 
@@ -98,6 +101,19 @@ def test_requests_are_validated_once_and_history_is_scanned_once(spark, odd_dir,
     assert "0001-01-01 00:00:00" not in plans[0]
 
 
+def test_a_first_drift_check_scans_the_history_once(spark, tmp_path, monkeypatch):
+    plans, upsert = {}, SummaryTable.upsert
+
+    def note_plan(table, commit, rows, **options):
+        plans[commit] = physical_plan(rows)
+        upsert(table, commit, rows, **options)
+
+    monkeypatch.setattr(SummaryTable, "upsert", note_plan)
+    lanes = write_lanes(tmp_path, a={day: 10 + day % 7 for day in range(150, 185)})
+    assert live.stream_drift_refit(spark, lanes).count() == 1
+    assert plans["check 180 after batch-0"].count("FileScan") == 1
+
+
 def test_leaders_are_picked_before_the_shuffle_by_group(spark, odd_dir):
     assert "row_number(), 10, Partial" in physical_plan(portfolio.top_growth_keys(spark, odd_dir))
 
