@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from forecastframe.kernels import arma_fit
+from forecastframe.kernels import arma, arma_fit
 
 
 def weekly_noise(*lengths: int) -> pa.Array:
@@ -37,3 +37,12 @@ def test_arma_fits_do_not_depend_on_the_size_of_a_sweep(monkeypatch):
     usual = arma_fit.fit.func(*batch)
     monkeypatch.setattr(arma_fit, "CELLS_PER_SWEEP", 1)
     assert arma_fit.fit.func(*batch) == usual
+
+
+def test_the_recurrence_starts_at_the_block_where_the_padding_ends():
+    rows = np.zeros((2, 3, 192))
+    rows[:, :, 90:] = np.random.default_rng(0).normal(size=(2, 3, 102))
+    response = arma.block_response(np.array([[0.5, -0.2], [0.9, 0.1]]), 16)
+    whole = arma.undo_ma(rows.copy(), response)
+    rows[:, :, :64] = np.nan
+    assert (arma.undo_ma(rows, response, padding=90) == whole)[:, :, 64:].all()
