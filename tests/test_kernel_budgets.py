@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from forecastframe.kernels import arma, arma_fit
+from forecastframe.kernels import arma, arma_fit, smoothing
 
 
 def weekly_noise(*lengths: int) -> pa.Array:
@@ -46,3 +46,18 @@ def test_the_recurrence_starts_at_the_block_where_the_padding_ends():
     whole = arma.undo_ma(rows.copy(), response)
     rows[:, :, :64] = np.nan
     assert (arma.undo_ma(rows, response, padding=90) == whole)[:, :, 64:].all()
+
+
+def assert_sliced(udf: Callable, batch: tuple[pa.Array, ...], megabytes: float) -> None:
+    def results():
+        return udf.func(iter([batch]))
+
+    assert peak_megabytes(lambda: sum(map(len, results()))) < megabytes
+    whole = pa.concat_arrays(results())
+    (some,) = udf.func(iter([tuple(column[::97] for column in batch)]))
+    assert len(whole) == len(batch[0]) and whole[::97] == some
+
+
+def test_grid_errors_of_a_large_batch_come_in_small_slices():
+    batch = with_settings(weekly_noise(*[14, 0, 20] * 1000), False, 7)
+    assert_sliced(smoothing.grid_errors, batch, megabytes=15)
