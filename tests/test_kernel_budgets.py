@@ -61,3 +61,9 @@ def assert_sliced(udf: Callable, batch: tuple[pa.Array, ...], megabytes: float)
 def test_grid_errors_of_a_large_batch_come_in_small_slices():
     batch = with_settings(weekly_noise(*[14, 0, 20] * 1000), False, 7)
     assert_sliced(smoothing.grid_errors, batch, megabytes=15)
+
+
+def test_traces_of_a_large_batch_come_in_small_slices():
+    no_state = pa.scalar(None, pa.list_(pa.float64()))
+    batch = with_settings(weekly_noise(*[181, 0, 150] * 3300), True, 7, [0.3, 0.1, 0.1], no_state)
+    assert_sliced(smoothing.trace, batch, megabytes=40)
