@@ -7,7 +7,7 @@ like any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecastframe.arguments import require_at_least
@@ -132,26 +132,55 @@ def initial_state(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def seasonally_adjust(slots: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
     """Split values into ``trend * seasonal * remainder``; ``adjusted`` is free of the season."""
-    phase = Window.partitionBy(*keys, "_phase")
-    by_phase = (
-        centered_moving_average(slots, keys, period)
-        .withColumn("_phase", F.expr(f"pmod(pos, {period})"))
-        .withColumns(
-            {
-                "_ratio": F.avg(F.try_divide("value", "trend")).over(phase),
-                "_repeats": F.count("*").over(phase),
-            }
-        )
-    )
-    average_ratio = F.sum(F.expr("_ratio / _repeats")).over(Window.partitionBy(*keys)) / period
+    trended = centered_moving_average(slots, keys, period)
+    with_seasonal = _with_short_season if period <= WIDEST_FRAME else _with_long_season
     return (
-        by_phase.withColumn("seasonal", F.try_divide(F.col("_ratio"), average_ratio))
+        with_seasonal(trended.withColumn("_phase", F.expr(f"pmod(pos, {period})")), keys, period)
         .withColumn("adjusted", F.try_divide("value", "seasonal"))
         .withColumn("remainder", F.try_divide("adjusted", "trend"))
-        .drop("_phase", "_ratio", "_repeats")
+        .drop("_phase", "_ratio", "_repeats", "_total")
     )
 
 
+def whole_series(keys: Sequence[str]) -> WindowSpec:
+    """All slots of a series, in the order of the sliding frames so that one sort serves both."""
+    in_order = Window.partitionBy(*keys).orderBy("pos")
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _with_short_season(phased: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
+    """Add ``seasonal`` from one aggregate per phase, which leaves the slots in their order."""
+    whole, ratio = whole_series(keys), F.try_divide("value", "trend")
+    means, shares = [], []
+    for phase in range(period):
+        in_phase = F.col("_phase") == phase
+        mean = F.avg(F.when(in_phase, ratio)).over(whole)
+        repeats = F.count(F.when(in_phase, 1)).over(whole).cast("int")
+        means.append(mean)
+        shares.append(F.array_repeat(F.try_divide(F.coalesce(mean, F.lit(0.0)), repeats), repeats))
+    # Every slot holds a share of its phase's mean; only the first slot adds them all up.
+    total = F.aggregate(F.concat(*shares), F.lit(0.0), lambda running, share: running + share)
+    opens = F.col("pos") == F.min("pos").over(whole)
+    by_phase = phased.withColumns(
+        {"_ratio": F.array(*means)[F.col("_phase")], "_total": F.when(opens, total)}
+    )
+    average_ratio = F.max("_total").over(whole) / period
+    return by_phase.withColumn("seasonal", F.try_divide(F.col("_ratio"), average_ratio))
+
+
+def _with_long_season(phased: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
+    """Add ``seasonal`` by sorting the slots by phase, whose cost is the same for any period."""
+    phase = Window.partitionBy(*keys, "_phase")
+    by_phase = phased.withColumns(
+        {
+            "_ratio": F.avg(F.try_divide("value", "trend")).over(phase),
+            "_repeats": F.count("*").over(phase),
+        }
+    )
+    average_ratio = F.sum(F.expr("_ratio / _repeats")).over(Window.partitionBy(*keys)) / period
+    return by_phase.withColumn("seasonal", F.try_divide(F.col("_ratio"), average_ratio))
+
+
 def _packed(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series, with its ``_slots`` in order; the calendar bounds their number."""
     slot = F.struct("pos", *(name for name in slots.columns if name not in (*keys, "pos")))

@@ -119,7 +119,7 @@ def _lane_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _long_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the lanes that span two weeks or more, each with its lane's ``lowest`` value."""
-    lane = Window.partitionBy(*LANE)
+    lane = decompose.whole_series(LANE)
     extent = {"n_values": F.count("*").over(lane), "lowest": F.min("value").over(lane)}
     return _lane_days(spark, data_dir).withColumns(extent).where(f"n_values >= {2 * WEEK}")
 

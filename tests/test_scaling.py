@@ -114,6 +114,10 @@ def test_a_first_drift_check_scans_the_history_once(spark, tmp_path, monkeypatch
     assert plans["check 180 after batch-0"].count("FileScan") == 1
 
 
+def test_seasonal_adjustment_sorts_known_and_filled_days_once_each(spark, odd_dir):
+    assert physical_plan(decomposition.seasonal_adjustment(spark, odd_dir)).count("Sort [") == 2
+
+
 def test_leaders_are_picked_before_the_shuffle_by_group(spark, odd_dir):
     assert "row_number(), 10, Partial" in physical_plan(portfolio.top_growth_keys(spark, odd_dir))
 
