@@ -67,3 +67,8 @@ def test_traces_of_a_large_batch_come_in_small_slices():
     no_state = pa.scalar(None, pa.list_(pa.float64()))
     batch = with_settings(weekly_noise(*[181, 0, 150] * 3300), True, 7, [0.3, 0.1, 0.1], no_state)
     assert_sliced(smoothing.trace, batch, megabytes=40)
+
+
+def test_the_search_keeps_no_estimates_of_beaten_or_untried_models():
+    batch = with_settings(weekly_noise(*[10] * 5000), True, 5, 5, 0.0, 1)
+    assert peak_megabytes(lambda: arma_fit.search.func(*batch)) < 60
