@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from forecastframe.kernels import arma, arma_fit, smoothing
+from forecastframe.kernels import arma, arma_fit, least_squares, smoothing
 
 
 def weekly_noise(*lengths: int) -> pa.Array:
@@ -72,3 +72,17 @@ def test_traces_of_a_large_batch_come_in_small_slices():
 def test_the_search_keeps_no_estimates_of_beaten_or_untried_models():
     batch = with_settings(weekly_noise(*[10] * 5000), True, 5, 5, 0.0, 1)
     assert peak_megabytes(lambda: arma_fit.search.func(*batch)) < 60
+
+
+def test_smoothing_steps_share_one_aligned_array_of_errors(monkeypatch):
+    seen, steps = [], smoothing._steps
+
+    def watched(*arguments):
+        for t, error in steps(*arguments):
+            seen.append(error)
+            yield t, error
+
+    monkeypatch.setattr(smoothing, "_steps", watched)
+    list(smoothing.grid_errors.func(iter([with_settings(weekly_noise(40, 30, 20), True, 7)])))
+    (address,) = {error.ctypes.data for error in seen}
+    assert len(seen) == 33 and address % 64 == 0
