@@ -86,3 +86,22 @@ def test_smoothing_steps_share_one_aligned_array_of_errors(monkeypatch):
     list(smoothing.grid_errors.func(iter([with_settings(weekly_noise(40, 30, 20), True, 7)])))
     (address,) = {error.ctypes.data for error in seen}
     assert len(seen) == 33 and address % 64 == 0
+
+
+def test_descents_take_turns_and_each_gets_all_its_steps():
+    targets, sizes = np.linspace(1, 900, 5000), []
+
+    def square_roots(squares, max_steps):
+        def moments(rows, points):
+            sizes.append(len(rows))
+            terms = np.hstack([points**2 - squares[rows, None], 2 * points])
+            return terms[:, :, None] * terms[:, None] + np.diag([1, 0])
+
+        start = np.ones((len(squares), 1))
+        return least_squares.minimise(moments, start, 0 * start, 40 * start, 1e-12, max_steps)
+
+    roots, _, converged = square_roots(targets, 100)
+    assert converged.all() and np.allclose(roots[:, 0] ** 2, targets) and max(sizes) < 2000
+    together, apart = square_roots(targets, 3), square_roots(targets[::50], 3)
+    assert all(np.array_equal(many[::50], few) for many, few in zip(together, apart))
+    assert not together[2].all()
